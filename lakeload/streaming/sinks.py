@@ -1,0 +1,56 @@
+"""Merging a batch into a partitioned Parquet table, rewriting only the partitions it touches."""
+
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeload.operators.skew import join_lookup
+from lakeload.sources import storage
+from lakeload.sources.parquet_files import replace_partitions, write_parquet
+from lakeload.workspace import Stored, materialize
+
+
+@contextmanager
+def staged(spark: SparkSession, batch: DataFrame, **measures: Column) -> Iterator[Stored]:
+    """The batch computed once and handed to ``spark``, which unlike a stream adapts its plans."""
+    stored = materialize(batch, **measures)
+    try:
+        yield replace(stored, rows=spark.read.schema(batch.schema).parquet(stored.folder.path))
+    finally:
+        stored.release()
+
+
+def swap_rows(
+    path: str, partition_by: str, partitions: Collection[int], outdated: Stored, fresh: DataFrame
+) -> None:
+    """Within ``partitions``, remove the rows whose key is in ``outdated`` and add ``fresh``.
+
+    All columns of ``outdated`` form the key, and ``fresh`` lies within those partitions.
+    """
+    spark = fresh.sparkSession
+    folders = {value: f"{path}/{partition_by}={value}" for value in partitions}
+    present = {value for value, folder in folders.items() if storage.exists(spark, folder)}
+    if present:
+        reader = spark.read.schema(fresh.schema).option("basePath", path)
+        old = reader.parquet(*[folders[value] for value in present])
+        fresh = fresh.unionByName(join_lookup(old, outdated, outdated.rows.columns, "left_anti"))
+    written = replace_partitions(fresh, path, partition_by)
+    # Spark replaces only partitions that receive rows, so one that lost them all is written here.
+    for value in present - set(written):
+        write_parquet(fresh.drop(partition_by).limit(0), folders[value])
+
+
+def upsert(
+    spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str], partition_by: str
+) -> None:
+    """Store ``changes``, one row per key, in place of those keys' earlier rows.
+
+    A key must always have the same ``partition_by``, a whole number with few distinct values.
+    """
+    with staged(spark, changes, partitions=F.collect_set(partition_by)) as stored:
+        if stored.count:
+            partitions = stored.measures["partitions"]
+            swap_rows(path, partition_by, partitions, stored.select(*keys), stored.rows)
