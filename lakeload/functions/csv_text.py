@@ -15,7 +15,7 @@ from lakeload.functions.text import occurrences
 SEPARATORS = {"comma": ",", "semicolon": ";", "pipe": "|", "tab": "\t"}
 
 _BEFORE_FIRST_LINE = r"\A\ufeff?+(?: *+\r?\n)*+"
-_QUOTED_FIELD = r'"(?:[^"\\]++|\\"?+)*+"'
+_FIELD_AFTER_COMMA = r'[,]("(?:[^"\\]++|\\"?+)*+"(?![^,])|[^,]*+)'
 
 
 def is_blank(line: Column) -> Column:
@@ -29,6 +29,12 @@ def lines(body: Column) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def data_line_count(body: Column) -> Column:
+    """How many lines follow the header, not counting blank ones."""
+    filled = F.array_size(F.filter(lines(body), lambda line: ~is_blank(line)))
+    return F.greatest(filled - 1, F.lit(0)).cast("bigint")
+
+
 def first_line(body: Column) -> Column:
     """The first line that is not blank, or null if there is none."""
     line = F.regexp_extract(body, _BEFORE_FIRST_LINE + r"(?! *+\z)([^\n]*?)(?:\r?\n|\z)", 1)
@@ -58,19 +64,20 @@ def separator_name(separator: Column) -> Column:
     return F.coalesce(*[F.when(separator == c, name) for name, c in SEPARATORS.items()])
 
 
+def split_at(line: Column, separator: Column) -> Column:
+    """The pieces between all occurrences of one of the :data:`SEPARATORS`, quotes or not."""
+    return F.split(line, F.concat(F.lit("\\"), separator))
+
+
 def raw_fields(line: Column, separator: Column | str = ",") -> Column:
     """The line's fields, still in their quotes. Empty fields count, also a last one.
 
     A column as ``separator`` lets each file have its own among :data:`SEPARATORS`.
     """
-    if isinstance(separator, Column):
-        return F.coalesce(
-            *[F.when(separator == c, raw_fields(line, c)) for c in SEPARATORS.values()]
-        )
-    mark = "\\|" if separator == "|" else separator
-    field = rf"{mark}({_QUOTED_FIELD}(?={mark}|\z)|[^{mark}]*+)"
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
+    separator = F.lit(separator)
+    pattern = F.replace(F.lit(_FIELD_AFTER_COMMA), F.lit(","), separator)
+    with_quotes = F.regexp_extract_all(F.concat(separator, line), pattern, 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(split_at(line, separator))
 
 
 def field_value(raw: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.amounts import amount_value, money_total
 from lakeload.functions.dates import valid_day
+from lakeload.functions.evaluation import with_computed
 from lakeload.functions.fields import FIELDS, STAMP, is_complete, missing_fields, quoted
 from lakeload.functions.types import whole_number
 
@@ -75,7 +76,7 @@ def conversions() -> dict[str, Column]:
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """The complete transactions whose id, amount and date all convert, with those types."""
-    converted = complete_transactions(raw).select(*FIELDS).withColumns(conversions())
+    converted = with_computed(complete_transactions(raw).select(*FIELDS), conversions())
     return drop_null_rows(converted, list(conversions()))
 
 
@@ -84,7 +85,14 @@ def untypable_rows(raw: DataFrame) -> DataFrame:
     failed = F.concat_ws(
         ",", *[F.when(converted.isNull(), name) for name, converted in conversions().items()]
     )
-    reason = F.when(
-        ~is_complete(raw, FIELDS), F.concat(F.lit("missing: "), missing_fields(raw))
-    ).when(failed != "", F.concat(F.lit("does not convert: "), failed))
-    return filter_not_null(raw.withColumn("reason", reason), "reason")
+    problems = with_computed(raw, {"_missing": missing_fields(raw), "_failed": failed})
+    missing, failed = F.col("_missing"), F.col("_failed")
+    reason = F.when(missing != "", F.concat(F.lit("missing: "), missing)).when(
+        failed != "", F.concat(F.lit("does not convert: "), failed)
+    )
+    return filter_not_null(problems.select(*raw.columns, reason.alias("reason")), "reason")
+
+
+def dated_transactions(raw: DataFrame) -> DataFrame:
+    """The complete transactions whose date is valid, with that date as ``day``."""
+    return filter_not_null(with_computed(complete_transactions(raw), {"day": valid_day("date")}), "day")

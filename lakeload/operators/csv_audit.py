@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions import csv_text
+from lakeload.functions.evaluation import with_computed
 from lakeload.functions.fields import FIELDS
 from lakeload.sources.uploads import data_lines, with_header
 
@@ -18,7 +19,7 @@ def audit_headers(uploads: DataFrame, expected: Sequence[str] = FIELDS) -> DataF
     """
     header, separator, names = F.col("header"), F.col("separator"), F.col("names")
     wanted = F.lit(list(expected))
-    pieces = F.split(header, F.concat(F.lit("["), separator, F.lit("]")))
+    pieces = csv_text.split_at(header, separator)
     verdict = (
         F.when(names.isNull(), "empty")
         .when(~F.arrays_overlap(names, wanted), "no_header")
@@ -45,17 +46,16 @@ def malformed_lines(uploads: DataFrame) -> DataFrame:
     """The data lines that a load would pad (``too_few``), cut (``too_many``) or take for data
     (``repeated_header``), each with its place in the file and its unchanged text."""
     line, fields, expected = F.col("line"), F.col("field_count"), F.col("header_fields")
-    files = with_header(uploads).withColumn(
-        "header_fields", F.array_size(csv_text.raw_fields(F.col("header")))
-    )
+    header_fields = F.array_size(csv_text.raw_fields(F.col("header")))
+    files = with_computed(with_header(uploads), {"header_fields": header_fields})
+    lines = data_lines(files, ["upload_id", "header", "header_fields"])
     problem = (
         F.when(line == F.col("header"), "repeated_header")
         .when(fields < expected, "too_few")
         .otherwise("too_many")
     )
     return (
-        data_lines(files, ["upload_id", "header", "header_fields"])
-        .withColumn("field_count", F.array_size(csv_text.raw_fields(line)))
+        with_computed(lines, {"field_count": F.array_size(csv_text.raw_fields(line))})
         .where((fields != expected) | (line == F.col("header")))
         .select("upload_id", "line_no", problem.alias("problem"), "field_count", "line")
     )

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from lakeload.operators.skew import join_lookup
 from lakeload.workspace import Stored, materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def follow_pointers(pointers: DataFrame) -> Stored:
     """Where each chain ends: ``node``, ``root`` and ``hops`` for pointers ``node`` to ``target``.
 
-    A node has one pointer at most and there are no cycles. Each pass doubles the distance covered.
+    A node has one pointer at most and there are no cycles. Each pass follows the paths found so
+    far a few times over, which multiplies the distance covered.
     """
     paths = materialize(
         pointers.select("node", F.col("target").alias("root"), F.lit(1).alias("hops"))
@@ -22,12 +25,14 @@ def follow_pointers(pointers: DataFrame) -> Stored:
         onward = paths.select(
             F.col("node").alias("root"), F.col("root").alias("further"), F.col("hops").alias("more")
         )
-        longer = join_lookup(paths.rows, onward, ["root"], "left").select(
-            "node",
-            F.coalesce("further", "root").alias("root"),
-            (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
-            F.col("further").isNotNull().alias("moved"),
-        )
+        longer = paths.rows
+        for _ in range(_JUMPS_PER_PASS):
+            longer = join_lookup(longer, onward, ["root"], "left").select(
+                "node",
+                F.coalesce("further", "root").alias("root"),
+                (F.col("hops") + F.zeroifnull("more")).alias("hops"),
+                F.col("further").isNotNull().alias("moved"),
+            )
         extended = materialize(longer, moved=F.bool_or("moved"))
         paths.release()
         paths = extended.select("node", "root", "hops")
@@ -57,7 +62,7 @@ def connected_groups(links: DataFrame) -> Stored:
 
     groups = passes.pop()
     for earlier in reversed(passes):
-        groups = materialize(_to_roots(earlier.rows, "root", groups).unionByName(groups.rows))
+        groups = materialize(groups.rows.unionByName(_to_roots(earlier.rows, "root", groups)))
     return groups
 
 

@@ -7,12 +7,13 @@ that size at most, and the same is then done for the far shorter line of blocks.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.workspace import materialize
 
 BLOCK_BITS = 20
+_WORD = 32
 
 
 def running_totals(
@@ -55,8 +56,7 @@ def absent_ranges(numbers: DataFrame, column: str, bits: int = 60) -> DataFrame:
 
     The numbers are whole, from 0 and below ``2 ** bits``. Nulls and repeats are ignored.
     """
-    present = numbers.select(F.col(column).alias("first")).dropna().distinct()
-    spans = present.withColumn("last", F.col("first"))
+    spans = _present_ranges(numbers, column)
     gaps = []
     for shift in range(BLOCK_BITS, bits + BLOCK_BITS, BLOCK_BITS):
         # One shuffle serves both the gaps within blocks and the blocks' own ends.
@@ -70,3 +70,27 @@ def absent_ranges(numbers: DataFrame, column: str, bits: int = 60) -> DataFrame:
             F.min("first").alias("first"), F.max("last").alias("last")
         )
     return reduce(DataFrame.union, gaps).where(F.col("gap_start") <= F.col("gap_end"))
+
+
+def _present_ranges(numbers: DataFrame, column: str) -> DataFrame:
+    """Disjoint ranges, ``first`` to ``last``, that together hold exactly the numbers.
+
+    Numbers become bits of words before the shuffle, which removes repeats and shrinks a dense
+    sequence by the width of a word.
+    """
+    number, bits = F.col(column), F.col("bits")
+    place = number % _WORD
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    words = numbers.groupBy((number - place).alias("base")).agg(F.bit_or(bit).alias("bits"))
+
+    def edges(neighbours: Column) -> Column:
+        without_neighbour = bits.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.sequence(F.lit(0), F.lit(_WORD - 1))
+        return F.filter(places, lambda n: F.getbit(without_neighbour, n) == 1)
+
+    runs = F.arrays_zip(
+        edges(F.shiftleft(bits, 1)).alias("first"), edges(F.shiftright(bits, 1)).alias("last")
+    )
+    return words.select("base", F.inline(runs)).select(
+        *[(F.col("base") + F.col(end)).alias(end) for end in ("first", "last")]
+    )

@@ -6,10 +6,11 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.amounts import MONEY, amount_number, amount_value
-from lakeload.functions.dates import month_of, valid_day
+from lakeload.functions.amounts import amount_number, amount_value
+from lakeload.functions.dates import month_of
+from lakeload.functions.evaluation import with_computed
 from lakeload.functions.text import loose_form
-from lakeload.operators.cleaning import complete_transactions, drop_null_rows
+from lakeload.operators.cleaning import complete_transactions, dated_transactions, drop_null_rows
 from lakeload.operators.ordered import running_totals
 from lakeload.operators.skew import join_lookup
 from lakeload.workspace import materialize
@@ -31,22 +32,22 @@ def outlying_amounts(raw: DataFrame, factor: int = 10) -> DataFrame:
     product's distinct amounts, so no task ever holds all rows of a popular product.
     """
     value, median = F.col("amount_value"), F.col("product_median")
-    rows = complete_transactions(raw).withColumn("amount_value", amount_value("amount"))
+    rows = with_computed(complete_transactions(raw), {"amount_value": amount_value("amount")})
+    rows = rows.where(value > 0)
     counts = (
         rows.groupBy("product", value)
-        .agg(F.count_if(value > 0).alias("rows"))
-        .where(F.col("rows") > 0)
+        .agg(F.count("*").alias("rows"))
         .withColumn("cents", _cents("amount_value"))
     )
     ranked = running_totals(counts, ["product"], "cents", ["rows"])
     so_far, total = F.col("rows_so_far"), F.col("rows_total")
     holds_median = (so_far * 2 >= total) & ((so_far - F.col("rows")) * 2 < total)
     medians = ranked.where(holds_median).select("product", value.alias("product_median"))
-    is_outlier = (value > median * factor) | ((value * factor < median) & (value > 0))
+    is_outlier = (value > median * factor) | (value * factor < median)
     return (
         join_lookup(rows, materialize(medians), ["product"])
         .where(is_outlier)
-        .select("transaction_id", "file_id", "product", value.cast(MONEY), median)
+        .select("transaction_id", "file_id", "product", value, median)
     )
 
 
@@ -55,17 +56,16 @@ def monthly_drift(raw: DataFrame) -> DataFrame:
 
     It is 0 for the same distribution and 1 for two that do not overlap.
     """
-    rows = complete_transactions(raw).select(
-        F.trunc(valid_day("date"), "month").alias("month"), amount_value("amount").alias("value")
-    )
     month, count, none = F.col("month"), F.col("count"), F.lit(0).cast("bigint")
     roles = F.array(
         F.struct(month, count.alias("current"), none.alias("previous")),
         F.struct(F.add_months(month, 1).alias("month"), none.alias("current"), count.alias("previous")),
     )
     counts = (
-        rows.groupBy(month, "value")
-        .agg(F.count_if(month.isNotNull() & F.col("value").isNotNull()).alias("count"))
+        dated_transactions(raw)
+        .withColumns({"month": F.trunc("day", "month"), "value": amount_value("amount")})
+        .groupBy(month, "value")
+        .agg(F.count("value").alias("count"))
         .where(count > 0)
         .select(F.inline(roles), _cents("value").alias("cents"))
         .groupBy(month, "cents")

@@ -11,7 +11,10 @@ from lakeload.functions.fields import FIELDS, is_complete, quoted, row_hash
 from lakeload.functions.text import value_shape
 from lakeload.operators.cleaning import filter_not_null
 from lakeload.operators.ordered import absent_ranges
-from lakeload.workspace import literal_rows
+from lakeload.operators.skew import join_lookup
+from lakeload.workspace import literal_rows, materialize
+
+SAMPLE_SLICES = 2**14
 
 
 def column_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -85,31 +88,41 @@ def id_gaps(df: DataFrame) -> DataFrame:
 def stratified_sample(raw: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     """``size`` kept and ``size`` dropped rows of each landing month, each with the same chance.
 
-    Every row draws an exponential number and the lowest draws win. Draws are hashes of a row's
-    content, so the sample does not depend on row order. Copies of a row must still draw
-    independently: they are counted instead of listed, and their lowest draws are built from the
-    known spacings between sorted exponentials, so a billion copies cost no more than ``size``.
+    A stratum's rows are thought of as lined up by a hash of their content, which no row order
+    changes, and the sample is taken at equal steps from a random start. Nothing is actually
+    sorted: one scan counts the rows per slice of the hash, and a second fetches only the slices
+    that a step falls into. Copies of a row stand side by side and each has its own chance.
     """
     stratum, content = ["landing_month", "outcome"], [*FIELDS, "file_id"]
-    outcome = F.when(is_complete(raw, FIELDS), "kept").otherwise("dropped")
+    total, copies, before = F.col("stratum_rows"), F.col("copies"), F.col("before")
     rows = raw.select(
-        month_of("landed_at").alias("landing_month"), outcome.alias("outcome"), *content
+        month_of("landed_at").alias("landing_month"),
+        F.when(is_complete(raw, FIELDS), "kept").otherwise("dropped").alias("outcome"),
+        F.pmod(row_hash(content, F.lit(seed)), F.lit(SAMPLE_SLICES)).alias("slice"),
+        *content,
+    )
+
+    def picks_up_to(place: Column) -> Column:
+        start = F.pmod(F.xxhash64(*stratum, F.lit(seed)), total)
+        return F.call_function("div", place * F.least(total, F.lit(size)) + start, total)
+
+    def rows_before(*order: str, within: list[str]) -> Column:
+        return F.sum(copies).over(Window.partitionBy(*within).orderBy(*order)) - copies
+
+    picks = picks_up_to(before + copies) - picks_up_to(before)
+    slices = (
+        rows.groupBy(*stratum, "slice")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("stratum_rows", F.sum(copies).over(Window.partitionBy(*stratum)))
+        .withColumn("before", rows_before("slice", within=stratum))
+        .where(picks > 0)
+        .drop("copies")
+    )
+    return (
+        join_lookup(rows, materialize(slices), [*stratum, "slice"])
+        .groupBy(*slices.columns, *content)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("before", before + rows_before(*content, within=[*stratum, "slice"]))
+        .withColumn("pick", F.explode(F.array_repeat(F.lit(True), picks.cast("int"))))
+        .select(*stratum, total, *content)
     )
-    sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
-
-    def spacing(copy: Column) -> Column:
-        bits = F.shiftrightunsigned(row_hash([*stratum, *content], F.lit(seed), copy), 11)
-        return -F.log((bits + 1) / 2.0**53) / (F.col("copies") - copy)
-
-    def lowest(drawn: DataFrame) -> DataFrame:
-        # Spark applies this limit in every task before the shuffle.
-        place = F.row_number().over(Window.partitionBy(*stratum).orderBy("draw", *content))
-        return drawn.withColumn("place", place).where(F.col("place") <= size)
-
-    distinct = rows.groupBy(*stratum, *content).agg(F.count("*").alias("copies"))
-    contenders = lowest(distinct.withColumn("draw", spacing(F.lit(0))))
-    copy_numbers = F.sequence(F.lit(0), F.least("copies", F.lit(size)).cast("int") - 1)
-    up_to_copy = Window.partitionBy(*stratum, "place").orderBy("copy")
-    copies = contenders.withColumn("copy", F.explode(copy_numbers))
-    sample = lowest(copies.withColumn("draw", F.sum(spacing(F.col("copy"))).over(up_to_copy)))
-    return sample.join(sizes, stratum).select(*stratum, "stratum_rows", *content)

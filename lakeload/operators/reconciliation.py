@@ -15,6 +15,7 @@ from lakeload.functions.dates import day_label
 from lakeload.functions.fields import FIELDS, STAMP, missing_fields, quoted
 from lakeload.operators.cleaning import complete_transactions, filter_not_null, stamp
 from lakeload.operators.skew import repeat_rows
+from lakeload.workspace import materialize
 
 # The fields that a correction can change.
 DETAILS = FIELDS[1:]
@@ -58,7 +59,8 @@ def reconcile_load(
 
 def rows_not_in(df: DataFrame, other: DataFrame) -> DataFrame:
     """``df.exceptAll(other)``, except that no single task has to emit all copies of a row."""
-    return repeat_rows(_surplus(df, other, df.columns).where(F.col("surplus") > 0), "surplus")
+    surplus = materialize(_surplus(df, other, df.columns).where(F.col("surplus") > 0))
+    return repeat_rows(surplus.rows, "surplus")
 
 
 def unloaded_rows(raw: DataFrame, processed: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.dates import valid_day
 from lakeload.functions.fields import FIELDS, row_hash
-from lakeload.operators.cleaning import complete_transactions
+from lakeload.operators.cleaning import complete_transactions, dated_transactions
 from lakeload.operators.graphs import connected_groups
 from lakeload.operators.reconciliation import DETAILS
 from lakeload.operators.skew import join_lookup
@@ -97,8 +96,11 @@ def overlapping_files(raw: DataFrame) -> DataFrame:
     Only complete rows with a valid date tie files, since stray headers would tie them all. Each
     holder of a row is linked to the row's least holder, so n holders make n links, not n squared.
     """
-    rows = complete_transactions(raw).where(valid_day("date").isNotNull())
-    holders = rows.groupBy(*FIELDS).agg(F.min("file_id").alias("b"), F.max("file_id").alias("last"))
+    holders = (
+        dated_transactions(raw)
+        .groupBy(*FIELDS)
+        .agg(F.min("file_id").alias("b"), F.max("file_id").alias("last"))
+    )
     shared = materialize(holders.where(F.col("b") != F.col("last")).drop("last"))
     links = join_lookup(complete_transactions(raw), shared, FIELDS)
     members = connected_groups(links.select(F.col("file_id").alias("a"), "b")).rows

@@ -4,30 +4,36 @@ A run is a ``flow``, ``run_date`` and ``run_id``. Its tasks 1 to 9 do the work,
 awaiting the validation, and task 10 sends a notification whatever happened before.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeload.operators.ordered import running_totals
+
 RUN = ("flow", "run_date", "run_id")
 LAST_WORK_TASK = 9
 NOTIFY_TASK = 10
 
 
-def outcomes_of_runs(attempts: DataFrame) -> DataFrame:
-    """Each run's true status, the task to resume at, whether it notified, and its attempts.
-
-    A task is judged by its final attempt. Log rows that were delivered twice count once.
-    """
-    task, state = F.col("task_no"), F.col("state")
-    tasks = (
+def _tasks_of_runs(attempts: DataFrame) -> DataFrame:
+    """Each task of each run with its final ``state``. Log rows delivered twice count once."""
+    return (
         attempts.select(*RUN, "task_no", "try_number", "attempt_id", "state")
         .distinct()
         .groupBy(*RUN, "task_no")
         .agg(
             F.max_by("state", F.struct("try_number", "attempt_id")).alias("state"),
             F.count("*").alias("attempts"),
-            F.count_if(state == "failed").alias("failed_attempts"),
+            F.count_if(F.col("state") == "failed").alias("failed_attempts"),
         )
     )
+
+
+def outcomes_of_runs(attempts: DataFrame) -> DataFrame:
+    """Each run's true status, the task to resume at, whether it notified, and its attempts.
+
+    A task is judged by its final attempt.
+    """
+    task, state = F.col("task_no"), F.col("state")
     done = state == "success"
     broke = task.between(1, LAST_WORK_TASK) & state.isin("failed", "upstream_failed")
     undone = [F.when(~F.bool_or((task == n) & done), n) for n in range(1, LAST_WORK_TASK + 1)]
@@ -35,7 +41,8 @@ def outcomes_of_runs(attempts: DataFrame) -> DataFrame:
     status = (
         F.when(resume_at.isNull(), "success").when(F.bool_or(broke), "failed").otherwise("incomplete")
     )
-    return tasks.groupBy(*RUN).agg(
+    runs = _tasks_of_runs(attempts).groupBy(*RUN)
+    return runs.agg(
         status.alias("status"),
         resume_at.alias("resume_task_no"),
         F.bool_or((task == NOTIFY_TASK) & done).alias("notified"),
@@ -74,3 +81,68 @@ def unvalidated_stretches(attempts: DataFrame) -> DataFrame:
         length.alias("days"),
         (length - F.col("tried")).cast("int").alias("days_without_run"),
     )
+
+
+def task_health(attempts: DataFrame) -> DataFrame:
+    """Per task: how often it fails, how often a retry helps, and how long its successes take.
+
+    A run's task is ``rescued`` if it failed at some time and succeeded in the end, and ``lost`` if
+    its final attempt failed. The seconds are exact percentiles, to be held against the timeouts.
+    """
+    state = F.col("state")
+    failed_before = F.col("failed_attempts") > 0
+    outcomes = (
+        _tasks_of_runs(attempts)
+        .groupBy("task_no")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(failed_before & (state == "success")).alias("rescued"),
+            F.count_if(state == "failed").alias("lost"),
+        )
+    )
+    seconds = (F.col("ended_at") - F.col("started_at")).cast("bigint")
+    durations = (
+        attempts.where(state == "success")
+        .select("attempt_id", "task_no", seconds.alias("seconds"))
+        .dropna()
+        .distinct()
+        .groupBy("task_no", "seconds")
+        .count()
+    )
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("count_so_far") * 100 >= F.col("count_total") * percent
+        return F.min(F.when(reached, F.col("seconds")))
+
+    timings = (
+        running_totals(durations, ["task_no"], "seconds", ["count"])
+        .groupBy("task_no")
+        .agg(
+            percentile(50).alias("median_seconds"),
+            percentile(95).alias("p95_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )
+    return outcomes.join(timings, "task_no", "left")
+
+
+def causes_of_failure(attempts: DataFrame) -> DataFrame:
+    """The failed attempts by task and ``cause``, with the flows and days that they affected.
+
+    The cause is an error's first line with its numbers masked, so that one fault is one row
+    whatever its stack trace, host or time.
+    """
+    first_line = F.regexp_extract(F.coalesce("error", F.lit("")), r"^[^\r\n]*", 0)
+    cause = F.regexp_replace(F.trim(first_line), "[0-9]+", "#")
+    return (
+        attempts.where(F.col("state") == "failed")
+        .select("attempt_id", "task_name", cause.alias("cause"), "flow", "run_date")
+        .distinct()
+        .groupBy("task_name", "cause")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_distinct("flow").alias("flows"),
+            F.min("run_date").alias("first_day"),
+            F.max("run_date").alias("last_day"),
+        )
+    )

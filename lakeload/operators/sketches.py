@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.amounts import amount_number
-from lakeload.functions.dates import month_of, valid_day
-from lakeload.operators.cleaning import complete_transactions, filter_not_null
+from lakeload.functions.dates import month_of
+from lakeload.operators.cleaning import complete_transactions, dated_transactions
 
 # 2 ** 14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -19,9 +19,8 @@ _MERGE_TASKS = 64
 
 def daily_customer_sketches(raw: DataFrame) -> DataFrame:
     """Per valid day: the number of complete rows and a HyperLogLog sketch of their customers."""
-    rows = complete_transactions(raw).select(valid_day("date").alias("day"), "customer_id")
     return (
-        filter_not_null(rows, "day")
+        dated_transactions(raw)
         .groupBy("day")
         .agg(
             F.count("*").alias("total_records"),

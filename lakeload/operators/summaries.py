@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.amounts import MONEY_TOTAL, amount_value, money_total
 from lakeload.functions.dates import month_label, valid_day
 from lakeload.functions.fields import STAMP
-from lakeload.operators.cleaning import complete_transactions, filter_not_null
+from lakeload.operators.cleaning import complete_transactions, dated_transactions, filter_not_null
 from lakeload.workspace import literal_rows
 
 
@@ -91,10 +91,10 @@ def rolling_customers(raw: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> Da
     per day of a period. A customer's window holds one row per day at most.
     """
     day = F.col("day")
-    visits = complete_transactions(raw).select("customer_id", valid_day("date").alias("day"))
     next_visit = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
     stays = (
-        filter_not_null(visits, "day")
+        dated_transactions(raw)
+        .select("customer_id", day)
         .distinct()
         .select(day, F.least(F.datediff(next_visit, day), F.lit(max(periods))).alias("stay"))
         .groupBy(day, "stay")
@@ -143,9 +143,9 @@ def totals_by_customer(processed: DataFrame) -> DataFrame:
 
 def top_products(raw: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest total amount in each month, ranked from 1."""
-    rows = complete_transactions(raw).where(valid_day("date").isNotNull())
     totals = (
-        rows.withColumn("value", amount_value("amount"))
+        dated_transactions(raw)
+        .withColumn("value", amount_value("amount"))
         .groupBy(F.substring("date", 1, 7).alias("month"), "product")
         .agg(money_total("value").alias("total_amount"), F.count("value").alias("total_records"))
         .where(F.col("total_records") > 0)

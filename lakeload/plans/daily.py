@@ -15,7 +15,7 @@ from lakeload.plans.audit import Journal, RunRecord, read_audit, record_run
 from lakeload.plans.transform import csv_to_parquet
 from lakeload.sources import storage
 from lakeload.sources.catalog import read_table, register_table
-from lakeload.sources.crawler import catalog_csv
+from lakeload.sources.crawler import refresh_csv_table
 from lakeload.sources.csv_files import LOSSLESS, land_csv
 from lakeload.sources.results import store_result
 from lakeload.sources.tables import completed_at, standby_folder
@@ -166,7 +166,8 @@ class _Run:
         return {"csv_options": LOSSLESS}
 
     def catalog_raw(self) -> dict[str, Any]:
-        catalog_csv(self.spark, self.config.raw_path, self.config.raw_table, **self._csv_options())
+        config = self.config
+        refresh_csv_table(self.spark, config.raw_path, config.raw_table, **self._csv_options())
         return {}
 
     def transform(self) -> dict[str, Any]:

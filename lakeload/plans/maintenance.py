@@ -17,7 +17,9 @@ from lakeload.sources.tables import data_files, replace_table, standby_folder
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
+# A table too small to give every core a full file may get files down to this share of the target.
+_LEAST_FILE_SHARE = 1 / 16
 
 
 def full_refresh(
@@ -41,7 +43,7 @@ def append_missing_rows(raw: DataFrame, table: str, as_of: dt.date | None = None
     spark = raw.sparkSession
     location = _unpartitioned_location(spark, table)
     missing = stamp_processed_date(unloaded_rows(raw, read_table(spark, table)), as_of)
-    appended = append_parquet(missing, location)
+    appended = _append_if_any(missing, location)
     spark.catalog.refreshTable(table)
     log.info("appended %d rows to %s", appended, table)
     return appended
@@ -61,7 +63,7 @@ def merge_into_table(
     stored = read_table(spark, table).select(*FIELDS, STAMP)
     # Rows that a failed merge has already set aside are not added a second time.
     already = read_if_present(spark, set_aside, stored.schema)
-    append_parquet(rows_not_in(stored.where(F.col("transaction_id").isNull()), already), set_aside)
+    _append_if_any(rows_not_in(stored.where(F.col("transaction_id").isNull()), already), set_aside)
 
     merged = merge_versions(raw, stored, as_of)
     folder = standby_folder(spark, table, destination)
@@ -82,10 +84,17 @@ def compact_table(
     rows = read_table(spark, table)
     if not current.partition_by:
         files, size = data_files(spark, table)
-        rows = rows.coalesce(max(1, min(math.ceil(size / target_bytes), files - 1)))
+        busy_cores = min(spark.sparkContext.defaultParallelism, size / target_bytes / _LEAST_FILE_SHARE)
+        wanted = math.ceil(max(size / target_bytes, busy_cores))
+        rows = rows.coalesce(max(1, min(wanted, files - 1)))
     return replace_table(rows, table, destination, current.partition_by)
 
 
+def _append_if_any(rows: DataFrame, path: str) -> int:
+    """Spark would add a file even for no rows."""
+    return 0 if rows.isEmpty() else append_parquet(rows, path)
+
+
 def _unpartitioned_location(spark: SparkSession, table: str) -> str:
     current = require_registration(spark, table)
     if current.format != "parquet" or current.partition_by:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.dates import month_label
+from lakeload.functions.evaluation import with_computed
 from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import clean, complete_transactions
 from lakeload.sources.catalog import require_registration
@@ -17,7 +18,13 @@ MONTH = "month"
 
 def with_month(df: DataFrame) -> DataFrame:
     """Add ``month``: that of the date, or ``unknown``, so that every row has a partition."""
-    return df.withColumn(MONTH, month_label("date"))
+    return with_computed(df, {MONTH: month_label("date")})
+
+
+def months_of(df: DataFrame) -> list[str]:
+    """The months that ``df`` has rows for, in order. The calendar bounds this list."""
+    months = with_month(df.select("date").distinct()).select(MONTH).distinct()
+    return sorted(row[MONTH] for row in months.collect())
 
 
 def load_by_month(
@@ -40,9 +47,7 @@ def backfill_months(
     if current.partition_by != (MONTH,):
         raise ValueError(f"{table} is not partitioned by {MONTH}")
     since = F.lit(landed_since).cast("timestamp_ntz")
-    late = complete_transactions(raw).where(F.col("landed_at") >= since)
-    # The calendar bounds this list.
-    months = sorted(row[MONTH] for row in with_month(late).select(MONTH).distinct().collect())
+    months = months_of(complete_transactions(raw).where(F.col("landed_at") >= since))
     if months:
         rows = with_month(clean(raw.select(*FIELDS), as_of)).where(F.col(MONTH).isin(months))
         replace_partitions(rows, current.location, MONTH)

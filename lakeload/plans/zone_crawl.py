@@ -152,7 +152,7 @@ def _register(spark: SparkSession, columns: DataFrame, database: str, destinatio
         columns.groupBy("table_name", "separator").agg(described).toLocalIterator()
     ):
         table = f"{database}.{name}"
-        schema = schema_of([(field.column_name, field.data_type) for field in fields])
+        schema = schema_of({field.column_name: field.data_type for field in fields})
         options = {"sep": csv_text.SEPARATORS[separator]}
         register_table(spark, table, f"{destination}/table_name={name}", schema, "csv", options=options)
         outdated.discard(table)

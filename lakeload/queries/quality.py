@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.operators import prices, profiling, repeats, spelling
+from lakeload.operators import prices, profiling, repeats, salvage, spelling
 from lakeload.operators.cleaning import complete_transactions
 from lakeload.queries.context import LAST_MONTH
 from lakeload.sources.datasets import read_dataset
@@ -26,6 +26,11 @@ def cast_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.amount_conversions(read_dataset(spark, data_dir, "raw_transactions"))
 
 
+def salvage_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a typed load rejects, read again in their other id, amount and date layouts."""
+    return salvage.salvage_rows(read_dataset(spark, data_dir, "raw_transactions"))
+
+
 def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a load lets through more than once, as plain repeats or in several versions."""
     return repeats.repeated_ids(read_dataset(spark, data_dir, "raw_transactions"))

@@ -14,3 +14,13 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_run_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a flow validated nothing, since none is ever caught up."""
     return run_log.unvalidated_stretches(read_dataset(spark, data_dir, "task_attempts"))
+
+
+def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's failures, rescues by retry and run times, to set retries and timeouts by."""
+    return run_log.task_health(read_dataset(spark, data_dir, "task_attempts"))
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults behind the failed attempts, by task, with how many flows and days they hit."""
+    return run_log.causes_of_failure(read_dataset(spark, data_dir, "task_attempts"))

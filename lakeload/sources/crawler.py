@@ -1,48 +1,74 @@
 """Discovering what a folder holds: its schema, to register it, and its files."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.functions.fields import is_filled, quoted
-from lakeload.functions.types import discovered_type
+from lakeload.functions.types import discovered_type, possible_types, type_name
 from lakeload.sources import storage
 from lakeload.sources.catalog import register_table
 from lakeload.sources.csv_files import read_csv, reader_options
 from lakeload.workspace import literal_rows
 
-
-def discover_types(text: DataFrame) -> list[tuple[str, str, int]]:
-    """Name, narrowest fitting type and number of values of each text column, from one scan."""
-    findings = [
-        F.struct(discovered_type(F.col(quoted(name))), F.count_if(is_filled(text, name)))
-        for name in text.columns
-    ]
-    found = text.agg(F.array(*findings)).collect()[0][0]
-    return [(name, *finding) for name, finding in zip(text.columns, found, strict=True)]
+_GLIMPSE_ROWS = 10_000
 
 
-def schema_of(columns: list[tuple[str, str]]) -> StructType:
-    """The schema with these names and type names."""
-    return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in columns))
+def schema_of(types: dict[str, str]) -> StructType:
+    """The schema with these column names and type names."""
+    return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
 
 
 def catalog_csv(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
-    """Register a CSV folder with the column types that all its values fit.
+    """Register a CSV folder with the column types that all its values fit, and describe it.
 
     Every value is looked at, since one late oddity decides whether a column can be a number.
     Returns ``position``, ``column_name``, ``data_type`` and ``filled``, the number of values.
     """
-    columns = discover_types(read_csv(spark, path, **options))
-    schema = schema_of([(name, kind) for name, kind, _ in columns])
-    register_table(spark, table, path, schema, "csv", options=reader_options(**options))
+    text = read_csv(spark, path, **options)
+    names = text.columns
+    types, filled = text.agg(
+        F.array(*[discovered_type(F.col(quoted(name))) for name in names]),
+        F.array(*[F.count_if(is_filled(text, name)) for name in names]),
+    ).collect()[0]
+    _register_csv(spark, path, table, dict(zip(names, types)), options)
     return literal_rows(
         spark,
-        [(position, *column) for position, column in enumerate(columns, start=1)],
+        zip(range(1, len(names) + 1), names, types, filled),
         "position int, column_name string, data_type string, filled bigint",
     )
 
 
+def refresh_csv_table(spark: SparkSession, path: str, table: str, **options: str) -> None:
+    """Register the same types as :func:`catalog_csv`, reading no more than it takes to be sure.
+
+    Values that share no type prove a column to be text, whatever follows. Only the columns for
+    which the first rows give no such proof are then read in full.
+    """
+    text = read_csv(spark, path, **options)
+    names = text.columns
+    bit_sets = [possible_types(F.col(quoted(name))) for name in names]
+    glimpse = text.select(F.array(*bit_sets)).take(_GLIMPSE_ROWS)
+    undecided = {
+        name: type_name(F.bit_and(bit_sets[n]))
+        for n, name in enumerate(names)
+        if reduce(and_, (row[0][n] for row in glimpse if row[0][n] is not None), -1)
+    }
+    types = dict.fromkeys(names, "string")
+    if undecided:
+        types.update(zip(undecided, text.agg(*undecided.values()).collect()[0]))
+    _register_csv(spark, path, table, types, options)
+
+
+def _register_csv(
+    spark: SparkSession, path: str, table: str, types: dict[str, str], options: dict[str, str]
+) -> None:
+    register_table(spark, table, path, schema_of(types), "csv", options=reader_options(**options))
+
+
 def catalog_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Register a Parquet folder with every column that any of its files has, and its partitions.
 
@@ -70,7 +96,7 @@ def _partition_columns(spark: SparkSession, path: str) -> list[str]:
 def file_inventory(spark: SparkSession, path: str, format: str, **options: str) -> DataFrame:
     """List the files of a ``"csv"`` or ``"parquet"`` folder with their size and row count.
 
-    A file that holds no rows, such as one with only a header, is listed with 0.
+    A file with only a header is listed with 0 rows. Spark does not see files of size 0.
     """
     if format == "csv":
         rows = read_csv(spark, path, **options)

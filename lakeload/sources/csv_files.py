@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.functions.fields import quoted
+from lakeload.sources import storage
 
 # Options under which any text survives CSV: quotes are doubled, so a backslash is ordinary, and a
 # quoted value may span lines. Files written by ``land_csv`` are read with these.
@@ -46,18 +47,17 @@ def deliver_csv(df: DataFrame, path: str) -> None:
 
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
-    alone = len(df.columns) == 1
-    if alone:
-        # An unquoted null or blank would make a blank line, which readers skip.
+    if len(df.columns) == 1:
+        # A lone null would make an empty line, which readers skip; empty text is written in quotes.
         name = df.columns[0]
         df = df.select(F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")).alias(name))
     df.write.mode(mode).options(
         header=True,
         escape=LOSSLESS["escape"],
-        quoteAll=alone,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
+        **storage.isolated_attempt(),
     ).csv(path)

@@ -10,37 +10,32 @@ from lakeload.sources import storage
 from lakeload.workspace import literal_rows
 
 
-def write_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
-) -> int:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the folder's content with ``df`` and return the number of rows written.
 
     Spark clears the folder first, so a failed write leaves it empty. For a table that must stay
     readable, use :func:`lakeload.sources.tables.replace_table`.
     """
-    written = Observation()
-    counted = _grouped(df, partition_by).observe(written, F.count("*").alias("rows"))
-    writer = counted.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode, list(partition_by))
-    return written.get["rows"]
+    return _write(df, path, partition_by, "overwrite", {"partitionOverwriteMode": "static"})
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Add ``df`` to the folder as new files and return the number of rows written."""
-    return write_parquet(df, path, partition_by, "append")
+    return _write(df, path, partition_by, "append", storage.isolated_attempt())
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> list:
+def replace_partitions(df: DataFrame, path: str, partition_by: str, regroup: bool = True) -> list:
     """Replace the partitions that ``df`` has rows for, and return their values.
 
     Other partitions stay untouched. Spark stages the new files and swaps them in only when all
-    tasks have succeeded, so ``df`` may read the partitions that it replaces.
+    tasks have succeeded, so ``df`` may read the partitions that it replaces. Turning ``regroup``
+    off saves a shuffle when all rows are known to go to one partition.
     """
     written = Observation()
-    noted = _grouped(df, [partition_by]).observe(written, F.collect_set(partition_by).alias("all"))
-    writer = noted.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", partition_by)
-    return sorted(written.get["all"])
+    rows = _regrouped(df, [partition_by] if regroup else [])
+    writer = rows.observe(written, F.collect_set(partition_by).alias("partitions")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_by)
+    return sorted(written.get["partitions"])
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -50,7 +45,17 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return literal_rows(spark, [], schema)
 
 
-def _grouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _write(
+    df: DataFrame, path: str, partition_by: Sequence[str], mode: str, options: dict[str, str]
+) -> int:
+    # Counted after the last shuffle, where Spark takes each task's figure once even if it is rerun.
+    written = Observation()
+    counted = _regrouped(df, partition_by).observe(written, F.count("*").alias("rows"))
+    counted.write.options(**options).parquet(path, mode, list(partition_by))
+    return written.get["rows"]
+
+
+def _regrouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that tasks don't each write to every folder.
 
     Unlike a repartition, a rebalance splits a partition that is too large for one task.

@@ -3,6 +3,7 @@
 Only folder listings and small marker files pass through here; rows never do.
 """
 
+import random
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,15 @@ def require_apart(spark: SparkSession, source: str, destination: str) -> None:
         raise ValueError(f"destination {destination} overlaps source {source}")
 
 
+def isolated_attempt() -> dict[str, str]:
+    """Writer options that keep an append apart from what a killed one left in the same folder.
+
+    All writes otherwise share one work folder, and the next to commit would also publish the
+    finished tasks of the killed one, doubling those rows.
+    """
+    return {"mapreduce.job.application.attempt.id": str(random.SystemRandom().randrange(1, 2**31))}
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. An existing one is an error."""
     file_system, location = _open(spark, path)

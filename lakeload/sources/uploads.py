@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions import csv_text
+from lakeload.functions.evaluation import with_computed
 from lakeload.functions.fields import FIELDS
 
 
@@ -44,19 +45,15 @@ def directly_in(uploads: DataFrame, folder: str) -> DataFrame:
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the first line that is not blank, and its place ``header_no``."""
     body = F.col("body")
-    return files.withColumns(
-        {"header": csv_text.first_line(body), "header_no": csv_text.first_line_no(body)}
+    return with_computed(
+        files, {"header": csv_text.first_line(body), "header_no": csv_text.first_line_no(body)}
     )
 
 
 def file_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line that is not blank: the ``keep`` columns, ``line_no`` from 1 and ``line``."""
-    # Spark puts off computing a column until it is used, which here would be once per line. A
-    # column that the explode itself needs is computed once per file.
-    per_file = F.size(F.array(F.struct(*keep))) > 0
-    numbered = F.posexplode(F.when(per_file, csv_text.lines(F.col("body"))))
     return (
-        files.select(*keep, numbered.alias("index", "line"))
+        files.select(*keep, F.posexplode(csv_text.lines(F.col("body"))).alias("index", "line"))
         .where(~csv_text.is_blank(F.col("line")))
         .select(*keep, (F.col("index").cast("bigint") + 1).alias("line_no"), "line")
     )
@@ -87,20 +84,14 @@ def rows_by_header(
     Names match without regard to case and outer spaces, and the first of equal names wins. A
     column that a file lacks is null; a file that has none of the columns gives no rows.
     """
-    places = {name: f"place_{n}" for n, name in enumerate(columns)}
     named = with_header(files).withColumn("names", csv_text.header_names(F.col("header")))
-    located = named.withColumns(
-        {place: F.array_position("names", name.lower()) - 1 for name, place in places.items()}
-    )
-    lines = data_lines(located, [*keep, *places.values()])
-    known = lines.where(F.array_max(F.array(*places.values())) >= 0)
-    return _pick_fields(known, keep, {name: F.col(place) for name, place in places.items()})
+    places = [F.array_position("names", name.lower()).cast("int") - 1 for name in columns]
+    located = with_computed(named, {"places": F.array(*places)})
+    lines = data_lines(located.where(F.array_max("places") >= 0), [*keep, "places"])
+    return _pick_fields(lines, keep, {name: F.get("places", n) for n, name in enumerate(columns)})
 
 
 def _pick_fields(lines: DataFrame, keep: Sequence[str], places: dict[str, Column]) -> DataFrame:
-    split = lines.withColumn("fields", csv_text.raw_fields(F.col("line")))
-    values = [
-        csv_text.field_value(F.get("fields", place.cast("int"))).alias(name)
-        for name, place in places.items()
-    ]
+    split = with_computed(lines, {"fields": csv_text.raw_fields(F.col("line"))})
+    values = [csv_text.field_value(F.get("fields", at)).alias(name) for name, at in places.items()]
     return split.select(*keep, *values)

@@ -1,24 +1,19 @@
 """Appending arriving rows to the processed table."""
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.functions.fields import FIELDS, STAMP
-from lakeload.operators.cleaning import clean, drop_null_rows, stamp_processed_date
+from lakeload.functions.fields import FIELDS
+from lakeload.operators.cleaning import clean, complete_transactions, stamp_processed_date
+from lakeload.plans.monthly import MONTH, months_of, with_month
 from lakeload.sources import storage
 from lakeload.sources.csv_files import reader_options
 from lakeload.sources.file_streams import file_stream
-from lakeload.sources.parquet_files import read_if_present, write_parquet
-from lakeload.streaming.runner import (
-    LARGE_STATE,
-    append_to_parquet,
-    batch_time,
-    run_batches,
-    seen_first_now,
-)
+from lakeload.sources.parquet_files import append_parquet, read_if_present
+from lakeload.streaming.runner import catch_up, start_appending, start_batches
 
 
 def ingest_new_files(
@@ -37,34 +32,29 @@ def ingest_new_files(
     """
     storage.require_apart(spark, source, destination)
     rows = clean(file_stream(spark, source, "csv", schema, **reader_options(**options)), as_of)
-    append_to_parquet(rows, destination, checkpoint)
+    catch_up(start_appending(rows, destination, checkpoint))
     return read_if_present(spark, destination, rows.schema)
 
 
 def append_distinct_rows(
-    stream: DataFrame,
-    destination: str,
-    checkpoint: str,
-    as_of: dt.date | None = None,
-    columns: Sequence[str] = FIELDS,
+    stream: DataFrame, destination: str, checkpoint: str, as_of: dt.date | None = None
 ) -> DataFrame:
-    """Append each complete combination of ``columns`` when it first arrives; return all output.
+    """Append each complete transaction the first time that it arrives; return all output.
 
-    Copies are recognized however far apart they arrive, so the state has no watermark and grows
-    with the output. It is an aggregate rather than ``dropDuplicates``, which would send all copies
-    of a row to one task.
+    Copies must be recognized however far apart they arrive, so a state store would hold a second
+    copy of the table. The output serves as the memory instead. It is partitioned by month, which
+    copies share, so a batch reads only the months that it has rows for.
     """
-    sightings = (
-        drop_null_rows(stream.select(*columns))
-        .withColumn("_time", batch_time())
-        .groupBy(*columns)
-        .agg(seen_first_now("_time").alias("_is_new"))
-    )
-    new_rows = stamp_processed_date(sightings.where("_is_new").drop("_is_new"), as_of)
-
-    def append(batch: DataFrame, number: int) -> None:
-        write_parquet(batch, f"{destination}/batch={number}")
-
-    run_batches(new_rows, checkpoint, append, LARGE_STATE)
-    output = read_if_present(stream.sparkSession, destination, new_rows.schema)
-    return output.select(*columns, STAMP)
+    arrivals = complete_transactions(stream).select(*FIELDS)
+    schema = with_month(stamp_processed_date(arrivals, as_of)).schema
+
+    def append(batch: DataFrame, _: int) -> None:
+        spark, rows = batch.sparkSession, batch.distinct()
+        if storage.exists(spark, destination):
+            loaded = spark.read.schema(schema).parquet(destination)
+            same_months = loaded.where(F.col(MONTH).isin(months_of(batch)))
+            rows = rows.join(same_months, list(FIELDS), "left_anti")
+        append_parquet(with_month(stamp_processed_date(rows, as_of)), destination, [MONTH])
+
+    catch_up(start_batches(arrivals, checkpoint, append))
+    return read_if_present(stream.sparkSession, destination, schema).drop(MONTH)

@@ -3,55 +3,54 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from lakeload.operators.skew import shuffle_partitions
+from lakeload.sources import storage
 
-# For state that grows with the data: it is kept on disk, and each batch uploads only its changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_CALENDAR_PARTITIONS = 4
 
+def require_own_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Refuse to write to an ``output`` that is laid out by batch number with a new checkpoint.
 
-def calendar_state(stream: DataFrame) -> dict[str, str]:
-    """For state with a few rows per day, which does not need a partition per core."""
-    partitions = min(shuffle_partitions(stream), _CALENDAR_PARTITIONS)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    The numbers would start again and the new batches would overwrite the old ones.
+    """
+    if storage.names_in(spark, output) and not storage.names_in(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{output} was written with another checkpoint than {checkpoint}")
 
 
-def batch_time() -> Column:
-    """A number that tells batches apart. Spark logs it, so a replayed batch gets the same one."""
-    return F.unix_millis(F.current_timestamp())
-
-
-def seen_first_now(time: str) -> Column:
-    """Aggregate of a :func:`batch_time` column: whether no earlier batch had a row of the group."""
-    return F.min(time) == F.max(time)
-
-
-def run_batches(
+def start_batches(
     stream: DataFrame,
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
-) -> None:
-    """Call ``handle`` with each batch's changed rows and number, until nothing new is left."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+) -> StreamingQuery:
+    """Start calling ``handle`` with each batch and its number, under these session ``settings``."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     with _session_settings(stream.sparkSession, settings or {}):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    query.awaitTermination()
+        return writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
 
 
-def append_to_parquet(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append the stream's rows to a Parquet folder exactly once, until nothing new is left."""
+def start_appending(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Start appending the stream's rows to a Parquet folder, each exactly once."""
     writer = stream.writeStream.trigger(availableNow=True)
-    writer.start(path, "parquet", checkpointLocation=checkpoint).awaitTermination()
+    return writer.start(path, "parquet", checkpointLocation=checkpoint)
+
+
+@contextmanager
+def alongside(query: StreamingQuery) -> Iterator[None]:
+    """Run a block while ``query`` works, then wait for it. It never outlives the block."""
+    try:
+        yield
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until ``query`` has worked off all that had arrived, and raise its error if it fails."""
+    with alongside(query):
+        pass
 
 
 @contextmanager

@@ -7,22 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.amounts import amount_number, amount_value, money_total
-from lakeload.functions.dates import valid_day
 from lakeload.functions.fields import FIELDS, is_complete
-from lakeload.operators.cleaning import complete_transactions, filter_not_null
+from lakeload.operators.cleaning import dated_transactions
 from lakeload.sources import storage
-from lakeload.sources.parquet_files import read_if_present, write_parquet
+from lakeload.sources.parquet_files import read_if_present, replace_partitions, write_parquet
 from lakeload.streaming.runner import (
-    LARGE_STATE,
-    append_to_parquet,
-    batch_time,
-    calendar_state,
-    run_batches,
-    seen_first_now,
+    alongside,
+    catch_up,
+    require_own_checkpoint,
+    start_appending,
+    start_batches,
 )
-from lakeload.streaming.sinks import upsert
 from lakeload.workspace import literal_rows
 
+# State that grows with the customers is kept on disk, and each batch uploads only its changes.
+_STATE_PER_CUSTOMER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# State with a few rows per day does not need a partition for every core of the cluster.
+_STATE_PER_DAY = {"spark.sql.shuffle.partitions": "4"}
+
 SUMMARY_SCHEMA = (
     "rows_read bigint, total_records bigint, unique_customers bigint, total_amount double, "
     "bad_amounts bigint"
@@ -34,18 +42,21 @@ def track_validation_summary(stream: DataFrame, destination: str, checkpoint: st
 
     The state has one entry per customer, which tells who is new, and one entry without a customer
     for the running totals. A batch therefore costs as much as its own rows, not as all before.
+    It is an aggregate because ``dropDuplicates`` would send all rows of a customer to one task.
     """
     spark = stream.sparkSession
     customer, kept, number = F.col("customer"), F.col("kept"), F.col("number")
     for_totals = customer.isNull()
     entries = F.when(kept, F.array(F.lit(None), "customer_id")).otherwise(F.array(F.lit(None)))
+    # Spark gives all rows of a batch the same time, and the same again if it replays the batch.
+    batch_time = F.current_timestamp()
     changes = (
-        stream.withColumns({"kept": is_complete(stream, FIELDS), "time": batch_time()})
+        stream.withColumns({"kept": is_complete(stream, FIELDS), "time": batch_time})
         .withColumn("customer", F.explode(entries))
         .withColumn("number", F.when(for_totals & kept, amount_number("amount")))
         .groupBy(customer)
         .agg(
-            seen_first_now("time").alias("is_new"),
+            (F.min("time") == F.max("time")).alias("is_new"),
             F.count("*").alias("rows_read"),
             F.count_if(kept).alias("total_records"),
             F.sum(number).alias("total_amount"),
@@ -65,7 +76,8 @@ def track_validation_summary(stream: DataFrame, destination: str, checkpoint: st
         row = literal_rows(spark, [figures.values()], SUMMARY_SCHEMA)
         write_parquet(row, f"{destination}/batch={batch_number}")
 
-    run_batches(changes, checkpoint, store, LARGE_STATE)
+    require_own_checkpoint(spark, checkpoint, destination)
+    catch_up(start_batches(changes, checkpoint, store, "update", _STATE_PER_CUSTOMER))
     stored = [name for name in storage.names_in(spark, destination) if name.startswith("batch=")]
     last = max((int(name.removeprefix("batch=")) for name in stored), default=-1)
     return _summary_after(spark, destination, last)
@@ -86,12 +98,10 @@ def track_daily_totals(
     ``late_path`` instead of changing the day's totals. Lateness comes from the row itself, so the
     result does not depend on how rows fall into batches.
     """
-    rows = complete_transactions(stream).withColumn("day", valid_day("date"))
+    rows = dated_transactions(stream)
     is_late = F.datediff(F.to_date("landed_at"), "day") > grace_days
-    append_to_parquet(rows.where(is_late).drop("day"), late_path, f"{checkpoint}/late")
     totals = (
-        filter_not_null(rows, "day")
-        .withColumn("value", F.when(~is_late, amount_value("amount")))
+        rows.withColumn("value", F.when(~is_late, amount_value("amount")))
         .groupBy("day")
         .agg(
             F.count_if(~is_late).alias("total_records"),
@@ -99,7 +109,8 @@ def track_daily_totals(
             money_total("value").alias("total_amount"),
         )
     )
-    return _keep_by_year(totals, "day", destination, f"{checkpoint}/totals")
+    with alongside(start_appending(rows.where(is_late).drop("day"), late_path, f"{checkpoint}/late")):
+        return _keep_by_year(totals, "day", destination, f"{checkpoint}/totals")
 
 
 def track_drop_rates(
@@ -121,12 +132,11 @@ def track_drop_rates(
 
 
 def _keep_by_year(figures: DataFrame, moment: str, destination: str, checkpoint: str) -> DataFrame:
-    """Upsert an aggregate that is keyed by a ``moment`` into a table partitioned by its year."""
-    spark = figures.sparkSession
-    changes = figures.withColumn("year", F.year(moment))
+    """Swap in the whole aggregate after each batch; with a few rows per day, it is always small."""
+    by_year = figures.withColumn("year", F.year(moment))
 
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert(spark, batch, destination, [moment], "year")
+    def store(table: DataFrame, _: int) -> None:
+        replace_partitions(table, destination, "year")
 
-    run_batches(changes, checkpoint, merge, calendar_state(figures))
-    return read_if_present(spark, destination, changes.schema).drop("year")
+    catch_up(start_batches(by_year, checkpoint, store, "complete", _STATE_PER_DAY))
+    return read_if_present(figures.sparkSession, destination, by_year.schema).drop("year")

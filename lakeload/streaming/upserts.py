@@ -1,58 +1,70 @@
 """Tables in which a later version replaces an earlier one, in whatever order they arrive.
 
-Both tables are partitioned by the batch that loaded a row. New keys then only add a partition, and
-a batch rewrites just those earlier partitions in which it replaces something.
+The tables are their own state, so a run does not begin by loading a state store as large as they
+are. Both are partitioned by ``load``, the batch that put a row there: new keys only add a
+partition, and a batch rewrites just the earlier partitions in which it replaces something.
 """
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.fields import FIELDS, is_complete
+from lakeload.functions import csv_text
+from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import complete_transactions, stamp_processed_date
 from lakeload.operators.reconciliation import DETAILS, raw_version
-from lakeload.sources.parquet_files import read_if_present
+from lakeload.operators.skew import join_lookup
+from lakeload.sources import storage
+from lakeload.sources.parquet_files import read_if_present, replace_partitions, write_parquet
 from lakeload.sources.uploads import current_uploads, rows_by_position
-from lakeload.streaming.runner import LARGE_STATE, batch_time, run_batches
-from lakeload.streaming.sinks import staged, swap_rows, upsert
+from lakeload.streaming.runner import catch_up, require_own_checkpoint, start_batches
+from lakeload.workspace import Stored, materialize
 
 LOAD = "load"
+LATEST_SCHEMA = (
+    ", ".join(f"{name} string" for name in FIELDS)
+    + f", file_id bigint, landed_at timestamp_ntz, rows_seen bigint, last_batch int, {LOAD} int"
+)
 FILES_SCHEMA = (
     "object_key string, upload_id bigint, put_at timestamp_ntz, rows_read bigint, "
-    f"rows_kept bigint, {LOAD} bigint"
+    f"rows_kept bigint, {LOAD} int"
 )
 
 
 def track_latest_transactions(stream: DataFrame, destination: str, checkpoint: str) -> DataFrame:
     """Keep a table with the latest complete version of each transaction, and return it.
 
-    ``rows_seen`` counts all complete rows of the id. The state knows each id's version and
-    partition, so a batch never searches the table.
+    ``rows_seen`` counts all complete rows of the id. Each stored row notes the last batch that it
+    has counted, so a batch that was partly or wholly merged before a stop is not counted again.
     """
-    spark = stream.sparkSession
-    changes = (
-        complete_transactions(stream)
-        .withColumn(LOAD, batch_time())
-        .groupBy("transaction_id")
-        .agg(
-            F.max(raw_version()).alias("latest"),
-            F.count("*").alias("rows_seen"),
-            F.min(LOAD).alias(LOAD),
-        )
-        .select(
-            "transaction_id",
-            *[F.col("latest")[name].alias(name) for name in (*DETAILS, "file_id", "landed_at")],
-            "rows_seen",
-            LOAD,
-        )
-    )
-
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert(spark, batch, destination, ["transaction_id"], LOAD)
 
-    run_batches(changes, checkpoint, merge, LARGE_STATE)
-    return read_if_present(spark, destination, changes.schema).drop(LOAD)
+    def merge(batch: DataFrame, number: int) -> None:
+        table = read_if_present(batch.sparkSession, destination, LATEST_SCHEMA)
+        loads = _loads_holding(table, batch.select("transaction_id").distinct()) if number else []
+        rows = table.where(F.col(LOAD).isin(loads)).unionByName(batch, allowMissingColumns=True)
+        replace_partitions(_merged(rows, number), destination, LOAD, regroup=bool(loads))
+
+    require_own_checkpoint(stream.sparkSession, checkpoint, destination)
+    arrivals = complete_transactions(stream).select(*FIELDS, "file_id", "landed_at")
+    catch_up(start_batches(arrivals, checkpoint, merge))
+    return read_if_present(stream.sparkSession, destination, LATEST_SCHEMA).drop("last_batch", LOAD)
+
+
+def _merged(rows: DataFrame, batch_number: int) -> DataFrame:
+    """One row per id, from its stored row, if any, and the arrivals, which have no ``load`` yet."""
+    arrived = F.count_if(F.col(LOAD).isNull())
+    is_counted = F.max("last_batch") == batch_number
+    rows_seen = F.zeroifnull(F.max("rows_seen")) + F.when(is_counted, 0).otherwise(arrived)
+    merged = rows.groupBy("transaction_id").agg(
+        F.max(raw_version()).alias("latest"),
+        rows_seen.alias("rows_seen"),
+        F.when(arrived > 0, batch_number).otherwise(F.max("last_batch")).alias("last_batch"),
+        F.coalesce(F.max(LOAD), F.lit(batch_number)).alias(LOAD),
+    )
+    version = [F.col("latest")[name].alias(name) for name in (*DETAILS, "file_id", "landed_at")]
+    return merged.select("transaction_id", *version, "rows_seen", "last_batch", LOAD)
 
 
 def track_current_files(
@@ -67,41 +79,60 @@ def track_current_files(
     ``files_path`` lists the upload that is loaded for each key, with its rows read and kept, and
     is returned. It is written after the rows, so a batch that stopped in between is redone.
     """
-    spark = uploads.sparkSession
 
     def merge(batch: DataFrame, number: int) -> None:
-        loaded = read_if_present(spark, files_path, FILES_SCHEMA)
-        with staged(spark, _not_outdated(current_uploads(batch), loaded)) as files:
-            keys = files.select("object_key")
-            replaced = loaded.join(keys.rows, "object_key", "left_semi").select(LOAD).distinct()
-            loads = {number, *(row[LOAD] for row in replaced.collect())}
-            this_load = F.lit(number).cast("bigint")
-
-            rows = rows_by_position(files.rows, keep=["object_key"])
-            kept = stamp_processed_date(complete_transactions(rows), as_of)
-            swap_rows(rows_path, LOAD, loads, keys, kept.withColumn(LOAD, this_load))
-            listing = _with_counts(files.rows, rows).withColumn(LOAD, this_load)
-            swap_rows(files_path, LOAD, loads, keys, listing)
-
-    run_batches(uploads, checkpoint, merge)
-    return read_if_present(spark, files_path, FILES_SCHEMA).drop(LOAD)
-
-
-def _not_outdated(files: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The ``files`` for whose key no later upload is loaded."""
-    same_key = files["object_key"] == loaded["object_key"]
-    is_later = F.struct(loaded["put_at"], loaded["upload_id"]) > F.struct(
-        files["put_at"], files["upload_id"]
+        spark = batch.sparkSession
+        listing = read_if_present(spark, files_path, FILES_SCHEMA)
+        files = materialize(_not_outdated(current_uploads(batch), listing))
+        keys = files.select("object_key")
+        loads = {number, *(_loads_holding(listing, keys.rows) if number else [])}
+
+        rows = complete_transactions(rows_by_position(files.rows, keep=["object_key"]))
+        rows = stamp_processed_date(rows, as_of).withColumn(LOAD, F.lit(number))
+        _swap_rows(rows_path, loads, keys, rows)
+        written = read_if_present(spark, f"{rows_path}/{LOAD}={number}", "object_key string")
+        _swap_rows(files_path, loads, keys, _listed(files.rows, written, number))
+        files.release()
+
+    require_own_checkpoint(uploads.sparkSession, checkpoint, files_path)
+    catch_up(start_batches(uploads, checkpoint, merge))
+    return read_if_present(uploads.sparkSession, files_path, FILES_SCHEMA).drop(LOAD)
+
+
+def _not_outdated(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """The ``files`` for whose key no later upload is listed."""
+    same_key = files["object_key"] == listing["object_key"]
+    listed, arrived = (F.struct(side["put_at"], side["upload_id"]) for side in (listing, files))
+    return files.join(listing, same_key & (listed > arrived), "left_anti")
+
+
+def _listed(files: DataFrame, kept_rows: DataFrame, load: int) -> DataFrame:
+    kept = kept_rows.groupBy("object_key").agg(F.count("*").alias("rows_kept"))
+    rows_read = csv_text.data_line_count(F.col("body")).alias("rows_read")
+    return (
+        files.select("object_key", "upload_id", "put_at", rows_read)
+        .join(kept, "object_key", "left")
+        .fillna(0, "rows_kept")
+        .withColumn(LOAD, F.lit(load))
     )
-    return files.join(loaded, same_key & is_later, "left_anti")
 
 
-def _with_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("object_key").agg(
-        F.count("*").alias("rows_read"), F.count_if(is_complete(rows, FIELDS)).alias("rows_kept")
-    )
-    return (
-        files.select("object_key", "upload_id", "put_at")
-        .join(counts, "object_key", "left")
-        .fillna(0, ["rows_read", "rows_kept"])
-    )
+def _loads_holding(table: DataFrame, keys: DataFrame) -> list[int]:
+    """The partitions that hold any of the distinct ``keys``: at most one number per batch so far."""
+    holders = table.join(keys, keys.columns, "left_semi").select(LOAD).distinct()
+    return [row[LOAD] for row in holders.collect()]
+
+
+def _swap_rows(path: str, loads: Collection[int], outdated: Stored, fresh: DataFrame) -> None:
+    """Within the partitions ``loads``, remove the rows of ``outdated`` keys and add ``fresh``."""
+    spark = fresh.sparkSession
+    folders = {load: f"{path}/{LOAD}={load}" for load in loads}
+    present = {load for load, folder in folders.items() if storage.exists(spark, folder)}
+    if present:
+        reader = spark.read.schema(fresh.schema).option("basePath", path)
+        old = reader.parquet(*[folders[load] for load in present])
+        fresh = fresh.unionByName(join_lookup(old, outdated, outdated.rows.columns, "left_anti"))
+    written = replace_partitions(fresh, path, LOAD, regroup=bool(present))
+    # Spark replaces only partitions that receive rows, so one that lost them all is written here.
+    for load in present - set(written):
+        write_parquet(fresh.drop(LOAD).limit(0), folders[load])
