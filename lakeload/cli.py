@@ -117,8 +117,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
-    def pairs(to: argparse.ArgumentParser, flag: str, metavar: str, meaning: str) -> None:
-        to.add_argument(flag, action="append", default=[], type=_pair, metavar=metavar, help=meaning)
+    def pairs(to: argparse.ArgumentParser, flag: str, form: str, meaning: str) -> None:
+        to.add_argument(flag, action="append", default=[], type=_pair, metavar=form, help=meaning)
 
     transform = command(
         "transform", _transform, "clean a CSV folder into a Parquet folder", "source", "destination"

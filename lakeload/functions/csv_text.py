@@ -80,16 +80,30 @@ def raw_fields(line: Column, separator: Column | str = ",") -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(split_at(line, separator))
 
 
-def field_value(raw: Column) -> Column:
-    """A raw field without its quotes and untrimmed; null if it is empty, quoted or not."""
+def unquoted(raw: Column) -> Column:
+    """The text of one of the :func:`raw_fields`, untrimmed."""
     is_quoted = raw.startswith('"') & raw.endswith('"') & (F.octet_length(raw) > 1)
     inside = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('\\"'), F.lit('"'))
-    return F.when((raw == "") | (raw == '""'), None).when(is_quoted, inside).otherwise(raw)
+    return F.when(is_quoted, inside).otherwise(raw)
+
+
+def field_texts(line: Column, separator: Column | str = ",") -> Column:
+    """The line's fields without their quotes. Most lines have none and are just split."""
+    with_quotes = F.transform(raw_fields(line, separator), unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(split_at(line, F.lit(separator)))
+
+
+def value_at(texts: Column, place: Column) -> Column:
+    """The field at ``place``, from 0; null if it is empty, quoted or not, or there is none."""
+    text = F.get(texts, place)
+    return F.when(text != "", text)
 
 
 def header_names(header: Column, separator: Column | str = ",") -> Column:
-    """The header's names in lower case without outer spaces; an empty name is empty text."""
-    return F.transform(
-        raw_fields(header, separator),
-        lambda raw: F.lower(F.trim(F.coalesce(field_value(raw), F.lit("")))),
-    )
+    """The header's names in lower case without outer spaces."""
+    return F.transform(raw_fields(header, separator), lambda raw: F.lower(F.trim(unquoted(raw))))
+
+
+def place_of(names: Column, name: Column | str) -> Column:
+    """Where ``name`` first occurs among ``names``, from 0; -1 if it does not."""
+    return F.array_position(names, name).cast("int") - 1

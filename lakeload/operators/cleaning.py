@@ -95,4 +95,5 @@ def untypable_rows(raw: DataFrame) -> DataFrame:
 
 def dated_transactions(raw: DataFrame) -> DataFrame:
     """The complete transactions whose date is valid, with that date as ``day``."""
-    return filter_not_null(with_computed(complete_transactions(raw), {"day": valid_day("date")}), "day")
+    rows = with_computed(complete_transactions(raw), {"day": valid_day("date")})
+    return filter_not_null(rows, "day")

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions import csv_text
+from lakeload.functions.evaluation import with_computed
 from lakeload.functions.fields import FIELDS, is_complete
 from lakeload.sources.uploads import file_lines, with_header
 
+_CUSTOMER = r" *[A-Za-z]{1,3}[0-9]+ *\z"
+_NUMBER = r"[+-]?(?:[0-9]{1,7}|[0-9]*[.,][0-9]+)(?:[eE][+-]?[0-9]+)?"
 # What each field looks like, loosely enough to admit its usual dirt.
 LOOKS = {
     "transaction_id": r"^ *(?:[A-Za-z]+-)?[0-9]+(?:[.]0)? *\z",
-    "customer_id": r"^ *[A-Za-z]{1,3}[0-9]+ *\z",
-    "amount": r"^ *\p{Sc}?[+-]?(?:[0-9]{1,7}|[0-9]*[.,][0-9]+)(?:[eE][+-]?[0-9]+)?(?: [A-Z]{3})? *\z",
-    "product": r"^(?! *[A-Za-z]{1,3}[0-9]+ *\z)[^\p{L}0-9]*+\p{L}",
+    "customer_id": f"^{_CUSTOMER}",
+    "amount": rf"^ *\p{{Sc}}?{_NUMBER}(?: [A-Z]{{3}})? *\z",
+    "product": rf"^(?!{_CUSTOMER})[^\p{{L}}0-9]*+\p{{L}}",
     "date": r"^ *(?:[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2,4}|(?:19|20)[0-9]{6} *\z)",
 }
 # What a reading pays for each assumption, against a gain of 1 for each field that looks right.
@@ -26,6 +29,7 @@ COSTS = {"decimal_comma": 0.1, "extra_fields": 0.2, "missing_fields": 0.2, "spli
 
 _DECIMAL_COMMA = r"^ *[+-]?[0-9]+,[0-9]{1,2} *\z"
 _PLACES = {name: f"{name}_place" for name in FIELDS}
+_LAYOUT = ["header", "has_header", "separator", "width", *_PLACES.values()]
 
 
 def repair_lines(uploads: DataFrame) -> DataFrame:
@@ -35,119 +39,103 @@ def repair_lines(uploads: DataFrame) -> DataFrame:
     taken to have the usual order. The outcome is ``intact``, ``repaired``, ``incomplete`` (a field
     is still missing, as none is ever invented) or ``not_data`` (a second header, or no values).
     """
-    lines = file_lines(
-        _with_layout(uploads),
-        ["upload_id", "header", "header_no", "has_header", "separator", "width", *_PLACES.values()],
-    ).where(~F.col("has_header") | (F.col("line_no") > F.col("header_no")))
-    raw = csv_text.raw_fields(F.col("line"), F.col("separator"))
-    split = lines.withColumn("values", F.transform(raw, csv_text.field_value))
-
-    as_written = _reading(_assumption(F.lit(0), F.lit(0), F.col("width")))
-    best = F.array_max(F.transform(F.transform(_assumptions(), _reading), _scored))["reading"]
-    has_width = F.array_size("values") == F.col("width")
-    read = split.withColumn("reading", F.when(has_width, as_written).otherwise(best))
-
-    reading = F.col("reading")
-    has_decimal_comma = reading["amount"].rlike(_DECIMAL_COMMA)
-    is_data = ~(F.col("has_header") & (F.col("line") == F.col("header"))) & F.exists(
-        "values", lambda value: value.isNotNull()
-    )
+    line, has_header, reading = F.col("line"), F.col("has_header"), F.col("reading")
+    lines = file_lines(_with_layout(uploads), ["upload_id", "header_no", *_LAYOUT])
+    after_header = lines.where(~has_header | (F.col("line_no") > F.col("header_no")))
+    split = after_header.withColumn("texts", csv_text.field_texts(line, F.col("separator")))
+    is_data = ~(has_header & (line == F.col("header"))) & (F.array_max("texts") != "")
+    read = with_computed(split, {"reading": F.when(is_data, _best_reading())})
+
+    amount = reading["amount"]
+    has_decimal_comma = amount.rlike(_DECIMAL_COMMA)
     fields = {name: reading[name] for name in FIELDS}
-    fields["amount"] = F.when(has_decimal_comma, F.translate(reading["amount"], ",", ".")).otherwise(
-        reading["amount"]
-    )
-    in_order = F.array(*_PLACES.values()) == F.lit(list(range(len(FIELDS))))
+    fields["amount"] = F.when(has_decimal_comma, F.translate(amount, ",", ".")).otherwise(amount)
     repairs = {
-        "no_header": ~F.col("has_header"),
+        "no_header": ~has_header,
         "separator": F.col("separator") != ",",
-        "column_order": ~in_order,
+        "column_order": F.array(*_PLACES.values()) != F.lit(list(range(len(FIELDS)))),
         **{name: reading[name] for name in COSTS},
         "decimal_comma": has_decimal_comma,
     }
-    rows = read.withColumn("is_data", is_data).select(
-        "upload_id",
-        "line_no",
-        *[F.when(F.col("is_data"), value).alias(name) for name, value in fields.items()],
-        F.concat_ws(
-            ",", *[F.when(F.col("is_data") & made, name) for name, made in repairs.items()]
-        ).alias("repairs"),
-        "is_data",
-    )
+    made = [F.when(reading.isNotNull() & is_made, name) for name, is_made in repairs.items()]
+    rows = read.withColumns({**fields, "repairs": F.concat_ws(",", *made)})
     outcome = (
-        F.when(~F.col("is_data"), "not_data")
+        F.when(reading.isNull(), "not_data")
         .when(~is_complete(rows, FIELDS), "incomplete")
         .when(F.col("repairs") != "", "repaired")
         .otherwise("intact")
     )
-    return rows.withColumn("outcome", outcome).drop("is_data")
+    return rows.select("upload_id", "line_no", *FIELDS, "repairs", outcome.alias("outcome"))
 
 
 def _with_layout(uploads: DataFrame) -> DataFrame:
     """Add each file's separator, its width and the place of each field, -1 if it has none."""
     usual, names = F.lit(list(FIELDS)), F.col("names")
-    return (
+    named = (
         with_header(uploads)
         .withColumn("separator", csv_text.likely_separator(F.col("header")))
         .withColumn("names", csv_text.header_names(F.col("header"), F.col("separator")))
         .withColumn("has_header", F.arrays_overlap(names, usual))
         .withColumn("names", F.when(F.col("has_header"), names).otherwise(usual))
-        .withColumn("width", F.array_size(names))
-        .withColumns(
-            {place: F.array_position(names, name).cast("int") - 1 for name, place in _PLACES.items()}
-        )
-    )
-
-
-def _assumption(amount_extra: Column, product_extra: Column, gap_at: Column) -> Column:
-    """That amount and product each span so many more fields, and where any shortfall begins."""
-    return F.struct(
-        amount_extra.alias("amount_extra"), product_extra.alias("product_extra"), gap_at.alias("gap_at")
     )
+    places = {at: csv_text.place_of(names, name) for name, at in _PLACES.items()}
+    return with_computed(named, {"width": F.array_size(names), **places})
 
 
-def _assumptions() -> Column:
-    """All assumptions worth trying for a ragged line: a few dozen at most, however long it is."""
-    surplus = F.array_size("values") - F.col("width")
+def _best_reading() -> Column:
+    """A line of the right width as it is written; any other by the best of the assumptions."""
+    width, count, zero = F.col("width"), F.array_size("texts"), F.lit(0)
+    surplus = count - width
+    # However long the line is, there are only these few.
     too_long = [
-        _assumption(F.lit(amount_extra), F.greatest(product_extra, F.lit(0)), F.col("width"))
-        for amount_extra in (0, 1)
-        for product_extra in (F.lit(0), F.least(surplus - amount_extra, F.lit(1)), surplus - amount_extra)
+        _assumption(F.lit(in_amount), in_product, width)
+        for in_amount in (0, 1)
+        for in_product in (zero, F.least(surplus - in_amount, F.lit(1)), surplus - in_amount)
     ]
-    last_gap = F.array_size("values")
     too_short = [
-        _assumption(F.lit(0), F.lit(0), F.least(F.greatest(place, F.lit(0)), last_gap))
-        for place in [*map(F.col, _PLACES.values()), last_gap]
+        _assumption(zero, zero, F.least(F.greatest(place, zero), count))
+        for place in [*map(F.col, _PLACES.values()), count]
     ]
-    return F.when(surplus > 0, F.array(*too_long)).otherwise(F.array(*too_short))
+    assumptions = F.when(surplus > 0, F.array(*too_long)).otherwise(F.array(*too_short))
+    best = F.array_max(F.transform(F.transform(assumptions, _reading), _scored))["reading"]
+    as_written = F.struct(
+        width.alias("gap_at"),
+        *[csv_text.value_at(F.col("texts"), F.col(at)).alias(name) for name, at in _PLACES.items()],
+        *[F.lit(False).alias(name) for name in COSTS],
+    )
+    return F.when(surplus == 0, as_written).otherwise(best)
+
+
+def _assumption(in_amount: Column, in_product: Column, gap_at: Column) -> Column:
+    """How many separators lie within amount and product, and where any shortfall begins."""
+    return F.struct(in_amount.alias("amount"), in_product.alias("product"), gap_at.alias("gap_at"))
 
 
 def _reading(assumed: Column) -> Column:
-    """The five fields under an assumption, with flags for what was assumed."""
-    values = F.col("values")
-    extras = {"amount": assumed["amount_extra"], "product": assumed["product_extra"]}
-    surplus = F.array_size(values) - F.col("width") - extras["amount"] - extras["product"]
+    """The five fields under an assumption, with a flag for each of :data:`COSTS`."""
+    texts = F.col("texts")
+    inner = {name: assumed[name] for name in ("amount", "product")}
+    surplus = F.array_size(texts) - F.col("width") - inner["amount"] - inner["product"]
     gap_at, gap = assumed["gap_at"], F.greatest(-surplus, F.lit(0))
 
     def field(name: str) -> Column:
         place = F.col(_PLACES[name])
         start = place - F.when(place >= gap_at, gap).otherwise(0)
-        for other, extra in extras.items():
-            if other != name:
-                start += F.when(F.col(_PLACES[other]).between(0, place), extra).otherwise(0)
-        value = F.get(values, start)
-        if name in extras:
-            pieces = F.slice(values, start + 1, extras[name] + 1)
-            joined = F.call_function("array_join", pieces, F.col("separator"), F.lit(""))
-            value = F.when(extras[name] > 0, joined).otherwise(value)
-        return F.when((place >= 0) & ~place.between(gap_at, gap_at + gap - 1), value).alias(name)
-
+        for other, separators in inner.items():
+            start += F.when(F.col(_PLACES[other]).between(0, place - 1), separators).otherwise(0)
+        pieces = F.slice(texts, start + 1, inner.get(name, F.lit(0)) + 1)
+        text = F.call_function("array_join", pieces, F.col("separator"))
+        is_there = (place >= 0) & ~place.between(gap_at, gap_at + gap - 1)
+        return F.when(is_there, F.nullif(text, F.lit(""))).alias(name)
+
+    flags = {
+        "decimal_comma": inner["amount"] > 0,
+        "extra_fields": surplus > 0,
+        "missing_fields": gap > 0,
+        "split_product": inner["product"] > 0,
+    }
     return F.struct(
-        gap_at.alias("gap_at"),
-        *map(field, FIELDS),
-        (extras["amount"] > 0).alias("decimal_comma"),
-        (extras["product"] > 0).alias("split_product"),
-        (gap > 0).alias("missing_fields"),
-        (surplus > 0).alias("extra_fields"),
+        gap_at.alias("gap_at"), *map(field, FIELDS), *[flags[name].alias(name) for name in COSTS]
     )
 
 

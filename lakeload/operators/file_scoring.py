@@ -1,8 +1,9 @@
 """Scoring new files against what their sender usually delivers.
 
 A file is described by a few traits. For each trait, the sender's earlier files give a median and
-a spread, both robust against the bad files among them. A new file's score is its greatest distance
-from those medians, in units that also allow for the chance variation of a short file.
+a spread, both robust against the bad files among them. A new file's score is its distance from
+those medians over all traits, in units that also allow for the chance variation of a short file.
+So one gross fault is enough to hold a file back, and so are several moderate ones.
 """
 
 import datetime as dt
@@ -17,7 +18,7 @@ from lakeload.functions.types import whole_number
 from lakeload.operators.skew import join_lookup
 from lakeload.workspace import materialize
 
-HOLD_ABOVE = 4.0
+HOLD_ABOVE = 5.0
 # A sender's own files count as much as all senders' once there are this many of them.
 PRIOR_FILES = 5
 # No trait is taken to be steadier than this, so a spotless history does not make one flaw an alarm.
@@ -29,9 +30,10 @@ def file_traits(listing: DataFrame, raw: DataFrame) -> DataFrame:
     """One row per file and ``trait`` with its ``value`` and the variance that chance gives it."""
     number, day = F.col("number"), F.col("day")
     parsed = raw.withColumns({"number": amount_number("amount"), "day": valid_day("date")})
+    is_plain_id = whole_number(F.col("transaction_id")).isNotNull()
     flaws = {
         "incomplete_rows": ~is_complete(raw, FIELDS),
-        "bad_ids": is_filled(raw, "transaction_id") & whole_number(F.col("transaction_id")).isNull(),
+        "bad_ids": is_filled(raw, "transaction_id") & ~is_plain_id,
         "bad_amounts": is_filled(raw, "amount") & number.isNull(),
         "bad_dates": is_filled(raw, "date") & day.isNull(),
         "refunds": number < 0,
@@ -109,7 +111,7 @@ def score_files(listing: DataFrame, raw: DataFrame, new_from: dt.date) -> DataFr
         "trait", F.col("centre").alias("centre_of_all"), F.col("spread").alias("spread_of_all")
     )
     # The overall norms are one row per trait.
-    judged = join_lookup(traits.where(is_new), norms, ["trait", "sender"], "left").join(
+    compared = join_lookup(traits.where(is_new), norms, ["trait", "sender"], "left").join(
         F.broadcast(of_all), "trait", "left"
     )
     files = F.zeroifnull("files")
@@ -123,11 +125,11 @@ def score_files(listing: DataFrame, raw: DataFrame, new_from: dt.date) -> DataFr
     distance = F.when(F.col("only_high") & (z < 0), 0.0).otherwise(F.abs(z))
     worst = F.max(F.when(F.col("distance").isNotNull(), F.struct("distance", "trait")))
     return (
-        judged.withColumn("distance", distance)
+        compared.withColumn("distance", distance)
         .groupBy("file_id", "sender", "landing_day", "row_count")
         .agg(
             F.max(files).alias("known_files"),
-            worst["distance"].alias("score"),
+            F.sqrt(F.sum(F.pow("distance", 2))).alias("score"),
             worst["trait"].alias("reason"),
         )
         .withColumn("hold", F.coalesce(F.col("score") > HOLD_ABOVE, F.lit(False)))

@@ -57,9 +57,11 @@ def monthly_drift(raw: DataFrame) -> DataFrame:
     It is 0 for the same distribution and 1 for two that do not overlap.
     """
     month, count, none = F.col("month"), F.col("count"), F.lit(0).cast("bigint")
+    # Each count takes part in two comparisons: its own month's and the next month's.
+    following = F.add_months(month, 1).alias("month")
     roles = F.array(
         F.struct(month, count.alias("current"), none.alias("previous")),
-        F.struct(F.add_months(month, 1).alias("month"), none.alias("current"), count.alias("previous")),
+        F.struct(following, none.alias("current"), count.alias("previous")),
     )
     counts = (
         dated_transactions(raw)
@@ -117,7 +119,8 @@ def estimate_amounts(raw: DataFrame, train_before: dt.date) -> DataFrame:
     blended = (F.zeroifnull("logs") + SPELLING_PRIOR_ROWS * prior) / (
         F.zeroifnull("weight") + SPELLING_PRIOR_ROWS
     )
-    finite = F.least(F.greatest(F.exp(blended), F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
+    positive = F.greatest(F.exp(blended), F.lit(sys.float_info.min))
+    finite = F.least(positive, F.lit(sys.float_info.max))
     model = join_lookup(spellings.rows, forms, ["form"]).select(
         "product", F.when(prior.isNotNull(), finite).alias("estimated_amount")
     )

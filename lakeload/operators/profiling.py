@@ -96,7 +96,7 @@ def stratified_sample(raw: DataFrame, size: int = 50, seed: int = 0) -> DataFram
     stratum, content = ["landing_month", "outcome"], [*FIELDS, "file_id"]
     total, copies, before = F.col("stratum_rows"), F.col("copies"), F.col("before")
     rows = raw.select(
-        month_of("landed_at").alias("landing_month"),
+        F.trunc(F.to_date("landed_at"), "month").alias("landing_month"),
         F.when(is_complete(raw, FIELDS), "kept").otherwise("dropped").alias("outcome"),
         F.pmod(row_hash(content, F.lit(seed)), F.lit(SAMPLE_SLICES)).alias("slice"),
         *content,
@@ -124,5 +124,6 @@ def stratified_sample(raw: DataFrame, size: int = 50, seed: int = 0) -> DataFram
         .agg(F.count("*").alias("copies"))
         .withColumn("before", before + rows_before(*content, within=[*stratum, "slice"]))
         .withColumn("pick", F.explode(F.array_repeat(F.lit(True), picks.cast("int"))))
+        .withColumn("landing_month", month_of("landing_month"))
         .select(*stratum, total, *content)
     )

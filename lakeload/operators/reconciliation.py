@@ -31,7 +31,8 @@ def _surplus(raw: DataFrame, processed: DataFrame, columns: Sequence[str]) -> Da
     """Each combination of ``columns`` with how many more copies ``raw`` has of it."""
     names = [quoted(name) for name in columns]
     both = _stacked(raw.select(*names), processed.select(*names))
-    return both.groupBy(*names).agg(F.sum(F.when(F.col("is_raw"), 1).otherwise(-1)).alias("surplus"))
+    weight = F.when(F.col("is_raw"), 1).otherwise(-1)
+    return both.groupBy(*names).agg(F.sum(weight).alias("surplus"))
 
 
 def reconcile_load(

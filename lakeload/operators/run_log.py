@@ -31,7 +31,7 @@ def _tasks_of_runs(attempts: DataFrame) -> DataFrame:
 def outcomes_of_runs(attempts: DataFrame) -> DataFrame:
     """Each run's true status, the task to resume at, whether it notified, and its attempts.
 
-    A task is judged by its final attempt.
+    What counts for a task is its final attempt.
     """
     task, state = F.col("task_no"), F.col("state")
     done = state == "success"
@@ -39,7 +39,9 @@ def outcomes_of_runs(attempts: DataFrame) -> DataFrame:
     undone = [F.when(~F.bool_or((task == n) & done), n) for n in range(1, LAST_WORK_TASK + 1)]
     resume_at = F.coalesce(*undone)
     status = (
-        F.when(resume_at.isNull(), "success").when(F.bool_or(broke), "failed").otherwise("incomplete")
+        F.when(resume_at.isNull(), "success")
+        .when(F.bool_or(broke), "failed")
+        .otherwise("incomplete")
     )
     runs = _tasks_of_runs(attempts).groupBy(*RUN)
     return runs.agg(

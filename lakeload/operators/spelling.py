@@ -75,10 +75,11 @@ def _edit_patterns(forms: DataFrame) -> DataFrame:
     width = PIECE_LENGTH - inserted
     before, after = F.substr(form, F.lit(1), start), F.substr(form, start + width + 1)
     digest = F.unhex(F.sha2(F.concat_ws(":", start, before, after), 256))
+    starts = F.sequence(F.lit(0), pattern_length - 1, F.lit(PIECE_LENGTH))
     pieces = (
         forms.withColumn("inserted", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(pattern_length > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), pattern_length - 1, F.lit(PIECE_LENGTH))))
+        .withColumn("start", F.explode(starts))
         .select(
             "node",
             "row_count",

@@ -38,7 +38,8 @@ def rollup_by_month_and_product(raw: DataFrame) -> DataFrame:
         amount_value("amount").alias("value"),
     )
     # A row without a customer counts for nothing, but keeps the grand total when there is no data.
-    placeholder = literal_rows(raw.sparkSession, [[None] * len(rows.columns)], rows.schema.toNullable())
+    nulls = [None] * len(rows.columns)
+    placeholder = literal_rows(raw.sparkSession, [nulls], rows.schema.toNullable())
     levels = F.lit(["month_product", "month", "product", "all"])
     return (
         rows.union(placeholder)
@@ -151,6 +152,7 @@ def top_products(raw: DataFrame, n: int = 10) -> DataFrame:
         .where(F.col("total_records") > 0)
     )
     # Spark applies the rank limit in every task before the shuffle.
-    rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("total_amount"), "product"))
+    best_first = Window.partitionBy("month").orderBy(F.desc("total_amount"), "product")
+    rank = F.row_number().over(best_first)
     ranked = totals.select("month", rank.alias("rank"), "product", "total_amount", "total_records")
     return ranked.where(F.col("rank") <= n)

@@ -56,7 +56,7 @@ def daily_counts(raw: DataFrame, span: DataFrame) -> DataFrame:
 
 
 def volume_alerts(raw: DataFrame) -> DataFrame:
-    """Each day of the landing period, judged against the same weekday in the four weeks before.
+    """Each day of the landing period, compared with the same weekday in the four weeks before.
 
     The ``alert`` is ``low`` below half their median, ``high`` above twice it, ``unknown`` while
     there are not four such weeks, and else ``ok``.

@@ -28,7 +28,7 @@ STEPS = ("land", "catalog_raw", "transform", "catalog_output", "validate")
 
 @dataclass(frozen=True)
 class LoadConfig:
-    """Where a daily load works and how it judges its output.
+    """Where a daily load works and how strictly it validates its output.
 
     The raw files become the table ``<database>.input`` and the cleaned rows ``<database>.output``.
     With ``strict``, an amount that is not numeric fails the run; otherwise it is only counted.
@@ -108,7 +108,7 @@ def run_pipeline(
     return record
 
 
-def run_and_judge(
+def run_for_outcome(
     spark: SparkSession, config: LoadConfig, data: DataFrame | None = None
 ) -> RunRecord:
     """Like :func:`run_pipeline`, but bad data is an outcome to return; only faults are raised."""
@@ -171,9 +171,9 @@ class _Run:
         return {}
 
     def transform(self) -> dict[str, Any]:
-        spark, config = self.spark, self.config
+        spark, config, options = self.spark, self.config, self._csv_options()
         folder = standby_folder(spark, config.output_table, config.output_path)
-        report = csv_to_parquet(spark, config.raw_path, folder, config.run_date, **self._csv_options())
+        report = csv_to_parquet(spark, config.raw_path, folder, config.run_date, **options)
         return {
             "folder": folder,
             "completed_at": completed_at(spark, folder),

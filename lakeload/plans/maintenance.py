@@ -2,7 +2,6 @@
 
 import datetime as dt
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +10,14 @@ from lakeload.functions.fields import FIELDS, STAMP
 from lakeload.operators.cleaning import stamp_processed_date
 from lakeload.operators.reconciliation import merge_versions, rows_not_in, unloaded_rows
 from lakeload.plans.transform import LoadReport, clean_to_parquet
+from lakeload.settings import session_settings
 from lakeload.sources.catalog import read_table, register_table, require_registration
-from lakeload.sources.parquet_files import append_parquet, read_if_present, write_parquet
+from lakeload.sources.parquet_files import append_parquet, read_if_present, regrouped, write_parquet
 from lakeload.sources.tables import data_files, replace_table, standby_folder
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024**2
-# A table too small to give every core a full file may get files down to this share of the target.
-_LEAST_FILE_SHARE = 1 / 16
 
 
 def full_refresh(
@@ -77,17 +75,27 @@ def compact_table(
 ) -> int:
     """Rewrite ``table`` into fewer files of about ``target_bytes``, and return its row count.
 
-    Small files are merged where they are read, with no shuffle, unless the table is partitioned.
-    The table gives up its old files only when the new ones are complete.
+    Each task reads as many small files as make one new file, so there is no shuffle unless the
+    table is partitioned. The table gives up its old files only when the new ones are complete.
     """
-    current = require_registration(spark, table)
-    rows = read_table(spark, table)
-    if not current.partition_by:
-        files, size = data_files(spark, table)
-        busy_cores = min(spark.sparkContext.defaultParallelism, size / target_bytes / _LEAST_FILE_SHARE)
-        wanted = math.ceil(max(size / target_bytes, busy_cores))
-        rows = rows.coalesce(max(1, min(wanted, files - 1)))
-    return replace_table(rows, table, destination, current.partition_by)
+    partition_by = require_registration(spark, table).partition_by
+    files, size = data_files(spark, table)
+    # A table too small to give every core a full file gets somewhat smaller ones.
+    per_core = size // spark.sparkContext.defaultParallelism
+    file_bytes = max(min(per_core, target_bytes), target_bytes // 16)
+    packing = {
+        "spark.sql.files.maxPartitionBytes": file_bytes,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
+    }
+    with session_settings(spark, packing):
+        rows = read_table(spark, table)
+        if partition_by:
+            rows = regrouped(rows, partition_by, writers=1)
+        else:
+            rows = rows.coalesce(max(files - 1, 1))
+        return replace_table(rows, table, destination, partition_by)
 
 
 def _append_if_any(rows: DataFrame, path: str) -> int:

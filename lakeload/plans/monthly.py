@@ -10,7 +10,7 @@ from lakeload.functions.evaluation import with_computed
 from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import clean, complete_transactions
 from lakeload.sources.catalog import require_registration
-from lakeload.sources.parquet_files import replace_partitions
+from lakeload.sources.parquet_files import regrouped, replace_partitions
 from lakeload.sources.tables import replace_table
 
 MONTH = "month"
@@ -31,7 +31,8 @@ def load_by_month(
     raw: DataFrame, table: str, destination: str, as_of: dt.date | None = None
 ) -> int:
     """Replace ``table`` with the cleaned rows, one folder per month; return the row count."""
-    return replace_table(with_month(clean(raw.select(*FIELDS), as_of)), table, destination, [MONTH])
+    rows = with_month(clean(raw.select(*FIELDS), as_of))
+    return replace_table(regrouped(rows, [MONTH]), table, destination, [MONTH])
 
 
 def backfill_months(
@@ -50,6 +51,6 @@ def backfill_months(
     months = months_of(complete_transactions(raw).where(F.col("landed_at") >= since))
     if months:
         rows = with_month(clean(raw.select(*FIELDS), as_of)).where(F.col(MONTH).isin(months))
-        replace_partitions(rows, current.location, MONTH)
+        replace_partitions(regrouped(rows, [MONTH]), current.location, MONTH)
         spark.catalog.recoverPartitions(table)
     return months

@@ -5,20 +5,28 @@ same column names, in any order, case or spacing. A table needs a folder of its
 mixes layouts in one folder, so each table's data lines are copied to one, in the table's order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions import csv_text
+from lakeload.functions.evaluation import with_computed
 from lakeload.functions.types import most_values_type, possible_types, type_name
 from lakeload.operators.skew import join_lookup
 from lakeload.sources import storage
 from lakeload.sources.catalog import create_database, drop_table, register_table, tables_under
 from lakeload.sources.crawler import schema_of
+from lakeload.sources.parquet_files import regrouped
 from lakeload.sources.uploads import current_uploads, file_lines, with_header
-from lakeload.workspace import materialize
+from lakeload.workspace import Stored, materialize
 
 USUAL_SHARE = 0.9
 
+_HEADER = ["folder", "header"]
+_TABLE = ["table_name", "folder", "separator", "has_header"]
+_LINE_FEED_ONLY = {"lineSep": "\n"}
+# Spark's CSV reader skips a line that has only spaces, tabs and other control characters.
+_IS_ROW = r"[^\x00-\x20]"
+
 
 def crawl_zone(uploads: DataFrame, database: str, destination: str) -> DataFrame:
     """Register one CSV table in ``database`` for each group of compatible current files.
@@ -29,132 +37,136 @@ def crawl_zone(uploads: DataFrame, database: str, destination: str) -> DataFrame
     crawl that have no files left are unregistered.
     """
     spark = uploads.sparkSession
-    files = materialize(_with_layout(current_uploads(uploads))).rows
-    orders = files.groupBy("table_name", "folder", "separator", "has_header", "names").count()
+    key = F.col("object_key")
+    folder = F.when(key.contains("/"), F.substring_index(key, "/", 1)).otherwise("")
+    headed = with_header(current_uploads(uploads)).select(folder.alias("folder"), "header", "body")
+    files = materialize(headed.dropna(subset="header")).rows
+
+    # Layouts are worked out once per distinct first line, not once per file.
+    layouts = materialize(_with_layout(files.groupBy(*_HEADER).count())).rows
+    orders = layouts.groupBy(*_TABLE, "names").agg(F.sum("count").alias("count"))
     tables = materialize(
-        orders.groupBy("table_name", "folder", "separator", "has_header").agg(
+        orders.groupBy(*_TABLE).agg(
             F.max_by("names", F.struct("count", "names")).alias("columns"),
             F.sum("count").alias("files"),
         )
     )
-    lines = _table_lines(join_lookup(files, tables.select("table_name", "columns"), ["table_name"]))
-    writer = lines.select("table_name", "line").hint("rebalance", "table_name").write
+    routes = join_lookup(layouts, tables.select("table_name", "columns"), ["table_name"])
+    lines = _table_lines(join_lookup(files, materialize(routes), _HEADER))
+    writer = regrouped(lines, ["table_name"]).write.option("partitionOverwriteMode", "static")
     writer.partitionBy("table_name").mode("overwrite").text(destination)
 
-    names = F.posexplode(F.split("columns", ",")).alias("index", "column_name")
-    columns = materialize(
-        tables.rows.select("*", names)
-        .join(_column_types(lines), ["table_name", "index"], "left")
-        .fillna({"data_type": "string", "usual_type": "string", "row_count": 0, "filled": 0})
-        .select(
-            "table_name",
-            "folder",
-            csv_text.separator_name(F.col("separator")).alias("separator"),
-            "has_header",
-            "files",
-            "row_count",
-            (F.col("index") + 1).alias("position"),
-            "column_name",
-            "data_type",
-            "usual_type",
-            "filled",
-        )
-    ).rows
+    written = spark.read.schema(lines.schema).options(**_LINE_FEED_ONLY).text(destination)
+    rows = written.where(F.col("value").rlike(_IS_ROW))
+    columns = materialize(_describe_columns(tables, rows)).rows
     _register(spark, columns, database, storage.qualified(spark, destination))
     return columns
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
-    """The files that are not empty, each with its layout and the name of its table.
+def _with_layout(first_lines: DataFrame) -> DataFrame:
+    """Add the separator, the column ``names`` joined by commas, and the name of the table.
 
     The first line is a header unless one of its fields is a number, a date or the like.
     """
-    header, separator, cells = F.col("header"), F.col("separator"), F.col("cells")
-    key = F.col("object_key")
-    folder = F.when(key.contains("/"), F.substring_index(key, "/", 1)).otherwise("")
-    has_header = ~F.exists(cells, lambda cell: F.zeroifnull(possible_types(cell)) != 0)
-    layout = F.concat_ws("/", "folder", separator, F.sort_array(F.split("names", ",")))
+    header, separator = F.col("header"), F.col("separator")
+    has_header = ~F.exists("cells", lambda cell: F.zeroifnull(possible_types(cell)) != 0)
+    words = F.transform(
+        "cells", lambda cell: F.btrim(F.regexp_replace(cell, r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
+    )
+    cells = first_lines.withColumn("separator", csv_text.likely_separator(header)).withColumn(
+        "cells", csv_text.header_names(header, separator)
+    )
+    layout = F.concat_ws("/", "folder", separator, F.sort_array("names"))
     stem = F.substring(F.regexp_replace(F.lower("folder"), "[^a-z0-9]+", "_"), 1, 40)
     return (
-        with_header(files)
-        .where(header.isNotNull())
-        .withColumns({"folder": folder, "separator": csv_text.likely_separator(header)})
-        .withColumn("cells", csv_text.header_names(header, separator))
-        .withColumn("has_header", has_header)
-        .withColumn("names", F.array_join(_column_names(cells, F.col("has_header")), ","))
-        .withColumn("table_name", F.concat(stem, F.lit("_"), F.substring(F.sha2(layout, 256), 1, 16)))
+        with_computed(cells, {"has_header": has_header, "words": words})
+        .withColumn("names", F.transform("words", _column_name))
         .select(
-            "table_name", "folder", "separator", "has_header", "names", "header", "header_no", "body"
+            *first_lines.columns,
+            F.concat_ws("_", stem, F.substring(F.sha2(layout, 256), 1, 16)).alias("table_name"),
+            separator,
+            "has_header",
+            F.array_join("names", ",").alias("names"),
         )
     )
 
 
-def _column_names(cells: Column, has_header: Column) -> Column:
-    """Usable and distinct names. Missing and repeated ones get their place after ``__``."""
-    plain = F.transform(
-        cells,
-        lambda cell: F.btrim(F.regexp_replace(cell, r"[^\p{L}\p{N}]+", "_"), F.lit("_")),
+def _column_name(word: Column, index: Column) -> Column:
+    """A distinct name for each of ``words``: a missing or repeated one gets its place appended."""
+    place = F.concat(F.lit("__"), (index + 1).cast("string"))
+    return (
+        F.when(~F.col("has_header") | (word == ""), F.concat(F.lit("column"), place))
+        .when(F.array_position("words", word) <= index, F.concat(word, place))
+        .otherwise(word)
     )
 
-    def distinct(name: Column, index: Column) -> Column:
-        place = F.concat(F.lit("__"), (index + 1).cast("string"))
-        return (
-            F.when(~has_header | (name == ""), F.concat(F.lit("column"), place))
-            .when(F.array_position(plain, name) <= index, F.concat(name, place))
-            .otherwise(name)
-        )
-
-    return F.transform(plain, distinct)
-
 
 def _table_lines(files: DataFrame) -> DataFrame:
     """Each data line with its fields in its table's order. Headers, also repeated, are left out."""
+    line, separator = F.col("line"), F.col("separator")
     own, wanted = F.split("names", ","), F.split("columns", ",")
-    places = F.transform(wanted, lambda name: F.array_position(own, name).cast("int") - 1)
-    placed = files.withColumns({"places": places, "in_order": F.col("names") == F.col("columns")})
-    keep = ["table_name", "separator", "has_header", "header", "places", "in_order"]
-    line = F.col("line")
-    split = (
-        file_lines(placed, keep)
-        .where(~F.col("has_header") | (line != F.col("header")))
-        .withColumn("fields", csv_text.raw_fields(line, F.col("separator")))
-        .withColumn("fields", F.transform("places", lambda place: F.get("fields", place)))
-    )
-    reordered = F.call_function("array_join", F.col("fields"), F.col("separator"), F.lit(""))
-    return split.select(
-        "table_name", "separator", "fields", F.when(F.col("in_order"), line).otherwise(reordered).alias("line")
-    )
+    places = F.transform(wanted, lambda name: csv_text.place_of(own, name))
+    placed = with_computed(files, {"places": F.when(own != wanted, places)})
+    lines = file_lines(placed, ["table_name", "separator", "has_header", "header", "places"])
+
+    must_move = F.col("places").isNotNull()
+    data = lines.where(~F.col("has_header") | (line != F.col("header")))
+    split = with_computed(data, {"fields": F.when(must_move, csv_text.raw_fields(line, separator))})
+    moved = F.transform("places", lambda place: F.get("fields", place))
+    rejoined = F.call_function("array_join", moved, separator, F.lit(""))
+    return split.select(F.when(must_move, rejoined).otherwise(line).alias("value"), "table_name")
 
 
-def _column_types(lines: DataFrame) -> DataFrame:
+def _describe_columns(tables: Stored, lines: DataFrame) -> DataFrame:
+    """The tables' columns with the types found in the ``lines`` as they were written."""
     types, count = F.col("types"), F.col("count")
-    cells = lines.select("table_name", F.posexplode("fields").alias("index", "raw"))
-    return (
-        cells.withColumn("value", csv_text.field_value(F.col("raw")))
-        .groupBy("table_name", "index", possible_types(F.col("value")).alias("types"))
+    fields = csv_text.raw_fields(F.col("value"), F.col("separator"))
+    found = (
+        join_lookup(lines, tables.select("table_name", "separator"), ["table_name"])
+        .select("table_name", F.posexplode(fields).alias("index", "raw"))
+        .withColumn("cell", csv_text.unquoted(F.col("raw")))
+        .groupBy("table_name", "index", possible_types(F.col("cell")).alias("types"))
         .count()
         .groupBy("table_name", "index")
         .agg(
             type_name(F.bit_and(types)).alias("data_type"),
             most_values_type(types, count, USUAL_SHARE).alias("usual_type"),
-            F.sum(count).alias("row_count"),
+            F.sum(count).alias("cells"),
             F.sum(F.when(types.isNotNull(), count)).alias("filled"),
         )
     )
+    return (
+        tables.rows.select("*", F.posexplode(F.split("columns", ",")).alias("index", "column_name"))
+        .join(found, ["table_name", "index"], "left")
+        .fillna({"data_type": "string", "usual_type": "string", "cells": 0, "filled": 0})
+        .select(
+            "table_name",
+            "folder",
+            csv_text.separator_name(F.col("separator")).alias("separator"),
+            "has_header",
+            "files",
+            # Every line has a first field.
+            F.max("cells").over(Window.partitionBy("table_name")).alias("row_count"),
+            (F.col("index") + 1).alias("position"),
+            "column_name",
+            "data_type",
+            "usual_type",
+            "filled",
+        )
+    )
 
 
 def _register(spark: SparkSession, columns: DataFrame, database: str, destination: str) -> None:
     """Catalog calls are made one table at a time, from that table's few rows of metadata."""
     create_database(spark, database)
     outdated = set(tables_under(spark, database, destination))
-    described = F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type")))
-    for name, separator, fields in (
-        columns.groupBy("table_name", "separator").agg(described).toLocalIterator()
-    ):
-        table = f"{database}.{name}"
+    fields = F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type")))
+    described = columns.groupBy("table_name", "separator").agg(fields)
+    for name, separator, fields in described.toLocalIterator():
+        table, folder = f"{database}.{name}", f"{destination}/table_name={name}"
         schema = schema_of({field.column_name: field.data_type for field in fields})
-        options = {"sep": csv_text.SEPARATORS[separator]}
-        register_table(spark, table, f"{destination}/table_name={name}", schema, "csv", options=options)
+        options = {"sep": csv_text.SEPARATORS[separator], **_LINE_FEED_ONLY}
+        register_table(spark, table, folder, schema, "csv", options=options)
         outdated.discard(table)
     for table in outdated:
         drop_table(spark, table)

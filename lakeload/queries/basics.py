@@ -47,7 +47,7 @@ def sum_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation figures with amounts added as cents, so that every run gives the same digits."""
+    """The validation figures with amounts added as cents, so every run gives the same digits."""
     stored = read_dataset(spark, data_dir, "stored_transactions")
     return validation.validation_summary(stored, exact=True, strict=False)
 

@@ -7,7 +7,7 @@ _SHARED = "shared_tables"
 
 
 def sql_definitions(folder: Path = SQL_FOLDER) -> dict[str, str]:
-    """Each ``.sql`` file of ``folder`` by name, as one statement that includes the shared tables."""
+    """Each ``.sql`` file of ``folder`` by name, as one statement with the shared tables."""
     shared = (SQL_FOLDER / f"{_SHARED}.sql").read_text(encoding="utf-8")
     return {
         file.stem: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"

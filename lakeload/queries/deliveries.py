@@ -1,4 +1,4 @@
-"""Jobs that judge the raw files and their senders."""
+"""Jobs that assess the raw files and their senders."""
 
 import datetime as dt
 
@@ -12,9 +12,8 @@ from lakeload.sources.datasets import read_dataset
 
 def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw file with its size and row count, flagged if it is empty or not listed."""
-    return deliveries.listed_files(
-        read_dataset(spark, data_dir, "raw_files"), read_dataset(spark, data_dir, "raw_transactions")
-    )
+    listing = read_dataset(spark, data_dir, "raw_files")
+    return deliveries.listed_files(listing, read_dataset(spark, data_dir, "raw_transactions"))
 
 
 def cleaning_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +28,8 @@ def schema_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each sender loses in cleaning, and how many bad amounts it gets through."""
-    return deliveries.losses_by_sender(
-        read_dataset(spark, data_dir, "raw_files"), read_dataset(spark, data_dir, "raw_transactions")
-    )
+    listing = read_dataset(spark, data_dir, "raw_files")
+    return deliveries.losses_by_sender(listing, read_dataset(spark, data_dir, "raw_transactions"))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import losses_by_pattern
 from lakeload.operators.summaries import totals_by
 from lakeload.plans.audit import read_audit
-from lakeload.plans.daily import run_and_judge
+from lakeload.plans.daily import run_for_outcome
 from lakeload.plans.maintenance import merge_into_table
 from lakeload.plans.monthly import MONTH, load_by_month
 from lakeload.plans.quarantine import load_typed, quarantine_incomplete_rows
@@ -25,7 +25,8 @@ def daily_load(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE)
     Amounts that are not numeric are counted but do not fail this run.
     """
     config = Sandbox(spark, "daily_load").load_config(run_date, strict=False)
-    run_and_judge(spark, config, read_dataset(spark, data_dir, "raw_transactions").select(*FIELDS))
+    rows = read_dataset(spark, data_dir, "raw_transactions").select(*FIELDS)
+    run_for_outcome(spark, config, rows)
     return read_audit(spark, config.audit_path).select(
         "run_id",
         "run_date",
@@ -50,7 +51,7 @@ def strict_load_outcomes(
         sandbox = Sandbox(spark, f"{feed}_feed")
         config = sandbox.load_config(run_date, pipeline=feed, audit_path=audit_path, strict=True)
         rows = read_dataset(spark, data_dir, f"{feed}_transactions").select(*FIELDS)
-        run_and_judge(spark, config, rows)
+        run_for_outcome(spark, config, rows)
     return read_audit(spark, audit_path).select(
         F.col("pipeline").alias("feed"),
         "run_date",

@@ -54,7 +54,7 @@ def run_stored_query(spark: SparkSession, data_dir: str, sql: str = FIGURES_BY_S
 
 
 def check_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the processed table has rows, stamps, numeric amounts and all complete raw rows."""
+    """Check that the processed table has rows, stamps, numeric amounts and the raw row count."""
     counts = cleaning_counts(read_dataset(spark, data_dir, "raw_transactions"), FIELDS)
     stored = read_dataset(spark, data_dir, "stored_transactions")
     return validation.check_load(stored, expected_rows=counts.select("rows_kept").scalar())

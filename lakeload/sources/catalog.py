@@ -31,6 +31,8 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the database if it is missing."""
+    if spark.catalog.databaseExists(name):
+        return
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
     if location:
         spark.sql(f"{statement} LOCATION :location", {"name": name, "location": location})

@@ -38,6 +38,7 @@ def land_csv(df: DataFrame, path: str, replace: bool = True) -> None:
     Read with :data:`LOSSLESS`, every value returns exactly, except that empty text returns as
     null. An existing folder is replaced, or is an error if ``replace`` is off.
     """
+    storage.require_not_read_by(df, path)
     _write(df, path, "overwrite" if replace else "errorifexists")
 
 

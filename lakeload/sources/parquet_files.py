@@ -9,13 +9,29 @@ from pyspark.sql.types import StructType
 from lakeload.sources import storage
 from lakeload.workspace import literal_rows
 
+WRITERS_PER_PARTITION = 4
+
+
+def regrouped(
+    df: DataFrame, partition_by: Sequence[str], writers: int = WRITERS_PER_PARTITION
+) -> DataFrame:
+    """Bring each partition's rows together, so that not every task writes to every folder.
+
+    A partition is salted over a few ``writers``, and Spark splits these further when they are too
+    large for one task, so a month that holds a third of all rows is still written in parallel.
+    """
+    salted = df.withColumn("_writer", F.spark_partition_id() % writers)
+    return salted.hint("rebalance", *partition_by, "_writer").drop("_writer")
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the folder's content with ``df`` and return the number of rows written.
 
     Spark clears the folder first, so a failed write leaves it empty. For a table that must stay
-    readable, use :func:`lakeload.sources.tables.replace_table`.
+    readable, use :func:`lakeload.sources.tables.replace_table`. Rows for many partitions should
+    be :func:`regrouped` first, here as in the functions below.
     """
+    storage.require_not_read_by(df, path)
     return _write(df, path, partition_by, "overwrite", {"partitionOverwriteMode": "static"})
 
 
@@ -24,16 +40,14 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return _write(df, path, partition_by, "append", storage.isolated_attempt())
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str, regroup: bool = True) -> list:
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> list:
     """Replace the partitions that ``df`` has rows for, and return their values.
 
     Other partitions stay untouched. Spark stages the new files and swaps them in only when all
-    tasks have succeeded, so ``df`` may read the partitions that it replaces. Turning ``regroup``
-    off saves a shuffle when all rows are known to go to one partition.
+    tasks have succeeded, so ``df`` may read the partitions that it replaces.
     """
     written = Observation()
-    rows = _regrouped(df, [partition_by] if regroup else [])
-    writer = rows.observe(written, F.collect_set(partition_by).alias("partitions")).write
+    writer = df.observe(written, F.collect_set(partition_by).alias("partitions")).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_by)
     return sorted(written.get["partitions"])
 
@@ -48,16 +62,8 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
 def _write(
     df: DataFrame, path: str, partition_by: Sequence[str], mode: str, options: dict[str, str]
 ) -> int:
-    # Counted after the last shuffle, where Spark takes each task's figure once even if it is rerun.
+    # Counted in the writing tasks, whose figures Spark takes once each even if they are rerun.
     written = Observation()
-    counted = _regrouped(df, partition_by).observe(written, F.count("*").alias("rows"))
+    counted = df.observe(written, F.count("*").alias("rows"))
     counted.write.options(**options).parquet(path, mode, list(partition_by))
     return written.get["rows"]
-
-
-def _regrouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, so that tasks don't each write to every folder.
-
-    Unlike a repartition, a rebalance splits a partition that is too large for one task.
-    """
-    return df.hint("rebalance", *partition_by) if partition_by else df

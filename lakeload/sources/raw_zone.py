@@ -17,6 +17,8 @@ _LISTING = (
 # dot, so no such key is a folder of another, and none can climb out of the zone.
 _PLAIN_KEY = r"^(?:[A-Za-z0-9][\w=-]{0,199}/){0,8}[A-Za-z0-9][\w-]{0,199}(?:[.]\w{1,10}){1,3}\z"
 _OTHER_KEYS = "other~keys"
+# Storing a small file is mostly waiting, so each task has several under way.
+_REQUESTS_PER_TASK = 8
 
 
 def object_path(key: Column) -> Column:
@@ -37,18 +39,19 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
     tasks and repeated landings harmless. Other keys in the zone are not touched.
     """
     spark = uploads.sparkSession
-    zone_uri = re.sub("^s3[an]:", "s3:", storage.qualified(spark, zone))
+    zone_uri = re.sub("^s3[an]:", "s3:", storage.uri(spark, zone))
 
+    # Self-contained, so that it is shipped whole and executors need no copy of this package.
     def store(batches):
         import hashlib
         import posixpath
         import uuid
-        from urllib.parse import quote
+        from concurrent.futures import ThreadPoolExecutor
 
         import pyarrow as pa
         from pyarrow import fs
 
-        file_system, root = fs.FileSystem.from_uri(quote(zone_uri, safe=":/@"))
+        file_system, root = fs.FileSystem.from_uri(zone_uri)
         folders = set()
 
         def read(path):
@@ -59,8 +62,6 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
                 return None
 
         def put(path, body):
-            if read(path) == body:
-                return body
             folder = posixpath.dirname(path)
             if folder not in folders:
                 file_system.create_dir(folder)
@@ -69,20 +70,24 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
             with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(body)
             file_system.move(draft, path)
-            return read(path)
-
-        for batch in batches:
-            sizes, digests = [], []
-            for path, body in zip(batch["path"], batch["body"]):
-                held = put(f"{root}/{path.as_py()}", body.as_py())
-                sizes.append(len(held))
-                digests.append(hashlib.sha256(held).hexdigest())
-            yield (
-                batch.select(["object_key", "upload_id", "put_at"])
-                .append_column("size_bytes", pa.array(sizes, pa.int64()))
-                .append_column("sha256", pa.array(digests, pa.string()))
-                .append_column("replaced", batch["replaced"])
-            )
+
+        def land(place, body):
+            path = f"{root}/{place}"
+            held = read(path)
+            if held != body:
+                put(path, body)
+                held = read(path)
+            return len(held), hashlib.sha256(held).hexdigest()
+
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            for batch in batches:
+                landed = list(pool.map(land, batch["path"].to_pylist(), batch["body"].to_pylist()))
+                yield (
+                    batch.select(["object_key", "upload_id", "put_at"])
+                    .append_column("size_bytes", pa.array([size for size, _ in landed], pa.int64()))
+                    .append_column("sha256", pa.array([sha for _, sha in landed], pa.string()))
+                    .append_column("replaced", batch["replaced"])
+                )
 
     files = current_uploads(uploads).withColumns(
         {"path": object_path(F.col("object_key")), "body": F.col("body").cast("binary")}

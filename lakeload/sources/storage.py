@@ -5,8 +5,9 @@ Only folder listings and small marker files pass through here; rows never do.
 
 import random
 import uuid
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -21,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Like :func:`qualified`, with special characters escaped as in any URI."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toUri().toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _open(spark, path)
@@ -57,6 +64,16 @@ def require_apart(spark: SparkSession, source: str, destination: str) -> None:
         raise ValueError(f"destination {destination} overlaps source {source}")
 
 
+def require_not_read_by(df: DataFrame, destination: str) -> None:
+    """Refuse to overwrite a folder that ``df`` reads: Spark would clear it and then fail."""
+    if not exists(df.sparkSession, destination):
+        return
+    folder = urlsplit(uri(df.sparkSession, destination))
+    for file in map(urlsplit, df.inputFiles()):
+        if file.netloc == folder.netloc and f"{file.path}/".startswith(f"{folder.path}/"):
+            raise ValueError(f"destination {destination} overlaps source {file.geturl()}")
+
+
 def isolated_attempt() -> dict[str, str]:
     """Writer options that keep an append apart from what a killed one left in the same folder.
 

@@ -85,13 +85,13 @@ def rows_by_header(
     column that a file lacks is null; a file that has none of the columns gives no rows.
     """
     named = with_header(files).withColumn("names", csv_text.header_names(F.col("header")))
-    places = [F.array_position("names", name.lower()).cast("int") - 1 for name in columns]
+    places = [csv_text.place_of(F.col("names"), name.lower()) for name in columns]
     located = with_computed(named, {"places": F.array(*places)})
     lines = data_lines(located.where(F.array_max("places") >= 0), [*keep, "places"])
     return _pick_fields(lines, keep, {name: F.get("places", n) for n, name in enumerate(columns)})
 
 
 def _pick_fields(lines: DataFrame, keep: Sequence[str], places: dict[str, Column]) -> DataFrame:
-    split = with_computed(lines, {"fields": csv_text.raw_fields(F.col("line"))})
-    values = [csv_text.field_value(F.get("fields", at)).alias(name) for name, at in places.items()]
-    return split.select(*keep, *values)
+    split = lines.withColumn("texts", csv_text.field_texts(F.col("line")))
+    values = [csv_text.value_at(F.col("texts"), at).alias(name) for name, at in places.items()]
+    return with_computed(split, {"texts": F.col("texts")}).select(*keep, *values)

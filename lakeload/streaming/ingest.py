@@ -12,7 +12,7 @@ from lakeload.plans.monthly import MONTH, months_of, with_month
 from lakeload.sources import storage
 from lakeload.sources.csv_files import reader_options
 from lakeload.sources.file_streams import file_stream
-from lakeload.sources.parquet_files import append_parquet, read_if_present
+from lakeload.sources.parquet_files import append_parquet, read_if_present, regrouped
 from lakeload.streaming.runner import catch_up, start_appending, start_batches
 
 
@@ -54,7 +54,8 @@ def append_distinct_rows(
             loaded = spark.read.schema(schema).parquet(destination)
             same_months = loaded.where(F.col(MONTH).isin(months_of(batch)))
             rows = rows.join(same_months, list(FIELDS), "left_anti")
-        append_parquet(with_month(stamp_processed_date(rows, as_of)), destination, [MONTH])
+        new_rows = with_month(stamp_processed_date(rows, as_of))
+        append_parquet(regrouped(new_rows, [MONTH]), destination, [MONTH])
 
     catch_up(start_batches(arrivals, checkpoint, append))
     return read_if_present(stream.sparkSession, destination, schema).drop(MONTH)

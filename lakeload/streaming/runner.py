@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeload.settings import session_settings
 from lakeload.sources import storage
 
 
@@ -27,7 +28,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Start calling ``handle`` with each batch and its number, under these session ``settings``."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    with _session_settings(stream.sparkSession, settings or {}):
+    # A stream copies the session's settings when it starts.
+    with session_settings(stream.sparkSession, settings or {}):
         return writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
 
 
@@ -51,19 +53,3 @@ def catch_up(query: StreamingQuery) -> None:
     """Wait until ``query`` has worked off all that had arrived, and raise its error if it fails."""
     with alongside(query):
         pass
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the caller's can be put back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -109,7 +109,8 @@ def track_daily_totals(
             money_total("value").alias("total_amount"),
         )
     )
-    with alongside(start_appending(rows.where(is_late).drop("day"), late_path, f"{checkpoint}/late")):
+    late_rows = rows.where(is_late).drop("day")
+    with alongside(start_appending(late_rows, late_path, f"{checkpoint}/late")):
         return _keep_by_year(totals, "day", destination, f"{checkpoint}/totals")
 
 
@@ -126,7 +127,10 @@ def track_drop_rates(
     )
     alert = F.col("rows_dropped") * 100 > F.col("rows_read") * alert_percent
     rates = windows.select(
-        F.col("window.start").alias("window_start"), "rows_read", "rows_dropped", alert.alias("alert")
+        F.col("window.start").alias("window_start"),
+        "rows_read",
+        "rows_dropped",
+        alert.alias("alert"),
     )
     return _keep_by_year(rates, "window_start", destination, checkpoint)
 

@@ -17,10 +17,15 @@ from lakeload.operators.cleaning import complete_transactions, stamp_processed_d
 from lakeload.operators.reconciliation import DETAILS, raw_version
 from lakeload.operators.skew import join_lookup
 from lakeload.sources import storage
-from lakeload.sources.parquet_files import read_if_present, replace_partitions, write_parquet
+from lakeload.sources.parquet_files import (
+    read_if_present,
+    regrouped,
+    replace_partitions,
+    write_parquet,
+)
 from lakeload.sources.uploads import current_uploads, rows_by_position
 from lakeload.streaming.runner import catch_up, require_own_checkpoint, start_batches
-from lakeload.workspace import Stored, materialize
+from lakeload.workspace import Stored, literal_rows, materialize
 
 LOAD = "load"
 LATEST_SCHEMA = (
@@ -44,7 +49,8 @@ def track_latest_transactions(stream: DataFrame, destination: str, checkpoint: s
         table = read_if_present(batch.sparkSession, destination, LATEST_SCHEMA)
         loads = _loads_holding(table, batch.select("transaction_id").distinct()) if number else []
         rows = table.where(F.col(LOAD).isin(loads)).unionByName(batch, allowMissingColumns=True)
-        replace_partitions(_merged(rows, number), destination, LOAD, regroup=bool(loads))
+        merged = _merged(rows, number)
+        replace_partitions(regrouped(merged, [LOAD]) if loads else merged, destination, LOAD)
 
     require_own_checkpoint(stream.sparkSession, checkpoint, destination)
     arrivals = complete_transactions(stream).select(*FIELDS, "file_id", "landed_at")
@@ -118,7 +124,7 @@ def _listed(files: DataFrame, kept_rows: DataFrame, load: int) -> DataFrame:
 
 
 def _loads_holding(table: DataFrame, keys: DataFrame) -> list[int]:
-    """The partitions that hold any of the distinct ``keys``: at most one number per batch so far."""
+    """The partitions that hold any of the distinct ``keys``: one per batch so far at most."""
     holders = table.join(keys, keys.columns, "left_semi").select(LOAD).distinct()
     return [row[LOAD] for row in holders.collect()]
 
@@ -131,8 +137,9 @@ def _swap_rows(path: str, loads: Collection[int], outdated: Stored, fresh: DataF
     if present:
         reader = spark.read.schema(fresh.schema).option("basePath", path)
         old = reader.parquet(*[folders[load] for load in present])
-        fresh = fresh.unionByName(join_lookup(old, outdated, outdated.rows.columns, "left_anti"))
-    written = replace_partitions(fresh, path, LOAD, regroup=bool(present))
+        staying = join_lookup(old, outdated, outdated.rows.columns, "left_anti")
+        fresh = regrouped(fresh.unionByName(staying), [LOAD])
+    written = replace_partitions(fresh, path, LOAD)
     # Spark replaces only partitions that receive rows, so one that lost them all is written here.
     for load in present - set(written):
-        write_parquet(fresh.drop(LOAD).limit(0), folders[load])
+        write_parquet(literal_rows(spark, [], fresh.drop(LOAD).schema), folders[load])

@@ -52,7 +52,10 @@ IDS = [
     *["0", "-0", "-5", "007", "7", " 7", "7.0", "7\n", "TX-7", "NULL", "transaction_id"],
     *map(str, [2**20 - 1, 2**20, 2**20 + 2, 2**40, 10**18 - 1, 10**18, 2**63 - 1, 2**63]),
 ]
-CUSTOMERS = ["C1", "c1", " C1", "C1 ", "C\t1", "C\u00a01", "NULL", " ", "unknown", "\u00c71", "C\u03271"]
+CUSTOMERS = [
+    *["C1", "c1", " C1", "C1 ", "C\t1", "C\u00a01", "NULL", " ", "unknown"],
+    *["\u00c71", "C\u03271"],
+]
 AMOUNTS = [
     *["1.005", "-1.005", "0.004", "-0.004", "0", "-0.0", " 5 ", "5.", ".5", "+.5e1", "1E-2"],
     *["2500.00", "999999999999.99", "1e15", "-1e15", "1e999", "NaN", "Infinity", "1,5", "$5"],
@@ -60,7 +63,8 @@ AMOUNTS = [
 ]
 PRODUCTS = [
     *["Lamp", "lamp", "LAMP ", "Lam", "La", "Lamb", "Lamps", "amp", "L", " ", "\u00a0", "NULL"],
-    *["Caf\u00e9", "Cafe\u0301", "Cafe", "\U0001f388 box", "\U0001f389 box", "\uffee box", "a,b", 'say "hi"', "back\\"],
+    *["Caf\u00e9", "Cafe\u0301", "Cafe", "\U0001f388 box", "\U0001f389 box", "\uffee box"],
+    *["a,b", 'say "hi"', "back\\"],
     *["two\nlines", "two\r\nlines", "two\rlines", "two lines", '""', "#1", "\ufeffLamp"],
     *[LONG_NAME, LONG_NAME[:31] + LONG_NAME[32:], LONG_NAME[:64] + "_" + LONG_NAME[65:]],
     *[LONG_NAME + "s", LONG_NAME[1:], LONG_NAME[:32], LONG_NAME[:33], LONG_NAME[:31]],
@@ -78,7 +82,8 @@ BODIES = [
     f"{HEADER}\n",
     f"\ufeff\r\n  \r\n{HEADER}\r\n1,C1,1.00,Lamp,2024-03-01\r\n\r\n2,C2,2.00,Sofa,2024-03-01",
     f"{HEADER}\n,,,,\n1\n1,C1\n1,C1,1,Lamp,2024-03-01,x,\n{HEADER}\n \t\n 1, C1 , 2 , ,NULL\n",
-    f'{HEADER}\n"1","",2,"a,b",d\n1,C1,2,"say \\"hi\\", ok",d\n1,C1,2,12" \\ pipe,d\n1,C1,2,"a\\b",d',
+    f'{HEADER}\n"1","",2,"a,b",d\n1,C1,2,"say \\"hi\\", ok",d\n'
+    '1,C1,2,12" \\ pipe,d\n1,C1,2,"a\\b",d',
     f'{HEADER}\n1,C1,2, "a,b",d\n1,C1,2,cr\rinside,d\n1,C1,2,x,d\r\r\n1,C1,2,x,d\r',
     f'{HEADER}\n1,C1,2,"{"very, long " * 3000}",2024-03-01\n\ufeff1,C1,2,\U0001f388,2024-03-01\n',
     'Date, PRODUCT ,"amount",Amount,,other\n2024-03-01,Lamp,1,2,3,4\n2024-03-01\n',
@@ -93,7 +98,8 @@ BODIES = [
 KEYS = [
     *["input/a.csv", "input/A.csv", "input/a.csv.gz", "input/sub/b.csv", "input", "input/", "a"],
     *["input/_hidden.csv", "input/a b%20*[x].csv", "Input/a.csv", "input//a.csv", "inputs/a.csv"],
-    *["../outside.csv", "/absolute.csv", "input/a.csv/below.csv", "", "input/\u00fc\n.csv", "k" * 400],
+    *["../outside.csv", "/absolute.csv", "input/a.csv/below.csv", ""],
+    *["input/\u00fc\n.csv", "k" * 400],
 ]
 
 

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import re
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -71,18 +70,6 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def query_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -113,7 +100,8 @@ def _is_same(got, wanted) -> bool:
 
 def number_of(text: str | None) -> float | None:
     """The rule for numeric amounts, in plain Python."""
-    if text is None or not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
+    number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    if text is None or not re.fullmatch(number, text.strip(" ")):
         return None
     return float(text) if math.isfinite(float(text)) else None
 

@@ -96,9 +96,10 @@ def test_managed_table_is_never_replaced_or_dropped(spark, tmp_path, database):
     spark.sql(f"CREATE DATABASE {database}")
     spark.range(2).write.saveAsTable(table)
     lakeload.write_parquet(spark.range(3), path)
-    for attempt in (lambda: lakeload.catalog_parquet(spark, path, table), lambda: drop_table(spark, table)):
-        with pytest.raises(ValueError, match="not an external table"):
-            attempt()
+    with pytest.raises(ValueError, match="not an external table"):
+        lakeload.catalog_parquet(spark, path, table)
+    with pytest.raises(ValueError, match="not an external table"):
+        drop_table(spark, table)
     assert spark.table(table).count() == 2
 
 
@@ -115,7 +116,8 @@ def test_dropping_a_table_keeps_its_files(spark, tmp_path, database):
 def test_each_execution_stores_a_result_of_its_own(spark, tmp_path, database):
     moment = dt.datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(1, Decimal("0.10"), 1 / 3, moment, 'a,"b"\n'), (2, None, None, None, None)]
-    df = literal_rows(spark, rows, "n int, cents decimal(38,2), x double, at timestamp_ntz, t string")
+    schema = "n int, cents decimal(38,2), x double, at timestamp_ntz, t string"
+    df = literal_rows(spark, rows, schema)
     lakeload.replace_table(df, f"{database}.output", str(tmp_path / "out"))
 
     sql, results = "SELECT * FROM output WHERE n <= :most", str(tmp_path / "results")
@@ -135,6 +137,6 @@ def test_preview_is_whole_rows_of_the_table(spark, awkward_dir):
 
 def test_inventory_lists_rows_and_bytes_of_each_file(spark, tmp_path):
     texts = {"two rows": "x\n1\n2\n", "header": "x\n"}
-    inventory = lakeload.file_inventory(spark, write_files(tmp_path, **texts), "csv")
-    found = {Path(row.file_path).name: (row.size_bytes, row.row_count) for row in inventory.collect()}
+    inventory = lakeload.file_inventory(spark, write_files(tmp_path, **texts), "csv").collect()
+    found = {Path(row.file_path).name: (row.size_bytes, row.row_count) for row in inventory}
     assert found == {"two%20rows.csv": (6, 2), "header.csv": (2, 0)}

@@ -19,7 +19,8 @@ def test_transform_then_query(source, tmp_path, database, capsys):
 
     sql = "SELECT processed_date FROM output WHERE product = :product"
     options = ["--table", f"{database}.output={output}", "--database", database]
-    assert main(["query", sql, *options, "--arg", "product=Lamp", "--results", str(tmp_path / "r")]) == 0
+    options += ["--arg", "product=Lamp", "--results", str(tmp_path / "r")]
+    assert main(["query", sql, *options]) == 0
     assert "2025-02-01" in capsys.readouterr().out
     assert list((tmp_path / "r").rglob("*.csv"))
 

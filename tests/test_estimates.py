@@ -44,7 +44,7 @@ def test_customer_estimates_are_within_five_percent(spark, folder, kept):
             customers[period].append(customer)
 
     estimates = rows_of(figures.approx_unique_customers(spark, folder))
-    assert {(period, rows) for period, rows, _ in estimates} == {(p, len(c)) for p, c in customers.items()}
+    assert {row[:2] for row in estimates} == {(p, len(ids)) for p, ids in customers.items()}
     for period, _, estimate in estimates:
         exact = len(set(customers[period]))
         assert abs(estimate - exact) <= max(0.05 * exact, 2)
@@ -110,8 +110,8 @@ def test_sample_takes_fifty_whole_rows_of_each_stratum_in_any_row_order(spark, f
     sample = rows_of(quality.review_sample(spark, folder))
     assert bag(row[:3] for row in sample) == {(*s, n): min(n, 50) for s, n in sizes.items()}
     assert bag(row[:2] + row[3:] for row in sample) <= bag(labelled)
-    shuffled = read_dataset(spark, folder, "raw_transactions").repartition(5).sortWithinPartitions("amount")
-    assert bag(stratified_sample(shuffled)) == bag(sample)
+    shuffled = read_dataset(spark, folder, "raw_transactions").repartition(5)
+    assert bag(stratified_sample(shuffled.sortWithinPartitions("amount"))) == bag(sample)
 
 
 def test_sample_gives_copies_and_single_rows_the_same_chance(spark):
@@ -138,10 +138,11 @@ def test_amount_estimates_match_product_means_on_held_out_rows(spark, folder, ra
     wanted = [r for r in used if r[6].date() >= LAST_MONTH or number_of(r[2]) is None]
     assert bag(row[:4] for row in estimates) == bag((r[0], r[5], r[3], r[2]) for r in wanted)
     assert all(0 < row[4] < math.inf for row in estimates)
-    known = [(p, math.log(number_of(a)), e) for _, _, p, a, e in estimates if (number_of(a) or 0) > 0]
-    error = math.dist([k[1] for k in known], [math.log(k[2]) for k in known])
-    plain_means = [statistics.fmean(logs.get(k[0], [overall])) for k in known]
-    assert error <= 1.05 * math.dist([k[1] for k in known], plain_means)
+    held_out = [row for row in estimates if (number_of(row[3]) or 0) > 0]
+    truth = [math.log(number_of(row[3])) for row in held_out]
+    plain_means = [statistics.fmean(logs.get(row[2], [overall])) for row in held_out]
+    error = math.dist(truth, [math.log(row[4]) for row in held_out])
+    assert error <= 1.05 * math.dist(truth, plain_means)
 
 
 def test_amount_estimates_use_only_training_rows(spark):
@@ -150,7 +151,7 @@ def test_amount_estimates_use_only_training_rows(spark):
         return dict(rows_of(found.select("transaction_id", "estimated_amount")))
 
     new_year = dt.datetime(2025, 1, 1)
-    later = [(*sale(1, amount="999", product=" lamp"), 1, new_year), sale(2, amount="?", product="Rug")]
+    later = [(*sale(1, "C1", "999", " lamp"), 1, new_year), sale(2, "C1", "?", "Rug")]
     training = [sale(3, amount="4"), sale(4, amount="-7"), sale(5, amount="16", product="Sofa")]
     assert estimates(*later) == {"1": None, "2": None}
     assert estimates(*later, *training) == pytest.approx({"1": 4.0, "2": 8.0})
@@ -199,7 +200,8 @@ def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
         for n in range(length):
             amount = f"{price * dice.lognormvariate(0, 0.5):.2f}".replace(".", mark)
             date = str(landed.date() - dt.timedelta(lag + dice.randrange(2)))
-            rows.append((*sale(n, None if dice.random() < gaps else "C1", amount, date=date), file_id, landed))
+            customer = None if dice.random() < gaps else "C1"
+            rows.append((*sale(n, customer, amount, date=date), file_id, landed))
         return file_id
 
     new = dt.datetime(2025, 1, 9)
@@ -213,8 +215,9 @@ def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
         "lateness": {"lag": 40},
         "length": {"length": 2000},
     }
-    unusual = {deliver("cheap", new, **habits["cheap"] | change): why for why, change in changes.items()}
-    unusual[deliver("cheap", new, **habits["cheap"] | {"price": 500})] = "amount_level"
+    usual = habits["cheap"]
+    unusual = {deliver("cheap", new, **usual | change): why for why, change in changes.items()}
+    unusual[deliver("cheap", new, **usual | {"price": habits["dear"]["price"]})] = "amount_level"
 
     files = literal_rows(spark, listing, SCHEMAS["raw_files"])
     scores = score_files(files, raw_frame(spark, rows), LAST_MONTH).collect()
@@ -225,6 +228,7 @@ def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
 def test_every_new_file_is_scored_and_few_are_held(spark, larger_dir):
     scores = deliveries.score_suspicious_files(spark, larger_dir).collect()
     listing = read_dataset(spark, larger_dir, "raw_files").collect()
-    assert {f.file_id for f in listing if f.last_modified.date() >= LAST_MONTH} <= {s.file_id for s in scores}
+    new_files = {file.file_id for file in listing if file.last_modified.date() >= LAST_MONTH}
+    assert new_files <= {row.file_id for row in scores}
     assert all(math.isfinite(row.score) for row in scores)
     assert sum(row.hold for row in scores) <= len(scores) / 4

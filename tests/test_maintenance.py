@@ -117,8 +117,8 @@ def test_merge_survives_a_failure_and_can_be_repeated(spark, table, destination,
     no_id = (None, *sale(0)[1:], None)
     stored = [(*sale(1), EARLIER), (*sale(2), EARLIER), (*sale(2, "C0"), None), (*sale(3), None)]
     replace_table(stored_frame(spark, [*stored, no_id, no_id]), table, destination)
-    later = NOON + dt.timedelta(1)
-    raw = raw_frame(spark, [sale(1), (*sale(2, "C2"), 0, later), sale(2, "C9"), sale(4), sale(3, "")])
+    correction = (*sale(2, "C2"), 0, NOON + dt.timedelta(1))
+    raw = raw_frame(spark, [sale(1), correction, sale(2, "C9"), sale(4), sale(3, "")])
     aside = str(tmp_path / "aside")
 
     with pytest.raises(PySparkException, match=FAULT):
@@ -134,7 +134,7 @@ def test_merge_survives_a_failure_and_can_be_repeated(spark, table, destination,
     assert bag(spark.read.parquet(aside)) == bag([no_id, no_id])
 
 
-def test_compaction_lowers_the_file_count_and_changes_no_row(spark, awkward_dir, table, destination):
+def test_compaction_leaves_fewer_files_and_the_same_rows(spark, awkward_dir, table, destination):
     stored = read_dataset(spark, awkward_dir, "stored_transactions")
     replace_table(stored.repartition(12), table, destination)
     old_files = parquet_files(destination)
@@ -169,8 +169,7 @@ def test_query_for_one_month_reads_only_that_months_files(spark, table, destinat
     partitions = [name for (name,) in rows_of(spark.sql(f"SHOW PARTITIONS {table}"))]
     assert partitions == ["month=2024-03", "month=2024-04", "month=unknown"]
     march = spark.table(table).where(F.col("month") == "2024-03")
-    optimized = march._jdf.queryExecution().optimizedPlan().collectLeaves().head()
-    assert {Path(file).parent.name for file in optimized.relation().inputFiles()} == {"month=2024-03"}
+    assert {Path(file).parent.name for file in march.inputFiles()} == {"month=2024-03"}
 
 
 def test_backfill_rewrites_only_the_affected_months(spark, table, destination):
@@ -184,7 +183,12 @@ def test_backfill_rewrites_only_the_affected_months(spark, table, destination):
     for _ in range(2):
         assert backfill_months(raw, table, late.date(), DAY) == ["2024-04", "2024-05"]
         assert bag(spark.table(table).select("transaction_id", "processed_date", "month")) == bag(
-            [("1", EARLIER, "2024-03"), ("1", DAY, "2024-04"), ("2", DAY, "2024-04"), ("1", DAY, "2024-05")]
+            [
+                ("1", EARLIER, "2024-03"),
+                ("1", DAY, "2024-04"),
+                ("2", DAY, "2024-04"),
+                ("1", DAY, "2024-05"),
+            ]
         )
     assert march_files and march_files.items() <= parquet_files(destination).items()
     assert backfill_months(raw, table, DAY) == []
@@ -202,7 +206,7 @@ def test_jobs_refuse_a_table_of_the_wrong_layout(spark, table, destination):
         backfill_months(raw, table, DAY)
 
 
-def test_typed_load_puts_every_row_in_the_table_or_the_quarantine(spark, table, destination, tmp_path):
+def test_typed_load_loads_or_quarantines_every_row(spark, table, destination, tmp_path):
     rejects = {
         sale("007", date="1/3/24"): "does not convert: transaction_id,date",
         sale(3, amount="1e15"): "does not convert: amount",
@@ -212,14 +216,17 @@ def test_typed_load_puts_every_row_in_the_table_or_the_quarantine(spark, table,
     for _ in range(2):
         report = load_typed(raw, table, destination, quarantine, DAY)
     assert (report.rows_read, report.rows_loaded, report.rows_quarantined) == (4, 1, 3)
-    assert rows_of(spark.table(table)) == [(1, "C1", Decimal("-1.01"), "Lamp", dt.date(2024, 3, 1), DAY)]
-    assert bag(spark.read.parquet(quarantine)) == bag((*r, 1, NOON, why) for r, why in rejects.items())
+    typed = (1, "C1", Decimal("-1.01"), "Lamp", dt.date(2024, 3, 1), DAY)
+    assert rows_of(spark.table(table)) == [typed]
+    quarantined = [(*row, 1, NOON, reason) for row, reason in rejects.items()]
+    assert bag(spark.read.parquet(quarantine)) == bag(quarantined)
 
 
 def test_rerun_does_not_double_a_quarantine(spark, tmp_path):
     rows, lines = str(tmp_path / "rows"), str(tmp_path / "lines")
+    incomplete = sale(2, "", " ", None)
     for _ in range(2):
-        quarantine_incomplete_rows(raw_frame(spark, [sale(1), sale(2, "", " ", None)]), rows)
+        quarantine_incomplete_rows(raw_frame(spark, [sale(1), incomplete]), rows)
         quarantine_malformed_lines(upload_frame(spark, [("a.csv", "\na,b\n1,2\n3\n")]), lines)
-    assert rows_of(spark.read.parquet(rows)) == [(*sale(2, "", " ", None), 1, NOON, "customer_id,product")]
+    assert rows_of(spark.read.parquet(rows)) == [(*incomplete, 1, NOON, "customer_id,product")]
     assert rows_of(spark.read.parquet(lines)) == [(1, 4, "too_few", 1, "3")]

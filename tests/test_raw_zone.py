@@ -40,7 +40,8 @@ def test_landing_replaces_one_key_and_leaves_the_others(spark, tmp_path):
 
 
 def test_no_key_can_leave_the_zone_or_take_anothers_place(spark, tmp_path):
-    land_objects(upload_frame(spark, [(key, f"body of {key}") for key in KEYS]), str(tmp_path / "a" / "zone"))
+    uploads = upload_frame(spark, [(key, f"body of {key}") for key in KEYS])
+    land_objects(uploads, str(tmp_path / "a" / "zone"))
     stored = files_in(tmp_path)
     assert all(name.startswith("a/zone/") for name in stored)
     assert sorted(stored.values()) == sorted(f"body of {key}".encode() for key in KEYS)
@@ -58,7 +59,8 @@ def test_compatible_files_become_one_typed_table(spark, tmp_path, database):
         ("shop/empty.csv", ""),
         ("depot/a.csv", "id,sale_price,note\n8,x,g\n" + "9,1.5,h\n" * 9),
     ]
-    columns = crawl_zone(upload_frame(spark, files), database, str(tmp_path / "tables")).collect()
+    destination = str(tmp_path / "tables")
+    columns = crawl_zone(upload_frame(spark, files), database, destination).collect()
 
     first_columns = [row for row in columns if row.position == 1]
     tables = {
@@ -70,14 +72,16 @@ def test_compatible_files_become_one_typed_table(spark, tmp_path, database):
     assert main.dtypes == [("id", "bigint"), ("sale_price", "double"), ("note", "string")]
     assert bag(main) == bag([(1, 1.5, 'a, "b"'), (2, 2.0, None), (3, 3.5, "c"), (4, 4.5, "d,e")])
     assert rows_of(tables["shop", "semicolon", "id"]) == [(5, "5,5", "f")]
-    assert bag(tables["shop", "comma", "column__1"]) == bag([(6, dt.date(2024, 3, 1)), (7, dt.date(2024, 3, 2))])
+    without_header = tables["shop", "comma", "column__1"]
+    assert bag(without_header) == bag([(6, dt.date(2024, 3, 1)), (7, dt.date(2024, 3, 2))])
     assert tables["shop", "comma", "a"].columns == ["a", "column__2", "a__3"]
     assert tables["shop", "comma", "a"].count() == 0
-    assert bag((row.files, row.row_count) for row in first_columns) == bag([(3, 4), (1, 1), (1, 2), (1, 0), (1, 10)])
+    sizes = sorted((row.files, row.row_count) for row in first_columns)
+    assert sizes == [(1, 0), (1, 1), (1, 2), (1, 10), (3, 4)]
     (price,) = [row for row in columns if (row.folder, row.position) == ("depot", 2)]
     assert (price.data_type, price.usual_type) == ("string", "double")
 
-    (kept, *_) = crawl_zone(upload_frame(spark, files[4:5]), database, str(tmp_path / "tables")).collect()
+    kept = crawl_zone(upload_frame(spark, files[4:5]), database, destination).first()
     assert [table.name for table in spark.catalog.listTables(database)] == [kept.table_name]
     assert kept.table_name in {row.table_name for row in columns}
 
@@ -85,20 +89,19 @@ def test_compatible_files_become_one_typed_table(spark, tmp_path, database):
 @pytest.mark.parametrize("folder", ["larger_dir", "awkward_dir"])
 def test_crawled_tables_hold_what_the_crawl_reports(spark, request, tmp_path, database, folder):
     uploads = read_dataset(spark, request.getfixturevalue(folder), "csv_uploads")
-    columns = crawl_zone(uploads, database, str(tmp_path / "tables")).where("position = 1").collect()
+    columns = crawl_zone(uploads, database, str(tmp_path / "out")).where("position = 1").collect()
     not_blank = current_uploads(uploads).where(r"body RLIKE r'[^\ufeff \r\n]'")
     assert sum(row.files for row in columns) == not_blank.count()
-    if folder == "larger_dir":
-        for row in columns:
-            values = [first for first, *_ in rows_of(spark.table(f"{database}.{row.table_name}"))]
-            assert (len(values), len(values) - values.count(None)) == (row.row_count, row.filled)
+    for row in columns:
+        values = [first for first, *_ in rows_of(spark.table(f"{database}.{row.table_name}"))]
+        assert (len(values), len(values) - values.count(None)) == (row.row_count, row.filled)
 
 
 @pytest.mark.parametrize(
     ("header", "line", "fields", "repairs", "outcome"),
     [
-        (HEADER, "1,C1,pending, ,26/08/2024", ("1", "C1", "pending", " ", "26/08/2024"), "", "intact"),
-        (HEADER, '1,C1,"1,50",Lamp,2024-03-01', sale(1, amount="1.50"), "decimal_comma", "repaired"),
+        (HEADER, "1,C1,pending, ,1/3/24", ("1", "C1", "pending", " ", "1/3/24"), "", "intact"),
+        (HEADER, '1,C1,"1,50",Lamp,2024-03-01', sale(1, "C1", "1.50"), "decimal_comma", "repaired"),
         (HEADER, "1,C1,1,00,Lamp,2024-03-01,x", sale(1), "decimal_comma,extra_fields", "repaired"),
         (HEADER, "1,C1,11,Lamp,2024-03-01,12", sale(1, amount="11"), "extra_fields", "repaired"),
         (HEADER, "1,C1,1.00,2024-03-01", sale(1, product=None), "missing_fields", "incomplete"),
@@ -107,8 +110,20 @@ def test_crawled_tables_hold_what_the_crawl_reports(spark, request, tmp_path, da
         (HEADER, ",,,,", (None,) * 5, "", "not_data"),
         (HEADER + ",till", "1,C1,1.00,Lamp,2024-03-01", sale(1), "missing_fields", "repaired"),
         ("", "1,C1,1.00,Lamp,2024-03-01", sale(1), "no_header", "repaired"),
-        (HEADER.replace(",", ";"), "1;C1;1,00;Lamp;2024-03-01", sale(1), "separator,decimal_comma", "repaired"),
-        ("amount,date", "1,00,2024-03-01", (None, None, "1.00", None, "2024-03-01"), "column_order,decimal_comma", "incomplete"),
+        (
+            HEADER.replace(",", ";"),
+            "1;C1;1,00;Lamp;2024-03-01",
+            sale(1),
+            "separator,decimal_comma",
+            "repaired",
+        ),
+        (
+            "amount,date",
+            "1,00,2024-03-01",
+            (None, None, "1.00", None, "2024-03-01"),
+            "column_order,decimal_comma",
+            "incomplete",
+        ),
     ],
 )
 def test_line_is_read_the_most_plausible_way(spark, header, line, fields, repairs, outcome):
@@ -118,8 +133,8 @@ def test_line_is_read_the_most_plausible_way(spark, header, line, fields, repair
 
 def test_real_rows_are_recovered_after_being_damaged(spark, sample_dir):
     dice = random.Random(6)
-    sales = [row[:5] for row in rows_of(read_dataset(spark, sample_dir, "raw_transactions")) if all(row[:5])]
-    sales = [row for row in sales if "," not in row[2] and row != FIELDS]
+    raw = rows_of(read_dataset(spark, sample_dir, "raw_transactions").select(*FIELDS))
+    sales = [row for row in raw if all(row) and "," not in row[2] and row != FIELDS]
     files, expected = [], []
     for order in ([0, 1, 2, 3, 4], [4, 0, 1, 3, 2], [1, 0, 3, 2, 4]):
         lines = [",".join(FIELDS[n] for n in order)]

@@ -75,7 +75,8 @@ def summary(feed):
 
 
 def daily_totals(feed):
-    return track_daily_totals(feed.stream(), feed.path("out"), feed.path("late"), feed.path("checkpoint"))
+    paths = feed.path("out"), feed.path("late"), feed.path("checkpoint")
+    return track_daily_totals(feed.stream(), *paths)
 
 
 def drop_rates(feed):
@@ -206,8 +207,8 @@ def test_each_csv_file_is_loaded_once_with_the_stamp_of_its_run(spark, tmp_path)
         write_files(source, **texts)
         if "old" in files:
             os.utime(source / "old.csv", (1e9, 1e9))
-        checkpoint, as_of = str(tmp_path / "checkpoint"), DAY + dt.timedelta(days)
-        return bag(ingest_new_files(spark, str(source), destination, checkpoint, TEXT_SCHEMA, as_of))
+        paths = str(source), destination, str(tmp_path / "checkpoint")
+        return bag(ingest_new_files(spark, *paths, TEXT_SCHEMA, DAY + dt.timedelta(days)))
 
     assert run(0) == bag([])
     first = bag([(*sale(1), DAY)] * 2)

@@ -122,6 +122,18 @@ def test_destination_that_overlaps_the_source_is_refused(spark, tmp_path, destin
     assert Path(source, "a.csv").exists()
 
 
+@pytest.mark.parametrize("write", [lakeload.write_parquet, lakeload.land_csv])
+def test_folder_is_not_overwritten_with_what_is_read_from_it(spark, tmp_path, write):
+    folder = str(tmp_path / "a table")
+    spark.range(3).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    with pytest.raises(ValueError, match="overlaps"):
+        write(rows.where("id > 0"), folder)
+    (tmp_path / "a").mkdir()
+    write(rows, str(tmp_path / "a"))
+    assert rows.count() == 3
+
+
 def test_cleaning_needs_no_shuffle(spark, tmp_path):
     rows = lakeload.read_csv(spark, write_files(tmp_path, dirty=DIRTY))
     assert "Exchange" not in plan_of(clean(rows, DAY))
@@ -139,7 +151,8 @@ def test_any_text_survives_landing_and_loading(spark, tmp_path_factory, rows, fi
     folder = tmp_path_factory.mktemp("trip")
     source, destination = str(folder / "in"), str(folder / "out")
     rows = [*rows, ("a", "b", "c"), (None, None, None)]
-    lakeload.land_csv(literal_rows(spark, rows, "a string, b string, c string").repartition(files), source)
+    table = literal_rows(spark, rows, "a string, b string, c string")
+    lakeload.land_csv(table.repartition(files), source)
 
     landed = lakeload.read_csv(spark, source, **lakeload.LOSSLESS)
     assert bag(landed) == bag([value or None for value in row] for row in rows)

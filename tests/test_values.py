@@ -14,8 +14,8 @@ from lakeload.functions.amounts import AMOUNT_VALUE_SQL, amount_number, amount_v
 from lakeload.functions.dates import valid_day
 from lakeload.functions.text import normal_form, value_shape
 from lakeload.functions.types import discovered_type
+from lakeload.settings import session_settings
 from lakeload.workspace import literal_rows
-from tests import support
 from tests.awkward_data import AMOUNTS, DATES
 from tests.support import day_of, number_of, rows_of
 
@@ -70,7 +70,7 @@ def test_only_real_days_in_the_exact_layout_are_valid(spark, texts):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_strict_cast_fails_on_text_whatever_the_session_says(spark, ansi):
-    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, ["1.5", None], cast_amount("amount")) == [(1.5,), (None,)]
         assert evaluate(spark, ["NaN"], cast_amount("amount", strict=False)) == [(None,)]
         with pytest.raises(PySparkException, match="amount is not numeric: 'NaN'"):
@@ -138,5 +138,5 @@ def test_written_fields_are_read_back(spark, records, separator):
         return '"' + value.replace('"', '\\"') + '"' if needs_quotes else value
 
     lines = [separator.join(map(written, record)) for record in records]
-    fields = F.transform(csv_text.raw_fields(F.col("amount"), separator), csv_text.field_value)
-    assert evaluate(spark, lines, fields) == [([v or None for v in record],) for record in records]
+    fields = csv_text.field_texts(F.col("amount"), separator)
+    assert evaluate(spark, lines, fields) == [(record,) for record in records]
