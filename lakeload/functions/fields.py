@@ -11,6 +11,9 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 FIELDS = ("transaction_id", "customer_id", "amount", "product", "date")
 STAMP = "processed_date"
 
+# Spark pushes separate tests down to Parquet, but takes a minute to plan thousands of them.
+_SEPARATE_TESTS = 16
+
 
 def quoted(name: str) -> str:
     """``name`` as an identifier, so that dots and spaces in a CSV header stay part of it."""
@@ -34,7 +37,13 @@ def is_filled(df: DataFrame, name: str) -> Column:
 
 def is_complete(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Whether all ``columns`` (by default, all of ``df``) hold a value; never null."""
-    return reduce(and_, [is_filled(df, name) for name in columns or df.columns])
+    names = columns or df.columns
+    if len(names) <= _SEPARATE_TESTS:
+        return reduce(and_, [is_filled(df, name) for name in names])
+    texts = {field.name for field in df.schema if isinstance(field.dataType, StringType)}
+    values = [quoted(n) if n in texts else F.when(is_filled(df, n), "filled") for n in names]
+    # The search is false only if no value is empty and none is null.
+    return F.array_contains(F.array(*values), "").eqNullSafe(False)
 
 
 def missing_fields(df: DataFrame, columns: Sequence[str] = FIELDS) -> Column:

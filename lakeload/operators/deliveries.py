@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.amounts import is_numeric
 from lakeload.functions.dates import UNKNOWN
 from lakeload.functions.fields import FIELDS, is_complete, is_filled
-from lakeload.functions.types import discovered_type
+from lakeload.functions.types import possible_types, type_name
 
 # The types that a spotless file has, field by field.
 EXPECTED_TYPES = ("bigint", "string", "double", "string", "date")
@@ -69,7 +69,11 @@ def losses_by_sender(listing: DataFrame, raw: DataFrame) -> DataFrame:
 def types_by_file(raw: DataFrame) -> DataFrame:
     """Per file: each field's discovered type, and whether any has ``drifted`` from the usual."""
     names = [f"{field}_type" for field in FIELDS]
-    types = raw.groupBy("file_id").agg(
-        *[discovered_type(F.col(field)).alias(f"{field}_type") for field in FIELDS]
+    values = raw.select("file_id", F.posexplode(F.array(*FIELDS)).alias("index", "value"))
+    shared = [F.bit_and(F.when(F.col("index") == n, F.col("types"))) for n in range(len(FIELDS))]
+    types = (
+        values.withColumn("types", possible_types(F.col("value")))
+        .groupBy("file_id")
+        .agg(*[type_name(bits).alias(name) for bits, name in zip(shared, names)])
     )
     return types.withColumn("drifted", F.array(*names) != F.lit(list(EXPECTED_TYPES)))

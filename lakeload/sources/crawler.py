@@ -1,20 +1,19 @@
 """Discovering what a folder holds: its schema, to register it, and its files."""
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.functions.fields import is_filled, quoted
-from lakeload.functions.types import discovered_type, possible_types, type_name
+from lakeload.functions.fields import quoted
+from lakeload.functions.types import discovered_type, possible_types
 from lakeload.sources import storage
 from lakeload.sources.catalog import register_table
 from lakeload.sources.csv_files import read_csv, reader_options
 from lakeload.workspace import literal_rows
 
-_GLIMPSE_ROWS = 10_000
+_GLIMPSE_VALUES = 50_000
 
 
 def schema_of(types: dict[str, str]) -> StructType:
@@ -29,15 +28,11 @@ def catalog_csv(spark: SparkSession, path: str, table: str, **options: str) -> D
     Returns ``position``, ``column_name``, ``data_type`` and ``filled``, the number of values.
     """
     text = read_csv(spark, path, **options)
-    names = text.columns
-    types, filled = text.agg(
-        F.array(*[discovered_type(F.col(quoted(name))) for name in names]),
-        F.array(*[F.count_if(is_filled(text, name)) for name in names]),
-    ).collect()[0]
-    _register_csv(spark, path, table, dict(zip(names, types)), options)
+    found = _discover(text, text.columns)
+    _register_csv(spark, path, table, {name: kind for name, kind, _ in found}, options)
     return literal_rows(
         spark,
-        zip(range(1, len(names) + 1), names, types, filled),
+        [(position, *column) for position, column in enumerate(found, start=1)],
         "position int, column_name string, data_type string, filled bigint",
     )
 
@@ -49,18 +44,27 @@ def refresh_csv_table(spark: SparkSession, path: str, table: str, **options: str
     which the first rows give no such proof are then read in full.
     """
     text = read_csv(spark, path, **options)
-    names = text.columns
-    bit_sets = [possible_types(F.col(quoted(name))) for name in names]
-    glimpse = text.select(F.array(*bit_sets)).take(_GLIMPSE_ROWS)
-    undecided = {
-        name: type_name(F.bit_and(bit_sets[n]))
-        for n, name in enumerate(names)
-        if reduce(and_, (row[0][n] for row in glimpse if row[0][n] is not None), -1)
-    }
-    types = dict.fromkeys(names, "string")
-    if undecided:
-        types.update(zip(undecided, text.agg(*undecided.values()).collect()[0]))
-    _register_csv(spark, path, table, types, options)
+    glimpse = _values(text, text.columns).select("index", possible_types(F.col("value")))
+    shared = dict.fromkeys(range(len(text.columns)), -1)
+    for index, types in glimpse.take(_GLIMPSE_VALUES):
+        shared[index] &= types
+    undecided = [name for index, name in enumerate(text.columns) if shared[index]]
+    found = {name: kind for name, kind, _ in _discover(text, undecided)} if undecided else {}
+    _register_csv(spark, path, table, dict.fromkeys(text.columns, "string") | found, options)
+
+
+def _values(text: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each ``value`` with its column's ``index``, so that one expression serves any width."""
+    cells = F.posexplode(F.array(*map(quoted, names))).alias("index", "value")
+    return text.select(cells).where(F.col("value") != "")
+
+
+def _discover(text: DataFrame, names: Sequence[str]) -> list[tuple[str, str, int]]:
+    """The name, the type and the number of values of each of these columns."""
+    columns = _values(text, names).groupBy("index")
+    facts = columns.agg(discovered_type(F.col("value")), F.count("*")).collect()
+    found = {index: (kind, filled) for index, kind, filled in facts}
+    return [(name, *found.get(index, ("string", 0))) for index, name in enumerate(names)]
 
 
 def _register_csv(
@@ -117,13 +121,9 @@ def file_inventory(spark: SparkSession, path: str, format: str, **options: str)
 
 def column_fill(table: DataFrame) -> DataFrame:
     """For each column: its type, the table's row count and how many rows are not null in it."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("total_rows"),
-            F.count(quoted(field.name)).alias("non_null_rows"),
-        )
-        for field in table.schema
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    total, *filled = table.agg(F.count("*"), *map(F.count, map(quoted, table.columns))).collect()[0]
+    return literal_rows(
+        table.sparkSession,
+        [(name, kind, total, count) for (name, kind), count in zip(table.dtypes, filled)],
+        "column_name string, data_type string, total_rows bigint, non_null_rows bigint",
+    )

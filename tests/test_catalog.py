@@ -47,7 +47,7 @@ def test_crawling_csv_again_follows_new_values_and_keeps_the_files(spark, tmp_pa
 
 
 def test_quick_crawl_still_sees_an_oddity_at_the_very_end(spark, tmp_path, database, monkeypatch):
-    monkeypatch.setattr(crawler, "_GLIMPSE_ROWS", 2)
+    monkeypatch.setattr(crawler, "_GLIMPSE_VALUES", 6)
     path = write_files(tmp_path, a="early,late,clean,sparse\nx,1,1,\n1,1,2,\n1,1,3,\n1,x,4,true\n")
     crawler.refresh_csv_table(spark, path, f"{database}.input")
     types = [kind for _, kind in spark.table(f"{database}.input").dtypes]

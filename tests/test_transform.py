@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PySparkException
 
 import lakeload
+from lakeload.functions.fields import is_complete
 from lakeload.operators.cleaning import clean
 from lakeload.plans.transform import uploads_to_parquet
 from lakeload.sources.uploads import rows_by_position
@@ -145,6 +146,28 @@ def test_nan_counts_as_missing_in_typed_columns(spark):
     assert rows_of(lakeload.cleaning_counts(df)) == [(3, 1)]
 
 
+def test_wide_table_loses_the_same_rows_as_a_narrow_one(spark):
+    texts = ", ".join(f"`text.{n}` string" for n in range(40))
+    whole = (*"a" * 39, " ", 1.0, 1)
+    gaps = [(0, None), (0, ""), (39, None), (39, ""), (40, None), (40, float("nan")), (41, None)]
+    rows = [(*whole[:place], gap, *whole[place + 1 :]) for place, gap in gaps]
+    df = literal_rows(spark, [whole, *rows, (None, "", *whole[2:])], f"{texts}, x double, y int")
+    assert rows_of(lakeload.drop_null_rows(df)) == [whole]
+    assert df.where(~is_complete(df)).count() == len(gaps) + 1
+
+
+def test_feed_with_hundreds_of_columns_is_cataloged_and_loaded(spark, tmp_path, database):
+    names = [f"c{n}" for n in range(300)]
+    lines = [names, ["1"] * 300, ["2"] * 299 + ["x"], [""] + ["3"] * 298 + ["3.5"]]
+    report = load(spark, tmp_path, wide="\n".join(map(",".join, lines)))
+    assert (report.rows_read, report.rows_kept) == (3, 2)
+
+    columns = rows_of(lakeload.catalog_csv(spark, str(tmp_path / "in"), f"{database}.input"))
+    assert columns[0] == (1, "c0", "bigint", 2)
+    assert columns[1:-1] == [(n + 1, f"c{n}", "bigint", 3) for n in range(1, 299)]
+    assert columns[-1] == (300, "c299", "string", 3)
+
+
 @few_tables
 @given(st.lists(st.tuples(values, values, values), min_size=60), st.integers(1, 4))
 def test_any_text_survives_landing_and_loading(spark, tmp_path_factory, rows, files):
