@@ -99,10 +99,13 @@ def run_pipeline(
             run.perform(step)
     except Exception as error:
         cause = error
-    record = run.record(cause)
+    record = run.outcome(cause)
     log.log(logging.ERROR if cause else logging.INFO, record.message())
-    if notify:
-        notify(record)
+    try:
+        record_run(spark, record, config.audit_path)
+    finally:
+        if notify:
+            notify(record)
     if cause:
         raise LoadFailed(record) from cause
     return record
@@ -136,15 +139,16 @@ class _Run:
     def begin(self, resume: bool) -> None:
         if self.journal.attempt and not self._is_recorded():
             stopped = InterruptedError("the process ended before it could report")
-            self.record(stopped if self.open_steps() else None)
+            outcome = self.outcome(stopped if self.open_steps() else None)
+            record_run(self.spark, outcome, self.config.audit_path)
         can_resume = resume and bool(self.open_steps()) and self._output_is_untouched()
         self.journal.begin_attempt(keep_steps=can_resume)
 
-    def record(self, cause: Exception | None) -> RunRecord:
+    def outcome(self, cause: Exception | None) -> RunRecord:
         config, steps = self.config, self.journal.steps
         written = steps.get("transform", {})
         figures = cause.figures if isinstance(cause, ValidationError) else steps.get("validate", {})
-        record = RunRecord(
+        return RunRecord(
             config.pipeline,
             config.run_id,
             config.run_date,
@@ -156,8 +160,6 @@ class _Run:
             rows_kept=written.get("rows_kept"),
             **figures,
         )
-        record_run(self.spark, record, config.audit_path)
-        return record
 
     def land(self) -> dict[str, Any]:
         if self.data is None:

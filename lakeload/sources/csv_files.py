@@ -9,7 +9,7 @@ from lakeload.sources import storage
 
 # Options under which any text survives CSV: quotes are doubled, so a backslash is ordinary, and a
 # quoted value may span lines. Files written by ``land_csv`` are read with these.
-LOSSLESS = {"escape": '"', "multiLine": "true"}
+LOSSLESS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
 
 # A file with multi-line values cannot be split between tasks, so none is allowed to grow large.
 ROWS_PER_FILE = 2_000_000

@@ -7,9 +7,21 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeload.functions.fields import quoted
 from lakeload.sources.csv_files import LOSSLESS, land_csv, read_csv
 
+# How the types that CSV cannot hold are written as text.
+_AS_TEXT = {
+    "array": F.to_json,
+    "map": F.to_json,
+    "struct": F.to_json,
+    "variant": F.to_json,
+    "binary": F.hex,
+    "void": lambda column: column.cast("string"),
+}
+
 
 @dataclass(frozen=True)
 class Result:
@@ -22,14 +34,30 @@ class Result:
 def store_result(df: DataFrame, results_path: str) -> Result:
     """Write ``df`` as CSV with a header to a new folder in ``results_path``.
 
-    Folder names sort by time, and no execution replaces another's result.
+    Folder names sort by time, and no execution replaces another's result. Nested values are
+    stored as JSON and bytes in hexadecimal, and a repeated column name gets its place appended.
     """
+    df = _fit_for_csv(df)
     started = dt.datetime.now(dt.timezone.utc)
     path = f"{results_path.rstrip('/')}/{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     land_csv(df, path, replace=False)
     return Result(read_csv(df.sparkSession, path, df.schema, **LOSSLESS), path)
 
 
+def _fit_for_csv(df: DataFrame) -> DataFrame:
+    names = []
+    for place, name in enumerate(df.columns, start=1):
+        while name.lower() in map(str.lower, names):
+            name = f"{name}_{place}"
+        names.append(name)
+    texts = {
+        name: as_text(F.col(quoted(name)))
+        for name, field in zip(names, df.schema)
+        if (as_text := _AS_TEXT.get(field.dataType.typeName()))
+    }
+    return df.toDF(*names).withColumns(texts)
+
+
 def run_query(
     spark: SparkSession,
     sql: str,
@@ -40,7 +68,7 @@ def run_query(
     """Run ``sql`` and, given an ``output_path``, store its result there.
 
     Plain table names are looked up in ``database``. ``args`` fills ``:name`` markers, so values
-    need no quoting.
+    need no quoting. A statement without a result, such as ``CREATE VIEW``, stores nothing.
     """
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database or previous)
@@ -48,4 +76,4 @@ def run_query(
         rows = spark.sql(sql, dict(args) if args else None)
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    return store_result(rows, output_path) if output_path else Result(rows)
+    return store_result(rows, output_path) if output_path and rows.columns else Result(rows)

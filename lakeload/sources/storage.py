@@ -66,12 +66,15 @@ def require_apart(spark: SparkSession, source: str, destination: str) -> None:
 
 def require_not_read_by(df: DataFrame, destination: str) -> None:
     """Refuse to overwrite a folder that ``df`` reads: Spark would clear it and then fail."""
-    if not exists(df.sparkSession, destination):
+    spark = df.sparkSession
+    if not exists(spark, destination):
         return
-    folder = urlsplit(uri(df.sparkSession, destination))
-    for file in map(urlsplit, df.inputFiles()):
-        if file.netloc == folder.netloc and f"{file.path}/".startswith(f"{folder.path}/"):
-            raise ValueError(f"destination {destination} overlaps source {file.geturl()}")
+    # ``df.inputFiles()`` would fetch the names one by one, and a table can have millions.
+    files = spark._jvm.org.apache.hadoop.util.StringUtils.join("/ ", df._jdf.inputFiles())
+    scheme, host, path, *_ = urlsplit(uri(spark, destination))
+    for folder in (f"{scheme}://{host}{path}", f"{scheme}:{path}"):
+        if f" {folder}/" in f" {files}/":
+            raise ValueError(f"destination {destination} overlaps the source of its rows")
 
 
 def isolated_attempt() -> dict[str, str]:

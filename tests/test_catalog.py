@@ -128,6 +128,14 @@ def test_each_execution_stores_a_result_of_its_own(spark, tmp_path, database):
     assert lakeload.run_query(spark, f"SELECT count(*) FROM {database}.output").rows.first()[0] == 2
 
 
+def test_result_of_any_statement_can_be_stored(spark, tmp_path):
+    sql = "SELECT array(1, 2) AS a, map('k', 'x,y') AS A, x'00ff' AS a_2, NULL AS `no.type`"
+    result = lakeload.run_query(spark, sql, str(tmp_path))
+    assert result.rows.columns == ["a", "A_2", "a_2_3", "no.type"]
+    assert rows_of(result.rows) == [("[1,2]", '{"k":"x,y"}', "00FF", None)]
+    assert lakeload.run_query(spark, "DROP VIEW IF EXISTS absent", str(tmp_path)).path is None
+
+
 def test_preview_is_whole_rows_of_the_table(spark, awkward_dir):
     stored = read_dataset(spark, awkward_dir, "stored_transactions")
     shown = bag(preview_processed(spark, awkward_dir))

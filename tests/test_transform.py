@@ -1,6 +1,7 @@
 """Reading and writing CSV, and the transform job. The damaged files are made up for the tests."""
 
 import datetime as dt
+import itertools
 from pathlib import Path
 
 import pytest
@@ -185,6 +186,14 @@ def test_any_text_survives_landing_and_loading(spark, tmp_path_factory, rows, fi
     assert bag(clean(report.output(spark), DAY)) == bag(report.output(spark))
 
 
+def test_every_short_run_of_special_characters_survives_landing(spark, tmp_path):
+    runs = [itertools.product('a ,"\\\n\r\0', repeat=length) for length in range(1, 6)]
+    texts = ["".join(run) for run in itertools.chain(*runs)]
+    rows = [row for text in texts for row in ((text, text, text), (text, None, "end"))]
+    lakeload.land_csv(literal_rows(spark, rows, "a string, b string, c string"), str(tmp_path))
+    assert bag(lakeload.read_csv(spark, str(tmp_path), **lakeload.LOSSLESS)) == bag(rows)
+
+
 def test_nulls_and_blanks_survive_in_a_single_column(spark, tmp_path):
     rows = [("a",), (None,), (" ",), (None,)]
     lakeload.land_csv(literal_rows(spark, rows, "only string"), str(tmp_path / "csv"))
