@@ -15,6 +15,7 @@ from lakeload.sources.crawler import catalog_csv, catalog_parquet
 from lakeload.sources.csv_files import read_csv
 from lakeload.sources.parquet_files import write_parquet
 from lakeload.sources.results import run_query
+from lakeload.sources.tables import latest_folder
 from lakeload.streaming.ingest import ingest_new_files
 
 _SHOWN_ROWS = 20
@@ -69,17 +70,18 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _crawl(args: argparse.Namespace) -> None:
+    spark = _session()
     if args.format == "csv":
-        columns = catalog_csv(_session(), args.path, args.table, **dict(args.csv))
+        columns = catalog_csv(spark, args.path, args.table, **dict(args.csv))
     else:
-        columns = catalog_parquet(_session(), args.path, args.table)
+        columns = catalog_parquet(spark, latest_folder(spark, args.path), args.table)
     columns.show(columns.count(), truncate=False)
 
 
 def _query(args: argparse.Namespace) -> None:
     spark = _session()
     for table, path in args.table:
-        catalog_parquet(spark, path, table)
+        catalog_parquet(spark, latest_folder(spark, path), table)
     result = run_query(spark, args.sql, args.results, dict(args.arg), args.database)
     result.rows.show(_SHOWN_ROWS)
     if result.path:
@@ -144,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--database", help="where plain table names are looked up")
     query.add_argument("--results", metavar="FOLDER", help="store the result here as CSV")
     pairs(query, "--arg", "NAME=VALUE", "text for a :NAME marker")
-    pairs(query, "--table", "NAME=FOLDER", "first register this Parquet folder")
+    pairs(query, "--table", "NAME=FOLDER", "first register this Parquet folder or daily output")
 
     job = command("job", _job, "run a ready-made job on a data folder")
     job.add_argument("name", choices=all_jobs(), metavar="name")

@@ -88,7 +88,8 @@ def run_pipeline(
     ``before_step`` is called with each step's name. ``notify`` is called with the record whatever
     the outcome, and a failure is then raised as :class:`LoadFailed`.
     """
-    storage.require_apart(spark, config.raw_path, config.output_path)
+    written_zones = config.output_path, config.results_path, config.audit_path
+    storage.require_apart(spark, config.raw_path, *written_zones)
     run = _Run(spark, config, data)
     run.begin(resume)
     cause = None

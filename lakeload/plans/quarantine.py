@@ -17,6 +17,7 @@ from lakeload.operators.cleaning import (
     untypable_rows,
 )
 from lakeload.operators.csv_audit import malformed_lines
+from lakeload.sources import storage
 from lakeload.sources.parquet_files import write_parquet
 from lakeload.sources.tables import replace_table
 
@@ -53,6 +54,7 @@ def load_typed(
     Every other row goes to ``quarantine`` unchanged, with a ``reason``. That is written first, so
     the table never shows a load whose rejects were lost.
     """
+    storage.require_apart(raw.sparkSession, destination, quarantine)
     quarantined = write_parquet(untypable_rows(raw), quarantine)
     loaded = replace_table(stamp_processed_date(typed_rows(raw), as_of), table, destination)
     report = TypedLoadReport(loaded, quarantined)

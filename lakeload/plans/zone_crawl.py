@@ -37,6 +37,7 @@ def crawl_zone(uploads: DataFrame, database: str, destination: str) -> DataFrame
     crawl that have no files left are unregistered.
     """
     spark = uploads.sparkSession
+    storage.require_not_read_by(uploads, destination)
     key = F.col("object_key")
     folder = F.when(key.contains("/"), F.substring_index(key, "/", 1)).otherwise("")
     headed = with_header(current_uploads(uploads)).select(folder.alias("folder"), "header", "body")

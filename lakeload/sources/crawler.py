@@ -25,7 +25,8 @@ def catalog_csv(spark: SparkSession, path: str, table: str, **options: str) -> D
     """Register a CSV folder with the column types that all its values fit, and describe it.
 
     Every value is looked at, since one late oddity decides whether a column can be a number.
-    Returns ``position``, ``column_name``, ``data_type`` and ``filled``, the number of values.
+    Folders named ``name=value`` become partitions. Returns ``position``, ``column_name``,
+    ``data_type`` and ``filled``, the number of values.
     """
     text = read_csv(spark, path, **options)
     found = _discover(text, text.columns)
@@ -55,7 +56,8 @@ def refresh_csv_table(spark: SparkSession, path: str, table: str, **options: str
 
 def _values(text: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each ``value`` with its column's ``index``, so that one expression serves any width."""
-    cells = F.posexplode(F.array(*map(quoted, names))).alias("index", "value")
+    texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in names)
+    cells = F.posexplode(F.expr(f"array({texts})")).alias("index", "value")
     return text.select(cells).where(F.col("value") != "")
 
 
@@ -70,7 +72,9 @@ def _discover(text: DataFrame, names: Sequence[str]) -> list[tuple[str, str, int
 def _register_csv(
     spark: SparkSession, path: str, table: str, types: dict[str, str], options: dict[str, str]
 ) -> None:
-    register_table(spark, table, path, schema_of(types), "csv", options=reader_options(**options))
+    partition_by = [name for name in _partition_columns(spark, path) if name in types]
+    schema = schema_of(types)
+    register_table(spark, table, path, schema, "csv", partition_by, reader_options(**options))
 
 
 def catalog_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -27,7 +27,8 @@ def read_csv(
 
     Empty fields are null, short lines are padded with nulls and surplus fields are ignored. A
     file whose header differs from the others fails the read, as its values would land in the
-    wrong columns; ``enforceSchema="true"`` reads such files by position instead.
+    wrong columns; ``enforceSchema="true"`` reads such files by position instead. Subfolders are
+    read only if they are named ``name=value``, and then add a column of the type Spark infers.
     """
     return spark.read.options(**reader_options(**options)).csv(path, schema)
 

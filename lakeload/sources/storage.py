@@ -53,15 +53,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def first_subfolder(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name of one folder directly in ``folder`` that matches the glob ``pattern``."""
     file_system, location = _open(spark, folder)
+    if not file_system.exists(location):
+        return None
     matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
     return next((match.getPath().getName() for match in matches if match.isDirectory()), None)
 
 
-def require_apart(spark: SparkSession, source: str, destination: str) -> None:
-    """Refuse a destination that is the source, holds it or lies in it."""
-    first, second = (qualified(spark, path) + "/" for path in (source, destination))
-    if first.startswith(second) or second.startswith(first):
-        raise ValueError(f"destination {destination} overlaps source {source}")
+def require_apart(spark: SparkSession, folder: str, *others: str) -> None:
+    """Refuse any of the ``others`` that is ``folder``, holds it or lies in it."""
+    first = qualified(spark, folder) + "/"
+    for other in others:
+        second = qualified(spark, other) + "/"
+        if first.startswith(second) or second.startswith(first):
+            raise ValueError(f"{other} overlaps {folder}")
 
 
 def require_not_read_by(df: DataFrame, destination: str) -> None:

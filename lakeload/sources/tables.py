@@ -23,6 +23,16 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return storage.modified_at(spark, f"{folder}/_SUCCESS")
 
 
+def latest_folder(spark: SparkSession, destination: str) -> str:
+    """Where the latest complete content is, for a session whose catalog does not have the table.
+
+    A ``destination`` without the two folders is returned as it is.
+    """
+    folders = [f"{destination.rstrip('/')}/{name}" for name in _FOLDERS]
+    complete = {folder: at for folder in folders if (at := completed_at(spark, folder))}
+    return max(complete, key=complete.get, default=destination)
+
+
 def standby_folder(spark: SparkSession, table: str, destination: str) -> str:
     """The folder of ``destination`` that may be overwritten without disturbing ``table``.
 

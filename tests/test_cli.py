@@ -1,5 +1,7 @@
 """The command line, run within the tests' session."""
 
+import re
+
 import pytest
 
 from lakeload.cli import main
@@ -37,6 +39,16 @@ def test_daily_load_exits_with_its_outcome(source, tmp_path, database, capsys):
     assert main([*command, "--lenient"]) == 0
 
 
+def test_latest_daily_output_is_queried_by_its_folder(source, tmp_path, database, capsys):
+    zones = [f"--{zone}={tmp_path / zone}" for zone in ("output", "results", "audit")]
+    table = f"{database}.elsewhere"
+    for day in ("2025-02-01", "2025-02-02", "2025-02-03"):
+        assert main(["daily", "--raw", source, *zones, "--database", database, "--date", day]) == 0
+        capsys.readouterr()
+        assert main(["query", f"TABLE {table}", "--table", f"{table}={tmp_path / 'output'}"]) == 0
+        assert re.findall("2025-02-..", capsys.readouterr().out) == [day]
+
+
 def test_ingest_and_crawl(spark, source, tmp_path, database, capsys):
     output = str(tmp_path / "out")
     assert main(["ingest", source, output, str(tmp_path / "checkpoint")]) == 0

@@ -220,6 +220,8 @@ def test_typed_load_loads_or_quarantines_every_row(spark, table, destination, tm
     assert rows_of(spark.table(table)) == [typed]
     quarantined = [(*row, 1, NOON, reason) for row, reason in rejects.items()]
     assert bag(spark.read.parquet(quarantine)) == bag(quarantined)
+    with pytest.raises(ValueError, match="overlaps"):
+        load_typed(raw, table, destination, destination, DAY)
 
 
 def test_rerun_does_not_double_a_quarantine(spark, tmp_path):

@@ -16,7 +16,7 @@ from lakeload.sources.datasets import read_dataset
 from lakeload.sources.raw_zone import land_objects, read_objects
 from lakeload.sources.uploads import current_uploads, rows_by_position
 from tests.awkward_data import HEADER, KEYS
-from tests.support import bag, raw_frame, rows_of, sale, upload_frame
+from tests.support import bag, raw_frame, rows_of, sale, upload_frame, write_files
 
 
 def files_in(folder: Path) -> dict[str, bytes]:
@@ -86,6 +86,13 @@ def test_compatible_files_become_one_typed_table(spark, tmp_path, database):
     assert kept.table_name in {row.table_name for row in columns}
 
 
+def test_crawl_does_not_overwrite_the_zone_that_it_reads(spark, tmp_path, database):
+    zone = write_files(tmp_path, a="id\n1\n")
+    with pytest.raises(ValueError, match="overlaps"):
+        crawl_zone(read_objects(spark, zone), database, zone)
+    assert (tmp_path / "a.csv").exists()
+
+
 @pytest.mark.parametrize("folder", ["larger_dir", "awkward_dir"])
 def test_crawled_tables_hold_what_the_crawl_reports(spark, request, tmp_path, database, folder):
     uploads = read_dataset(spark, request.getfixturevalue(folder), "csv_uploads")
