@@ -37,13 +37,14 @@ def repair_lines(uploads: DataFrame) -> DataFrame:
 
     Each file is read with its own separator and in its own column order; one without a header is
     taken to have the usual order. The outcome is ``intact``, ``repaired``, ``incomplete`` (a field
-    is still missing, as none is ever invented) or ``not_data`` (a second header, or no values).
+    is still missing, as none is ever invented) or ``not_data`` (a stray header, or no values).
     """
     line, has_header, reading = F.col("line"), F.col("has_header"), F.col("reading")
     lines = file_lines(_with_layout(uploads), ["upload_id", "header_no", *_LAYOUT])
     after_header = lines.where(~has_header | (F.col("line_no") > F.col("header_no")))
     split = after_header.withColumn("texts", csv_text.field_texts(line, F.col("separator")))
-    is_data = ~(has_header & (line == F.col("header"))) & (F.array_max("texts") != "")
+    is_header = (has_header & (line == F.col("header"))) | F.array_contains("texts", FIELDS[0])
+    is_data = ~is_header & (F.array_max("texts") != "")
     read = with_computed(split, {"reading": F.when(is_data, _best_reading())})
 
     amount = reading["amount"]

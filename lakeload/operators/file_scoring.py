@@ -39,7 +39,9 @@ def file_traits(listing: DataFrame, raw: DataFrame) -> DataFrame:
         "refunds": number < 0,
     }
     lag = F.datediff(F.to_date("landed_at"), day)
-    levels = {"amount_level": F.log(number), "lateness": F.signum(lag) * F.log1p(F.abs(lag))}
+    # Landing on the next day is as punctual as landing on the same one.
+    lateness = F.signum(lag) * F.log(F.greatest(F.abs(lag), F.lit(1)))
+    levels = {"amount_level": F.log(number), "lateness": lateness}
     measured = parsed.groupBy("file_id").agg(
         F.min("landed_at").alias("landed_at"),
         F.count("*").alias("row_count"),

@@ -194,12 +194,12 @@ def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
     listing, rows = [], []
     habits = {"cheap": {"price": 5, "gaps": 0.02}, "dear": {"price": 500, "gaps": 0.3}}
 
-    def deliver(sender, landed, price, gaps, length=80, lag=0, mark="."):
+    def deliver(sender, landed, price, gaps, length=80, lag=0, days=2, mark="."):
         file_id, length = len(listing), round(length * dice.uniform(0.7, 1.3))
         listing.append((file_id, f"{file_id}.csv", sender, 45 * (length + 1), landed))
         for n in range(length):
             amount = f"{price * dice.lognormvariate(0, 0.5):.2f}".replace(".", mark)
-            date = str(landed.date() - dt.timedelta(lag + dice.randrange(2)))
+            date = str(landed.date() - dt.timedelta(lag + dice.randrange(days)))
             customer = None if dice.random() < gaps else "C1"
             rows.append((*sale(n, customer, amount, date=date), file_id, landed))
         return file_id
@@ -218,10 +218,11 @@ def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
     usual = habits["cheap"]
     unusual = {deliver("cheap", new, **usual | change): why for why, change in changes.items()}
     unusual[deliver("cheap", new, **usual | {"price": habits["dear"]["price"]})] = "amount_level"
+    deliver("cheap", new, **usual, lag=1, days=1)
 
     files = literal_rows(spark, listing, SCHEMAS["raw_files"])
     scores = score_files(files, raw_frame(spark, rows), LAST_MONTH).collect()
-    assert len(scores) == 30 + len(unusual)
+    assert len(scores) == 31 + len(unusual)
     assert {row.file_id: row.reason for row in scores if row.hold} == unusual
 
 

@@ -114,6 +114,7 @@ def test_crawled_tables_hold_what_the_crawl_reports(spark, request, tmp_path, da
         (HEADER, "1,C1,1.00,2024-03-01", sale(1, product=None), "missing_fields", "incomplete"),
         (HEADER, "1", ("1", *[None] * 4), "missing_fields", "incomplete"),
         (HEADER, HEADER, (None,) * 5, "", "not_data"),
+        ("amount,date", HEADER, (None,) * 5, "", "not_data"),
         (HEADER, ",,,,", (None,) * 5, "", "not_data"),
         (HEADER + ",till", "1,C1,1.00,Lamp,2024-03-01", sale(1), "missing_fields", "repaired"),
         ("", "1,C1,1.00,Lamp,2024-03-01", sale(1), "no_header", "repaired"),
