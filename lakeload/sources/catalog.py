@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeload.functions.fields import quoted
+from lakeload.settings import session_settings
 from lakeload.sources import storage
 
 
@@ -100,17 +101,16 @@ def register_table(
         drop_table(spark, table)
     partitioning = ", ".join(map(quoted, partition_by))
     settings = ", ".join(f"{quoted(key)} = :option{n}" for n, key in enumerate(wanted.options))
-    spark.sql(
+    statement = (
         f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING {quoted(format)}"
         + (f" OPTIONS ({settings})" if settings else "")
         + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
-        + " LOCATION :location",
-        {
-            "table": table,
-            "location": wanted.location,
-            **{f"option{n}": str(value) for n, value in enumerate(wanted.options.values())},
-        },
+        + " LOCATION :location"
     )
+    values = {f"option{n}": str(value) for n, value in enumerate(wanted.options.values())}
+    # Column names come from the data, and Spark would expand one such as ${env:HOME}.
+    with session_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        spark.sql(statement, {"table": table, "location": wanted.location, **values})
     if partition_by:
         spark.catalog.recoverPartitions(table)
 

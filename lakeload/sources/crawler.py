@@ -56,8 +56,8 @@ def refresh_csv_table(spark: SparkSession, path: str, table: str, **options: str
 
 def _values(text: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each ``value`` with its column's ``index``, so that one expression serves any width."""
-    texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in names)
-    cells = F.posexplode(F.expr(f"array({texts})")).alias("index", "value")
+    texts = [F.col(quoted(name)).cast("string") for name in names]
+    cells = F.posexplode(F.array(*texts)).alias("index", "value")
     return text.select(cells).where(F.col("value") != "")
 
 

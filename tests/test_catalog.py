@@ -46,6 +46,15 @@ def test_crawling_csv_again_follows_new_values_and_keeps_the_files(spark, tmp_pa
     assert bag(spark.table(table)) == bag([("1",), ("2",), ("x",)])
 
 
+def test_names_in_a_header_are_never_taken_for_sql(spark, tmp_path, database):
+    # Made up for the test: names that would be a variable, a parameter, a quote or a comment.
+    names = ["${env:HOME}", ":table", "a`b", "it's", "--x"]
+    path = write_files(tmp_path, a=",".join(names) + "\n1,2,3,4,5\n")
+    lakeload.catalog_csv(spark, path, f"{database}.input")
+    table = spark.table(f"{database}.input")
+    assert (table.columns, rows_of(table)) == (names, [(1, 2, 3, 4, 5)])
+
+
 def test_quick_crawl_still_sees_an_oddity_at_the_very_end(spark, tmp_path, database, monkeypatch):
     monkeypatch.setattr(crawler, "_GLIMPSE_VALUES", 6)
     path = write_files(tmp_path, a="early,late,clean,sparse\nx,1,1,\n1,1,2,\n1,1,3,\n1,x,4,true\n")
