@@ -11,6 +11,12 @@ from lakeload.workspace import literal_rows
 
 WRITERS_PER_PARTITION = 4
 
+# Whatever the cluster's defaults: the whole folder is replaced, and is then marked as complete.
+_WHOLE_FOLDER = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def regrouped(
     df: DataFrame, partition_by: Sequence[str], writers: int = WRITERS_PER_PARTITION
@@ -32,7 +38,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     be :func:`regrouped` first, here as in the functions below.
     """
     storage.require_not_read_by(df, path)
-    return _write(df, path, partition_by, "overwrite", {"partitionOverwriteMode": "static"})
+    return _write(df, path, partition_by, "overwrite", _WHOLE_FOLDER)
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

@@ -22,11 +22,12 @@ from lakeload.plans.quarantine import (
     quarantine_incomplete_rows,
     quarantine_malformed_lines,
 )
+from lakeload.settings import session_settings
 from lakeload.sources.catalog import drop_table, registration
 from lakeload.sources.crawler import catalog_parquet
 from lakeload.sources.datasets import read_dataset
 from lakeload.sources.parquet_files import append_parquet
-from lakeload.sources.tables import data_files, replace_table
+from lakeload.sources.tables import data_files, latest_folder, replace_table
 from tests.support import (
     DAY,
     FAULT,
@@ -78,6 +79,16 @@ def test_failed_refreshes_leave_the_last_good_output(spark, table, destination):
     assert rows_of(good.output(spark)) == [(*sale(1), EARLIER)]
 
 
+def test_latest_content_is_spared_without_a_catalog_entry(spark, table, destination):
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for rows in (1, 2):
+            replace_table(spark.range(rows), table, destination)
+            drop_table(spark, table)
+        with pytest.raises(PySparkException, match=FAULT):
+            replace_table(failing(spark.range(3)), table, destination)
+    assert spark.read.parquet(latest_folder(spark, destination)).count() == 2
+
+
 def test_table_is_not_replaced_from_inside_its_own_folder(spark, table, destination):
     spark.range(2).write.parquet(destination)
     catalog_parquet(spark, destination, table)
