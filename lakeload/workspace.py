@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lakeload.functions.fields import quoted
 from lakeload.sources.storage import OwnFolder
@@ -58,17 +58,13 @@ class Stored:
 
 
 def materialize(df: DataFrame, **measures: Column) -> Stored:
-    """Compute a flat ``df`` once and cut its lineage.
+    """Compute ``df`` once and cut its lineage.
 
     The row count, an upper estimate of the size in memory and the aggregates in ``measures``
     come from the same pass, so that the caller can choose a plan by facts.
     """
     spark = df.sparkSession
-    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(quoted(name)), F.lit(0)) for name in texts),
-        F.lit(_BYTES_PER_VALUE * len(df.columns)).cast("bigint"),
-    )
+    row_bytes = sum(_bytes_of(F.col(quoted(f.name)), f.dataType) for f in df.schema)
     observation = Observation()
     observed = df.observe(
         observation,
@@ -89,6 +85,19 @@ def materialize(df: DataFrame, **measures: Column) -> Stored:
     )
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """An upper estimate of the memory that a value takes, with all that is nested in it."""
+    own = F.lit(_BYTES_PER_VALUE).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return own + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, own, lambda size, item: size + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, own)
+    return own
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
