@@ -4,19 +4,28 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 (page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.corpus import read_corpus_table, utf8
 from lakeload.llm.exact_dedup import duplicate_groups
+from lakeload.llm.jaccard import similar_groups
 from lakeload.llm.language import identify_language, train_language_model
 from lakeload.llm.mixing import Level, Mixture, mix_schedule
+from lakeload.llm.pieces import sample_pieces
 from lakeload.llm.secret_scan import BASE_RULES, scan_for_secrets
+from lakeload.llm.suffix_dedup import remove_repeats
+from lakeload.llm.toxicity import score_toxicity, train_toxicity_model
 from lakeload.llm.url_filter import UrlRule, judge_urls
 from lakeload.llm.vector_search import build_index, search
 from lakeload.sources.storage import OwnFolder
 from lakeload.workspace import shared_folder
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 URL_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),
@@ -46,6 +55,26 @@ def training_levels() -> list[Level]:
     ]
 
 
+def piece_model_file(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary's file in ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def sql_definition(name: str) -> str:
+    """The DuckDB statement of what the job ``name`` returns, with the tables as views."""
+    return (Path(__file__).with_name("sql") / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their 4-word shingles agree."""
+    return similar_groups(read_corpus_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct segmentations of each document, and whether they decode to its text."""
+    return sample_pieces(read_corpus_table(spark, data_dir, "documents"), piece_model_file())
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
     ledger = OwnFolder(spark, shared_folder(spark), "ledger")
@@ -75,12 +104,31 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_schedule(docs, Mixture(training_levels(), share=1.0, max_epochs=3))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the fifth that is ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(_fold(5) != 0)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, and whether ``URL_RULES`` allow it."""
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector the 20 others with the highest inner product, in 64ths."""
     sixty_fourths = F.transform("embedding", lambda x: _whole(x.cast("double") * 64))
