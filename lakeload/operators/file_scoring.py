@@ -3,7 +3,8 @@
 A file is described by a few traits. For each trait, the sender's earlier files give a median and
 a spread, both robust against the bad files among them. A new file's score is its distance from
 those medians over all traits, in units that also allow for the chance variation of a short file.
-So one gross fault is enough to hold a file back, and so are several moderate ones.
+So one gross fault is enough to hold a file back, and so are several moderate ones. Lost rows are
+measured against the median alone: that a sender's losses vary does not make a large one harmless.
 """
 
 import datetime as dt
@@ -27,7 +28,7 @@ _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
 def file_traits(listing: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row per file and ``trait`` with its ``value`` and the variance that chance gives it."""
+    """One row per file and ``trait`` with its ``value`` and, if it can tell, its chance variance."""
     number, day = F.col("number"), F.col("day")
     parsed = raw.withColumns({"number": amount_number("amount"), "day": valid_day("date")})
     is_plain_id = whole_number(F.col("transaction_id")).isNotNull()
@@ -71,7 +72,8 @@ def file_traits(listing: DataFrame, raw: DataFrame) -> DataFrame:
         return trait(name, value, 1 / (4 * rows + 2), only_high=True)
 
     traits = F.array(
-        trait("length", F.log1p(rows), 1 / (rows + 1)),
+        trait("empty", (rows == 0).cast("double"), F.lit(0.0), only_high=True),
+        trait("length", F.log1p(rows), F.lit(None).cast("double")),
         trait("row_width", F.log(F.try_divide("size_bytes", rows + 1)), 0.1 / (rows + 1)),
         *[share(name) for name in flaws],
         *[trait(name, F.col(name), F.col(f"{name}_noise")) for name in levels],
@@ -122,7 +124,10 @@ def score_files(listing: DataFrame, raw: DataFrame, new_from: dt.date) -> DataFr
         own = files * F.zeroifnull(name)
         return (own + PRIOR_FILES * F.col(f"{name}_of_all")) / (files + PRIOR_FILES)
 
-    variance = F.pow(blended("spread"), 2) + LEAST_SPREAD**2 + F.col("noise")
+    # A file's length varies by chance as much as the sender's usual length does, not its own.
+    noise = F.coalesce("noise", F.exp(-blended("centre")))
+    spread = F.when(F.col("trait") == "incomplete_rows", 0.0).otherwise(blended("spread"))
+    variance = F.pow(spread, 2) + LEAST_SPREAD**2 + noise
     z = (F.col("value") - blended("centre")) / F.sqrt(variance)
     distance = F.when(F.col("only_high") & (z < 0), 0.0).otherwise(F.abs(z))
     worst = F.max(F.when(F.col("distance").isNotNull(), F.struct("distance", "trait")))

@@ -12,8 +12,9 @@ from lakeload.functions.dates import month_of, valid_day
 from lakeload.operators.cleaning import complete_transactions, filter_not_null
 
 BASELINE_WEEKS = 4
-HISTORY_DAYS = 26 * 7
 HALF_LIFE_DAYS = 8 * 7
+# A history whose days spread this much around their mean earns half of the trend that it shows.
+TREND_DAYS = 5
 
 
 def arrival_lags(raw: DataFrame, on_time_days: int = 1) -> DataFrame:
@@ -84,17 +85,21 @@ def forecast_volume(raw: DataFrame, last_known: dt.date, days: int = 28) -> Data
     """``expected_rows`` beside ``actual_rows`` for the ``days`` after ``last_known``.
 
     The model is a straight trend times one factor per weekday, fitted by least squares to the
-    last half year with recent weeks weighing more. Outages and peaks are left out of the fit, as
-    they say nothing about an ordinary day. No count after ``last_known`` has any influence.
+    whole history with recent weeks weighing more. The shorter the history, the less of its trend
+    is believed. Outages and peaks are left out of the fit, as they say nothing about an ordinary
+    day, and so is the silence after a stray early date. No count after ``last_known`` has any
+    influence.
     """
-    span = raw.sparkSession.range(1).select(
-        F.lit(last_known - dt.timedelta(HISTORY_DAYS - 1)).alias("first"),
-        F.lit(last_known + dt.timedelta(days)).alias("last"),
+    first_day = F.least(F.min(valid_day("date")), F.lit(last_known))
+    span = complete_transactions(raw).agg(
+        first_day.alias("first"), F.lit(last_known + dt.timedelta(days)).alias("last")
     )
     t, known, weight, factor = F.col("t"), F.col("known"), F.col("weight"), F.col("factor")
     all_days, weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("day"))
 
-    began = F.min(F.when(F.col("row_count") > 0, t)).over(all_days)
+    has_rows = F.when((F.col("row_count") > 0) & (t <= 0), t)
+    latest_rows = F.max(has_rows).over(all_days.orderBy(t))
+    is_trading = (t - latest_rows < 7) | (latest_rows == F.max(has_rows).over(all_days))
     usual = F.percentile(known, 0.5).over(_same_weekday().rowsBetween(-3, 3))
     # The square root lets small counts vary by chance.
     is_ordinary = F.abs(known - usual) <= usual / 2 + 2 * F.sqrt(usual + 1)
@@ -104,7 +109,7 @@ def forecast_volume(raw: DataFrame, last_known: dt.date, days: int = 28) -> Data
         daily_counts(raw, span)
         .coalesce(1)
         .withColumn("t", F.datediff("day", F.lit(last_known)))
-        .withColumn("known", F.when((t >= began) & (t <= 0), F.col("row_count")))
+        .withColumn("known", F.when(is_trading & (t <= 0), F.col("row_count")))
         .withColumn("weight", F.when(is_ordinary, recency))
         .withColumn("factor", weekday_mean)
     )
@@ -112,9 +117,7 @@ def forecast_volume(raw: DataFrame, last_known: dt.date, days: int = 28) -> Data
     # Normal equations for known = factor * (level + slope * t).
     s0, s1, s2 = (F.sum(weight * factor * t**power).over(all_days) for power in range(3))
     r0, r1 = (F.sum(weight * known * t**power).over(all_days) for power in range(2))
-    can_see_trend = F.count(weight).over(all_days) >= 7 * BASELINE_WEEKS
-    fitted_slope = F.when(can_see_trend, F.try_divide(s0 * r1 - s1 * r0, s0 * s2 - s1 * s1))
-    slope = F.coalesce(fitted_slope, F.lit(0.0))
+    slope = F.try_divide(s0 * r1 - s1 * r0, s0 * s2 - s1 * s1 + (TREND_DAYS * s0) ** 2)
     level = F.try_divide(r0 - slope * s1, s0)
     expected = F.greatest(factor * (level + slope * t), F.lit(0.0))
     return (

@@ -189,6 +189,53 @@ def test_forecast_learns_trend_and_rhythm_despite_outages_and_peaks(spark):
     assert forecast(3) == pytest.approx(forecast(1), rel=1e-9)
 
 
+def test_forecast_learns_from_all_history_and_trusts_a_short_trend_less(spark):
+    last_known = dt.date(2024, 12, 31)
+
+    def forecast(counts, *others):
+        days = {t: str(last_known + dt.timedelta(t)) for t in counts}
+        rows = [sale(1, date=days[t]) for t, n in counts.items() for _ in range(n)]
+        found = forecast_volume(raw_frame(spark, [*rows, *others]), last_known, 7)
+        return statistics.fmean(row[2] for row in rows_of(found))
+
+    recent = dict.fromkeys(range(-200, 1), 20)
+    assert forecast(recent, sale(1, date="1970-01-01")) == pytest.approx(20)
+    assert forecast(recent | dict.fromkeys(range(-400, -200), 5)) > 20.5
+    # Three weeks that rise from 40 to 100 average 70, and their full trend would lead to 112.
+    assert 80 < forecast({t: 100 + 3 * t for t in range(-20, 1)}) < 105
+
+
+def test_faults_put_into_real_files_are_held(spark, larger_dir):
+    dice = random.Random(11)
+    listing = read_dataset(spark, larger_dir, "raw_files")
+    raw = rows_of(read_dataset(spark, larger_dir, "raw_transactions"))
+    since = dt.date(2024, 9, 1)
+    lengths = Counter(row[5] for row in raw if row[6].date() >= since)
+    listed = {row[0] for row in rows_of(listing)}
+    # Each made-up fault says what becomes of a row of the file that it befalls.
+    faults = {
+        "none": lambda row: [row],
+        "emptied": lambda row: [],
+        "lossy": lambda row: [(None, *row[1:]) if dice.random() < 0.5 else row],
+    }
+    # Some real files are late or lossy themselves, and would count as false alarms.
+    flaws = Counter(
+        row[5]
+        for row in raw
+        if not all(row[:5]) or (row[6].date() - (day_of(row[4]) or row[6].date())).days > 2
+    )
+    files = sorted(f for f, n in lengths.items() if n >= 30 and flaws[f] <= n / 8 and f in listed)
+    fault_of = {file: list(faults)[n % 3] for n, file in enumerate(files)}
+    damaged = [kept for row in raw for kept in faults[fault_of.get(row[5], "none")](row)]
+
+    scores = score_files(listing, raw_frame(spark, damaged), since).collect()
+    held = {fault: [s.hold for s in scores if fault_of.get(s.file_id) == fault] for fault in faults}
+    assert min(map(len, held.values())) >= 15
+    assert all(held["emptied"])
+    assert statistics.fmean(held["lossy"]) >= 0.85
+    assert statistics.fmean(held["none"]) <= 0.1
+
+
 def test_files_are_held_for_what_is_unusual_for_their_own_sender(spark):
     dice = random.Random(5)
     listing, rows = [], []
