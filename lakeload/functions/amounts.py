@@ -80,5 +80,6 @@ def cast_amount(column: Column | str, to: str = "double", strict: bool = True) -
     converted = conversions[to](text)
     if not strict:
         return converted
-    refusal = F.raise_error(F.concat(F.lit("amount is not numeric: '"), text, F.lit("'")))
+    problem = F.when(is_numeric(text), "too large for cents").otherwise("not numeric")
+    refusal = F.raise_error(F.format_string("amount is %s: '%s'", problem, text))
     return F.coalesce(converted, F.when(text.isNotNull(), refusal))

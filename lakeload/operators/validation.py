@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.functions.amounts import amount_value, cast_amount, is_numeric, money_total
+from lakeload.functions.amounts import MONEY, amount_value, cast_amount, is_numeric, money_total
 from lakeload.functions.fields import STAMP, quoted
 from lakeload.operators.cleaning import complete_transactions, filter_not_null
 
@@ -29,7 +29,8 @@ def sum_amount(
     df: DataFrame, column: str = "amount", exact: bool = False, strict: bool = True
 ) -> DataFrame:
     """One row with ``total_amount``; see :func:`validation_summary` for the options."""
-    return df.agg(_total(_amount(column, exact, strict), exact).alias("total_amount"))
+    amounts = df.select(*_amount(column, exact, strict))
+    return amounts.agg(_total().alias("total_amount"))
 
 
 def validation_summary(
@@ -42,28 +43,34 @@ def validation_summary(
     """One row about the stamped rows: records, distinct customers, total and bad amounts.
 
     The total is a double either way. With ``exact``, amounts are rounded to cents and added as
-    decimals, so that row order cannot change the last digits. An amount that is not numeric fails
-    the query if ``strict``; otherwise it is counted in ``bad_amounts`` and adds nothing.
+    decimals, so that row order cannot change the last digits; only amounts of 1e15 or more, where
+    a double has no cents left, are added as doubles. An amount that is not numeric fails the query
+    if ``strict``; otherwise it is counted in ``bad_amounts`` and adds nothing.
     """
     stamped = filter_not_null(df, STAMP).select(
         F.col(quoted(customer)).alias("customer"),
         F.col(quoted(amount)).alias("text"),
-        _amount(amount, exact, strict).alias("number"),
+        *_amount(amount, exact, strict),
     )
     return stamped.agg(
         F.count("*").alias("total_records"),
         F.count_distinct("customer").alias("unique_customers"),
-        _total(F.col("number"), exact).alias("total_amount"),
+        _total().alias("total_amount"),
         (F.count("text") - F.count("number")).alias("bad_amounts"),
     )
 
 
-def _amount(column: str, exact: bool, strict: bool) -> Column:
-    return cast_amount(F.col(quoted(column)), "decimal" if exact else "double", strict)
+def _amount(column: str, exact: bool, strict: bool) -> tuple[Column, Column]:
+    """The amount as a ``number``, and as ``cents`` where it is to be added exactly."""
+    text = F.col(quoted(column)).cast("string")
+    cents = amount_value(text) if exact else F.lit(None).cast(MONEY)
+    return cast_amount(text, "double", strict).alias("number"), cents.alias("cents")
 
 
-def _total(number: Column, exact: bool) -> Column:
-    return money_total(number).cast("double") if exact else F.sum(number)
+def _total() -> Column:
+    exact = money_total("cents").cast("double")
+    rest = F.sum(F.when(F.col("cents").isNull(), F.col("number")))
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def check_load(processed: DataFrame, expected_rows: int | Column | None = None) -> DataFrame:

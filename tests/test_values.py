@@ -14,10 +14,11 @@ from lakeload.functions.amounts import AMOUNT_VALUE_SQL, amount_number, amount_v
 from lakeload.functions.dates import valid_day
 from lakeload.functions.text import normal_form, value_shape
 from lakeload.functions.types import discovered_type
+from lakeload.operators.validation import validation_summary
 from lakeload.settings import session_settings
 from lakeload.workspace import literal_rows
 from tests.awkward_data import AMOUNTS, DATES
-from tests.support import day_of, number_of, rows_of
+from tests.support import DAY, day_of, number_of, rows_of, sale, stored_frame
 
 few_batches = settings(
     max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
@@ -140,3 +141,13 @@ def test_written_fields_are_read_back(spark, records, separator):
     lines = [separator.join(map(written, record)) for record in records]
     fields = csv_text.field_texts(F.col("amount"), separator)
     assert evaluate(spark, lines, fields) == [(record,) for record in records]
+
+
+def test_exact_and_plain_summaries_agree_on_huge_and_bad_amounts(spark):
+    def summary(amounts, **options):
+        rows = stored_frame(spark, [(*sale(1, amount=amount), DAY) for amount in amounts])
+        return rows_of(validation_summary(rows, **options))
+
+    for exact in (True, False):
+        assert summary(["1e15", "0.50", "NaN"], exact=exact, strict=False) == [(3, 1, 1e15 + 0.5, 1)]
+        assert summary(["1e15"], exact=exact) == [(1, 1, 1e15, 0)]
