@@ -82,8 +82,9 @@ def run_pipeline(
     """Make one attempt at the run, append its record to the audit table and return it.
 
     ``data``, if given, replaces the content of the raw folder first. An attempt at a run that
-    failed or was stopped begins at the step that did not finish, unless ``resume`` is off; it
-    needs nothing from the earlier process, not even its catalog. A finished run starts over.
+    failed or was stopped begins at the step that did not finish, and needs nothing from the
+    earlier process, not even its catalog. It starts over if it brings ``data``, if ``resume`` is
+    off, or if the run had finished.
 
     ``before_step`` is called with each step's name. ``notify`` is called with the record whatever
     the outcome, and a failure is then raised as :class:`LoadFailed`.
@@ -91,7 +92,7 @@ def run_pipeline(
     written_zones = config.output_path, config.results_path, config.audit_path
     storage.require_apart(spark, config.raw_path, *written_zones)
     run = _Run(spark, config, data)
-    run.begin(resume)
+    run.begin(resume and data is None)
     cause = None
     try:
         for step in run.open_steps():
