@@ -13,7 +13,7 @@ from lakeload.plans.transform import LoadReport, clean_to_parquet
 from lakeload.settings import session_settings
 from lakeload.sources.catalog import read_table, register_table, require_registration
 from lakeload.sources.parquet_files import append_parquet, read_if_present, regrouped, write_parquet
-from lakeload.sources.tables import data_files, replace_table, standby_folder
+from lakeload.sources.tables import replace_table, standby_folder
 
 log = logging.getLogger(__name__)
 
@@ -73,28 +73,23 @@ def merge_into_table(
 def compact_table(
     spark: SparkSession, table: str, destination: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> int:
-    """Rewrite ``table`` into fewer files of about ``target_bytes``, and return its row count.
+    """Rewrite ``table`` into files of about ``target_bytes``, and return its row count.
 
-    Each task reads as many small files as make one new file, so there is no shuffle unless the
-    table is partitioned. The table gives up its old files only when the new ones are complete.
+    Each task reads ``target_bytes``, be that many small files or a part of a large one, so there
+    is no shuffle unless the table is partitioned. The table gives up its old files only when the
+    new ones are complete.
     """
     partition_by = require_registration(spark, table).partition_by
-    files, size = data_files(spark, table)
-    # A table too small to give every core a full file gets somewhat smaller ones.
-    per_core = size // spark.sparkContext.defaultParallelism
-    file_bytes = max(min(per_core, target_bytes), target_bytes // 16)
     packing = {
-        "spark.sql.files.maxPartitionBytes": file_bytes,
+        "spark.sql.files.maxPartitionBytes": target_bytes,
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
     }
     with session_settings(spark, packing):
         rows = read_table(spark, table)
         if partition_by:
             rows = regrouped(rows, partition_by, writers=1)
-        else:
-            rows = rows.coalesce(max(files - 1, 1))
         return replace_table(rows, table, destination, partition_by)
 
 

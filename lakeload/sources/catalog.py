@@ -4,6 +4,7 @@ Every table is external: registering it again or dropping it never touches its f
 """
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -81,7 +82,8 @@ def register_table(
     """Make ``table`` show the files now in ``path``, creating its database if needed.
 
     If only the files or their place changed, the existing entry is pointed at them in one step,
-    and readers never find the name missing. Otherwise the entry is made anew.
+    and readers never find the name missing. Otherwise a new entry is completed under another name,
+    with all its partitions, and only then takes the place of the old one.
     """
     database, _, _ = table.rpartition(".")
     if database:
@@ -97,12 +99,42 @@ def register_table(
         )
         spark.catalog.refreshTable(table)
         return
-    if current:
-        drop_table(spark, table)
-    partitioning = ", ".join(map(quoted, partition_by))
+    if not (current or partition_by):
+        _create(spark, table, wanted, schema)
+        return
+    staged = f"{table}_staged_{uuid.uuid4().hex[:8]}"
+    try:
+        _create(spark, staged, wanted, schema)
+        _switch(spark, staged, table)
+    finally:
+        drop_table(spark, staged)
+
+
+def _switch(spark: SparkSession, staged: str, table: str) -> None:
+    """Give the ``staged`` entry the name ``table``. If that fails, the old entry gets it back."""
+
+    def rename(old: str, new: str) -> None:
+        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
+
+    if not spark.catalog.tableExists(table):
+        rename(staged, table)
+        return
+    retired = f"{staged}_old"
+    rename(table, retired)
+    try:
+        rename(staged, table)
+    except BaseException:
+        rename(retired, table)
+        raise
+    drop_table(spark, retired)
+
+
+def _create(spark: SparkSession, table: str, wanted: Registration, schema: StructType) -> None:
+    partitioning = ", ".join(map(quoted, wanted.partition_by))
     settings = ", ".join(f"{quoted(key)} = :option{n}" for n, key in enumerate(wanted.options))
     statement = (
-        f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING {quoted(format)}"
+        f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()})"
+        + f" USING {quoted(wanted.format)}"
         + (f" OPTIONS ({settings})" if settings else "")
         + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
         + " LOCATION :location"
@@ -111,7 +143,7 @@ def register_table(
     # Column names come from the data, and Spark would expand one such as ${env:HOME}.
     with session_settings(spark, {"spark.sql.variable.substitute": "false"}):
         spark.sql(statement, {"table": table, "location": wanted.location, **values})
-    if partition_by:
+    if partitioning:
         spark.catalog.recoverPartitions(table)
 
 

@@ -23,6 +23,7 @@ from lakeload.plans.quarantine import (
     quarantine_malformed_lines,
 )
 from lakeload.settings import session_settings
+from lakeload.sources import catalog
 from lakeload.sources.catalog import drop_table, registration
 from lakeload.sources.crawler import catalog_parquet
 from lakeload.sources.datasets import read_dataset
@@ -151,7 +152,7 @@ def test_compaction_leaves_fewer_files_and_the_same_rows(spark, awkward_dir, tab
     old_files = parquet_files(destination)
     _, size = data_files(spark, table)
 
-    assert compact_table(spark, table, destination, target_bytes=size * 4) == stored.count()
+    assert compact_table(spark, table, destination, target_bytes=size // 3) == stored.count()
     assert 1 < data_files(spark, table)[0] < 12
     assert old_files.items() <= parquet_files(destination).items()
     compact_table(spark, table, destination)
@@ -159,6 +160,34 @@ def test_compaction_leaves_fewer_files_and_the_same_rows(spark, awkward_dir, tab
     assert bag(spark.table(table)) == bag(stored)
 
 
+def test_one_large_file_is_rewritten_by_several_tasks(spark, table, destination):
+    folder = f"{destination}/blue"
+    rows = spark.range(0, 100_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("text"))
+    rows.write.option("parquet.block.size", 2**17).parquet(folder)
+    catalog.register_table(spark, table, folder, rows.schema)
+    files, size = data_files(spark, table)
+
+    assert compact_table(spark, table, destination, target_bytes=size // 4 + 1) == 100_000
+    assert (files, data_files(spark, table)[0]) == (1, 4)
+
+
+def test_old_partitions_stay_readable_if_registering_new_ones_fails(
+    spark, table, destination, monkeypatch
+):
+    load_by_month(raw_frame(spark, [sale(1), sale(2, date="x")]), table, destination, DAY)
+    before = bag(spark.table(table))
+
+    def stop(*_):
+        assert bag(spark.table(table)) == before
+        raise InterruptedError(FAULT)
+
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", stop)
+    with pytest.raises(InterruptedError):
+        load_by_month(raw_frame(spark, [sale(3)]), table, destination, DAY)
+    assert bag(spark.table(table)) == before
+    assert len(spark.catalog.listTables(table.rpartition(".")[0])) == 1
+
+
 def test_compaction_keeps_partitions(spark, table, destination):
     load_by_month(raw_frame(spark, [sale(1), sale(2, date="x")]), table, destination, DAY)
     folder = registration(spark, table).location
