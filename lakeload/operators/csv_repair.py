@@ -15,14 +15,15 @@ from lakeload.functions.fields import FIELDS, is_complete
 from lakeload.sources.uploads import file_lines, with_header
 
 _CUSTOMER = r" *[A-Za-z]{1,3}[0-9]+ *\z"
-_NUMBER = r"[+-]?(?:[0-9]{1,7}|[0-9]*[.,][0-9]+)(?:[eE][+-]?[0-9]+)?"
+_COMPACT_DAY = r"(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01]) *\z"
+_NUMBER = rf"(?!{_COMPACT_DAY})[+-]?(?:[0-9]+|[0-9]*[.,][0-9]+)(?:[eE][+-]?[0-9]+)?"
 # What each field looks like, loosely enough to admit its usual dirt.
 LOOKS = {
     "transaction_id": r"^ *(?:[A-Za-z]+-)?[0-9]+(?:[.]0)? *\z",
     "customer_id": f"^{_CUSTOMER}",
     "amount": rf"^ *\p{{Sc}}?{_NUMBER}(?: [A-Z]{{3}})? *\z",
     "product": rf"^(?!{_CUSTOMER})[^\p{{L}}0-9]*+\p{{L}}",
-    "date": r"^ *(?:[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2,4}|(?:19|20)[0-9]{6} *\z)",
+    "date": rf"^ *(?:[0-9]{{2,4}}[-/.][0-9]{{2}}[-/.][0-9]{{2,4}}|{_COMPACT_DAY})",
 }
 # What a reading pays for each assumption, against a gain of 1 for each field that looks right.
 COSTS = {"decimal_comma": 0.1, "extra_fields": 0.2, "missing_fields": 0.2, "split_product": 0.3}

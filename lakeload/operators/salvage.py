@@ -31,7 +31,8 @@ def salvage_rows(raw: DataFrame) -> DataFrame:
     Ids lose a prefix and padding, amounts a currency mark and a decimal comma, and dates a time
     of day; a date that ends in its year is read day first. The texts stay beside ``id``, ``value``
     and ``day``, which are null where there is no plain meaning, and a ``currency`` is reported,
-    not converted. ``recovered`` says that all three could be read.
+    not converted. ``day_is_ambiguous`` marks a date that is another real day if read month first.
+    ``recovered`` says that all three could be read, and beyond doubt.
     """
     readings = {
         "id": whole_number(_rewritten("transaction_id", ID_LAYOUTS)),
@@ -40,10 +41,13 @@ def salvage_rows(raw: DataFrame) -> DataFrame:
     }
     rejected = untypable_rows(complete_transactions(raw)).select("file_id", *FIELDS)
     read = rejected.withColumns(readings)
+    month_first = [*DATE_LAYOUTS[:-1], (DATE_LAYOUTS[-1][0], "$3-$1-$2")]
+    is_ambiguous = F.coalesce(valid_day(_rewritten("date", month_first)) != F.col("day"), F.lit(False))
     return read.withColumns(
         {
             "currency": F.regexp_substr(F.trim("amount"), F.lit(_CURRENCY)),
-            "recovered": is_complete(read, list(readings)),
+            "day_is_ambiguous": is_ambiguous,
+            "recovered": is_complete(read, list(readings)) & ~is_ambiguous,
         }
     )
 

@@ -13,7 +13,7 @@ from lakeload.operators.cleaning import clean
 from lakeload.sources import storage
 from lakeload.sources.csv_files import read_csv
 from lakeload.sources.parquet_files import write_parquet
-from lakeload.sources.uploads import current_uploads, directly_in, rows_by_position
+from lakeload.sources.uploads import current_uploads, directly_in, in_pieces, rows_by_position
 
 log = logging.getLogger(__name__)
 
@@ -72,5 +72,5 @@ def uploads_to_parquet(
 ) -> LoadReport:
     """Load the files that ``uploads`` leave directly in ``folder``, taking fields by position."""
     files = current_uploads(directly_in(uploads, folder))
-    rows = rows_by_position(files, keep=["upload_id"]).select(*FIELDS)
+    rows = rows_by_position(in_pieces(files), keep=["upload_id"]).select(*FIELDS)
     return clean_to_parquet(rows, destination, as_of)

@@ -23,28 +23,32 @@ USUAL_SHARE = 0.9
 
 _HEADER = ["folder", "header"]
 _TABLE = ["table_name", "folder", "separator", "has_header"]
+_YEAR = r"^(?:19|20)[0-9]{2}\z"
 _LINE_FEED_ONLY = {"lineSep": "\n"}
 # Spark's CSV reader skips a line that has only spaces, tabs and other control characters.
 _IS_ROW = r"[^\x00-\x20]"
 
 
-def crawl_zone(uploads: DataFrame, database: str, destination: str) -> DataFrame:
+def crawl_zone(
+    uploads: DataFrame, database: str, destination: str, max_tables: int = 5000
+) -> DataFrame:
     """Register one CSV table in ``database`` for each group of compatible current files.
 
     Returns one row per table and column. ``data_type`` is the registered type, which every value
     fits; ``usual_type`` fits nine values in ten, and so shows the columns that dirt made text.
     Table names derive from the layout and stay the same from crawl to crawl. Tables of an earlier
-    crawl that have no files left are unregistered.
+    crawl that have no files left are unregistered. Each table takes a few catalog calls, so a zone
+    with more than ``max_tables`` layouts is refused before anything is changed.
     """
     spark = uploads.sparkSession
     storage.require_not_read_by(uploads, destination)
     key = F.col("object_key")
     folder = F.when(key.contains("/"), F.substring_index(key, "/", 1)).otherwise("")
-    headed = with_header(current_uploads(uploads)).select(folder.alias("folder"), "header", "body")
-    files = materialize(headed.dropna(subset="header")).rows
-
-    # Layouts are worked out once per distinct first line, not once per file.
-    layouts = materialize(_with_layout(files.groupBy(*_HEADER).count())).rows
+    files = with_header(current_uploads(uploads)).select(folder.alias("folder"), "header", "body")
+    # Layouts are worked out from the files' first two lines, and once per distinct first line.
+    openings = with_header(current_uploads(uploads.withColumn("body", _opening(F.col("body")))))
+    first_lines = _first_lines(openings.withColumn("folder", folder).dropna(subset="header"))
+    layouts = materialize(_with_layout(materialize(first_lines).rows)).rows
     orders = layouts.groupBy(*_TABLE, "names").agg(F.sum("count").alias("count"))
     tables = materialize(
         orders.groupBy(*_TABLE).agg(
@@ -52,6 +56,8 @@ def crawl_zone(uploads: DataFrame, database: str, destination: str) -> DataFrame
             F.sum("count").alias("files"),
         )
     )
+    if tables.count > max_tables:
+        raise ValueError(f"the zone has {tables.count} layouts, more than {max_tables}")
     routes = join_lookup(layouts, tables.select("table_name", "columns"), ["table_name"])
     lines = _table_lines(join_lookup(files, materialize(routes), _HEADER))
     writer = regrouped(lines, ["table_name"]).write.option("partitionOverwriteMode", "static")
@@ -64,26 +70,65 @@ def crawl_zone(uploads: DataFrame, database: str, destination: str) -> DataFrame
     return columns
 
 
-def _with_layout(first_lines: DataFrame) -> DataFrame:
-    """Add the separator, the column ``names`` joined by commas, and the name of the table.
+def _opening(body: Column) -> Column:
+    """A file up to the end of its second line that is not blank."""
+    return F.regexp_extract(body, r"\A\ufeff?+(?:(?: *+\r?\n)*+[^\n]*+\n?+){2}", 0)
+
+
+def _first_lines(openings: DataFrame) -> DataFrame:
+    """Each folder's distinct first lines with their ``count``, ``words`` and what speaks for a header.
 
-    The first line is a header unless one of its fields is a number, a date or the like.
+    ``votes`` has a plus for text above a typed value, or a year above something else, and a minus
+    for any other typed field. ``recurs`` says that the line stands above different second lines.
     """
-    header, separator = F.col("header"), F.col("separator")
-    has_header = ~F.exists("cells", lambda cell: F.zeroifnull(possible_types(cell)) != 0)
+    header, separator, second = F.col("header"), F.col("separator"), F.col("second")
+    filled = F.filter(csv_text.lines(F.col("body")), lambda line: ~csv_text.is_blank(line))
+
+    def vote(top: Column, below: Column) -> Column:
+        top_is_typed, below_is_typed = (F.zeroifnull(possible_types(c)) != 0 for c in (top, below))
+        names_a_year = top.rlike(_YEAR) & ~below.rlike(_YEAR)
+        return F.when(names_a_year, 1).when(top_is_typed, -1).when(top.isNotNull() & below_is_typed, 1)
+
+    votes = F.zip_with(*[csv_text.header_names(line, separator) for line in (header, second)], vote)
     words = F.transform(
-        "cells", lambda cell: F.btrim(F.regexp_replace(cell, r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
+        csv_text.header_names(header, separator),
+        lambda cell: F.btrim(F.regexp_replace(cell, r"[^\p{L}\p{N}]+", "_"), F.lit("_")),
     )
-    cells = first_lines.withColumn("separator", csv_text.likely_separator(header)).withColumn(
-        "cells", csv_text.header_names(header, separator)
+    parts = {"separator": csv_text.likely_separator(header), "second": F.get(filled, 1)}
+    return (
+        with_computed(openings, parts)
+        .withColumn("second", F.coalesce(second, F.lit("")))
+        .withColumn("votes", F.aggregate(votes, F.lit(0), lambda total, one: total + F.zeroifnull(one)))
+        .groupBy(*_HEADER, separator)
+        .agg(
+            F.count("*").alias("count"),
+            F.max("votes").alias("votes"),
+            (F.min(F.xxhash64(second)) != F.max(F.xxhash64(second))).alias("recurs"),
+            F.bool_and(second == "").alias("stands_alone"),
+        )
+        .withColumn("words", words)
     )
+
+
+def _with_layout(first_lines: DataFrame) -> DataFrame:
+    """Add ``has_header``, the column ``names`` joined by commas, and the name of the table.
+
+    Where the types do not tell, a first line is a header if it recurs, is all that its file has,
+    or has the words of another header in the folder. Otherwise it is data, which loses no row.
+    """
+    votes, separator = F.col("votes"), F.col("separator")
+    is_evident = (votes > 0) | ((votes == 0) & (F.col("recurs") | F.col("stands_alone")))
+    worded = first_lines.withColumn("wording", F.array_join(F.sort_array("words"), ","))
+    known = worded.where(is_evident).select("folder", "wording", F.lit(True).alias("is_known"))
     layout = F.concat_ws("/", "folder", separator, F.sort_array("names"))
     stem = F.substring(F.regexp_replace(F.lower("folder"), "[^a-z0-9]+", "_"), 1, 40)
     return (
-        with_computed(cells, {"has_header": has_header, "words": words})
+        join_lookup(worded, materialize(known.distinct()), ["folder", "wording"], "left")
+        .withColumn("has_header", F.col("is_known").isNotNull())
         .withColumn("names", F.transform("words", _column_name))
         .select(
-            *first_lines.columns,
+            *_HEADER,
+            "count",
             F.concat_ws("_", stem, F.substring(F.sha2(layout, 256), 1, 16)).alias("table_name"),
             separator,
             "has_header",

@@ -11,6 +11,7 @@ from lakeload.functions.types import discovered_type, possible_types
 from lakeload.sources import storage
 from lakeload.sources.catalog import register_table
 from lakeload.sources.csv_files import read_csv, reader_options
+from lakeload.sources.listing import list_files
 from lakeload.workspace import literal_rows
 
 _GLIMPSE_VALUES = 50_000
@@ -104,23 +105,14 @@ def _partition_columns(spark: SparkSession, path: str) -> list[str]:
 def file_inventory(spark: SparkSession, path: str, format: str, **options: str) -> DataFrame:
     """List the files of a ``"csv"`` or ``"parquet"`` folder with their size and row count.
 
-    A file with only a header is listed with 0 rows. Spark does not see files of size 0.
+    A file that is empty or has only a header is listed with 0 rows.
     """
     if format == "csv":
         rows = read_csv(spark, path, **options)
     else:
         rows = spark.read.options(**options).format(format).load(path)
     counts = rows.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))
-    listing = spark.read.options(**options).format("binaryFile").load(path)
-    return (
-        listing.select(
-            F.col("_metadata.file_path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("last_modified"),
-        )
-        .join(counts, "file_path", "left")
-        .fillna(0, "row_count")
-    )
+    return list_files(spark, path, **options).join(counts, "file_path", "left").fillna(0, "row_count")
 
 
 def column_fill(table: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.sources import storage
+from lakeload.sources.listing import empty_files
 from lakeload.sources.uploads import current_uploads
 from lakeload.workspace import materialize
 
@@ -13,22 +14,43 @@ _LISTING = (
     "object_key string, upload_id bigint, put_at timestamp_ntz, "
     "size_bytes bigint, sha256 string, replaced bigint"
 )
-# Keys made of ordinary names that end in a file name with an extension. Only that last name has a
-# dot, so no such key is a folder of another, and none can climb out of the zone.
-_PLAIN_KEY = r"^(?:[A-Za-z0-9][\w=-]{0,199}/){0,8}[A-Za-z0-9][\w-]{0,199}(?:[.]\w{1,10}){1,3}\z"
-_OTHER_KEYS = "other~keys"
+# Characters of a name, which leaves room for the marks within the usual limit of 255.
+_LONGEST_NAME = 200
+# What is done to a percent-encoded key, in this order. It has no "~" or "+" of its own by then.
+_ESCAPES = [
+    (r"\+", " "),
+    (r"\*", "%2A"),
+    ("%3D", "="),
+    ("%2F", "/"),
+    # Folders have no dot and files have one, so that no key is a folder of another.
+    (r"\.(?=[^/]*/)|(?<![^/])\.", "%2E"),
+    (r"(?<![^/])_|_\z", "%5F"),
+    (r"(?<![^/])(?![^/])", "~"),
+    (r"(?<![^/])([^/.]+)\z", "$1.~"),
+    (rf"([^/]{{{_LONGEST_NAME}}})(?=[^/])", "$1+/+"),
+]
+_MARKS = r"\.~\z|~"
+_SCHEME_AND_HOST = r"^\w+:(?://[^/]*)?"
 # Storing a small file is mostly waiting, so each task has several under way.
 _REQUESTS_PER_TASK = 8
 
 
 def object_path(key: Column) -> Column:
-    """Where a key's file lies within the zone.
+    """Where a key's file lies within the zone: in its own folder, under its own name.
 
-    That is the key itself unless a file system could misread it, as with ``../x``, ``a//b`` or a
-    name that Spark takes for hidden. Such a key gets a file named by its digest.
+    What a file system could misread is escaped, reversibly: accents and other special characters,
+    names that Spark takes for hidden, ``..``, and names that are empty or very long.
     """
-    by_digest = F.concat(F.lit(f"{_OTHER_KEYS}/"), F.sha2(key, 256))
-    return F.when(key.rlike(_PLAIN_KEY), key).otherwise(by_digest)
+    path = F.url_encode(key)
+    for pattern, replacement in _ESCAPES:
+        path = F.regexp_replace(path, pattern, replacement)
+    return path
+
+
+def object_key(path: Column) -> Column:
+    """The key that :func:`object_path` puts at ``path``; the path itself if there is none."""
+    key = F.try_url_decode(F.regexp_replace(F.replace(path, F.lit("+/+")), _MARKS, ""))
+    return F.when(object_path(key) == path, key).otherwise(path)
 
 
 def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
@@ -98,15 +120,25 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
 def read_objects(spark: SparkSession, zone: str) -> DataFrame:
     """The files under ``zone`` in the form of uploads, so that the upload jobs run on real files.
 
-    ``object_key`` is the path within the zone and ``upload_id`` a hash of it. Spark does not list
-    hidden files or files of size 0.
+    ``upload_id`` is a hash of the key. Hidden files are not listed, and an empty file has no
+    ``put_at``.
     """
-    root = storage.qualified(spark, zone)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(zone)
-    key = F.substr("path", F.lit(len(root) + 2))
-    return files.select(
-        F.xxhash64(key).alias("upload_id"),
-        key.alias("object_key"),
+    filled = files.select(
+        F.col("_metadata.file_path"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("put_at"),
         F.col("content").cast("string").alias("body"),
     )
+    empty = empty_files(files).withColumn("body", F.lit(""))
+    key = key_at(spark, zone, F.col("file_path"))
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64(key).alias("upload_id"), key.alias("object_key"), "put_at", "body"
+    )
+
+
+def key_at(spark: SparkSession, zone: str, file_uri: Column) -> Column:
+    """The key of a file in ``zone``, from its URI."""
+    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, zone))
+    encoded = F.regexp_replace(file_uri, _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return object_key(F.substr(path, F.lit(len(root) + 2)))

@@ -4,6 +4,7 @@ Only folder listings and small marker files pass through here; rows never do.
 """
 
 import random
+import re
 import uuid
 from urllib.parse import urlsplit
 
@@ -42,6 +43,12 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``; 0 if it does not exist."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``; none if it does not exist."""
     file_system, location = _open(spark, folder)
@@ -73,12 +80,17 @@ def require_not_read_by(df: DataFrame, destination: str) -> None:
     spark = df.sparkSession
     if not exists(spark, destination):
         return
-    # ``df.inputFiles()`` would fetch the names one by one, and a table can have millions.
-    files = spark._jvm.org.apache.hadoop.util.StringUtils.join("/ ", df._jdf.inputFiles())
     scheme, host, path, *_ = urlsplit(uri(spark, destination))
-    for folder in (f"{scheme}://{host}{path}", f"{scheme}:{path}"):
-        if f" {folder}/" in f" {files}/":
-            raise ValueError(f"destination {destination} overlaps the source of its rows")
+    within = f"^{re.escape(scheme)}:(//{re.escape(host)})?{re.escape(path)}(/|$)"
+    if input_files(df).removeIf(spark._jvm.java.util.regex.Pattern.compile(within).asPredicate()):
+        raise ValueError(f"destination {destination} overlaps the source of its rows")
+
+
+def input_files(df: DataFrame):
+    """A Java list of the URIs that ``df`` reads. There can be millions, so they stay in Spark."""
+    jvm = df.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    return jvm.java.util.ArrayList(jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(names))
 
 
 def isolated_attempt() -> dict[str, str]:

@@ -1,6 +1,7 @@
 """Whole CSV files held as rows: ``upload_id``, ``object_key``, ``put_at`` and ``body``.
 
-Each file is taken apart where it is read, with no shuffle. See
+Each file is taken apart where it is read, with no shuffle, unless it is first cut
+:func:`in_pieces`. See
 :mod:`lakeload.functions.csv_text` for the layout that is understood.
 """
 
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 from lakeload.functions import csv_text
 from lakeload.functions.evaluation import with_computed
 from lakeload.functions.fields import FIELDS
+from lakeload.functions.text import occurrences
+from lakeload.operators.skew import shuffle_partitions
+
+LINES_PER_PIECE = 100_000
 
 
 def upload_order() -> Column:
@@ -35,11 +40,13 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 def directly_in(uploads: DataFrame, folder: str) -> DataFrame:
     """The uploads whose key lies in ``folder`` and not in a subfolder of it."""
-    prefix = folder.rstrip("/") + "/"
-    key = F.col("object_key")
-    return uploads.where(
-        key.startswith(prefix) & ~F.substr(key, F.lit(len(prefix) + 1)).contains("/")
-    )
+    return uploads.where(is_directly_in(folder))
+
+
+def is_directly_in(folder: str) -> Column:
+    """Whether ``object_key`` lies in ``folder`` and not in a subfolder of it."""
+    prefix, key = folder.rstrip("/") + "/", F.col("object_key")
+    return key.startswith(prefix) & ~F.substr(key, F.lit(len(prefix) + 1)).contains("/")
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -50,6 +57,27 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def in_pieces(files: DataFrame) -> DataFrame:
+    """The files, with very long ones cut at line ends into pieces that are spread over the cluster.
+
+    Every piece starts with its file's header, so it has the same data lines under other numbers.
+    """
+    body, lines, start = F.col("body"), F.col("lines"), F.col("start")
+    is_long = occurrences(body, "\n") > LINES_PER_PIECE
+    split = with_computed(with_header(files.where(is_long)), {"lines": csv_text.lines(body)})
+    # Each line gets CRLF back, so that a carriage return of its own stays part of it.
+    own_lines = F.array_join(F.slice(lines, start, LINES_PER_PIECE), "\r\n")
+    starts = F.sequence(F.col("header_no") + 1, F.size(lines), F.lit(LINES_PER_PIECE))
+    pieces = (
+        split.where(F.col("header_no") < F.size(lines))
+        .withColumn("start", F.explode(starts))
+        .withColumn("body", F.concat(F.lit("\ufeff"), "header", F.lit("\r\n"), own_lines))
+        .select(*files.columns, start)
+        .repartition(shuffle_partitions(files), "upload_id", "start")
+    )
+    return files.where(~is_long).unionByName(pieces.drop("start"))
+
+
 def file_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line that is not blank: the ``keep`` columns, ``line_no`` from 1 and ``line``."""
     return (

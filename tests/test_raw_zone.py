@@ -7,14 +7,18 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.functions.fields import FIELDS
 from lakeload.operators.csv_repair import repair_lines
 from lakeload.operators.salvage import salvage_rows
+from lakeload.plans.transform import uploads_to_parquet
 from lakeload.plans.zone_crawl import crawl_zone
+from lakeload.sources import uploads as uploads_module
+from lakeload.sources.crawler import file_inventory
 from lakeload.sources.datasets import read_dataset
 from lakeload.sources.raw_zone import land_objects, read_objects
-from lakeload.sources.uploads import current_uploads, rows_by_position
+from lakeload.sources.uploads import current_uploads, in_pieces, rows_by_position
 from tests.awkward_data import HEADER, KEYS
 from tests.support import bag, raw_frame, rows_of, sale, upload_frame, write_files
 
@@ -36,7 +40,7 @@ def test_landing_replaces_one_key_and_leaves_the_others(spark, tmp_path):
     assert (zone / "input/b.csv.gz").stat().st_mtime_ns == untouched
     assert (listing.upload_id, listing.size_bytes, listing.replaced) == (2, 6, 1)
     assert listing.sha256 == hashlib.sha256(b"newest").hexdigest()
-    assert dict(rows_of(read_objects(spark, str(zone)).select("object_key", "body"))) == dict(again)
+    assert dict(rows_of(read_objects(spark, str(zone)).select("object_key", "body"))) == dict(first + again)
 
 
 def test_no_key_can_leave_the_zone_or_take_anothers_place(spark, tmp_path):
@@ -47,6 +51,53 @@ def test_no_key_can_leave_the_zone_or_take_anothers_place(spark, tmp_path):
     assert sorted(stored.values()) == sorted(f"body of {key}".encode() for key in KEYS)
 
 
+def test_every_key_is_read_back_and_loaded_under_its_own_name(spark, tmp_path):
+    zone = str(tmp_path / "raw zone+")
+    loaded = ["input/ventas enero.csv", "input/a\u00f1o", "input/~1+1=2: x_", "input/" + "_." * 300]
+    others = [*KEYS, "a/" * 30 + "deep.csv", "input/.././/.", "k" * 400 + "/k", "input/a._COPYING_"]
+    files = {key: f"{HEADER}\n{','.join(sale(n))}" for n, key in enumerate(loaded)}
+    files |= dict.fromkeys(others[::2], "") | dict.fromkeys(others[1::2], HEADER)
+    land_objects(upload_frame(spark, files.items()), zone)
+    Path(zone, "by hand 100%+.csv").write_text("x")
+
+    objects = read_objects(spark, zone)
+    assert bag(objects.select("object_key", "body")) == bag([*files.items(), ("by hand 100%+.csv", "x")])
+    assert Path(zone, "input", "ventas enero.csv").exists()
+    assert uploads_to_parquet(objects, "input", str(tmp_path / "out")).rows_kept == len(loaded)
+
+
+def test_inventory_lists_empty_files(spark, tmp_path):
+    folder = write_files(tmp_path / "a b", **{"full": "id\n1\n", "no bytes": "", "header": "id\n"})
+    listed = file_inventory(spark, folder, "csv").select("size_bytes", "row_count")
+    assert sorted(rows_of(listed)) == [(0, 0), (3, 0), (5, 1)]
+
+
+def test_long_uploads_are_spread_over_tasks_without_changing_a_row(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(uploads_module, "LINES_PER_PIECE", 2)
+    files = read_dataset(spark, awkward_dir, "csv_uploads")
+    assert bag(rows_by_position(in_pieces(files))) == bag(rows_by_position(files))
+    one_file = upload_frame(spark, [("a.csv", "id\n" + "1\n" * 100)])
+    assert rows_by_position(in_pieces(one_file)).select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_headers_are_told_from_data_by_types_and_known_layouts(spark, tmp_path, database):
+    files = [(f"text/{n}.csv", f"name {n},town\nother {n},city\n") for n in range(100)]
+    files += [("years/a.csv", "product,2024\nLamp,15\n"), ("ids/a.csv", "2024,1.5\n7,2.5\n")]
+    files += [("shop/a.csv", "id,note\n1,a\n"), ("shop/b.csv", "note,id\nb,none\n")]
+    uploads, destination = upload_frame(spark, files), str(tmp_path / "tables")
+    columns = crawl_zone(uploads, database, destination).where("position = 2")
+    assert bag(columns.select("folder", "has_header", "files", "row_count", "column_name")) == bag(
+        [
+            ("text", False, 100, 200, "column__2"),
+            ("years", True, 1, 1, "2024"),
+            ("ids", False, 1, 2, "column__2"),
+            ("shop", True, 2, 2, "id"),
+        ]
+    )
+    with pytest.raises(ValueError, match="4 layouts"):
+        crawl_zone(uploads, database, destination, max_tables=3)
+
+
 def test_compatible_files_become_one_typed_table(spark, tmp_path, database):
     files = [
         ("shop/a.csv", "replaced,header\n1,2\n"),
@@ -112,6 +163,8 @@ def test_crawled_tables_hold_what_the_crawl_reports(spark, request, tmp_path, da
         (HEADER, "1,C1,1,00,Lamp,2024-03-01,x", sale(1), "decimal_comma,extra_fields", "repaired"),
         (HEADER, "1,C1,11,Lamp,2024-03-01,12", sale(1, amount="11"), "extra_fields", "repaired"),
         (HEADER, "1,C1,1.00,2024-03-01", sale(1, product=None), "missing_fields", "incomplete"),
+        (HEADER, "1,C1,12345678,Lamp", sale(1, "C1", "12345678", date=None), "missing_fields", "incomplete"),
+        (HEADER, "1,C1,20240301", sale(1, "C1", None, None, "20240301"), "missing_fields", "incomplete"),
         (HEADER, "1", ("1", *[None] * 4), "missing_fields", "incomplete"),
         (HEADER, HEADER, (None,) * 5, "", "not_data"),
         ("amount,date", HEADER, (None,) * 5, "", "not_data"),
@@ -178,11 +231,13 @@ def test_every_data_line_is_accounted_for(spark, awkward_dir):
 def test_rejected_values_are_read_in_their_other_layouts(spark):
     march = dt.date(2024, 3, 1)
     cases = {
-        ("TX-007", "$-1.50", "01/03/2024"): (7, Decimal("-1.50"), march, "$", True),
-        (" 7.0", "1,5 EUR", "20240301"): (7, Decimal("1.50"), march, "EUR", True),
-        ("000", "2", "2024-03-01 10:00:00"): (0, Decimal("2.00"), march, None, True),
-        ("7.5", "1,500", "02/30/2024"): (None, None, None, None, False),
-        ("7", "NULL", "2024-03-01 "): (7, None, march, None, False),
+        ("TX-007", "$-1.50", "01/03/2024"): (7, Decimal("-1.50"), march, "$", True, False),
+        ("7", "1", "13/03/2024"): (7, Decimal("1.00"), dt.date(2024, 3, 13), None, False, True),
+        ("7", "1", "03.03.2024"): (7, Decimal("1.00"), dt.date(2024, 3, 3), None, False, True),
+        (" 7.0", "1,5 EUR", "20240301"): (7, Decimal("1.50"), march, "EUR", False, True),
+        ("000", "2", "2024-03-01 10:00:00"): (0, Decimal("2.00"), march, None, False, True),
+        ("7.5", "1,500", "02/30/2024"): (None, None, None, None, False, False),
+        ("7", "NULL", "2024-03-01 "): (7, None, march, None, False, False),
     }
     rows = [sale(id, "C1", amount, "Lamp", date) for id, amount, date in cases]
     salvaged = salvage_rows(raw_frame(spark, [*rows, sale(1), sale("x", None)]))
