@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeload.functions.dates import UNKNOWN, day_label
 from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import clean, complete_transactions, stamp_processed_date
-from lakeload.plans.monthly import MONTH, months_of, with_month
+from lakeload.plans.monthly import MONTH, with_month
 from lakeload.sources import storage
 from lakeload.sources.csv_files import reader_options
 from lakeload.sources.file_streams import file_stream
 from lakeload.sources.parquet_files import append_parquet, read_if_present, regrouped
 from lakeload.streaming.runner import catch_up, start_appending, start_batches
 
+_MOST_BROADCAST_HASHES = 2_000_000
+
 
 def ingest_new_files(
     spark: SparkSession,
@@ -43,7 +46,8 @@ def append_distinct_rows(
 
     Copies must be recognized however far apart they arrive, so a state store would hold a second
     copy of the table. The output serves as the memory instead. It is partitioned by month, which
-    copies share, so a batch reads only the months that it has rows for.
+    copies share, and sorted by day, so a batch reads little more than the days that it has rows
+    for. Of those, only rows with the hash of one of its own reach the shuffle.
     """
     arrivals = complete_transactions(stream).select(*FIELDS)
     schema = with_month(stamp_processed_date(arrivals, as_of)).schema
@@ -51,11 +55,23 @@ def append_distinct_rows(
     def append(batch: DataFrame, _: int) -> None:
         spark, rows = batch.sparkSession, batch.distinct()
         if storage.exists(spark, destination):
-            loaded = spark.read.schema(schema).parquet(destination)
-            same_months = loaded.where(F.col(MONTH).isin(months_of(batch)))
-            rows = rows.join(same_months, list(FIELDS), "left_anti")
-        new_rows = with_month(stamp_processed_date(rows, as_of))
-        append_parquet(regrouped(new_rows, [MONTH]), destination, [MONTH])
+            loaded = _possible_copies(spark.read.schema(schema).parquet(destination), batch)
+            rows = rows.join(loaded, list(FIELDS), "left_anti")
+        new_rows = regrouped(with_month(stamp_processed_date(rows, as_of)), [MONTH])
+        append_parquet(new_rows.sortWithinPartitions(MONTH, "date"), destination, [MONTH])
 
     catch_up(start_batches(arrivals, checkpoint, append))
     return read_if_present(stream.sparkSession, destination, schema).drop(MONTH)
+
+
+def _possible_copies(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``loaded`` rows, less those that cheap tests show not to be in ``batch``."""
+    # The calendar bounds this list.
+    days = [day for (day,) in batch.select(day_label("date")).distinct().collect()]
+    months = {day if day == UNKNOWN else day[:7] for day in days}
+    on_days = (F.col(MONTH) == UNKNOWN) | F.col("date").isin(days)
+    loaded = loaded.where(F.col(MONTH).isin(months) & on_days)
+    if batch.count() > _MOST_BROADCAST_HASHES:
+        return loaded
+    hashes = F.broadcast(batch.select(F.xxhash64(*FIELDS).alias("hash")))
+    return loaded.withColumn("hash", F.xxhash64(*FIELDS)).join(hashes, "hash", "left_semi")

@@ -40,41 +40,32 @@ SUMMARY_SCHEMA = (
 def track_validation_summary(stream: DataFrame, destination: str, checkpoint: str) -> DataFrame:
     """Store the validation figures after each batch, and return the latest.
 
-    The state has one entry per customer, which tells who is new, and one entry without a customer
-    for the running totals. A batch therefore costs as much as its own rows, not as all before.
-    It is an aggregate because ``dropDuplicates`` would send all rows of a customer to one task.
+    The state counts each customer's rows. A customer is new if that count equals the rows in the
+    batch, so a batch costs as much as its own rows, not as all before. It is an aggregate because
+    ``dropDuplicates`` would send all rows of a customer to one task.
     """
     spark = stream.sparkSession
-    customer, kept, number = F.col("customer"), F.col("kept"), F.col("number")
-    for_totals = customer.isNull()
-    entries = F.when(kept, F.array(F.lit(None), "customer_id")).otherwise(F.array(F.lit(None)))
-    # Spark gives all rows of a batch the same time, and the same again if it replays the batch.
-    batch_time = F.current_timestamp()
-    changes = (
-        stream.withColumns({"kept": is_complete(stream, FIELDS), "time": batch_time})
-        .withColumn("customer", F.explode(entries))
-        .withColumn("number", F.when(for_totals & kept, amount_number("amount")))
-        .groupBy(customer)
-        .agg(
-            (F.min("time") == F.max("time")).alias("is_new"),
-            F.count("*").alias("rows_read"),
+    is_kept, kept, number = is_complete(stream, FIELDS), F.col("kept"), F.col("number")
+    rows = stream.select(
+        is_kept.alias("kept"),
+        F.when(is_kept, F.col("customer_id")).alias("customer"),
+        F.when(is_kept, amount_number("amount")).alias("number"),
+    )
+    counts = rows.where(kept).groupBy("customer").agg(F.count("*").alias("so_far"))
+    changes = rows.unionByName(counts, allowMissingColumns=True)
+
+    def store(batch: DataFrame, batch_number: int) -> None:
+        by_customer = batch.groupBy("customer").agg(
+            F.count(kept).alias("rows_read"),
             F.count_if(kept).alias("total_records"),
+            F.zeroifnull((F.max("so_far") == F.count(kept)).cast("bigint")).alias("unique_customers"),
             F.sum(number).alias("total_amount"),
             F.count_if(kept & number.isNull()).alias("bad_amounts"),
         )
-    )
-
-    def store(batch: DataFrame, batch_number: int) -> None:
-        running = [name for name in batch.columns if name not in ("customer", "is_new")]
-        (found,) = batch.agg(
-            F.count_if(F.col("is_new") & ~for_totals).alias("new_customers"),
-            F.max(F.when(for_totals, F.struct(*running))).alias("totals"),
-        ).collect()
-        figures = _summary_after(spark, destination, batch_number - 1).collect()[0].asDict()
-        figures["unique_customers"] += found.new_customers
-        figures |= found.totals.asDict() if found.totals else {}
-        row = literal_rows(spark, [figures.values()], SUMMARY_SCHEMA)
-        write_parquet(row, f"{destination}/batch={batch_number}")
+        before = _summary_after(spark, destination, batch_number - 1)
+        both = before.unionByName(by_customer.drop("customer"))
+        figures = both.agg(*[F.sum(name).alias(name) for name in before.columns])
+        write_parquet(figures, f"{destination}/batch={batch_number}")
 
     require_own_checkpoint(spark, checkpoint, destination)
     catch_up(start_batches(changes, checkpoint, store, "update", _STATE_PER_CUSTOMER))

@@ -1,76 +1,63 @@
 """Tables in which a later version replaces an earlier one, in whatever order they arrive.
 
-The tables are their own state, so a run does not begin by loading a state store as large as they
-are. Both are partitioned by ``load``, the batch that put a row there: new keys only add a
-partition, and a batch rewrites just the earlier partitions in which it replaces something.
+They are change logs (see :mod:`lakeload.streaming.change_log`): a batch neither reads nor rewrites
+what is stored, however its corrections are spread. Read them with the functions here.
 """
 
 import datetime as dt
-from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions import csv_text
-from lakeload.functions.fields import FIELDS
+from lakeload.functions.fields import FIELDS, STAMP
 from lakeload.operators.cleaning import complete_transactions, stamp_processed_date
 from lakeload.operators.reconciliation import DETAILS, raw_version
 from lakeload.operators.skew import join_lookup
-from lakeload.sources import storage
-from lakeload.sources.parquet_files import (
-    read_if_present,
-    regrouped,
-    replace_partitions,
-    write_parquet,
-)
-from lakeload.sources.uploads import current_uploads, rows_by_position
+from lakeload.sources.uploads import current_uploads, in_pieces, rows_by_position
+from lakeload.streaming.change_log import ChangeLog
 from lakeload.streaming.runner import catch_up, require_own_checkpoint, start_batches
-from lakeload.workspace import Stored, literal_rows, materialize
+from lakeload.workspace import materialize
 
-LOAD = "load"
-LATEST_SCHEMA = (
-    ", ".join(f"{name} string" for name in FIELDS)
-    + f", file_id bigint, landed_at timestamp_ntz, rows_seen bigint, last_batch int, {LOAD} int"
-)
+_TRANSACTION = ", ".join(f"{name} string" for name in FIELDS)
+LATEST_SCHEMA = f"{_TRANSACTION}, file_id bigint, landed_at timestamp_ntz, rows_seen bigint"
+ROWS_SCHEMA = f"object_key string, {_TRANSACTION}, {STAMP} date, batch int"
 FILES_SCHEMA = (
     "object_key string, upload_id bigint, put_at timestamp_ntz, rows_read bigint, "
-    f"rows_kept bigint, {LOAD} int"
+    "rows_kept bigint, batch int"
 )
 
 
 def track_latest_transactions(stream: DataFrame, destination: str, checkpoint: str) -> DataFrame:
     """Keep a table with the latest complete version of each transaction, and return it.
 
-    ``rows_seen`` counts all complete rows of the id. Each stored row notes the last batch that it
-    has counted, so a batch that was partly or wholly merged before a stop is not counted again.
+    ``rows_seen`` counts all complete rows of the id. A batch is stored under its number, so one
+    that is replayed after a stop is not counted again.
     """
+    spark = stream.sparkSession
+    log = ChangeLog(spark, destination, LATEST_SCHEMA)
 
     def merge(batch: DataFrame, number: int) -> None:
-        table = read_if_present(batch.sparkSession, destination, LATEST_SCHEMA)
-        loads = _loads_holding(table, batch.select("transaction_id").distinct()) if number else []
-        rows = table.where(F.col(LOAD).isin(loads)).unionByName(batch, allowMissingColumns=True)
-        merged = _merged(rows, number)
-        replace_partitions(regrouped(merged, [LOAD]) if loads else merged, destination, LOAD)
+        log.write_batch(_latest(batch.withColumn("rows_seen", F.lit(1))), number)
 
-    require_own_checkpoint(stream.sparkSession, checkpoint, destination)
+    require_own_checkpoint(spark, checkpoint, destination)
     arrivals = complete_transactions(stream).select(*FIELDS, "file_id", "landed_at")
     catch_up(start_batches(arrivals, checkpoint, merge))
-    return read_if_present(stream.sparkSession, destination, LATEST_SCHEMA).drop("last_batch", LOAD)
-
-
-def _merged(rows: DataFrame, batch_number: int) -> DataFrame:
-    """One row per id, from its stored row, if any, and the arrivals, which have no ``load`` yet."""
-    arrived = F.count_if(F.col(LOAD).isNull())
-    is_counted = F.max("last_batch") == batch_number
-    rows_seen = F.zeroifnull(F.max("rows_seen")) + F.when(is_counted, 0).otherwise(arrived)
-    merged = rows.groupBy("transaction_id").agg(
-        F.max(raw_version()).alias("latest"),
-        rows_seen.alias("rows_seen"),
-        F.when(arrived > 0, batch_number).otherwise(F.max("last_batch")).alias("last_batch"),
-        F.coalesce(F.max(LOAD), F.lit(batch_number)).alias(LOAD),
+    log.compact_if_due(lambda: read_latest_transactions(spark, destination))
+    return read_latest_transactions(spark, destination)
+
+
+def read_latest_transactions(spark: SparkSession, destination: str) -> DataFrame:
+    """The table that :func:`track_latest_transactions` keeps."""
+    return _latest(ChangeLog(spark, destination, LATEST_SCHEMA).rows())
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    merged = versions.groupBy("transaction_id").agg(
+        F.max(raw_version()).alias("latest"), F.sum("rows_seen").alias("rows_seen")
     )
     version = [F.col("latest")[name].alias(name) for name in (*DETAILS, "file_id", "landed_at")]
-    return merged.select("transaction_id", *version, "rows_seen", "last_batch", LOAD)
+    return merged.select("transaction_id", *version, "rows_seen")
 
 
 def track_current_files(
@@ -83,63 +70,50 @@ def track_current_files(
     """Keep the cleaned rows of each key's latest upload in ``rows_path``, with key and stamp.
 
     ``files_path`` lists the upload that is loaded for each key, with its rows read and kept, and
-    is returned. It is written after the rows, so a batch that stopped in between is redone.
+    is returned. It is written after the rows and decides which of them count, so a file's rows are
+    swapped in one step. Compaction then frees the space of the replaced ones.
     """
+    spark = uploads.sparkSession
+    row_log = ChangeLog(spark, rows_path, ROWS_SCHEMA)
+    file_log = ChangeLog(spark, files_path, FILES_SCHEMA)
 
     def merge(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        listing = read_if_present(spark, files_path, FILES_SCHEMA)
-        files = materialize(_not_outdated(current_uploads(batch), listing))
-        keys = files.select("object_key")
-        loads = {number, *(_loads_holding(listing, keys.rows) if number else [])}
-
-        rows = complete_transactions(rows_by_position(files.rows, keep=["object_key"]))
-        rows = stamp_processed_date(rows, as_of).withColumn(LOAD, F.lit(number))
-        _swap_rows(rows_path, loads, keys, rows)
-        written = read_if_present(spark, f"{rows_path}/{LOAD}={number}", "object_key string")
-        _swap_rows(files_path, loads, keys, _listed(files.rows, written, number))
+        files = materialize(current_uploads(batch))
+        rows = complete_transactions(rows_by_position(in_pieces(files.rows), keep=["object_key"]))
+        rows = stamp_processed_date(rows, as_of).withColumn("batch", F.lit(number))
+        file_log.write_batch(_listed(files.rows, row_log.write_batch(rows, number), number), number)
         files.release()
 
-    require_own_checkpoint(uploads.sparkSession, checkpoint, files_path)
+    require_own_checkpoint(spark, checkpoint, files_path)
     catch_up(start_batches(uploads, checkpoint, merge))
-    return read_if_present(uploads.sparkSession, files_path, FILES_SCHEMA).drop(LOAD)
+    row_log.compact_if_due(lambda: _current_rows(spark, rows_path, files_path))
+    file_log.compact_if_due(lambda: _current_files(spark, files_path))
+    return _current_files(spark, files_path).drop("batch")
 
 
-def _not_outdated(files: DataFrame, listing: DataFrame) -> DataFrame:
-    """The ``files`` for whose key no later upload is listed."""
-    same_key = files["object_key"] == listing["object_key"]
-    listed, arrived = (F.struct(side["put_at"], side["upload_id"]) for side in (listing, files))
-    return files.join(listing, same_key & (listed > arrived), "left_anti")
+def read_current_rows(spark: SparkSession, rows_path: str, files_path: str) -> DataFrame:
+    """The table of rows that :func:`track_current_files` keeps."""
+    return _current_rows(spark, rows_path, files_path).drop("batch")
 
 
-def _listed(files: DataFrame, kept_rows: DataFrame, load: int) -> DataFrame:
+def _current_rows(spark: SparkSession, rows_path: str, files_path: str) -> DataFrame:
+    rows = ChangeLog(spark, rows_path, ROWS_SCHEMA).rows()
+    current = materialize(_current_files(spark, files_path).select("object_key", "batch"))
+    return join_lookup(rows, current, current.rows.columns, "left_semi").select(rows.columns)
+
+
+def _current_files(spark: SparkSession, files_path: str) -> DataFrame:
+    files = ChangeLog(spark, files_path, FILES_SCHEMA).rows()
+    latest = F.max(F.struct("put_at", "upload_id", "batch", "rows_read", "rows_kept")).alias("file")
+    return files.groupBy("object_key").agg(latest).select("object_key", "file.*").select(files.columns)
+
+
+def _listed(files: DataFrame, kept_rows: DataFrame, batch_number: int) -> DataFrame:
     kept = kept_rows.groupBy("object_key").agg(F.count("*").alias("rows_kept"))
     rows_read = csv_text.data_line_count(F.col("body")).alias("rows_read")
     return (
         files.select("object_key", "upload_id", "put_at", rows_read)
         .join(kept, "object_key", "left")
         .fillna(0, "rows_kept")
-        .withColumn(LOAD, F.lit(load))
+        .withColumn("batch", F.lit(batch_number))
     )
-
-
-def _loads_holding(table: DataFrame, keys: DataFrame) -> list[int]:
-    """The partitions that hold any of the distinct ``keys``: one per batch so far at most."""
-    holders = table.join(keys, keys.columns, "left_semi").select(LOAD).distinct()
-    return [row[LOAD] for row in holders.collect()]
-
-
-def _swap_rows(path: str, loads: Collection[int], outdated: Stored, fresh: DataFrame) -> None:
-    """Within the partitions ``loads``, remove the rows of ``outdated`` keys and add ``fresh``."""
-    spark = fresh.sparkSession
-    folders = {load: f"{path}/{LOAD}={load}" for load in loads}
-    present = {load for load, folder in folders.items() if storage.exists(spark, folder)}
-    if present:
-        reader = spark.read.schema(fresh.schema).option("basePath", path)
-        old = reader.parquet(*[folders[load] for load in present])
-        staying = join_lookup(old, outdated, outdated.rows.columns, "left_anti")
-        fresh = regrouped(fresh.unionByName(staying), [LOAD])
-    written = replace_partitions(fresh, path, LOAD)
-    # Spark replaces only partitions that receive rows, so one that lost them all is written here.
-    for load in present - set(written):
-        write_parquet(literal_rows(spark, [], fresh.drop(LOAD).schema), folders[load])

@@ -14,14 +14,14 @@ from lakeload.queries.definitions import sql_definitions
 from lakeload.sources import datasets
 from lakeload.sources.file_streams import file_stream
 from lakeload.sources.uploads import current_uploads, rows_by_position
-from lakeload.streaming import upserts
+from lakeload.streaming import change_log, ingest, runner, upserts
 from lakeload.streaming.ingest import append_distinct_rows
 from lakeload.streaming.totals import (
     track_daily_totals,
     track_drop_rates,
     track_validation_summary,
 )
-from lakeload.streaming.upserts import track_current_files, track_latest_transactions
+from lakeload.streaming.upserts import read_current_rows, track_current_files, track_latest_transactions
 from tests import awkward_data
 from tests.awkward_data import HEADER, awkward_tables, write_file
 from tests.support import (
@@ -107,7 +107,10 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_order_batches_restarts_and_replays_change_nothing(spark, tmp_path, awkward_dir, name):
+def test_order_batches_restarts_and_replays_change_nothing(
+    spark, tmp_path, awkward_dir, monkeypatch, name
+):
+    monkeypatch.setattr(change_log, "COMPACT_AFTER_BATCHES", 2)
     dataset, job = JOBS[name]
     feed, rows = Feed(spark, tmp_path, dataset), awkward_tables()[dataset]
     random.Random(3).shuffle(rows)
@@ -131,7 +134,7 @@ def test_order_batches_restarts_and_replays_change_nothing(spark, tmp_path, awkw
     if name == "stream_replaced_objects":
         uploads = current_uploads(datasets.read_dataset(spark, awkward_dir, dataset))
         kept = complete_transactions(rows_by_position(uploads, ["object_key"]))
-        stored = spark.read.parquet(feed.path("out")).drop("load")
+        stored = read_current_rows(spark, feed.path("out"), feed.path("files"))
         assert bag(stored) == bag(stamp_processed_date(kept, DAY))
 
 
@@ -156,18 +159,48 @@ def test_sending_everything_again_adds_nothing(spark, tmp_path):
         assert bag(distinct_rows(feed)) == bag({(*row, DAY) for row in rows})
 
 
-def test_batch_rewrites_only_the_partitions_in_which_it_replaces_something(spark, tmp_path):
-    feed = Feed(spark, tmp_path)
-    feed.deliver([(*sale(1), 1, NOON)])
-    feed.deliver([(*sale(2), 1, NOON)])
-    latest_versions(feed)
-    first_load = parquet_files(tmp_path / "out" / "load=0")
+@pytest.mark.parametrize(
+    "name", ["stream_latest_transactions", "stream_replaced_objects", "stream_drop_repeats"]
+)
+def test_each_of_twenty_batches_writes_about_its_own_size(spark, tmp_path, monkeypatch, name):
+    dataset, job = JOBS[name]
+    feed, dice = Feed(spark, tmp_path, dataset), random.Random(1)
+    for batch in range(20):
+        # Half are new ids, and half correct ids from all over the table.
+        ids = [*range(200 * batch, 200 * (batch + 1)), *dice.choices(range(200 * (batch + 1)), k=200)]
+        sales = [sale(n, f"C{dice.random()}") for n in ids]
+        if dataset == "csv_uploads":
+            feed.deliver([(batch, row[0], NOON, f"{HEADER}\n{','.join(row)}") for row in sales[::2]])
+        else:
+            feed.deliver([(*row, batch, NOON) for row in sales])
+
+    written, known, start_batches = [], {}, runner.start_batches
+
+    def measuring(stream, checkpoint, handle):
+        def measured(batch, number):
+            handle(batch, number)
+            files = parquet_files(tmp_path / "out")
+            written.append(sum(os.path.getsize(file) for file, _ in files.items() - known.items()))
+            known.update(files)
+
+        return start_batches(stream, checkpoint, measured)
+
+    for module in (upserts, ingest):
+        monkeypatch.setattr(module, "start_batches", measuring)
+    result = bag(job(feed))
+    assert len(written) == 20 and max(written[10:]) < 1.25 * max(written[1:5])
+    feed.forget_last_commit()
+    assert bag(job(feed)) == result
+
 
-    feed.deliver([(*sale(2, "C2"), 2, NOON), (*sale(3), 2, NOON)])
-    assert bag(latest_versions(feed).select("transaction_id", "customer_id", "rows_seen")) == bag(
-        [("1", "C1", 1), ("2", "C2", 2), ("3", "C1", 1)]
-    )
-    assert parquet_files(tmp_path / "out" / "load=0") == first_load
+def test_compaction_frees_the_space_of_replaced_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "COMPACT_AFTER_BATCHES", 2)
+    feed = Feed(spark, tmp_path, "csv_uploads")
+    for n in (2, 1):
+        feed.deliver([(n, "a.csv", NOON, f"{HEADER}\n{','.join(sale(n))}\n")])
+    assert rows_of(current_files(feed)) == [("a.csv", 2, 1, 1)]
+    stored = spark.read.option("recursiveFileLookup", True).parquet(feed.path("out"))
+    assert rows_of(stored.select("transaction_id")) == [("2",)]
 
 
 @pytest.mark.parametrize("name", ["stream_latest_transactions", "stream_replaced_objects"])
@@ -196,7 +229,7 @@ def test_stop_between_rows_and_listing_is_repaired(spark, tmp_path, monkeypatch)
         patched.setattr(upserts, "_listed", stop)
         current_files(feed)
     assert rows_of(current_files(feed)) == [("a.csv", 2, 0, 0)]
-    assert spark.read.parquet(feed.path("out")).count() == 0
+    assert read_current_rows(spark, feed.path("out"), feed.path("files")).count() == 0
 
 
 def test_each_csv_file_is_loaded_once_with_the_stamp_of_its_run(spark, tmp_path):
