@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from lakeload.plans.daily import LoadConfig, LoadFailed, run_pipeline
 from lakeload.plans.transform import csv_to_parquet
+from lakeload.queries.context import job_output
 from lakeload.queries.index import all_jobs
 from lakeload.sources.crawler import catalog_csv, catalog_parquet
 from lakeload.sources.csv_files import read_csv
@@ -89,11 +90,12 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _job(args: argparse.Namespace) -> None:
-    rows = all_jobs()[args.name](_session(), args.data)
-    if args.save:
-        print(f"wrote {write_parquet(rows, args.save)} rows to {args.save}")
-    else:
-        rows.show(_SHOWN_ROWS)
+    with job_output(args.keep):
+        rows = all_jobs()[args.name](_session(), args.data)
+        if args.save:
+            print(f"wrote {write_parquet(rows, args.save)} rows to {args.save}")
+        else:
+            rows.show(_SHOWN_ROWS)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -152,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("data")
     job.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
+    job.add_argument("--keep", metavar="FOLDER", help="keep the job's own files under this folder")
     command("jobs", _jobs, "list the ready-made jobs")
 
     for loader in (transform, daily, ingest):

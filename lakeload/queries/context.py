@@ -2,32 +2,67 @@
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from lakeload.plans.daily import LoadConfig
-from lakeload.sources.catalog import create_database
+from lakeload.sources.catalog import create_database, drop_table
 from lakeload.sources.crawler import catalog_parquet
 from lakeload.sources.datasets import dataset_path
-from lakeload.workspace import new_folder
+from lakeload.sources.storage import OwnFolder
+from lakeload.workspace import shared_folder
 
 # The day of the run that follows the last delivery in the standard datasets.
 RUN_DATE = dt.date(2025, 2, 1)
 # Models learn from what landed before this day and are applied to the rest.
 LAST_MONTH = dt.date(2025, 1, 1)
 
+_SCOPE: ContextVar[tuple[str | None, list["Sandbox"]]] = ContextVar("sandboxes")
+
+
+@contextmanager
+def job_output(destination: str | None = None) -> Iterator[None]:
+    """Say what becomes of the folders and databases of the jobs that are started in the block.
+
+    They are made under ``destination`` and stay there. Without one they are released when the
+    block ends, so the jobs' results must be used up within it.
+    """
+    made: list[Sandbox] = []
+    token = _SCOPE.set((destination, made))
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        if destination is None:
+            for sandbox in made:
+                sandbox.release()
+
 
 class Sandbox:
     """A new folder and database for one execution of a job."""
 
     def __init__(self, spark: SparkSession, job: str):
         self._spark = spark
-        self._root = new_folder(spark, job)
+        destination, made = _SCOPE.get((None, []))
+        self._folder = OwnFolder(spark, destination or shared_folder(spark), job)
         self._database = f"{job}_{uuid.uuid4().hex[:12]}"
+        made.append(self)
+
+    def release(self) -> None:
+        """Remove the folder and the database. Files that its tables only point to stay."""
+        if self._spark.catalog.databaseExists(self._database):
+            for table in self._spark.catalog.listTables(self._database):
+                if not table.isTemporary:
+                    drop_table(self._spark, f"{self._database}.{table.name}")
+            self._spark.sql("DROP DATABASE IDENTIFIER(:name)", {"name": self._database})
+        self._folder.remove()
 
     def path(self, name: str) -> str:
         """An unused path in the folder."""
-        return f"{self._root}/{name}"
+        return f"{self._folder.path}/{name}"
 
     def database(self) -> str:
         """The database, which is created on first use."""

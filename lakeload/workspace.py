@@ -4,7 +4,6 @@ Intermediate results are written there as Parquet, so they outlive any executor.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -33,11 +32,6 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/lakeload"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that should stay after the run."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 @dataclass(frozen=True)
 class Stored:
     """Rows that were written to the shared folder, and what was measured while writing them."""

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from lakeload.cli import main
+from lakeload.sources.storage import names_in
+from lakeload.workspace import shared_folder
 from tests.awkward_data import HEADER
-from tests.support import write_files
+from tests.support import parquet_files, write_files
 
 
 @pytest.fixture
@@ -63,3 +65,15 @@ def test_jobs_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys):
     assert "check_load" in capsys.readouterr().out
     assert main(["job", "check_load", sample_dir, "--save", str(tmp_path / "checks")]) == 0
     assert spark.read.parquet(str(tmp_path / "checks")).count() == 4
+
+
+def test_job_releases_its_files_unless_told_where_to_keep_them(spark, sample_dir, tmp_path):
+    def leftovers():
+        folders = [name for name in names_in(spark, shared_folder(spark)) if "typed_load" in name]
+        return folders, len(spark.catalog.listDatabases("typed_load*"))
+
+    before = leftovers()
+    main(["job", "typed_load", sample_dir])
+    assert leftovers() == before
+    main(["job", "typed_load", sample_dir, "--keep", str(tmp_path)])
+    assert parquet_files(tmp_path)
