@@ -6,7 +6,7 @@ Every pass is written to the shared folder, so plans stay short and lost executo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.operators.skew import join_lookup
+from lakeload.operators.skew import can_broadcast, join_lookup
 from lakeload.workspace import Stored, materialize
 
 _JUMPS_PER_PASS = 3
@@ -26,7 +26,8 @@ def follow_pointers(pointers: DataFrame) -> Stored:
             F.col("node").alias("root"), F.col("root").alias("further"), F.col("hops").alias("more")
         )
         longer = paths.rows
-        for _ in range(_JUMPS_PER_PASS):
+        # A shuffled join reads its rows twice, to find hot keys, so it must start from stored ones.
+        for _ in range(_JUMPS_PER_PASS if can_broadcast(onward) else 1):
             longer = join_lookup(longer, onward, ["root"], "left").select(
                 "node",
                 F.coalesce("further", "root").alias("root"),

@@ -17,6 +17,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def can_broadcast(lookup: Stored) -> bool:
+    """Whether the rows were measured to be small enough for every executor to hold them."""
+    return lookup.memory_bytes <= BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame, lookup: Stored, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def join_lookup(
     the rows of hot keys salted over all tasks and those keys' lookup rows copied to each. ``how``
     must be led by ``rows``: inner, left, left_semi or left_anti.
     """
-    if lookup.memory_bytes <= BROADCAST_BYTES:
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
 
     # One pass without a shuffle finds all hot keys, in a list of at most 1 / HOT_SHARE hashes.
