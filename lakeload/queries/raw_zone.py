@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeload.operators.csv_audit import audit_headers
 from lakeload.operators.csv_repair import repair_lines
 from lakeload.plans.quarantine import quarantine_malformed_lines
+from lakeload.plans.recovery import recover_replaced_rows
 from lakeload.plans.zone_crawl import crawl_zone
 from lakeload.queries.context import Sandbox
 from lakeload.sources.crawler import catalog_csv
@@ -20,6 +21,12 @@ def land_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_objects(uploads, Sandbox(spark, "land_objects").path("zone"))
 
 
+def recover_overwritten_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the transactions that only replaced files of ``input/`` had, and return them."""
+    uploads = read_dataset(spark, data_dir, "csv_uploads")
+    return recover_replaced_rows(uploads, "input", Sandbox(spark, "recover").path("recovered"))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the extended transactions as CSV, and return the rows as those files give them."""
     path = Sandbox(spark, "csv_export").path("input")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.operators import run_log
+from lakeload.operators.overlaps import overlaps_of_runs
 from lakeload.sources.datasets import read_dataset
 
 
@@ -24,3 +25,8 @@ def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults behind the failed attempts, by task, with how many flows and days they hit."""
     return run_log.causes_of_failure(read_dataset(spark, data_dir, "task_attempts"))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that were active together with another of their flow, although only one may be."""
+    return overlaps_of_runs(read_dataset(spark, data_dir, "rerun_attempts"))

@@ -6,6 +6,11 @@ from lakeload.functions.fields import FIELDS, STAMP
 from lakeload.sources.file_streams import file_stream
 
 _TRANSACTION = ", ".join(f"{name} string" for name in FIELDS)
+_ATTEMPT = (
+    "attempt_id bigint, flow string, run_id string, run_date date, task_no int, "
+    "task_name string, try_number int, state string, started_at timestamp_ntz, "
+    "ended_at timestamp_ntz, error string"
+)
 
 SCHEMAS = {
     # Every data line of the raw zone, split into fields but not cleaned.
@@ -25,11 +30,9 @@ SCHEMAS = {
     # Every upload of a whole CSV file.
     "csv_uploads": "upload_id bigint, object_key string, put_at timestamp_ntz, body string",
     # The scheduler's log, one row per attempt at a task.
-    "task_attempts": (
-        "attempt_id bigint, flow string, run_id string, run_date date, task_no int, "
-        "task_name string, try_number int, state string, started_at timestamp_ntz, "
-        "ended_at timestamp_ntz, error string"
-    ),
+    "task_attempts": _ATTEMPT,
+    # The same for flows on which nothing kept a run from starting while another was active.
+    "rerun_attempts": _ATTEMPT,
 }
 
 

@@ -46,6 +46,7 @@ SCHEMAS = {
         ("error", pa.string()),
     ],
 }
+SCHEMAS["rerun_attempts"] = SCHEMAS["task_attempts"]
 
 LONG_NAME = "long " + "".join(chr(97 + n * n % 26) for n in range(90))
 IDS = [
@@ -141,6 +142,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "extended_transactions": _extended_transactions(dice),
         "csv_uploads": [(n, key, dice.choice(moments), b) for n, key, b in zip(ids, keys, bodies)],
         "task_attempts": _task_attempts(dice),
+        "rerun_attempts": _rerun_attempts(dice),
     }
 
 
@@ -242,3 +244,17 @@ def _task_attempts(dice: random.Random) -> list[tuple]:
                         )
                         start = end
     return rows + dice.sample(rows, 40)
+
+
+def _rerun_attempts(dice: random.Random) -> list[tuple]:
+    """Crowded runs on a coarse grid of times, so that many touch, tie or pause just long enough."""
+    rows, night = [], dt.datetime(2024, 3, 9, 22)
+    for run in range(90):
+        flow, day = dice.choice(["north", "North", "south"]), dt.date(2024, 3, 1 + run % 5)
+        start = night + dt.timedelta(minutes=5 * dice.randrange(120))
+        for task in range(dice.randrange(1, 5)):
+            end = start + dt.timedelta(seconds=dice.choices([300, 0, -300, 0.5, 200_000], [90, 4, 3, 3, 1])[0])
+            times = dice.choices([(start, end), (start, None), (None, end)], [90, 5, 5])[0]
+            rows.append((len(rows), flow, f"run-{run // 5}", day, task, "task", 1, "success", *times, None))
+            start = end + dt.timedelta(seconds=dice.choice([0, 300, 300.000001, 600, -300]))
+    return rows + dice.sample(rows, 20)
