@@ -28,7 +28,7 @@ _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
 def file_traits(listing: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row per file and ``trait`` with its ``value`` and, if it can tell, its chance variance."""
+    """One row per file and ``trait`` with its ``value`` and its chance variance, if known."""
     number, day = F.col("number"), F.col("day")
     parsed = raw.withColumns({"number": amount_number("amount"), "day": valid_day("date")})
     is_plain_id = whole_number(F.col("transaction_id")).isNotNull()

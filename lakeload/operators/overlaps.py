@@ -40,8 +40,8 @@ def overlaps_of_runs(
     """Each run that overlapped another of its flow: since when, how long, and how many at most.
 
     A run is active during its attempts and in pauses of up to ``retry_seconds`` between them. An
-    attempt that never ended lasts ``timeout_seconds``, and one that never started, or ended no later
-    than it started, is ignored. Periods that only touch do not overlap.
+    attempt that never ended lasts ``timeout_seconds``, and one that never started, or ended no
+    later than it started, is ignored. Periods that only touch do not overlap.
     """
 
     # Self-contained, so that it is shipped whole and executors need no copy of this package.
@@ -79,7 +79,8 @@ def overlaps_of_runs(
     )
     swept = by_day.groupBy("flow", "day").applyInArrow(
         sweep,
-        "flow string, run_date date, run_id string, since timestamp_ntz, microseconds bigint, peak int",
+        "flow string, run_date date, run_id string, since timestamp_ntz, "
+        "microseconds bigint, peak int",
     )
     return swept.groupBy(*RUN).agg(
         F.min("since").alias("first_overlap_at"),

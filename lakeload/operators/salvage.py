@@ -42,7 +42,9 @@ def salvage_rows(raw: DataFrame) -> DataFrame:
     rejected = untypable_rows(complete_transactions(raw)).select("file_id", *FIELDS)
     read = rejected.withColumns(readings)
     month_first = [*DATE_LAYOUTS[:-1], (DATE_LAYOUTS[-1][0], "$3-$1-$2")]
-    is_ambiguous = F.coalesce(valid_day(_rewritten("date", month_first)) != F.col("day"), F.lit(False))
+    is_ambiguous = F.coalesce(
+        valid_day(_rewritten("date", month_first)) != F.col("day"), F.lit(False)
+    )
     return read.withColumns(
         {
             "currency": F.regexp_substr(F.trim("amount"), F.lit(_CURRENCY)),

@@ -22,14 +22,18 @@ def update_history(raw: DataFrame, table: str, destination: str) -> int:
     spark = raw.sparkSession
     sightings = complete_transactions(raw).select(*FIELDS, "file_id", "landed_at")
     if spark.catalog.tableExists(table):
-        sightings = sightings.union(read_table(spark, table).select(*FIELDS, "file_id", "valid_from"))
+        sightings = sightings.union(
+            read_table(spark, table).select(*FIELDS, "file_id", "valid_from")
+        )
     return replace_table(versions_of(sightings), table, destination)
 
 
 def as_known_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
     """The version of each transaction that held at ``moment``."""
     at = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    return history.where((F.col("valid_from") <= at) & ~F.coalesce(F.col("valid_to") <= at, F.lit(False)))
+    return history.where(
+        (F.col("valid_from") <= at) & ~F.coalesce(F.col("valid_to") <= at, F.lit(False))
+    )
 
 
 def versions_of(sightings: DataFrame) -> DataFrame:
@@ -47,7 +51,9 @@ def versions_of(sightings: DataFrame) -> DataFrame:
         .select("transaction_id", at, F.to_date(at).alias("day"), "row.*")
         .withColumn("repeats", details.eqNullSafe(F.lag(details).over(within_day)))
         .where(~F.col("repeats"))
-        .withColumns({"place": F.row_number().over(within_day), "next": F.lead(at).over(within_day)})
+        .withColumns(
+            {"place": F.row_number().over(within_day), "next": F.lead(at).over(within_day)}
+        )
     )
 
     days = changes.groupBy("transaction_id", "day").agg(
@@ -59,7 +65,8 @@ def versions_of(sightings: DataFrame) -> DataFrame:
     )
     of_id, carried = Window.partitionBy("transaction_id"), F.col("carried")
     earlier, later = (
-        of_id.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in ("day", F.desc("day"))
+        of_id.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in ("day", F.desc("day"))
     )
     first_start = F.when(carried == 1, F.col("second_at")).otherwise(F.col("first_at"))
     carries_on = F.col("opening").eqNullSafe(F.lag("closing").over(of_id.orderBy("day")))

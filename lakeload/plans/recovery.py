@@ -38,9 +38,12 @@ def recover_replaced_rows(uploads: DataFrame, folder: str, destination: str) ->
 
 def _last_of_their_day(uploads: DataFrame) -> DataFrame:
     """The uploads that nothing replaced on their own day, and whether each ``is_current``."""
-    days = uploads.groupBy("object_key", F.to_date("put_at")).agg(F.max(upload_order()).alias("last"))
+    days = (
+        uploads.groupBy("object_key", F.to_date("put_at")).agg(F.max(upload_order()).alias("last"))
+    )
     # The calendar bounds a key's days.
     keys = days.groupBy("object_key").agg(F.collect_list("last").alias("lasts"))
-    return keys.select(F.array_max("lasts").alias("current"), F.explode("lasts").alias("last")).select(
+    lasts = keys.select(F.array_max("lasts").alias("current"), F.explode("lasts").alias("last"))
+    return lasts.select(
         F.col("last.upload_id"), (F.col("last") == F.col("current")).alias("is_current")
     )

@@ -1,4 +1,4 @@
-"""Erasing the ids of long-inactive customers from both zones, so that no refresh brings them back."""
+"""Erasing long-inactive customers' ids from both zones, so that no refresh brings them back."""
 
 import datetime as dt
 import string
@@ -20,13 +20,18 @@ _RECORD_SCHEMA = "cutoff date, zone string, changed_rows bigint"
 
 
 def erase_inactive(
-    spark: SparkSession, raw_path: str, table: str, destination: str, work_path: str, cutoff: dt.date
+    spark: SparkSession,
+    raw_path: str,
+    table: str,
+    destination: str,
+    work_path: str,
+    cutoff: dt.date,
 ) -> dict[str, int]:
     """Replace the ids of customers without a valid date from ``cutoff`` on, in every spelling.
 
     ``raw_path`` holds CSV as :func:`land_csv` writes it, and ``table`` is replaced within
     ``destination``. No other value changes and no row is lost. Returns the rows changed per zone,
-    which are also appended to ``<work_path>/record``. A zone with nothing to erase is not rewritten.
+    which are also appended to ``<work_path>/record``. A zone without any is not rewritten.
 
     The raw zone is overwritten only when its new content is complete in ``work_path``. After a
     stop, run this again before anything else uses the raw zone.
@@ -46,7 +51,10 @@ def erase_inactive(
         replace_table(_erased(zones["processed"], inactive), table, destination, partition_by)
     inactive.release()
     # The folder that the table does not show may hold ids that are no longer in the table at all.
-    write_parquet(literal_rows(spark, [], zones["processed"].schema), standby_folder(spark, table, destination))
+    write_parquet(
+        literal_rows(spark, [], zones["processed"].schema),
+        standby_folder(spark, table, destination),
+    )
 
     record = [(cutoff, zone, rows) for zone, rows in changed.items()]
     append_parquet(literal_rows(spark, record, _RECORD_SCHEMA), f"{work_path}/record")
@@ -62,7 +70,8 @@ def _customer() -> Column:
 def _inactive_customers(zones: dict[str, DataFrame], cutoff: dt.date) -> Stored:
     """Each inactive ``_customer``, measuring for each zone how many of its rows are to change."""
     raw, processed = (
-        rows.select(F.lit(zone).alias("zone"), "customer_id", "date") for zone, rows in zones.items()
+        rows.select(F.lit(zone).alias("zone"), "customer_id", "date")
+        for zone, rows in zones.items()
     )
     to_change = F.col("customer_id") != ERASED
     customers = raw.union(processed).groupBy(_customer().alias("_customer")).agg(
@@ -70,7 +79,8 @@ def _inactive_customers(zones: dict[str, DataFrame], cutoff: dt.date) -> Stored:
         *[F.count_if(to_change & (F.col("zone") == zone)).alias(zone) for zone in zones],
     )
     inactive = customers.where(F.col("_customer").isNotNull() & (F.col("recent") == 0))
-    return materialize(inactive, **{zone: F.sum(zone) for zone in zones}).select("_customer", "recent")
+    changes = {zone: F.sum(zone) for zone in zones}
+    return materialize(inactive, **changes).select("_customer", "recent")
 
 
 def _erased(rows: DataFrame, inactive: Stored) -> DataFrame:

@@ -19,7 +19,7 @@ _KEYS = [f"{name}_key" for name in DIMENSIONS]
 
 
 class StarSchema:
-    """The tables ``facts``, ``customer`` and ``product`` of ``database``, in folders of ``root``."""
+    """The tables ``facts``, ``customer`` and ``product`` of ``database``, under ``root``."""
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self._spark, self._database, self._root = spark, database, root
@@ -37,7 +37,9 @@ class StarSchema:
         facts = facts.withColumn(STAMP, F.lit(as_of))
         folder = f"{self._root}/facts"
         replace_partitions(facts, folder, STAMP)
-        register_table(self._spark, self._table("facts"), folder, facts.schema, partition_by=[STAMP])
+        register_table(
+            self._spark, self._table("facts"), folder, facts.schema, partition_by=[STAMP]
+        )
         self.validate(as_of)
 
     def validate(self, as_of: dt.date) -> None:
@@ -66,7 +68,9 @@ class StarSchema:
         if unseen.count:
             (last_key,) = known.agg(F.zeroifnull(F.max(key))).first()
             new_key = F.monotonically_increasing_id() + last_key + 1
-            append_parquet(unseen.rows.select(new_key, field, F.lit(as_of)).toDF(*schema.names), folder)
+            append_parquet(
+                unseen.rows.select(new_key, field, F.lit(as_of)).toDF(*schema.names), folder
+            )
         unseen.release()
         register_table(self._spark, self._table(name), folder, schema)
         return materialize(read_table(self._spark, self._table(name)).select(field, key))

@@ -76,7 +76,7 @@ def _opening(body: Column) -> Column:
 
 
 def _first_lines(openings: DataFrame) -> DataFrame:
-    """Each folder's distinct first lines with their ``count``, ``words`` and what speaks for a header.
+    """Each folder's distinct first lines with ``count``, ``words`` and signs of a header.
 
     ``votes`` has a plus for text above a typed value, or a year above something else, and a minus
     for any other typed field. ``recurs`` says that the line stands above different second lines.
@@ -87,7 +87,8 @@ def _first_lines(openings: DataFrame) -> DataFrame:
     def vote(top: Column, below: Column) -> Column:
         top_is_typed, below_is_typed = (F.zeroifnull(possible_types(c)) != 0 for c in (top, below))
         names_a_year = top.rlike(_YEAR) & ~below.rlike(_YEAR)
-        return F.when(names_a_year, 1).when(top_is_typed, -1).when(top.isNotNull() & below_is_typed, 1)
+        names_a_value = top.isNotNull() & below_is_typed
+        return F.when(names_a_year, 1).when(top_is_typed, -1).when(names_a_value, 1)
 
     votes = F.zip_with(*[csv_text.header_names(line, separator) for line in (header, second)], vote)
     words = F.transform(
@@ -98,7 +99,9 @@ def _first_lines(openings: DataFrame) -> DataFrame:
     return (
         with_computed(openings, parts)
         .withColumn("second", F.coalesce(second, F.lit("")))
-        .withColumn("votes", F.aggregate(votes, F.lit(0), lambda total, one: total + F.zeroifnull(one)))
+        .withColumn(
+            "votes", F.aggregate(votes, F.lit(0), lambda total, one: total + F.zeroifnull(one))
+        )
         .groupBy(*_HEADER, separator)
         .agg(
             F.count("*").alias("count"),

@@ -114,7 +114,9 @@ def _switch(spark: SparkSession, staged: str, table: str) -> None:
     """Give the ``staged`` entry the name ``table``. If that fails, the old entry gets it back."""
 
     def rename(old: str, new: str) -> None:
-        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
+        spark.sql(
+            "ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new}
+        )
 
     if not spark.catalog.tableExists(table):
         rename(staged, table)

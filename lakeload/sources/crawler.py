@@ -112,7 +112,8 @@ def file_inventory(spark: SparkSession, path: str, format: str, **options: str)
     else:
         rows = spark.read.options(**options).format(format).load(path)
     counts = rows.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))
-    return list_files(spark, path, **options).join(counts, "file_path", "left").fillna(0, "row_count")
+    listing = list_files(spark, path, **options)
+    return listing.join(counts, "file_path", "left").fillna(0, "row_count")
 
 
 def column_fill(table: DataFrame) -> DataFrame:

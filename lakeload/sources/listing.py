@@ -7,7 +7,7 @@ from lakeload.sources.storage import input_files
 
 
 def list_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """``file_path``, as a URI, ``size_bytes`` and ``last_modified`` of every file that is not hidden.
+    """``file_path``, as a URI, ``size_bytes`` and ``last_modified`` of every file not hidden.
 
     No file is opened. Spark keeps no time for an empty file, so there it is null.
     """
@@ -25,9 +25,13 @@ def empty_files(files: DataFrame) -> DataFrame:
     """The ``file_path`` of the files that a ``binaryFile`` scan has listed but does not return."""
     spark = files.sparkSession
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(input_files(files), strings).toDF(), spark)
+    listed = DataFrame(
+        spark._jsparkSession.createDataset(input_files(files), strings).toDF(), spark
+    )
 
     def comparable(uris: DataFrame, name: str) -> DataFrame:
         return uris.select(F.regexp_replace(name, r"^(\w+):///", "$1:/").alias("file_path"))
 
-    return comparable(listed, "value").join(comparable(files, "_metadata.file_path"), "file_path", "anti")
+    return comparable(listed, "value").join(
+        comparable(files, "_metadata.file_path"), "file_path", "anti"
+    )

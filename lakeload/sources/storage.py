@@ -46,7 +46,9 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of all files at or under ``path``; 0 if it does not exist."""
     file_system, location = _open(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -90,7 +92,9 @@ def input_files(df: DataFrame):
     """A Java list of the URIs that ``df`` reads. There can be millions, so they stay in Spark."""
     jvm = df.sparkSession._jvm
     names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
-    return jvm.java.util.ArrayList(jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(names))
+    return jvm.java.util.ArrayList(
+        jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(names)
+    )
 
 
 def isolated_attempt() -> dict[str, str]:

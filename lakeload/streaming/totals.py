@@ -58,7 +58,7 @@ def track_validation_summary(stream: DataFrame, destination: str, checkpoint: st
         by_customer = batch.groupBy("customer").agg(
             F.count(kept).alias("rows_read"),
             F.count_if(kept).alias("total_records"),
-            F.zeroifnull((F.max("so_far") == F.count(kept)).cast("bigint")).alias("unique_customers"),
+            F.when(F.max("so_far") == F.count(kept), 1).otherwise(0).alias("unique_customers"),
             F.sum(number).alias("total_amount"),
             F.count_if(kept & number.isNull()).alias("bad_amounts"),
         )

@@ -105,7 +105,8 @@ def _current_rows(spark: SparkSession, rows_path: str, files_path: str) -> DataF
 def _current_files(spark: SparkSession, files_path: str) -> DataFrame:
     files = ChangeLog(spark, files_path, FILES_SCHEMA).rows()
     latest = F.max(F.struct("put_at", "upload_id", "batch", "rows_read", "rows_kept")).alias("file")
-    return files.groupBy("object_key").agg(latest).select("object_key", "file.*").select(files.columns)
+    current = files.groupBy("object_key").agg(latest).select("object_key", "file.*")
+    return current.select(files.columns)
 
 
 def _listed(files: DataFrame, kept_rows: DataFrame, batch_number: int) -> DataFrame:

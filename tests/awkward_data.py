@@ -253,8 +253,12 @@ def _rerun_attempts(dice: random.Random) -> list[tuple]:
         flow, day = dice.choice(["north", "North", "south"]), dt.date(2024, 3, 1 + run % 5)
         start = night + dt.timedelta(minutes=5 * dice.randrange(120))
         for task in range(dice.randrange(1, 5)):
-            end = start + dt.timedelta(seconds=dice.choices([300, 0, -300, 0.5, 200_000], [90, 4, 3, 3, 1])[0])
+            end = start + dt.timedelta(
+                seconds=dice.choices([300, 0, -300, 0.5, 200_000], [90, 4, 3, 3, 1])[0]
+            )
             times = dice.choices([(start, end), (start, None), (None, end)], [90, 5, 5])[0]
-            rows.append((len(rows), flow, f"run-{run // 5}", day, task, "task", 1, "success", *times, None))
+            rows.append(
+                (len(rows), flow, f"run-{run // 5}", day, task, "task", 1, "success", *times, None)
+            )
             start = end + dt.timedelta(seconds=dice.choice([0, 300, 300.000001, 600, -300]))
     return rows + dice.sample(rows, 20)

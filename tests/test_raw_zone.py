@@ -40,7 +40,9 @@ def test_landing_replaces_one_key_and_leaves_the_others(spark, tmp_path):
     assert (zone / "input/b.csv.gz").stat().st_mtime_ns == untouched
     assert (listing.upload_id, listing.size_bytes, listing.replaced) == (2, 6, 1)
     assert listing.sha256 == hashlib.sha256(b"newest").hexdigest()
-    assert dict(rows_of(read_objects(spark, str(zone)).select("object_key", "body"))) == dict(first + again)
+    assert dict(
+        rows_of(read_objects(spark, str(zone)).select("object_key", "body"))
+    ) == dict(first + again)
 
 
 def test_no_key_can_leave_the_zone_or_take_anothers_place(spark, tmp_path):
@@ -61,7 +63,9 @@ def test_every_key_is_read_back_and_loaded_under_its_own_name(spark, tmp_path):
     Path(zone, "by hand 100%+.csv").write_text("x")
 
     objects = read_objects(spark, zone)
-    assert bag(objects.select("object_key", "body")) == bag([*files.items(), ("by hand 100%+.csv", "x")])
+    assert bag(objects.select("object_key", "body")) == bag(
+        [*files.items(), ("by hand 100%+.csv", "x")]
+    )
     assert Path(zone, "input", "ventas enero.csv").exists()
     assert uploads_to_parquet(objects, "input", str(tmp_path / "out")).rows_kept == len(loaded)
 
@@ -77,7 +81,9 @@ def test_long_uploads_are_spread_over_tasks_without_changing_a_row(spark, awkwar
     files = read_dataset(spark, awkward_dir, "csv_uploads")
     assert bag(rows_by_position(in_pieces(files))) == bag(rows_by_position(files))
     one_file = upload_frame(spark, [("a.csv", "id\n" + "1\n" * 100)])
-    assert rows_by_position(in_pieces(one_file)).select(F.spark_partition_id()).distinct().count() > 4
+    assert rows_by_position(in_pieces(one_file)).select(
+        F.spark_partition_id()
+    ).distinct().count() > 4
 
 
 def test_headers_are_told_from_data_by_types_and_known_layouts(spark, tmp_path, database):
@@ -163,8 +169,20 @@ def test_crawled_tables_hold_what_the_crawl_reports(spark, request, tmp_path, da
         (HEADER, "1,C1,1,00,Lamp,2024-03-01,x", sale(1), "decimal_comma,extra_fields", "repaired"),
         (HEADER, "1,C1,11,Lamp,2024-03-01,12", sale(1, amount="11"), "extra_fields", "repaired"),
         (HEADER, "1,C1,1.00,2024-03-01", sale(1, product=None), "missing_fields", "incomplete"),
-        (HEADER, "1,C1,12345678,Lamp", sale(1, "C1", "12345678", date=None), "missing_fields", "incomplete"),
-        (HEADER, "1,C1,20240301", sale(1, "C1", None, None, "20240301"), "missing_fields", "incomplete"),
+        (
+            HEADER,
+            "1,C1,12345678,Lamp",
+            sale(1, "C1", "12345678", date=None),
+            "missing_fields",
+            "incomplete",
+        ),
+        (
+            HEADER,
+            "1,C1,20240301",
+            sale(1, "C1", None, None, "20240301"),
+            "missing_fields",
+            "incomplete",
+        ),
         (HEADER, "1", ("1", *[None] * 4), "missing_fields", "incomplete"),
         (HEADER, HEADER, (None,) * 5, "", "not_data"),
         ("amount,date", HEADER, (None,) * 5, "", "not_data"),

@@ -21,7 +21,11 @@ from lakeload.streaming.totals import (
     track_drop_rates,
     track_validation_summary,
 )
-from lakeload.streaming.upserts import read_current_rows, track_current_files, track_latest_transactions
+from lakeload.streaming.upserts import (
+    read_current_rows,
+    track_current_files,
+    track_latest_transactions,
+)
 from tests import awkward_data
 from tests.awkward_data import HEADER, awkward_tables, write_file
 from tests.support import (
@@ -167,10 +171,14 @@ def test_each_of_twenty_batches_writes_about_its_own_size(spark, tmp_path, monke
     feed, dice = Feed(spark, tmp_path, dataset), random.Random(1)
     for batch in range(20):
         # Half are new ids, and half correct ids from all over the table.
-        ids = [*range(200 * batch, 200 * (batch + 1)), *dice.choices(range(200 * (batch + 1)), k=200)]
+        ids = [
+            *range(200 * batch, 200 * (batch + 1)), *dice.choices(range(200 * (batch + 1)), k=200)
+        ]
         sales = [sale(n, f"C{dice.random()}") for n in ids]
         if dataset == "csv_uploads":
-            feed.deliver([(batch, row[0], NOON, f"{HEADER}\n{','.join(row)}") for row in sales[::2]])
+            feed.deliver(
+                [(batch, row[0], NOON, f"{HEADER}\n{','.join(row)}") for row in sales[::2]]
+            )
         else:
             feed.deliver([(*row, batch, NOON) for row in sales])
 

@@ -149,5 +149,7 @@ def test_exact_and_plain_summaries_agree_on_huge_and_bad_amounts(spark):
         return rows_of(validation_summary(rows, **options))
 
     for exact in (True, False):
-        assert summary(["1e15", "0.50", "NaN"], exact=exact, strict=False) == [(3, 1, 1e15 + 0.5, 1)]
+        assert summary(["1e15", "0.50", "NaN"], exact=exact, strict=False) == [
+            (3, 1, 1e15 + 0.5, 1)
+        ]
         assert summary(["1e15"], exact=exact) == [(1, 1, 1e15, 0)]

@@ -43,11 +43,15 @@ def test_history_has_each_change_once_however_it_is_built(spark, tmp_path, datab
         for n in range(200)
     ]
     expected = []
-    for _, own in itertools.groupby(sorted(rows, key=lambda r: (r[0], r[6], r[5], r)), lambda r: r[0]):
+    for _, own in itertools.groupby(
+        sorted(rows, key=lambda r: (r[0], r[6], r[5], r)), lambda r: r[0]
+    ):
         counted = {row[6]: row for row in own}.values()
         starts = [next(run) for _, run in itertools.groupby(counted, lambda row: row[:5])]
         ends = [row[6] for row in starts[1:]] + [None]
-        expected += [(r[0], n, *r[1:], end) for n, (r, end) in enumerate(zip(starts, ends), start=1)]
+        expected += [
+            (r[0], n, *r[1:], end) for n, (r, end) in enumerate(zip(starts, ends), start=1)
+        ]
 
     early, late = (raw_frame(spark, [r for r in rows if (r[6] > moments[15]) == x]) for x in (0, 1))
     update_history(early, table, folder)
@@ -80,7 +84,9 @@ def test_second_load_keeps_keys_and_facts_and_a_repeat_adds_nothing(spark, tmp_p
         star.validate(later)
 
 
-def test_stopped_erasure_is_completed_and_leaves_no_old_copy(spark, tmp_path, database, monkeypatch):
+def test_stopped_erasure_is_completed_and_leaves_no_old_copy(
+    spark, tmp_path, database, monkeypatch
+):
     raw_path, output, work = (str(tmp_path / name) for name in ("in", "out", "work"))
     table, cutoff, recent = f"{database}.output", dt.date(2024, 8, 1), "2024-08-01"
     raw = [sale(1, " Gone"), sale(2, "GONE", date="2024-13-01"), sale(3, "back"), sale(4, " ")]
@@ -123,4 +129,6 @@ def test_recovering_again_doubles_nothing(spark, tmp_path):
     bodies = [f"{HEADER}\n{','.join(sale(1))}\n{','.join(sale(2))}", f"{HEADER}\n2,C2,5,Rug,x"]
     uploads = upload_frame(spark, [("input/a.csv", body) for body in bodies])
     for _ in range(2):
-        assert rows_of(recover_replaced_rows(uploads, "input", str(tmp_path))) == [(*sale(1), 1, False)]
+        assert rows_of(recover_replaced_rows(uploads, "input", str(tmp_path))) == [
+            (*sale(1), 1, False)
+        ]
