@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from lakeload.llm.arrays import changes, in_chunks, rows_in, scramble, summed_counts
 from lakeload.llm.shingles import with_shingles
 from lakeload.operators.graphs import connected_groups
-from lakeload.operators.skew import shuffle_partitions
 from lakeload.workspace import Stored, materialize
 
 COUNTERS = 2**20
@@ -37,9 +36,11 @@ def families(texts: DataFrame, width: int, threshold: Fraction) -> Stored:
             np.add.at(table, _counter_of(shingles), 1)
 
     counts = summed_counts(texts.select("text"), COUNTERS, count_shingles)
-    rarity = texts.sparkSession.sparkContext.broadcast(_rarity(counts))
+    context = texts.sparkSession.sparkContext
+    rarity = context.broadcast(_rarity(counts))
     expected = int(counts.sum()) * (1 - threshold) / threshold**2
-    tasks = max(shuffle_partitions(texts), int(expected / SIGNATURES_PER_TASK))
+    # Every task that sees a signature of two near copies reports their link, so tasks are few.
+    tasks = max(context.defaultParallelism, int(expected / SIGNATURES_PER_TASK))
 
     def post(batches):
         signed = (

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import in_chunks, rows_in
 from lakeload.llm.corpus import document_bytes, one_row_per_id, without_ids
+from lakeload.llm.exact_dedup import duplicate_groups
 from lakeload.llm.families import families
 from lakeload.llm.shingles import with_shingles
 from lakeload.operators.graphs import connected_groups
-from lakeload.operators.skew import join_lookup, shuffle_partitions
+from lakeload.operators.skew import can_broadcast, join_lookup, shuffle_partitions
 from lakeload.workspace import Stored, materialize
 
 # A block of a tile holds about this many sets, or fewer if they have this many shingles.
@@ -141,17 +142,32 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFra
             arrays = [*numbers, pa.array(digests, pa.binary()), pa.array(kept, pa.binary())]
             yield pa.record_batch(arrays, ["doc_id", "family", "size", "digest", "shingles"])
 
+    texts, copies = _distinct_texts(texts)
     related = join_lookup(texts, families(texts, width, threshold), ["doc_id"], "left")
     sets = materialize(related.select("doc_id", "family", "text").mapInArrow(describe, _SET_SCHEMA))
     in_family = sets.rows.where(F.col("family").isNotNull())
     classes = materialize(in_family.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
-    members = join_lookup(sets.rows.drop("shingles"), classes, ["digest"], "left").select(
+    originals = join_lookup(sets.rows.drop("shingles"), classes, ["digest"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")
     )
+    copied = originals.withColumnRenamed("doc_id", "keep_id").join(copies.select("keep_id").distinct(), "keep_id")
+    # Texts without words are copies of each other, but are not linked.
+    own_class = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
+    members = originals.union(
+        join_lookup(copies, materialize(copied), ["keep_id"]).select("doc_id", "n_shingles", own_class)
+    )
     firsts = classes.select(F.col("class_id").alias("doc_id"))
     return members, join_lookup(in_family.drop("digest"), firsts, ["doc_id"], "left_semi")
 
 
+def _distinct_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first row of each text, and ``doc_id`` and ``keep_id`` of the copies."""
+    copies = materialize(duplicate_groups(texts).where(~F.col("kept")).select("doc_id", "keep_id"))
+    distinct = join_lookup(texts, copies, ["doc_id"], "left_anti")
+    # They are read three times, which should not mean three shuffles.
+    return distinct if can_broadcast(copies) else materialize(distinct).rows, copies.rows
+
+
 def _blocks() -> Column:
     """The aggregate that says into how many blocks a group of sets is cut."""
     return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
