@@ -12,20 +12,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import changes, in_chunks, rows_in, scramble
 from lakeload.llm.corpus import document_bytes
 from lakeload.llm.suffix_sort import Layout, Segments, has_earlier, multikey_ranks, segments_of
 from lakeload.operators.skew import join_lookup, shuffle_partitions
+from lakeload.settings import session_settings
 from lakeload.workspace import Stored, materialize
 
 SUFFIXES_PER_BUCKET = 2**18
 SAMPLES_PER_BUCKET = 64
 # Bounds the splitters and their sample. A corpus that needs more buckets is sorted in waves.
 MAX_BUCKETS = 2**14
-_WINDOW_SEGMENTS = 2**15
+_WINDOW_SEGMENTS = 2**13
+# Both sides keep the buffers of the largest Arrow batch that they have seen.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**22}
 _FOUND_SCHEMA = "doc_id bigint, start bigint, end bigint, window binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -46,12 +49,8 @@ def remove_repeats(
     if not 1 <= min_bytes <= 400:
         raise ValueError("min_bytes must be from 1 to 400")
     texts = document_bytes(docs, id_column, text_column)
-    spans = _merged(_repeated_ranges(texts, Layout(min_bytes)))
-
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_outside, texts.to_pylist(), spans.to_pylist()), pa.binary())
-
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        spans = _merged(_repeated_ranges(texts, Layout(min_bytes)))
     return (
         join_lookup(texts, spans, ["doc_id"], "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -59,14 +58,20 @@ def remove_repeats(
             "doc_id",
             F.length("text").cast("bigint").alias("n_bytes"),
             "spans",
-            cut("text", "spans").alias("kept"),
+            _outside(F.col("text"), F.col("spans")).alias("kept"),
         )
     )
 
 
-def _outside(text: bytes, spans: list[dict]) -> bytes:
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None]
-    return b"".join(text[start:end] for start, end in zip(starts, ends))
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes between the spans. They pass through a string, which Spark does not validate."""
+    starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
+    ends = F.array_append(spans["start"], F.length(text).cast("bigint"))
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+    return F.array_join(F.zip_with(starts, ends, part), "").cast("binary")
 
 
 def _repeated_ranges(texts: DataFrame, layout: Layout) -> DataFrame:
