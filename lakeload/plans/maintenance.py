@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lakeload.plans.transform import LoadReport, clean_to_parquet
 from lakeload.settings import session_settings
 from lakeload.sources.catalog import read_table, register_table, require_registration
 from lakeload.sources.parquet_files import append_parquet, read_if_present, regrouped, write_parquet
-from lakeload.sources.tables import replace_table, standby_folder
+from lakeload.sources.tables import data_files, replace_table, standby_folder
 
 log = logging.getLogger(__name__)
 
@@ -77,9 +78,12 @@ def compact_table(
 
     Each task reads ``target_bytes``, be that many small files or a part of a large one, so there
     is no shuffle unless the table is partitioned. The table gives up its old files only when the
-    new ones are complete.
+    new ones are complete. One whose files already average that size is left alone.
     """
     partition_by = require_registration(spark, table).partition_by
+    files, size = data_files(spark, table)
+    if size / (2 * target_bytes) < files <= math.ceil(size / target_bytes):
+        return read_table(spark, table).count()
     packing = {
         "spark.sql.files.maxPartitionBytes": target_bytes,
         "spark.sql.files.openCostInBytes": 1,

@@ -159,6 +159,10 @@ def test_compaction_leaves_fewer_files_and_the_same_rows(spark, awkward_dir, tab
     assert data_files(spark, table)[0] == 1
     assert bag(spark.table(table)) == bag(stored)
 
+    compact_files = parquet_files(destination)
+    assert compact_table(spark, table, destination) == stored.count()
+    assert parquet_files(destination) == compact_files
+
 
 def test_one_large_file_is_rewritten_by_several_tasks(spark, table, destination):
     folder = f"{destination}/blue"
