@@ -61,6 +61,7 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
     tasks and repeated landings harmless. Other keys in the zone are not touched.
     """
     spark = uploads.sparkSession
+    storage.make_folder(spark, zone)
     zone_uri = re.sub("^s3[an]:", "s3:", storage.uri(spark, zone))
 
     # Self-contained, so that it is shipped whole and executors need no copy of this package.

@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder, and those above it, unless they exist."""
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When the file was written, in milliseconds since 1970; ``None`` if there is no file."""
     file_system, location = _open(spark, path)
