@@ -93,7 +93,9 @@ def _sparse_slices(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "start": pa.array(list(used), pa.int64()),
-            "cells": pa.array([at.astype(np.uint16).tobytes() for at in used.values()], pa.binary()),
+            "cells": pa.array(
+                [at.astype(np.uint16).tobytes() for at in used.values()], pa.binary()
+            ),
             "counts": pa.array([slices[s][at].tobytes() for s, at in used.items()], pa.binary()),
         }
     )

@@ -14,7 +14,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class Bags(NamedTuple):
-    """Rows of a sparse matrix: the ``buckets`` and ``counts`` of ``texts[i]`` from ``starts[i]``."""
+    """Sparse rows: the ``buckets`` and ``counts`` of ``texts[i]`` from ``starts[i]``."""
 
     texts: np.ndarray
     starts: np.ndarray

@@ -58,7 +58,9 @@ def train_language_model(
     )
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score`` to every row, without a shuffle.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model

@@ -85,7 +85,9 @@ def plan_budgets(available: Mapping[Path, int], mixture: Mixture) -> dict[Path,
             weight_left = sum(weights.values())
             # Those that run out first go first, so that the others share what they leave.
             for child in sorted(weights, key=lambda node: capacity[node] / weights[node]):
-                budgets[child] = min(capacity[child], math.ceil(left * weights[child] / weight_left))
+                budgets[child] = min(
+                    capacity[child], math.ceil(left * weights[child] / weight_left)
+                )
                 left -= budgets[child]
                 weight_left -= weights[child]
     return budgets
@@ -122,7 +124,10 @@ def mix_schedule(
     last_epoch = _prefixes(planned.withColumnRenamed("epochs", "epoch"), mixture.seed).select(use)
     path = F.from_json("leaf", "array<string>")
     return whole_epochs.union(last_epoch).select(
-        "doc_id", *[path[depth].alias(name) for depth, name in enumerate(names)], "epoch", "n_tokens"
+        "doc_id",
+        *[path[depth].alias(name) for depth, name in enumerate(names)],
+        "epoch",
+        "n_tokens",
     )
 
 
@@ -149,7 +154,9 @@ def _leaf_plans(rows: DataFrame, mixture: Mixture) -> DataFrame:
         (leaf, *divmod(budgets.get(tuple(json.loads(leaf)), 0), size), math.isqrt(documents))
         for leaf, size, documents in leaves
     ]
-    return literal_rows(rows.sparkSession, plans, "leaf string, epochs int, rest bigint, slices int")
+    return literal_rows(
+        rows.sparkSession, plans, "leaf string, epochs int, rest bigint, slices int"
+    )
 
 
 def _prefixes(planned: DataFrame, seed: int) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import in_chunks, rows_in
 from lakeload.llm.corpus import column, utf8
-from lakeload.llm.piece_lattice import Vocabulary, load_vocabulary, sample_segmentations, spelled_out
+from lakeload.llm.piece_lattice import (
+    Vocabulary,
+    load_vocabulary,
+    sample_segmentations,
+    spelled_out,
+)
 
 _CHUNK_BYTES = 2**21
 _SCHEMA = (

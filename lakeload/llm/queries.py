@@ -35,10 +35,10 @@ URL_RULES = (
 
 # The sources of the two curated domains. Every other source is part of the web crawl.
 CURATED_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "books": ("src1", "src2", "src3"),
     "forums": ("src4", "src5", "src6", "src7", "src8"),
 }
-DOMAIN_WEIGHTS = {"web": 0.55, "reference": 0.25, "forums": 0.2}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "forums": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 

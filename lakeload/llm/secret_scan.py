@@ -19,7 +19,8 @@ from lakeload.sources.storage import exists, isolated_attempt
 from lakeload.workspace import literal_rows, materialize
 
 LEDGER_SCHEMA = (
-    "blob binary, rules array<string>, matches array<struct<rule: string, start: bigint, end: bigint>>"
+    "blob binary, rules array<string>, "
+    "matches array<struct<rule: string, start: bigint, end: bigint>>"
 )
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -40,13 +41,11 @@ class SecretRule:
 
 
 # A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
+_ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE_RULES = (
-    SecretRule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_length=6,
-    ),
+    SecretRule("assign", "(?i)" + _ASSIGNMENT, group=2, min_length=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -179,7 +178,9 @@ def _findings(ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 
     def finding(match: Column) -> Column:
         kind = F.element_at(kinds, match["rank"])
-        return F.struct(kind.alias("kind"), match["start"].alias("start"), match["end"].alias("end"))
+        return F.struct(
+            kind.alias("kind"), match["start"].alias("start"), match["end"].alias("end")
+        )
 
     ordered = F.array_sort(F.collect_set(F.struct("start", "rank", "end")))
     return (

@@ -80,9 +80,12 @@ def train_toxicity_model(
     Without a toxic example, nothing is found toxic.
     """
     marks = labels.select(
-        column(id_column).cast("bigint").alias("doc_id"), column(label_column).cast("int").alias("toxic")
+        column(id_column).cast("bigint").alias("doc_id"),
+        column(label_column).cast("int").alias("toxic"),
+    )
+    marks = (
+        marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     )
-    marks = marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = document_bytes(docs, id_column, text_column)
     sizes = texts.select("doc_id", F.length("text").alias("size"))
     labelled = materialize(
@@ -205,7 +208,9 @@ def _mean_weights(
     for bags in ngram_bags(texts, ORDERS, BUCKET_BITS):
         np.add.at(sizes, bags.texts, bags.sums(bags.counts))
         slots = slot_of[bags.buckets]
-        entries.append(np.stack([bags.spread(np.arange(len(texts))), slots, bags.counts])[:, slots >= 0])
+        entries.append(
+            np.stack([bags.spread(np.arange(len(texts))), slots, bags.counts])[:, slots >= 0]
+        )
     rows, slots, counts = np.concatenate(entries, axis=1)
     return rows, slots, _UNIT * counts / sizes[rows]
 

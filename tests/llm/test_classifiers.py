@@ -33,7 +33,9 @@ def marks(spark, rows):
 def labelled(spark):
     rng = random.Random(1)
     toxic = {doc_id: int(doc_id % 5 == 0) for doc_id in range(400)}
-    texts = {d: " ".join([chatter(rng, 40), *rng.choices(INSULTS, k=2 * y)]) for d, y in toxic.items()}
+    texts = {
+        d: " ".join([chatter(rng, 40), *rng.choices(INSULTS, k=2 * y)]) for d, y in toxic.items()
+    }
     odd = [(1, None), (2, 7), (None, 1), (5, 0), (5, 1), (999, 1)]
     return documents(spark, texts | {3: None}), marks(spark, [*toxic.items(), *odd])
 
@@ -45,7 +47,9 @@ def test_bags_count_the_ngrams_of_each_word():
         found |= zip(bags.texts, (sorted(c) for c in np.split(bags.counts, bags.starts[1:])))
     for number, text in enumerate(texts):
         words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-        grams = Counter(w[i : i + n] for w in words for n in range(2, 5) for i in range(len(w) - n + 1))
+        grams = Counter(
+            w[i : i + n] for w in words for n in range(2, 5) for i in range(len(w) - n + 1)
+        )
         assert found.get(number, []) == sorted(grams.values())
 
 
@@ -64,7 +68,9 @@ def test_language_of_odd_rows(spark):
     texts = [None, "", "12 ?!", "AAA", "AAA", "б", late_majority]
     docs = with_clashing_columns(documents(spark, [(None, text, None, None) for text in texts]))
     found = identify_language(docs, model).select(F.length("text"), "lang_pred", "score")
-    expected = [(None, "und"), (0, "und"), (5, "und"), (3, "x"), (3, "x"), (1, "y"), (2_000_000, "y")]
+    expected = [
+        (None, "und"), (0, "und"), (5, "und"), (3, "x"), (3, "x"), (1, "y"), (2_000_000, "y")
+    ]
     assert Counter(row[:2] for row in rows_of(found)) == Counter(expected)
     assert all((score == 0) == (lang == "und") for _, lang, score in rows_of(found))
 
@@ -80,27 +86,36 @@ def test_toxicity_of_held_out_documents(spark, larger_dir):
     rows = rows_of(toxicity_scores(spark, larger_dir))
     assert all(held == (zlib.crc32(str(d).encode()) % 5 == 0) for d, held, _, _ in rows)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, _, score, predicted in rows)
-    outcomes = Counter((truth[d], predicted) for d, held, _, predicted in rows if held and d in truth)
+    outcomes = Counter(
+        (truth[d], predicted) for d, held, _, predicted in rows if held and d in truth
+    )
     assert outcomes[1, 1] > outcomes[1, 0]
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
 
 def test_unseen_misspellings_are_caught_and_odd_rows_are_scored(spark, labelled):
     model, rng = train_toxicity_model(*labelled), random.Random(2)
-    toxic = [f"{chatter(rng, 20)} {words}" for words in ("blokhead nincompooop", "DUNDERPATES! bl0ckhead")]
+    toxic = [
+        f"{chatter(rng, 20)} {words}"
+        for words in ("blokhead nincompooop", "DUNDERPATES! bl0ckhead")
+    ]
     toxic.append(chatter(rng, 50_000) + " nincompoop" * 10_000)
     clean = [None, "", "?!", chatter(rng, 1), chatter(rng, 50), chatter(rng, 50_000)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in (toxic + clean) * 2]))
     scored = rows_of(score_toxicity(docs, model).select("text", "predicted"))
     assert Counter(scored) == Counter([(text, int(text in toxic)) for text in toxic + clean] * 2)
     kept = drop_toxic(docs, model)
-    assert (kept.columns, Counter(row[1] for row in rows_of(kept))) == (docs.columns, Counter(clean * 2))
+    assert (kept.columns, Counter(row[1] for row in rows_of(kept))) == (
+        docs.columns, Counter(clean * 2)
+    )
 
 
 def test_training_keeps_to_its_bounds(spark, labelled, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, *_: texts)
     assert len(train_toxicity_model(*labelled, training=Training(max_documents=30))) == 30
-    assert 4000 < sum(map(len, train_toxicity_model(*labelled, training=Training(max_bytes=5000)))) <= 5000
+    assert 4000 < sum(
+        map(len, train_toxicity_model(*labelled, training=Training(max_bytes=5000)))
+    ) <= 5000
 
 
 def test_toxicity_without_examples_or_rows(spark):

@@ -14,7 +14,11 @@ CLEAN_TEXTS = """
 def test_each_stage_removes_what_was_planted_for_it(spark, larger_dir):
     clean = [text for (text,) in duckdb_rows(larger_dir, CLEAN_TEXTS)[::2]]
     ids = set(range(len(clean)))
-    planted = [(100, "You idiot, you worthless moron, you clown."), (101, clean[0]), (102, clean[1] + " End")]
+    planted = [
+        (100, "You idiot, you worthless moron, you clown."),
+        (101, clean[0]),
+        (102, clean[1] + " End"),
+    ]
     odd = [(0, clean[0]), (None, "no id"), (103, None, None, None), (104, "")]
     docs = with_clashing_columns(documents(spark, [*enumerate(clean), *planted, *odd]))
     expected = [ids | {101, 102, 103, 104, None}, ids | {102, 103}, ids | {103}]
@@ -25,7 +29,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, larger_dir):
         assert (docs.columns, {row[0] for row in rows_of(docs)}) == (columns, kept)
 
     mixed = materialize(STAGES[3][1](spark, docs, larger_dir)).rows
-    words, drawn = (sum(len(t.split()) for t in texts) for texts in (clean, [r[1] for r in rows_of(mixed)]))
+    words, drawn = (
+        sum(len(t.split()) for t in texts) for texts in (clean, [r[1] for r in rows_of(mixed)])
+    )
     assert mixed.columns == columns
     assert MIX_SHARE - 0.001 <= drawn / words <= MIX_SHARE + 0.1
     encoded = rows_of(STAGES[4][1](spark, mixed, larger_dir).select("doc_id", "round_trip"))
@@ -41,5 +47,7 @@ def test_run_encodes_most_documents_twice(spark, sample_dir):
 
 def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     assert rows_of(run(spark, str(tmp_path))) == []

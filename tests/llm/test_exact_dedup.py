@@ -32,7 +32,9 @@ def test_filter_keeps_one_row_of_each_text_and_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:4] for row in rows_of(kept)) == [(2, "b", None, None), (4, "e", "en", "src0")]
+    assert sorted(row[:4] for row in rows_of(kept)) == [
+        (2, "b", None, None), (4, "e", "en", "src0")
+    ]
 
 
 def test_empty_table(spark):

@@ -87,7 +87,9 @@ def test_threshold_is_met_by_equality(spark):
 def test_filter_keeps_one_row_of_each_group_and_all_its_columns(spark):
     rng = random.Random(2)
     long = prose(rng, 200_000)
-    rows = [(5, long), (3, edited(rng, long, 50)), (3, "a"), (None, long), (7, None), (7, None), (8, "")]
+    rows = [
+        (5, long), (3, edited(rng, long, 50)), (3, "a"), (None, long), (7, None), (7, None), (8, "")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_similar(docs)
     assert kept.columns == docs.columns

@@ -12,7 +12,9 @@ from tests.support import bag, rows_of
 
 
 def tree(upper=None, lower=None) -> list[Level]:
-    return [Level("lang", F.col("lang"), upper or {}), Level("source", F.col("source"), lower or {})]
+    return [
+        Level("lang", F.col("lang"), upper or {}), Level("source", F.col("source"), lower or {})
+    ]
 
 
 @pytest.mark.parametrize(
@@ -31,11 +33,15 @@ def test_shortage_goes_to_siblings_before_ancestors(spark, available, budgets):
 
 
 @given(
-    available=st.dictionaries(st.tuples(*[st.sampled_from(["a", "b", "c", None])] * 2), st.integers(1, 99)),
+    available=st.dictionaries(
+        st.tuples(*[st.sampled_from(["a", "b", "c", None])] * 2), st.integers(1, 99)
+    ),
     tokens=st.integers(0, 2000),
 )
 def test_budgets_add_up_and_can_be_met(spark, available, tokens):
-    planned = plan_budgets(available, Mixture(tree({"a": 0.3}, {"b": 7, "c": 0}), tokens, max_epochs=2))
+    planned = plan_budgets(
+        available, Mixture(tree({"a": 0.3}, {"b": 7, "c": 0}), tokens, max_epochs=2)
+    )
     capacity = {leaf: 2 * size for leaf, size in available.items() if leaf[1] != "c"}
     assert sum(planned.values()) == min(tokens, sum(capacity.values()))
     assert all(0 <= budget <= capacity[leaf] for leaf, budget in planned.items())
@@ -52,7 +58,9 @@ def test_schedule_is_each_leafs_prefix_of_its_seeded_epochs(spark):
     mixture = Mixture(tree({"en": 2}, {"barred": 0, "hot": 5}), share=1.2, max_epochs=3, seed=4)
 
     leaves = defaultdict(list)
-    turns = [F.shiftrightunsigned(F.xxhash64(F.lit(4), F.lit(epoch), "doc_id"), 12) for epoch in range(3)]
+    turns = [
+        F.shiftrightunsigned(F.xxhash64(F.lit(4), F.lit(epoch), "doc_id"), 12) for epoch in range(3)
+    ]
     for doc_id, text, *leaf, turn in rows_of(docs.select(*docs.columns[:4], F.array(*turns))):
         leaves[tuple(leaf)].append((doc_id, len(text.split()), turn))
     available = {leaf: sum(size for _, size, _ in own) for leaf, own in leaves.items()}
@@ -70,7 +78,9 @@ def test_schedule_is_each_leafs_prefix_of_its_seeded_epochs(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, " "), (None, "a"), (3, "a b"), (3, "a b"), (4, "w " * 300_000, None, None)]
+    rows = [
+        (1, None), (2, " "), (None, "a"), (3, "a b"), (3, "a b"), (4, "w " * 300_000, None, None)
+    ]
     schedule = mix_schedule(documents(spark, rows), Mixture(tree()))
     assert sorted(rows_of(schedule)) == [(3, "en", "src0", 0, 2), (4, None, None, 0, 300_000)]
 

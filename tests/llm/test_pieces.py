@@ -30,7 +30,9 @@ def all_segmentations(text: bytes, vocabulary, alpha: float) -> dict[tuple, floa
         heads = [rest[:end] for end in range(1, len(rest) + 1) if rest[:end] in ids]
         return [(ids[h], *tail) for h in heads for tail in spell(rest[len(h) :])] if rest else [()]
 
-    weights = {s: math.exp(alpha * vocabulary.log_weights[list(s)].sum()) for s in spell(b" " + text)}
+    weights = {
+        s: math.exp(alpha * vocabulary.log_weights[list(s)].sum()) for s in spell(b" " + text)
+    }
     return {path: weight / sum(weights.values()) for path, weight in weights.items()}
 
 
@@ -51,7 +53,9 @@ def test_draws_follow_sampling_without_replacement(vocabulary):
         assert first[path] / runs == pytest.approx(p, abs=0.012)
         assert second[path] / runs == pytest.approx(as_second, abs=0.012)
 
-    weighted = [math.exp(s.log_prob - s.log_inclusion) * len(s.piece_ids) for own in drawn for s in own]
+    weighted = [
+        math.exp(s.log_prob - s.log_inclusion) * len(s.piece_ids) for own in drawn for s in own
+    ]
     mean_length = sum(p * len(path) for path, p in chance.items())
     assert np.sum(weighted) / runs == pytest.approx(mean_length, rel=0.03)
 

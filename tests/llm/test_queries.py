@@ -27,11 +27,15 @@ def test_repeated_passages_are_those_of_brute_force(spark, larger_dir):
 
 
 def test_mix_meets_the_weights_of_the_domains(spark, larger_dir):
-    tokens = dict(rows_of(queries.training_mix(spark, larger_dir).groupBy("domain").sum("n_tokens")))
+    tokens = dict(
+        rows_of(queries.training_mix(spark, larger_dir).groupBy("domain").sum("n_tokens"))
+    )
     shares = {domain: size / sum(tokens.values()) for domain, size in tokens.items()}
     assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.03)
 
 
 def test_every_document_is_encoded_without_loss(spark, sample_dir):
     encoded = queries.sampled_pieces(spark, sample_dir).where("round_trip AND sample = 0")
-    assert bag(encoded.select("doc_id")) == bag(duckdb_rows(sample_dir, "SELECT doc_id FROM documents"))
+    assert bag(encoded.select("doc_id")) == bag(
+        duckdb_rows(sample_dir, "SELECT doc_id FROM documents")
+    )

@@ -13,14 +13,29 @@ from tests.support import parquet_files, plan_of, rows_of
 HEX, ACCESS = "0123456789abcdef01234567", "AKIA" + "EXAMPLE0" * 2
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [
-    *["token", "PassWord", "api_key", "APIKEY", "\u017fecret", "=", ": ", '"', "'", " ", "\n", "\t"],
+    *[
+        "token",
+        "PassWord",
+        "api_key",
+        "APIKEY",
+        "\u017fecret",
+        "=",
+        ": ",
+        '"',
+        "'",
+        " ",
+        "\n",
+        "\t",
+    ],
     *["abcde", "x", "🙂", "é", HEX, HEX[1:], HEX.upper(), ACCESS, ACCESS[:-1], "AKIA", "token="],
 ]
 
 
 def base_spans(text: str | None) -> list[tuple]:
     """Every match of the loose patterns, less those that are too short."""
-    rules = [(re.compile(ASSIGN, re.I | re.A), 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
+    rules = [
+        (re.compile(ASSIGN, re.I | re.A), 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)
+    ]
     found = [
         (match.start(), rank, match.end())
         for rank, (pattern, group, least) in enumerate(rules)
@@ -81,8 +96,11 @@ def test_only_unseen_blobs_and_rules_are_scanned(spark, tmp_path, as_if_large):
 
 
 def test_known_formats_add_spans(spark, tmp_path):
-    text = "-----BEGIN RSA PRIVATE KEY----- ftp://me:letmein@host eyJhbGciOiJ9.eyJzdWIiOjF9.c2lnbmF0dXJl"
-    ((_, _, found),) = findings(scan_for_secrets(versions(spark, [("a", 1, text)]), str(tmp_path / "l")))
+    text = "-----BEGIN RSA PRIVATE KEY----- ftp://me:letmein@host "
+    text += "eyJhbGciOiJ9.eyJzdWIiOjF9.c2lnbmF0dXJl"
+    ((_, _, found),) = findings(
+        scan_for_secrets(versions(spark, [("a", 1, text)]), str(tmp_path / "l"))
+    )
     assert [kind for kind, _, _ in found] == ["private_key", "url_password", "web_token"]
 
 

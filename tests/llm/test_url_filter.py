@@ -65,15 +65,21 @@ def paths(alphabet: str):
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.lists(st.builds(UrlRule, st.just("block"), st.text("aé.*?", max_size=4), paths("aé/*?")), max_size=30),
+    st.lists(
+        st.builds(UrlRule, st.just("block"), st.text("aé.*?", max_size=4), paths("aé/*?")),
+        max_size=30,
+    ),
     st.lists(st.tuples(st.text("aé.", max_size=5), paths("aé/.")), max_size=10),
 )
 def test_automaton_agrees_with_one_regular_expression_per_rule(rules, urls):
     def fits(rule: UrlRule, host: str, path: str) -> bool:
         host_pattern, path_pattern = (
-            re.escape(glob).replace(r"\*", ".*").replace(r"\?", ".") for glob in (rule.host, rule.path)
+            re.escape(glob).replace(r"\*", ".*").replace(r"\?", ".")
+            for glob in (rule.host, rule.path)
+        )
+        return bool(
+            re.fullmatch(rf".*\.{host_pattern}", f".{host}") and re.match(path_pattern, path)
         )
-        return bool(re.fullmatch(rf".*\.{host_pattern}", f".{host}") and re.match(path_pattern, path))
 
     expected = [[*(fits(rule, *url) for rule in rules), True].index(True) for url in urls]
     canonical = [f".{host}{path}".encode() for host, path in urls]

@@ -14,7 +14,9 @@ UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(literal_rows(spark, rows, "vec_id bigint, embedding array<double>"))
+    return with_clashing_columns(
+        literal_rows(spark, rows, "vec_id bigint, embedding array<double>")
+    )
 
 
 def brute_force(rows: dict, query_ids, k: int) -> list[tuple]:
@@ -33,7 +35,9 @@ def test_search_is_that_of_brute_force(spark, monkeypatch, bits, k):
     rows = {n: [float(rng.randint(-9, 9)) for _ in range(8)] for n in range(-20, 200)}
     rows |= {n: rows[0] for n in range(200, 300)} | {300: [], 303: [5.0, -2.0], 306: [0.0] * 8}
     table = vectors(spark, [*rows.items(), *UNUSABLE, (3, rows[3])])
-    found = search(build_index(table, bits=bits), table.where("vec_id % 3 = 0"), k, exclude_own_id=True)
+    found = search(
+        build_index(table, bits=bits), table.where("vec_id % 3 = 0"), k, exclude_own_id=True
+    )
     assert sorted(rows_of(found)) == brute_force(rows, [n for n in rows if n % 3 == 0], k)
 
 
