@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from lakeload.llm.arrays import ranges, starts_of
+from lakeload.llm.arrays import changes, ranges, starts_of
 
 _SPACE = ord(" ")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -24,14 +24,16 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 class Vocabulary(NamedTuple):
     """The pieces' bytes and log weights by id, the ids for lone bytes, and a trie of the pieces.
 
-    The trie's ``edges`` are sorted numbers ``state * 256 + byte``. Edge ``n`` leads to state
-    ``n + 1``, where the piece ``accepts[n]`` ends, or none if that is negative.
+    The trie has a bit of ``edge_bits`` set for each edge ``state * 256 + byte``. Edges are numbered
+    in that order, by ``edges_before`` each word of bits. Edge ``n`` leads to state ``n + 1``, where
+    the piece ``accepts[n]`` ends, or none if that is negative.
     """
 
     spellings: pa.Array
     log_weights: np.ndarray
     byte_ids: np.ndarray
-    edges: np.ndarray
+    edge_bits: np.ndarray
+    edges_before: np.ndarray
     accepts: np.ndarray
     prefix: bytes
 
@@ -65,12 +67,16 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     # By length and then by bytes, the states come in the order of their edges' numbers.
     prefixes = {piece[:end] for piece in ordinary for end in range(len(piece) + 1)}
     states = {prefix: n for n, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+    is_edge = np.zeros(256 * len(states), bool)
+    is_edge[[states[prefix[:-1]] * 256 + prefix[-1] for prefix in states if prefix]] = True
+    edge_bits = np.packbits(is_edge, bitorder="little").view("<u4")
     return Vocabulary(
         spellings=pa.array(spellings, pa.large_binary()),
         log_weights=scores,
-        byte_ids=np.array([byte_ids[byte] for byte in range(256)]),
-        edges=np.array([states[prefix[:-1]] * 256 + prefix[-1] for prefix in states if prefix]),
-        accepts=np.array([ordinary.get(prefix, -1) for prefix in states if prefix]),
+        byte_ids=np.array([byte_ids[byte] for byte in range(256)], np.int32),
+        edge_bits=edge_bits,
+        edges_before=starts_of(np.bitwise_count(edge_bits)).astype(np.int32),
+        accepts=np.array([ordinary.get(prefix, -1) for prefix in states if prefix], np.int32),
         prefix=b" " if model.id_to_piece(model.encode("a")[0])[0] == _SPACE_MARK else b"",
     )
 
@@ -93,16 +99,14 @@ class Lattice:
         spelled, word_ends, self.node_at = _distinct_words(data, self.bounds)
 
         node, self.length, self.piece = _arcs(spelled, word_ends, vocabulary)
-        self.first_arc = np.searchsorted(node, np.arange(len(spelled) + 1))
+        self.first_arc = np.append(np.flatnonzero(changes(node)), len(node)).astype(np.int32)
         # Every path passes through a cut, so what lies between two cuts is independent of the rest.
         reach = np.maximum.accumulate((node + self.length)[self.first_arc[:-1]])
         self.is_cut = np.append(True, reach <= np.arange(1, len(spelled) + 1))
         self.ends_at_cut = self.is_cut[node + self.length]
 
-        self.log_prob = self._posteriors(node, alpha * vocabulary.log_weights[self.piece])
+        self.log_prob = self._posteriors(node, (alpha * vocabulary.log_weights)[self.piece])
         self.chance = np.exp(self.log_prob)
-        with np.errstate(divide="ignore"):
-            self.log_others = np.log(-np.expm1(np.minimum(self.log_prob, 0)))
         self.is_last = np.append(node[1:] != node[:-1], True)
 
     def _posteriors(self, node: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
@@ -118,7 +122,9 @@ class Lattice:
             rest = np.add.reduceat(np.exp(paths - np.repeat(best, counts)), starts)
             log_totals[nodes] = best + np.log(rest)
             nodes = nodes[~self.is_cut[nodes]] - 1
-        return log_weights + log_totals[onward] - log_totals[node]
+        log_weights += log_totals[onward]
+        log_weights -= log_totals[node]
+        return np.minimum(log_weights, 0, out=log_weights)
 
     def draw(self, uniforms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions and arcs of one random path through every text, by a number per byte."""
@@ -147,7 +153,9 @@ class Lattice:
         return arcs[chosen], sum(chances[:chosen] + chances[chosen + 1 :])
 
 
-def _distinct_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct_words(
+    data: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words' bytes, where each such byte's word ends, and each input byte's node."""
     spaces = data == _SPACE
     begins = np.ones(len(data) + 1, bool)
@@ -157,8 +165,8 @@ def _distinct_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
     ends, spelled = spelled_out(words.dictionary)
-    node_at = ranges(ends[words.indices.to_numpy()], np.diff(offsets))
-    return spelled, np.repeat(ends[1:], np.diff(ends)), node_at
+    node_at = ranges(ends[words.indices.to_numpy()], np.diff(offsets)).astype(np.int32)
+    return spelled, np.repeat(ends[1:].astype(np.int32), np.diff(ends)), node_at
 
 
 def spelled_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,23 +178,25 @@ def spelled_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _arcs(spelled: np.ndarray, word_ends: np.ndarray, vocabulary: Vocabulary) -> list[np.ndarray]:
     """Node, length and piece of all arcs, by node and longest first. Every node has one."""
-    nodes = np.arange(len(spelled))
+    nodes = np.arange(len(spelled), dtype=np.int32)
     states, found, has_arc = np.zeros_like(nodes), [], np.zeros(len(nodes), bool)
     while len(nodes):
         length = len(found) + 1
-        wanted = states * 256 + spelled[nodes + length - 1]
-        edges = np.minimum(np.searchsorted(vocabulary.edges, wanted), len(vocabulary.edges) - 1)
-        exists = vocabulary.edges[edges] == wanted
-        ends = np.flatnonzero(exists & (vocabulary.accepts[edges] >= 0))
-        found.append((nodes[ends], np.full(len(ends), length), vocabulary.accepts[edges[ends]]))
-        has_arc[nodes[ends]] = True
-        goes_on = exists & (nodes + length < word_ends[nodes])
+        byte = spelled.take(nodes + (length - 1))
+        word = states * 8 + (byte >> 5)
+        bits_up_to_edge = vocabulary.edge_bits.take(word) << (31 - (byte & 31))
+        edges = vocabulary.edges_before.take(word) + np.bitwise_count(bits_up_to_edge) - 1
+        exists, pieces = bits_up_to_edge >= 2**31, vocabulary.accepts.take(edges)
+        ends = np.flatnonzero(exists & (pieces >= 0))
+        found.append((nodes[ends], np.full(len(ends), length, np.int32), pieces[ends]))
+        has_arc[found[-1][0]] = True
+        goes_on = np.flatnonzero(exists & (nodes + length < word_ends.take(nodes)))
         nodes, states = nodes[goes_on], edges[goes_on] + 1
-    bare = np.flatnonzero(~has_arc)
+    bare = np.flatnonzero(~has_arc).astype(np.int32)
     found.append((bare, np.ones_like(bare), vocabulary.byte_ids[spelled[bare]]))
     node, length, piece = map(np.concatenate, zip(*reversed(found)))
     order = np.argsort(node, kind="stable")
-    return [node[order], length[order], piece[order].astype(np.int32)]
+    return [node[order], length[order], piece[order]]
 
 
 def sample_segmentations(
@@ -227,13 +237,15 @@ def _search(
     while queue and len(found) < len(drafts):
         negated, _, at, before, log_before, barred = heapq.heappop(queue)
         positions, arcs, others = _complete(lattice, at, end, barred, drafts[len(found)], rng)
-        so_far = np.append(0, np.cumsum(lattice.log_prob[arcs])) + log_before
+        log_probs = lattice.log_prob.take(arcs)
+        so_far = np.append(log_before, log_probs).cumsum()
         found.append((lattice.piece[np.append(before, arcs)], so_far[-1]))
 
-        log_others = lattice.log_others[arcs]
+        not_taken = -np.expm1(log_probs)
         if barred:
-            log_others[0] = math.log(others) if others else -math.inf
-        scores = so_far[:-1] + log_others - np.log(rng.standard_exponential(len(arcs)))
+            not_taken[0] = others
+        with np.errstate(divide="ignore"):
+            scores = so_far[:-1] + np.log(not_taken / rng.standard_exponential(len(arcs)))
         for _ in range(min(len(arcs), len(drafts) + 1 - len(found))):
             step = scores.argmax()
             if scores[step] > -math.inf:
