@@ -128,7 +128,9 @@ def _parcels(signed: list[tuple[int, np.ndarray]], tasks: int) -> pa.RecordBatch
     starts = np.flatnonzero(changes(task[order]))
 
     def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values[order], starts)[1:]], pa.binary())
+        return pa.array(
+            [part.tobytes() for part in np.split(values[order], starts)[1:]], pa.binary()
+        )
 
     numbers = pa.array(task[order[starts]], pa.int32())
     return pa.record_batch({"task": numbers, "keys": packed(keys), "ids": packed(ids)})

@@ -53,10 +53,11 @@ class SimilarityJoin:
         """``members`` with ``n_links``: how many other documents each one is similar to."""
         sizes = materialize(self.members.groupBy("class_id").count())
         ends = self.links.select(F.inline(F.array(_link_end("a", "b"), _link_end("b", "a"))))
-        partners = join_lookup(ends, sizes, ["class_id"]).select(F.col("own").alias("class_id"), "count")
+        partners = join_lookup(ends, sizes, ["class_id"]).select("own", "count")
         others = sizes.rows.withColumn("count", F.col("count") - 1).union(partners)
         counts = materialize(others.groupBy("class_id").agg(F.sum("count").alias("n_links")))
-        return join_lookup(self.members, counts, ["class_id"]).select(*self.members.columns, "n_links")
+        counted = join_lookup(self.members, counts, ["class_id"])
+        return counted.select(*self.members.columns, "n_links")
 
 
 def jaccard_join(
@@ -148,13 +149,16 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFra
     in_family = sets.rows.where(F.col("family").isNotNull())
     classes = materialize(in_family.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
     originals = join_lookup(sets.rows.drop("shingles"), classes, ["digest"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
     )
-    copied = originals.withColumnRenamed("doc_id", "keep_id").join(copies.select("keep_id").distinct(), "keep_id")
+    copied = copies.select("keep_id").distinct()
+    copied = materialize(originals.withColumnRenamed("doc_id", "keep_id").join(copied, "keep_id"))
     # Texts without words are copies of each other, but are not linked.
     own_class = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
     members = originals.union(
-        join_lookup(copies, materialize(copied), ["keep_id"]).select("doc_id", "n_shingles", own_class)
+        join_lookup(copies, copied, ["keep_id"]).select("doc_id", "n_shingles", own_class)
     )
     firsts = classes.select(F.col("class_id").alias("doc_id"))
     return members, join_lookup(in_family.drop("digest"), firsts, ["doc_id"], "left_semi")
@@ -228,11 +232,12 @@ def _tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     own = F.struct("group", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
     theirs = F.struct(F.col("other.group").alias("group"), "block")
+    tile = F.struct(F.least(own, theirs).alias("a"), F.greatest(own, theirs).alias("b"))
     return (
         join_lookup(sets, materialize(plans), keys)
         .withColumn("other", F.explode("others"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
-        .withColumn("tile", F.struct(F.least(own, theirs).alias("a"), F.greatest(own, theirs).alias("b")))
+        .withColumn("tile", tile)
         .withColumn("side", F.when(own != theirs, own < theirs))
     )
 
