@@ -176,23 +176,26 @@ def _parcels(segments: Segments, layout: Layout, splitters: np.ndarray) -> pa.Re
         {
             "bucket": pa.array(bucket[order[starts]], pa.int32()),
             "count": pa.array(map(len, parts), pa.int32()),
-            "data": pa.array([_packed(segments.take(part)) for part in parts], pa.binary()),
+            "data": pa.array([_packed(segments.take(part), layout) for part in parts], pa.binary()),
         }
     )
 
 
-def _packed(segments: Segments) -> bytes:
-    """Numbers are stored byte plane by byte plane, and ids as differences, to compress well."""
-    numbers = np.column_stack([np.diff(segments.doc_ids, prepend=0), segments.offsets])
-    data = segments.rows.tobytes() + numbers.view(np.uint8).T.tobytes()
-    return pa.Codec("zstd", 3).compress(data, asbytes=True)
+def _packed(segments: Segments, layout: Layout) -> bytes:
+    """The numbers, byte plane by byte plane so that they compress well, and then the bare texts."""
+    numbers = np.column_stack([np.diff(segments.doc_ids, prepend=0), segments.offsets + layout.lead])
+    planes = np.column_stack([segments.rows[:, -2:], numbers.view(np.uint8)]).T
+    parts = planes.tobytes(), segments.rows[layout.covered(*planes[:2])].tobytes()
+    return b"".join(pa.Codec("zstd", 3).compress(part, asbytes=True) for part in parts)
 
 
 def _unpacked(count: int, data: bytes, layout: Layout) -> Segments:
-    raw = np.frombuffer(pa.decompress(data, count * (layout.width + 16), "zstd"), np.uint8)
-    rows, planes = np.split(raw, [count * layout.width])
-    steps, offsets = planes.reshape(16, count).T.copy().view(np.int64).T
-    return Segments(rows.reshape(count, layout.width), np.cumsum(steps), offsets)
+    raw = np.frombuffer(pa.input_stream(pa.py_buffer(data), "zstd").read(), np.uint8)
+    planes = raw[: 18 * count].reshape(18, count)
+    rows = np.zeros((count, layout.width), np.uint8)
+    rows[layout.covered(*planes[:2])], rows[:, -2:] = raw[planes.size :], planes[:2].T
+    steps, offsets = planes[2:].T.copy().view(np.int64).T
+    return Segments(rows, np.cumsum(steps), offsets - layout.lead)
 
 
 def _repeats_in_bucket(

@@ -39,6 +39,12 @@ class Layout(NamedTuple):
     def width(self) -> int:
         return self.lead + self.window + 2
 
+    def covered(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """For rows with these first and last windows, which of their bytes are text."""
+        columns, numbers = np.arange(self.width), np.arange(self.lead + 1)[:, None]
+        from_first, to_last = columns >= numbers, columns < numbers + self.window
+        return from_first.take(first, axis=0) & to_last.take(last, axis=0)
+
 
 class Segments(NamedTuple):
     """The ``rows``, their documents, and the offset in the document of each row's window 0."""
@@ -74,13 +80,11 @@ def segments_of(texts: Iterable[tuple[int, bytes]], layout: Layout) -> Iterator[
         for doc_id, text in texts
         for start in range(0, len(text) - layout.window + 1, _PIECE_BYTES)
     )
-    columns = np.arange(layout.width)
-    numbers = np.arange(layout.lead + 1)[:, None]
-    from_first, to_last = columns >= numbers, columns < numbers + layout.window
-
     for chunk in in_chunks(pieces, lambda piece: len(piece[2]), _PIECE_BYTES):
         doc_ids, piece_offsets, parts = zip(*chunk)
-        data = np.frombuffer(b"".join([bytes(layout.lead), *parts, bytes(layout.width + 8)]), np.uint8)
+        data = np.frombuffer(
+            b"".join([bytes(layout.lead), *parts, bytes(layout.width + 8)]), np.uint8
+        )
         lengths = np.array([len(part) for part in parts])
         piece_starts = starts_of(lengths)
         starts = ranges(piece_starts, lengths - layout.window + 1)
@@ -91,7 +95,7 @@ def segments_of(texts: Iterable[tuple[int, bytes]], layout: Layout) -> Iterator[
         first = starts[firsts] - cores + layout.lead
         last = first + count - 1
         rows = sliding_window_view(data, layout.width)[cores]
-        rows *= from_first[first] & to_last[last]
+        rows *= layout.covered(first, last)
         rows[:, -2], rows[:, -1] = first, last
         piece = np.searchsorted(piece_starts, cores, "right") - 1
         offsets = cores - layout.lead + (np.array(piece_offsets) - piece_starts)[piece]
@@ -141,7 +145,8 @@ def multikey_ranks(strings: np.ndarray) -> np.ndarray:
         keys[middle] = words[rows[middle], np.repeat(np.minimum(depth + 1, depths - 1), equal)]
 
         begin = np.concatenate([begin, begin + less, begin + less + equal])
-        size, depth = np.concatenate([less, equal, greater]), np.concatenate([depth, depth + 1, depth])
+        size = np.concatenate([less, equal, greater])
+        depth = np.concatenate([depth, depth + 1, depth])
         done = (size <= 1) | (depth == depths)
         finished = np.repeat(done, size)
         ranks[rows[finished]] = np.repeat(begin[done], size[done])
