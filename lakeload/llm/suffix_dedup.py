@@ -7,8 +7,9 @@ Their windows are compared across the boundaries afterwards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,15 @@ from lakeload.llm.corpus import document_bytes
 from lakeload.llm.suffix_sort import Layout, Segments, has_earlier, multikey_ranks, segments_of
 from lakeload.operators.skew import join_lookup, shuffle_partitions
 from lakeload.settings import session_settings
-from lakeload.workspace import Stored, materialize
+from lakeload.sources.parquet_files import read_if_present, regrouped, write_parquet
+from lakeload.sources.storage import OwnFolder
+from lakeload.workspace import Stored, materialize, shared_folder
 
 SUFFIXES_PER_BUCKET = 2**18
 SAMPLES_PER_BUCKET = 64
-# Bounds the splitters and their sample. A corpus that needs more buckets is sorted in waves.
-MAX_BUCKETS = 2**14
+# Bounds the splitters and their sample, and keeps parcels large enough to compress.
+MAX_BUCKETS = 2**13
+_PARCEL_SEGMENTS = 2**19
 _WINDOW_SEGMENTS = 2**13
 # Both sides keep the buffers of the largest Arrow batch that they have seen.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**22}
@@ -33,6 +37,13 @@ _FOUND_SCHEMA = "doc_id bigint, start bigint, end bigint, window binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
+class _Suffixes(NamedTuple):
+    """Some ``rows``, and how a task can ``read`` segments from them."""
+
+    rows: DataFrame
+    read: Callable[[Iterator[tuple]], Iterator[Segments]]
+
+
 def remove_repeats(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_bytes: int = 50
 ) -> DataFrame:
@@ -76,19 +87,8 @@ def _outside(text: Column, spans: Column) -> Column:
 
 def _repeated_ranges(texts: DataFrame, layout: Layout) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of ranges, which may overlap, that cover the repeats."""
-    sample = _sample_cores(texts, layout)
-    buckets = math.ceil(sample.count / SAMPLES_PER_BUCKET)
-    waves = max(1, math.ceil(buckets / MAX_BUCKETS))
-    buckets = min(MAX_BUCKETS, max(shuffle_partitions(texts), math.ceil(buckets / waves)))
-
-    found = []
-    for wave in range(waves):
-        cores = sample.rows.where(F.pmod("hash", F.lit(waves)) == wave)
-        splitters = _splitters(cores, buckets, layout, waves)
-        found.append(materialize(_sort_wave(texts, layout, splitters, wave, waves)).rows)
-    sample.release()
-
-    found = reduce(DataFrame.union, found)
+    suffixes = _Suffixes(texts, lambda rows: segments_of(rows, layout))
+    found = reduce(DataFrame.union, _sorted(suffixes, layout, np.zeros(0, f"S{layout.core}"), 1))
     at_boundaries = found.where(F.col("window").isNotNull())
     earliest = materialize(at_boundaries.groupBy("window").agg(F.min("doc_id").alias("earliest")))
     across = join_lookup(at_boundaries, earliest, ["window"]).where("doc_id > earliest")
@@ -96,78 +96,98 @@ def _repeated_ranges(texts: DataFrame, layout: Layout) -> DataFrame:
     return found.where(F.col("window").isNull()).select(columns).union(across.select(columns))
 
 
-def _core_hashes(segments: Segments, layout: Layout) -> np.ndarray:
-    """A number below ``2 ** 63`` for each core, which decides its wave."""
-    weights = scramble(np.arange(1, layout.core + 1, dtype=np.uint64))
-    return (scramble(segments.rows[:, layout.lead : layout.window] @ weights) >> 1).astype(np.int64)
+def _sorted(
+    suffixes: _Suffixes, layout: Layout, outer: np.ndarray, level: int
+) -> Iterator[DataFrame]:
+    """The repeated ranges within buckets, and with their bytes the windows still in doubt.
+
+    Suffixes that need too many buckets are first dealt into stored ranges, in the same way, and
+    each range is then sorted by itself. ``outer`` are the splitters around the present range.
+    """
+    spark = suffixes.rows.sparkSession
+    sample = _sample_cores(suffixes, layout)
+    buckets = math.ceil(sample.count / SAMPLES_PER_BUCKET)
+    fits = buckets <= MAX_BUCKETS
+    parts = max(shuffle_partitions(sample.rows), buckets) if fits else 2 * buckets // MAX_BUCKETS
+    splitters = _splitters(sample, min(parts, MAX_BUCKETS), layout)
+    sample.release()
+    parcels = _dealt(suffixes, layout, splitters, level)
+
+    def unpack(rows: Iterator[tuple]) -> Iterator[Segments]:
+        return (_unpacked(count, data, layout) for count, data in rows)
+
+    if fits:
+        boundaries = spark.sparkContext.broadcast(np.append(splitters, outer))
+
+        def sort(batches):
+            if bucket := list(unpack(rows_in(batches))):
+                segments = Segments.joined(bucket)
+                bucket.clear()
+                yield from _repeats_in_bucket(segments, layout, boundaries.value)
 
+        by_bucket = parcels.repartitionById(len(splitters) + 1, F.col("bucket")).drop("bucket")
+        yield materialize(by_bucket.mapInArrow(sort, _FOUND_SCHEMA)).rows
+        return
 
-def _sample_cores(texts: DataFrame, layout: Layout) -> Stored:
-    """The ``core`` and ``hash`` of a fixed share of all suffixes, chosen by their place."""
-    every = np.uint64(max(1, SUFFIXES_PER_BUCKET // SAMPLES_PER_BUCKET))
+    folder = OwnFolder(spark, shared_folder(spark), "suffixes")
+    write_parquet(regrouped(parcels, ["bucket"]), folder.path, ["bucket"])
+    for part in range(len(splitters) + 1):
+        stored = read_if_present(spark, f"{folder.path}/bucket={part}", "count int, data binary")
+        around = np.append(outer, splitters[max(0, part - 1) : part + 1])
+        yield from _sorted(_Suffixes(stored, unpack), layout, around, level + 1)
+    folder.remove()
+
+
+def _place_hashes(segments: Segments, salt: int) -> np.ndarray:
+    """A number for each suffix that depends on where it is, and not on its bytes."""
+    documents = scramble(scramble(segments.doc_ids.view(np.uint64)) + np.uint64(salt))
+    return (scramble(documents + segments.offsets.view(np.uint64)) >> 1).astype(np.int64)
+
+
+def _sample_cores(suffixes: _Suffixes, layout: Layout) -> Stored:
+    """The ``core`` of a fixed share of all suffixes."""
+    every, read = max(1, SUFFIXES_PER_BUCKET // SAMPLES_PER_BUCKET), suffixes.read
 
     def draw(batches):
         drawn = (
-            segments.take(np.flatnonzero(_place_hashes(segments) % every == 0))
-            for segments in segments_of(rows_in(batches), layout)
+            segments.take(np.flatnonzero(_place_hashes(segments, 0) % every == 0)).cores(layout)
+            for segments in read(rows_in(batches))
         )
-        for chunk in in_chunks(drawn, lambda segments: len(segments.rows), 2**12):
-            segments = Segments.joined(chunk)
-            cores = pa.array(segments.cores(layout).tolist(), pa.binary())
-            yield pa.record_batch({"core": cores, "hash": _core_hashes(segments, layout)})
-
-    return materialize(texts.mapInArrow(draw, "core binary, hash bigint"))
+        for cores in in_chunks(drawn, len, 2**12):
+            yield pa.record_batch({"core": pa.array(np.concatenate(cores).tolist(), pa.binary())})
 
+    return materialize(suffixes.rows.mapInArrow(draw, "core binary"))
 
-def _place_hashes(segments: Segments) -> np.ndarray:
-    return scramble(scramble(segments.doc_ids.view(np.uint64)) + segments.offsets.view(np.uint64))
 
+def _splitters(sample: Stored, parts: int, layout: Layout) -> np.ndarray:
+    """The cores at which the parts end. A frequent core ends several."""
+    share = min(1.0, parts * SAMPLES_PER_BUCKET / max(1, sample.count))
+    cores = sample.rows.sample(share, seed=0).toArrow()["core"].to_pylist()
+    ordered, parts = np.sort(np.array(cores, f"S{layout.core}")), min(parts, len(cores))
+    return ordered[np.arange(1, parts) * len(cores) // max(1, parts)]
 
-def _splitters(sample: DataFrame, buckets: int, layout: Layout, waves: int) -> np.ndarray:
-    """The cores at which buckets end. A frequent core ends several."""
-    if waves > 1:
-        sample = sample.sample(min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, sample.count())), 0)
-    cores = np.sort(np.array(sample.select("core").toArrow()["core"].to_pylist(), f"S{layout.core}"))
-    buckets = min(buckets, len(cores))
-    return cores[np.arange(1, buckets) * len(cores) // max(1, buckets)]
 
-
-def _sort_wave(
-    texts: DataFrame, layout: Layout, splitters: np.ndarray, wave: int, waves: int
-) -> DataFrame:
-    """The repeated ranges within buckets, and with their bytes the windows still in doubt."""
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
+def _dealt(suffixes: _Suffixes, layout: Layout, splitters: np.ndarray, level: int) -> DataFrame:
+    """The suffixes in compressed parcels, each with its ``bucket`` and its ``count``."""
+    shared, read = suffixes.rows.sparkSession.sparkContext.broadcast(splitters), suffixes.read
 
     def deal(batches):
-        made = segments_of(rows_in(batches), layout)
-        if waves > 1:
-            made = (s.take(np.flatnonzero(_core_hashes(s, layout) % waves == wave)) for s in made)
-        for chunk in in_chunks(made, lambda segments: len(segments.rows), 2**19):
+        for chunk in in_chunks(read(rows_in(batches)), lambda s: len(s.rows), _PARCEL_SEGMENTS):
             segments = Segments.joined(chunk)
             chunk.clear()
-            yield _parcels(segments, layout, shared.value)
-
-    def sort(batches):
-        parcels = [_unpacked(count, data, layout) for _, count, data in rows_in(batches)]
-        if parcels:
-            segments = Segments.joined(parcels)
-            parcels.clear()
-            yield from _repeats_in_bucket(segments, layout, shared.value)
+            yield _parcels(segments, layout, shared.value, level)
 
-    return (
-        texts.mapInArrow(deal, "bucket int, count int, data binary")
-        .repartitionById(len(splitters) + 1, F.col("bucket"))
-        .mapInArrow(sort, _FOUND_SCHEMA)
-    )
+    return suffixes.rows.mapInArrow(deal, "bucket int, count int, data binary")
 
 
-def _parcels(segments: Segments, layout: Layout, splitters: np.ndarray) -> pa.RecordBatch:
-    """The segments of each bucket as one compressed value."""
+def _parcels(
+    segments: Segments, layout: Layout, splitters: np.ndarray, level: int
+) -> pa.RecordBatch:
     cores = segments.cores(layout)
     bucket = np.searchsorted(splitters, cores)
     tied = np.flatnonzero(np.append(splitters, b"")[bucket] == cores)
     choices = np.searchsorted(splitters, cores[tied], "right") - bucket[tied] + 1
-    bucket[tied] += (_place_hashes(segments.take(tied)) >> 32).astype(np.int64) % choices
+    bucket[tied] += _place_hashes(segments.take(tied), level) % choices
 
     order = np.argsort(bucket.astype(np.min_scalar_type(len(splitters))), kind="stable")
     starts = np.flatnonzero(changes(bucket[order]))
@@ -183,7 +203,9 @@ def _parcels(segments: Segments, layout: Layout, splitters: np.ndarray) -> pa.Re
 
 def _packed(segments: Segments, layout: Layout) -> bytes:
     """The numbers, byte plane by byte plane so that they compress well, and then the bare texts."""
-    numbers = np.column_stack([np.diff(segments.doc_ids, prepend=0), segments.offsets + layout.lead])
+    numbers = np.column_stack(
+        [np.diff(segments.doc_ids, prepend=0), segments.offsets + layout.lead]
+    )
     planes = np.column_stack([segments.rows[:, -2:], numbers.view(np.uint8)]).T
     parts = planes.tobytes(), segments.rows[layout.covered(*planes[:2])].tobytes()
     return b"".join(pa.Codec("zstd", 3).compress(part, asbytes=True) for part in parts)
@@ -199,7 +221,7 @@ def _unpacked(count: int, data: bytes, layout: Layout) -> Segments:
 
 
 def _repeats_in_bucket(
-    segments: Segments, layout: Layout, splitters: np.ndarray
+    segments: Segments, layout: Layout, boundaries: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes. Whole segments are settled first, and single windows only where needed."""
     ranks = multikey_ranks(np.roll(segments.rows, -layout.lead, axis=1))
@@ -213,7 +235,7 @@ def _repeats_in_bucket(
     cores = rest.cores(layout)
     run = np.cumsum(changes(cores)) - 1
     at_boundary = np.zeros(run[-1] + 1, bool)
-    at_boundary[[0, -1]] = np.isin(cores[[0, -1]], splitters)
+    at_boundary[[0, -1]] = np.isin(cores[[0, -1]], boundaries)
     has_rivals = np.bincount(run, has_earlier(run, rest.doc_ids)) > 0
     contested = np.flatnonzero((has_rivals | at_boundary)[run])
 

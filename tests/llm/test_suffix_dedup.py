@@ -52,7 +52,9 @@ def test_removal_is_that_of_brute_force(spark, texts, length):
 
 
 @pytest.mark.parametrize("max_buckets", [64, 16])
-def test_repeats_are_found_across_buckets_and_waves(spark, texts, monkeypatch, as_if_large, max_buckets):
+def test_repeats_are_found_across_buckets_and_ranges(
+    spark, texts, monkeypatch, as_if_large, max_buckets
+):
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_BUCKET", 128)
     monkeypatch.setattr(suffix_dedup, "MAX_BUCKETS", max_buckets)
     monkeypatch.setattr(suffix_dedup, "_WINDOW_SEGMENTS", 7)
