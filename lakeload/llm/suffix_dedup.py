@@ -239,14 +239,14 @@ def _repeats_in_bucket(
     has_rivals = np.bincount(run, has_earlier(run, rest.doc_ids)) > 0
     contested = np.flatnonzero((has_rivals | at_boundary)[run])
 
-    # Only suffixes of one core can share a window. A core with too many of them for one step is
-    # cut, and its windows are then compared across the cuts like those at a boundary.
-    for start in range(0, len(contested), _WINDOW_SEGMENTS):
-        step = contested[start : start + _WINDOW_SEGMENTS]
-        outside = contested[max(0, start - 1) : start + _WINDOW_SEGMENTS + 1]
-        neighbours = np.setdiff1d(outside[[0, -1]], step[[0, -1]])
-        open_ended = at_boundary[run[step]] | np.isin(run[step], run[neighbours])
-        yield from _repeated_windows(rest.take(step), open_ended, layout)
+    # Only suffixes of one core can share a window, so steps end between cores. A core that is too
+    # large for one step is cut, and its windows are compared afterwards like those at a boundary.
+    run, cuts = run[contested], np.arange(0, len(contested), _WINDOW_SEGMENTS)
+    is_large = np.bincount(run)[run] > _WINDOW_SEGMENTS
+    cuts = np.where(is_large[cuts], cuts, np.searchsorted(run, run[cuts]))
+    open_ended = at_boundary[run] | is_large
+    for step in np.split(np.arange(len(run)), np.unique(cuts))[1:]:
+        yield from _repeated_windows(rest.take(contested[step]), open_ended[step], layout)
 
 
 def _repeated_windows(
