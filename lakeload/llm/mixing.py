@@ -1,23 +1,18 @@
 """Drawing a training mix whose tokens follow target weights along a tree of groups."""
 
-import json
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.llm.budgets import divide_budgets, total_before
 from lakeload.llm.corpus import column, one_row_per_id
 from lakeload.operators.skew import join_lookup
-from lakeload.workspace import literal_rows, materialize
+from lakeload.workspace import Stored, literal_rows, materialize
 
-# The budgets are planned in one place, from one row per leaf.
-MAX_LEAVES = 200_000
-
-Path = tuple[str | None, ...]
+_WEIGHT_DIGITS = 9
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,8 +32,20 @@ class Level:
         if not all(0 <= weight < math.inf for weight in (self.default, *self.weights.values())):
             raise ValueError(f"the weights of {self.name} must be finite and not negative")
 
-    def weight(self, node: str | None) -> Fraction:
-        return Fraction(self.weights.get(node, self.default))
+    def weight(self, node: Column) -> Column:
+        """The node's weight as a whole number, to nine digits of the level's greatest weight."""
+        greatest = max([self.default, *self.weights.values()]) or 1
+        unit = 10.0 ** (math.ceil(math.log10(greatest)) - _WEIGHT_DIGITS)
+
+        def whole(weight: float) -> Column:
+            return F.lit(max(1, round(weight / unit)) if weight else 0).cast("bigint")
+
+        names = [name for name in self.weights if name is not None]
+        weights = F.array(*[whole(self.weights[name]) for name in names]).cast("array<bigint>")
+        listed = F.map_from_arrays(F.lit(names).cast("array<string>"), weights)
+        return F.when(node.isNull(), whole(self.weights.get(None, self.default))).otherwise(
+            F.coalesce(F.try_element_at(listed, node), whole(self.default))
+        )
 
 
 @dataclass(frozen=True)
@@ -54,43 +61,41 @@ class Mixture:
     max_epochs: int = 1
     seed: int = 0
 
+    def __post_init__(self):
+        if not self.levels or self.max_epochs < 1 or min(self.share, self.tokens or 0) < 0:
+            raise ValueError("a mix needs a level, an epoch and a size that is not negative")
+
 
 def word_count(text_column: str) -> Column:
     """Words between white space, as a measure of tokens that needs no tokenizer."""
     return F.regexp_count(column(text_column), F.lit(r"\S+"))
 
 
-def plan_budgets(available: Mapping[Path, int], mixture: Mixture) -> dict[Path, int]:
-    """The tokens to take from each leaf, given the tokens that each has.
+def plan_budgets(available: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the ``budget`` of each ``leaf``, a JSON array of its keys, given the ``tokens`` it has.
 
     A node divides its budget among its children by weight. What a child cannot supply within
     ``max_epochs`` goes to its siblings, and only what all of them together lack goes to the
     siblings of their parent. The budgets add up to the size of the mix, if the corpus allows.
+    Excluded leaves get no row. The tree may have any number of nodes on any level.
     """
-    levels = mixture.levels
-    capacity, children = defaultdict(int), defaultdict(dict)
-    for leaf in sorted(available, key=repr):
-        weights = [level.weight(node) for level, node in zip(levels, leaf)]
-        if all(weights):
-            for depth, weight in enumerate(weights):
-                capacity[leaf[: depth + 1]] += available[leaf] * mixture.max_epochs
-                children[leaf[:depth]][leaf[: depth + 1]] = weight
+    leaves = materialize(available, tokens=F.sum("tokens"))
+    path = F.from_json("leaf", "array<string>")
+    weights = [level.weight(path[depth]) for depth, level in enumerate(mixture.levels)]
+    included = leaves.rows.where(F.array_min(F.array(*weights)) > 0)
 
     size = mixture.tokens
-    budgets = {(): round(mixture.share * sum(available.values())) if size is None else size}
-    for _ in levels:
-        parents, budgets = budgets, {}
-        for parent, left in parents.items():
-            weights = children[parent]
-            weight_left = sum(weights.values())
-            # Those that run out first go first, so that the others share what they leave.
-            for child in sorted(weights, key=lambda node: capacity[node] / weights[node]):
-                budgets[child] = min(
-                    capacity[child], math.ceil(left * weights[child] / weight_left)
-                )
-                left -= budgets[child]
-                weight_left -= weights[child]
-    return budgets
+    if size is None:
+        size = round(mixture.share * (leaves.measures["tokens"] or 0))
+    budgets = literal_rows(available.sparkSession, [("[]", size)], "node string, budget bigint")
+    for depth, weight in enumerate(weights):
+        children = included.groupBy(
+            F.to_json(F.slice(path, 1, depth)).alias("parent"),
+            F.to_json(F.slice(path, 1, depth + 1)).alias("node"),
+            weight.alias("weight"),
+        ).agg((F.sum("tokens") * mixture.max_epochs).alias("capacity"))
+        budgets = divide_budgets(children, budgets, slices=math.isqrt(leaves.count) + 1)
+    return leaves.rows.join(budgets.withColumnRenamed("node", "leaf"), "leaf")
 
 
 def mix_schedule(
@@ -112,8 +117,7 @@ def mix_schedule(
         (word_count("text") if tokens is None else tokens).cast("bigint").alias("n_tokens"),
     )
     rows = one_row_per_id(materialize(counted).rows, "doc_id", "n_tokens").where("n_tokens > 0")
-    # The broadcast has at most MAX_LEAVES rows.
-    planned = rows.join(F.broadcast(_leaf_plans(rows, mixture)), "leaf")
+    planned = join_lookup(rows, _leaf_plans(rows, mixture), ["leaf"])
 
     use = ["doc_id", "leaf", "n_tokens", "epoch"]
     whole_epochs = (
@@ -143,20 +147,18 @@ def mix_documents(
     return join_lookup(rows, uses, ["doc_id"]).select(copies).select("row.*")
 
 
-def _leaf_plans(rows: DataFrame, mixture: Mixture) -> DataFrame:
+def _leaf_plans(rows: DataFrame, mixture: Mixture) -> Stored:
     """Each leaf's whole ``epochs``, the tokens of the ``rest``, and ``slices`` for its order."""
-    totals = rows.groupBy("leaf").agg(F.sum("n_tokens"), F.count("*"))
-    leaves = totals.limit(MAX_LEAVES + 1).collect()
-    if len(leaves) > MAX_LEAVES:
-        raise ValueError(f"the tree has more than {MAX_LEAVES} leaves")
-    budgets = plan_budgets({tuple(json.loads(leaf)): size for leaf, size, _ in leaves}, mixture)
-    plans = [
-        (leaf, *divmod(budgets.get(tuple(json.loads(leaf)), 0), size), math.isqrt(documents))
-        for leaf, size, documents in leaves
-    ]
-    return literal_rows(
-        rows.sparkSession, plans, "leaf string, epochs int, rest bigint, slices int"
+    available = rows.groupBy("leaf").agg(
+        F.sum("n_tokens").alias("tokens"), F.floor(F.sqrt(F.count("*"))).alias("slices")
+    )
+    plans = plan_budgets(available, mixture).select(
+        "leaf",
+        F.expr("budget div tokens").cast("int").alias("epochs"),
+        (F.col("budget") % F.col("tokens")).alias("rest"),
+        "slices",
     )
+    return materialize(plans)
 
 
 def _prefixes(planned: DataFrame, seed: int) -> DataFrame:
@@ -167,14 +169,11 @@ def _prefixes(planned: DataFrame, seed: int) -> DataFrame:
         .withColumn("turn", turn)
         .withColumn("slice", F.floor(F.col("turn") / 2**52 * F.col("slices")))
     )
-
-    def tokens_before(keys: list[str], order: list[str]) -> Column:
-        earlier = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("n_tokens").over(earlier))
-
-    slices = ordered.groupBy("leaf", "slice").agg(F.sum("n_tokens").alias("n_tokens"))
-    offsets = slices.select("leaf", "slice", tokens_before(["leaf"], ["slice"]).alias("offset"))
-    begins = F.col("offset") + tokens_before(["leaf", "slice"], ["turn", "doc_id"])
+    tokens = F.col("n_tokens")
+    slices = ordered.groupBy("leaf", "slice").agg(F.sum(tokens).alias("n_tokens"))
+    offset = total_before(tokens, ["leaf"], ["slice"]).alias("offset")
+    offsets = slices.select("leaf", "slice", offset)
+    begins = F.col("offset") + total_before(tokens, ["leaf", "slice"], ["turn", "doc_id"])
     return (
         ordered.join(offsets.hint("merge"), ["leaf", "slice"])
         .where(F.col("offset") < F.col("rest"))

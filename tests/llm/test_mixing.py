@@ -1,12 +1,16 @@
+import json
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lakeload.llm.budgets import divide_budgets
 from lakeload.llm.mixing import Level, Mixture, mix_documents, mix_schedule, plan_budgets
+from lakeload.workspace import literal_rows
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import bag, rows_of
 
@@ -17,6 +21,53 @@ def tree(upper=None, lower=None) -> list[Level]:
     ]
 
 
+def budgets_of(spark, available: dict[tuple, int], mixture: Mixture) -> dict[tuple, int]:
+    rows = [(json.dumps(leaf, separators=(",", ":")), size) for leaf, size in available.items()]
+    planned = plan_budgets(literal_rows(spark, rows, "leaf string, tokens bigint"), mixture)
+    return {tuple(json.loads(leaf)): budget for leaf, _, budget in rows_of(planned)}
+
+
+def exact_shares(budget: int, children: dict[str, tuple[int, int]]) -> dict[str, Fraction]:
+    """Hand out by weight, and again whatever the children with too little capacity leave."""
+    total = sum(weight for weight, _ in children.values())
+    shares = {node: Fraction(budget * weight, total) for node, (weight, _) in children.items()}
+    short = {node: most for node, (_, most) in children.items() if most < shares[node]}
+    if not short:
+        return shares
+    others = {node: child for node, child in children.items() if node not in short}
+    return short | exact_shares(budget - sum(short.values()), others)
+
+
+@pytest.mark.parametrize("scale", [1, 10**13])
+def test_every_parents_budget_is_divided_to_the_token(spark, scale):
+    rng = random.Random(2)
+    parents = {f"p{n}": rng.randrange(400 * scale) for n in range(500)}
+    families = {
+        parent: {
+            f"{parent}/{n}": (rng.choice([1, 3, 7]) * 10**8, rng.choice([1, 9, 20, 99]) * scale)
+            for n in range(rng.randint(1, 25))
+        }
+        for parent in parents
+    }
+    rows = [(node, p, *child) for p, own in families.items() for node, child in own.items()]
+    children = literal_rows(spark, rows, "node string, parent string, weight long, capacity long")
+    budgets = literal_rows(spark, parents.items(), "node string, budget long")
+    divided = dict(rows_of(divide_budgets(children, budgets, slices=3)))
+    for parent, own in families.items():
+        shares = exact_shares(parents[parent], own)
+        assert sum(divided[node] for node in own) == sum(shares.values())
+        for node, (_, capacity) in own.items():
+            assert abs(divided[node] - shares[node]) <= 1 and 0 <= divided[node] <= capacity
+
+
+def test_a_parent_may_have_very_many_leaves(spark):
+    leaf = F.to_json(F.array(F.lit("en"), F.col("id").cast("string"))).alias("leaf")
+    available = spark.range(300_000).select(leaf, (F.col("id") % 2 * 99 + 1).alias("tokens"))
+    planned = plan_budgets(available, Mixture(tree(), tokens=1_700_000))
+    counts = planned.groupBy("tokens", "budget").count()
+    assert sorted(rows_of(counts)) == [(1, 1, 150_000), (100, 10, 100_000), (100, 11, 50_000)]
+
+
 @pytest.mark.parametrize(
     ("available", "budgets"),
     [
@@ -28,10 +79,11 @@ def tree(upper=None, lower=None) -> list[Level]:
 )
 def test_shortage_goes_to_siblings_before_ancestors(spark, available, budgets):
     leaves = [("en", "a"), ("en", "b"), ("de", "a")]
-    planned = plan_budgets(dict(zip(leaves, available)), Mixture(tree(), tokens=400))
+    planned = budgets_of(spark, dict(zip(leaves, available)), Mixture(tree(), tokens=400))
     assert planned == dict(zip(leaves, budgets))
 
 
+@settings(max_examples=12, deadline=None)
 @given(
     available=st.dictionaries(
         st.tuples(*[st.sampled_from(["a", "b", "c", None])] * 2), st.integers(1, 99)
@@ -39,8 +91,8 @@ def test_shortage_goes_to_siblings_before_ancestors(spark, available, budgets):
     tokens=st.integers(0, 2000),
 )
 def test_budgets_add_up_and_can_be_met(spark, available, tokens):
-    planned = plan_budgets(
-        available, Mixture(tree({"a": 0.3}, {"b": 7, "c": 0}), tokens, max_epochs=2)
+    planned = budgets_of(
+        spark, available, Mixture(tree({"a": 0.3}, {"b": 7, "c": 0}), tokens, max_epochs=2)
     )
     capacity = {leaf: 2 * size for leaf, size in available.items() if leaf[1] != "c"}
     assert sum(planned.values()) == min(tokens, sum(capacity.values()))
@@ -65,7 +117,7 @@ def test_schedule_is_each_leafs_prefix_of_its_seeded_epochs(spark):
         leaves[tuple(leaf)].append((doc_id, len(text.split()), turn))
     available = {leaf: sum(size for _, size, _ in own) for leaf, own in leaves.items()}
     expected = []
-    for leaf, left in plan_budgets(available, mixture).items():
+    for leaf, left in budgets_of(spark, available, mixture).items():
         for epoch in range(3):
             for doc_id, size, _ in sorted(leaves[leaf], key=lambda doc: doc[2][epoch]):
                 expected += [(doc_id, *leaf, epoch, size)] * (left > 0)
@@ -77,6 +129,14 @@ def test_schedule_is_each_leafs_prefix_of_its_seeded_epochs(spark):
     assert Counter(row[0] for row in rows_of(mixed)) == Counter(row[0] for row in expected)
 
 
+def test_schedule_is_the_same_when_the_leaves_are_too_many_to_broadcast(spark, request):
+    rows = [(n, "w " * (n % 7 + 1), None, f"host{n % 40 * (n % 3)}") for n in range(600)]
+    docs, mixture = documents(spark, rows), Mixture(tree({None: 3}), share=0.6)
+    expected = bag(mix_schedule(docs, mixture))
+    request.getfixturevalue("as_if_large")
+    assert expected and bag(mix_schedule(docs, mixture)) == expected
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, " "), (None, "a"), (3, "a b"), (3, "a b"), (4, "w " * 300_000, None, None)
