@@ -15,9 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lakeload.functions.fields import quoted
+from lakeload.settings import session_settings
 from lakeload.sources.storage import OwnFolder
 
 _BYTES_PER_VALUE = 16
+# Spark would keep a finished step's shuffle files until its plan happens to be garbage-collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +55,7 @@ class Stored:
 
 
 def materialize(df: DataFrame, **measures: Column) -> Stored:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once, cut its lineage and free the disk that its shuffles took.
 
     The row count, an upper estimate of the size in memory and the aggregates in ``measures``
     come from the same pass, so that the caller can choose a plan by facts.
@@ -67,7 +70,8 @@ def materialize(df: DataFrame, **measures: Column) -> Stored:
         *[measure.alias(name) for name, measure in measures.items()],
     )
     folder = OwnFolder(spark, shared_folder(spark), "step")
-    observed.write.parquet(folder.path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        observed.write.parquet(folder.path)
     folder.remove_at_exit()
     found = dict(observation.get)
     return Stored(
