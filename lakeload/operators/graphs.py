@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.skew import can_broadcast, join_lookup
-from lakeload.workspace import Stored, materialize
+from lakeload.workspace import Stored, materialize, temporary_steps
 
 _JUMPS_PER_PASS = 3
 
@@ -48,6 +48,11 @@ def connected_groups(links: DataFrame) -> Stored:
     Roots themselves are not listed. In each pass every node joins its least neighbour and the
     resulting trees shrink to single nodes, which at least halves the linked nodes in two passes.
     """
+    with temporary_steps() as keep:
+        return keep(_contract(links))
+
+
+def _contract(links: DataFrame) -> Stored:
     remaining = materialize(_distinct_links(links))
     passes = []
     while remaining.count:

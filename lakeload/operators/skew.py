@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakeload.workspace import Stored
 
 BROADCAST_BYTES = 64 * 1024**2
-HOT_SHARE = 0.001
+# The smallest share of the rows by which Spark can look for frequent keys.
+_LEAST_HOT_SHARE = 1e-4
 COPIES_PER_TASK = 1_000_000
 
 
@@ -34,11 +35,12 @@ def join_lookup(
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
 
-    # One pass without a shuffle finds all hot keys, in a list of at most 1 / HOT_SHARE hashes.
-    key = F.xxhash64(*on)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).collect()[0][0]
+    # A key is hot if it would fill half a task. One pass without a shuffle finds them all, in a
+    # list of at most 1 / share hashes.
+    key, salts = F.xxhash64(*on), shuffle_partitions(rows)
+    share = max(_LEAST_HOT_SHARE, 0.5 / salts)
+    hot_keys = rows.select(key.alias("key")).freqItems(["key"], share).collect()[0][0]
     is_hot = key.isin(hot_keys)
-    salts = shuffle_partitions(rows)
     # The task number splits even identical rows and, unlike a random salt, survives a retry.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

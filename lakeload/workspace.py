@@ -4,7 +4,9 @@ Intermediate results are written there as Parquet, so they outlive any executor.
 """
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -20,7 +22,8 @@ from lakeload.sources.storage import OwnFolder
 
 _BYTES_PER_VALUE = 16
 # Spark would keep a finished step's shuffle files until its plan happens to be garbage-collected.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TEMPORARY: ContextVar[list[OwnFolder]] = ContextVar("temporary_steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,7 +73,8 @@ def materialize(df: DataFrame, **measures: Column) -> Stored:
         *[measure.alias(name) for name, measure in measures.items()],
     )
     folder = OwnFolder(spark, shared_folder(spark), "step")
-    with session_settings(spark, _FREE_SHUFFLES):
+    _TEMPORARY.get([]).append(folder)
+    with session_settings(spark, FREE_SHUFFLES):
         observed.write.parquet(folder.path)
     folder.remove_at_exit()
     found = dict(observation.get)
@@ -83,6 +87,28 @@ def materialize(df: DataFrame, **measures: Column) -> Stored:
     )
 
 
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[Stored], Stored]]:
+    """Release all that is materialized within the block when the block ends, however it ends.
+
+    The function that it yields spares a result, which then belongs to the enclosing block.
+    """
+    outer, made = _TEMPORARY.get([]), []
+
+    def keep(result: Stored) -> Stored:
+        made.remove(result.folder)
+        outer.append(result.folder)
+        return result
+
+    token = _TEMPORARY.set(made)
+    try:
+        yield keep
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """An upper estimate of the memory that a value takes, with all that is nested in it."""
     own = F.lit(_BYTES_PER_VALUE).cast("bigint")
