@@ -8,6 +8,9 @@ from lakeload.operators.skew import join_lookup
 from lakeload.sources.datasets import dataset_path
 from lakeload.workspace import materialize
 
+# A word of a lower-case text: digits, a to z and anything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, such as ``documents`` or ``labels``."""

@@ -1,28 +1,34 @@
 """Ready-made jobs: each operator applied to a whole table of a corpus folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages``
-(page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+(page_id, url), ``benchmark`` (text) and ``embeddings`` (vec_id, embedding), each as
+``<name>.parquet``.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.llm.clustering import cluster_vectors
 from lakeload.llm.corpus import read_corpus_table, utf8
 from lakeload.llm.exact_dedup import duplicate_groups
 from lakeload.llm.jaccard import similar_groups
 from lakeload.llm.language import identify_language, train_language_model
+from lakeload.llm.license_scan import scan_licenses
+from lakeload.llm.license_templates import FAMILY_NAMES
 from lakeload.llm.mixing import Level, Mixture, mix_schedule
 from lakeload.llm.pieces import sample_pieces
+from lakeload.llm.resampling import Features, resample
 from lakeload.llm.secret_scan import BASE_RULES, scan_for_secrets
 from lakeload.llm.suffix_dedup import remove_repeats
 from lakeload.llm.toxicity import score_toxicity, train_toxicity_model
 from lakeload.llm.url_filter import UrlRule, judge_urls
 from lakeload.llm.vector_search import build_index, search
 from lakeload.sources.storage import OwnFolder
-from lakeload.workspace import shared_folder
+from lakeload.workspace import literal_rows, shared_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -57,7 +63,10 @@ def training_levels() -> list[Level]:
 
 def piece_model_file(tokenizer_dir: str | None = None) -> str:
     """The vocabulary's file in ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}")
+    return os.path.join(folder, PIECE_MODEL)
 
 
 def sql_definition(name: str) -> str:
@@ -153,6 +162,48 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(docs, keep="largest").join(digests.hint("merge"), "doc_id")
 
 
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn by their likeness to the benchmark."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, 0.1, Features(longest=1, buckets=10_000), min_words=20, seed=2024)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster out of 40, with the inertias and a digest of the cluster's centroid."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = cluster_vectors(embeddings, clusters=40, dimensions=64, rounds=5, scale=256, seed=2)
+    inertias = dict(found.clusters().select("cluster", "inertia").collect())
+    total = sum(2**63 if inertia is None else inertia for inertia in inertias.values())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    clusters = literal_rows(
+        spark,
+        [(n, own, total if total < 2**63 else None, digests[n]) for n, own in inertias.items()],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string",
+    )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select(*found.members.columns, *clusters.columns[1:])
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, where it names the common families, and its best similarity."""
+    findings, families = F.col("findings"), [template.label for template in FAMILY_NAMES]
+    named = F.filter(findings, lambda found: found["label"].isin(families))
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("bigint").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(findings).alias("labels"),
+        F.coalesce(F.array_max(findings["similarity"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def _fold(folds: int) -> Column:
     """The fold of a document, which depends on nothing but its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "id row count hash keep_id kept score predicted family size label root blob place keys spans "
-    "leaf epoch n_tokens uses rule verdict host path lang_pred sample block _salt a.b"
+    "leaf epoch n_tokens uses rule verdict host path lang_pred sample block _salt a.b "
+    "weight rank range words n_words template findings cluster distance vector state"
 ).split()
 
 
@@ -40,6 +41,6 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "pages", "embeddings"):
+        for name in ("documents", "labels", "pages", "embeddings", "benchmark"):
             connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
         return connection.execute(sql).fetchall()
