@@ -1,12 +1,14 @@
 """Reading, identifying and filtering the rows of a corpus."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.fields import quoted
 from lakeload.operators.skew import join_lookup
 from lakeload.sources.datasets import dataset_path
-from lakeload.workspace import materialize
+from lakeload.workspace import materialize, temporary_steps
 
 # A word of a lower-case text: digits, a to z and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -46,17 +48,28 @@ def one_row_per_id(df: DataFrame, id_column: str, value_column: str) -> DataFram
     return join_lookup(rows, repeated, ["id"], "left_anti").unionByName(chosen).select("row.*")
 
 
-def document_bytes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id`` and ``text``, as bytes, with one row per id."""
-    texts = docs.select(
+def as_bytes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc_id`` and ``text``, as bytes, of every row."""
+    return docs.select(
         column(id_column).cast("bigint").alias("doc_id"), utf8(text_column).alias("text")
     )
-    return one_row_per_id(texts, "doc_id", "text")
 
 
-def without_ids(docs: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id is not in the single column of ``ids``."""
-    unwanted = materialize(ids.toDF("id"))
+def document_bytes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc_id`` and ``text``, as bytes, with one row per id."""
+    return one_row_per_id(as_bytes(docs, id_column, text_column), "doc_id", "text")
+
+
+def drop_documents(
+    docs: DataFrame, id_column: str, text_column: str, find: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One row of ``docs`` per id, unchanged, but for the ids that ``find`` returns for the texts.
+
+    All that ``find`` stores on the way is released.
+    """
+    docs = one_row_per_id(docs, id_column, text_column)
+    with temporary_steps() as keep:
+        unwanted = keep(materialize(find(as_bytes(docs, id_column, text_column)).toDF("id")))
     return join_lookup(_packed(docs, id_column), unwanted, ["id"], "left_anti").select("row.*")
 
 

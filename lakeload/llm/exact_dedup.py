@@ -5,9 +5,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.corpus import document_bytes, one_row_per_id, without_ids
+from lakeload.llm.corpus import document_bytes, drop_documents
 from lakeload.operators.skew import join_lookup
-from lakeload.workspace import Stored, materialize
+from lakeload.workspace import Stored, materialize, temporary_steps
 
 
 def content_hash(text: Column) -> Column:
@@ -20,15 +20,26 @@ def duplicate_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep: Literal["smallest", "largest"] = "smallest",
+    with_digest: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size`` and ``kept`` for every document.
 
     Documents are grouped by hash, and the bytes within each group of two or more are compared.
-    Copies collapse before every shuffle, so a group may be of any size.
+    Copies collapse before every shuffle, so a group may be of any size. ``with_digest`` adds
+    ``text_sha256``, from the same pass as the hash.
 
     Null and empty texts are copies of each other. Rows without an id are ignored, and rows that
     share an id count once, with their greatest text. No other column is read.
     """
+    with temporary_steps() as spare:
+        texts = document_bytes(docs, id_column, text_column)
+        return spare(materialize(groups_of_texts(texts, keep, with_digest))).rows
+
+
+def groups_of_texts(
+    texts: DataFrame, keep: Literal["smallest", "largest"] = "smallest", with_digest: bool = False
+) -> DataFrame:
+    """Like :func:`duplicate_groups`, for a ``doc_id`` that is unique and a ``text`` in bytes."""
     keeper = {"smallest": F.min, "largest": F.max}[keep]
 
     def by_bytes(rows: DataFrame) -> DataFrame:
@@ -36,8 +47,8 @@ def duplicate_groups(
             keeper("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
 
-    texts = document_bytes(docs, id_column, text_column)
-    texts = texts.withColumn("hash", content_hash(F.col("text")))
+    digest = {"text_sha256": F.sha2("text", 256)} if with_digest else {}
+    texts = texts.withColumns({"hash": content_hash(F.col("text")), **digest})
     hashes = materialize(texts.drop("text")).rows
     suspects = join_lookup(texts, _repeated_hashes(hashes), ["hash"], "left_semi")
     groups = materialize(by_bytes(suspects).drop("text"))
@@ -59,6 +70,7 @@ def duplicate_groups(
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (keep_id == F.col("doc_id")).alias("kept"),
+        *digest,
     )
 
 
@@ -66,9 +78,11 @@ def drop_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Of each text the row with the smallest id, with all its columns."""
-    docs = one_row_per_id(docs, id_column, text_column)
-    groups = duplicate_groups(docs, id_column, text_column)
-    return without_ids(docs, id_column, groups.where(~F.col("kept")).select("doc_id"))
+
+    def copies(texts: DataFrame) -> DataFrame:
+        return groups_of_texts(texts).where(~F.col("kept")).select("doc_id")
+
+    return drop_documents(docs, id_column, text_column, copies)
 
 
 def _repeated_hashes(rows: DataFrame) -> Stored:

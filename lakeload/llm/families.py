@@ -7,7 +7,7 @@ Nothing is lost, whatever the order. Parts with many rare shingles go first, whi
 the documents that share only a phrase or a boilerplate passage.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -23,12 +23,14 @@ from lakeload.workspace import Stored, materialize
 COUNTERS = 2**20
 SIGNATURES_PER_TASK = 2**21
 _RARE = 255
+_PARCEL_SCHEMA = "task int, keys binary, ids binary"
 
 
-def families(texts: DataFrame, width: int, threshold: Fraction) -> Stored:
-    """``doc_id`` and ``family``, its smallest id, for the documents that have a possible partner.
+def families(texts: DataFrame, width: int, threshold: Fraction) -> tuple[Stored, DataFrame]:
+    """The ``family``, its smallest id, of each ``doc_id`` with a possible partner, and all sizes.
 
-    ``texts`` has ``doc_id`` and ``text``. The founder of a family is listed too.
+    ``texts`` has ``doc_id`` and ``text``. The founder of a family is listed too. The ``size`` of
+    every set travels with the signatures, so a text without a family need not be read again.
     """
 
     def count_shingles(rows, table):
@@ -44,27 +46,68 @@ def families(texts: DataFrame, width: int, threshold: Fraction) -> Stored:
 
     def post(batches):
         signed = (
-            (doc_id, signatures(shingles, rarity.value, threshold))
+            (doc_id, len(shingles), signatures(shingles, rarity.value, threshold))
             for doc_id, shingles in with_shingles(rows_in(batches), width)
         )
-        for chunk in in_chunks(signed, lambda row: len(row[1]), SIGNATURES_PER_TASK // 2):
-            yield _parcels(chunk, tasks)
+        for chunk in in_chunks(signed, lambda row: len(row[2]), SIGNATURES_PER_TASK // 2):
+            ids, sizes, keys = zip(*chunk)
+            parcels = _dealt(*_sent_once(ids, keys), tasks)
+            yield parcels.append_column("are_sizes", pa.repeat(False, len(parcels)))
+            packed = [[np.array(values, np.int64).tobytes()] for values in (sizes, ids)]
+            task = pa.array([ids[0] % tasks], pa.int32())
+            yield pa.record_batch([task, *packed, [True]], ["task", "keys", "ids", "are_sizes"])
 
     def match(batches):
-        parcels = [(keys, ids) for _, keys, ids in rows_in(batches)]
-        keys = np.frombuffer(b"".join(keys for keys, _ in parcels), np.uint64)
-        ids = np.frombuffer(b"".join(ids for _, ids in parcels), np.int64)
-        yield pa.record_batch(list(_sharing(keys, ids)[1]), ["a", "b"])
+        parcels = list(rows_in(batches))
+        _, (a, b) = _sharing(*_opened(parcel for parcel in parcels if not parcel[-1]))
+        sizes, ids = _opened(parcel for parcel in parcels if parcel[-1])
+        yield pa.record_batch({"a": a, "b": b, "size": pa.nulls(len(a), pa.int64())})
+        yield pa.record_batch({"a": ids, "b": ids, "size": sizes.view(np.int64)})
 
-    links = (
+    matched = materialize(
         texts.select("doc_id", "text")
-        .mapInArrow(post, "task int, keys binary, ids binary")
+        .mapInArrow(post, f"{_PARCEL_SCHEMA}, are_sizes boolean")
         .repartitionById(tasks, F.col("task"))
-        .mapInArrow(match, "a bigint, b bigint")
-    )
-    groups = connected_groups(links).rows
+        .mapInArrow(match, "a bigint, b bigint, size bigint")
+    ).rows
+    rarity.destroy()
+    groups = connected_groups(matched).rows
     founders = groups.select("root").distinct().select("root", "root")
-    return materialize(groups.union(founders).toDF("doc_id", "family"))
+    sizes = matched.where(F.col("size").isNotNull()).select(F.col("a").alias("doc_id"), "size")
+    return materialize(groups.union(founders).toDF("doc_id", "family")), sizes
+
+
+def private_shingles(sets: DataFrame, total: int) -> Stored:
+    """For each ``doc_id`` how many of its ``shingles`` are ``private``: in no other of the sets.
+
+    Those with none are not listed. ``total`` is the number of all shingles. A task sends on two
+    holders of a shingle at most, which is enough to tell that it is shared.
+    """
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, total // SIGNATURES_PER_TASK)
+
+    def post(batches):
+        for chunk in in_chunks(rows_in(batches), lambda row: len(row[1]), SIGNATURES_PER_TASK):
+            ids, arrays = zip(*chunk)
+            keys = np.frombuffer(b"".join(arrays), np.uint64)
+            order = np.argsort(keys)
+            firsts = changes(keys[order])
+            sent = np.sort(order[firsts | np.append(False, firsts[:-1])])
+            yield _dealt(keys[sent], np.repeat(ids, [len(a) // 8 for a in arrays])[sent], tasks)
+
+    def count(batches):
+        keys, ids = _opened(rows_in(batches))
+        order = np.argsort(keys)
+        firsts = changes(keys[order])
+        alone = order[firsts & np.append(firsts, True)[1:]]
+        yield pa.record_batch(list(np.unique(ids[alone], return_counts=True)), ["doc_id", "private"])
+
+    counts = (
+        sets.select("doc_id", "shingles")
+        .mapInArrow(post, _PARCEL_SCHEMA)
+        .repartitionById(tasks, F.col("task"))
+        .mapInArrow(count, "doc_id bigint, private bigint")
+    )
+    return materialize(counts.groupBy("doc_id").agg(F.sum("private").alias("private")))
 
 
 def signatures(shingles: np.ndarray, rarity: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -110,19 +153,30 @@ def _sharing(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, Iterable[np
     return order[starts], (a[distinct], b[distinct])
 
 
-def _parcels(signed: list[tuple[int, np.ndarray]], tasks: int) -> pa.RecordBatch:
-    """Signatures with their ids, packed for the ``task`` that will match them.
+def _sent_once(
+    doc_ids: Sequence[int], signed: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The documents' signatures, and an id for each.
 
     A signature is sent once, however many of these documents have it, so none can swamp a task.
     The links among those documents travel as signatures of their own, which only both ends have.
     """
-    keys = np.concatenate([keys for _, keys in signed])
-    ids = np.repeat([doc_id for doc_id, _ in signed], [len(keys) for _, keys in signed])
+    keys, ids = np.concatenate(signed), np.repeat(doc_ids, [len(own) for own in signed])
     once, (a, b) = _sharing(keys, ids)
     once.sort()
-    private = scramble(scramble(~a.view(np.uint64)) + b.view(np.uint64))
-    keys, ids = np.concatenate([keys[once], private, private]), np.concatenate([ids[once], a, b])
+    links = scramble(scramble(~a.view(np.uint64)) + b.view(np.uint64))
+    return np.concatenate([keys[once], links, links]), np.concatenate([ids[once], a, b])
+
+
+def _opened(parcels: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of the parcels, and their ids."""
+    parcels = list(parcels)
+    keys, ids = (b"".join(parcel[place] for parcel in parcels) for place in (1, 2))
+    return np.frombuffer(keys, np.uint64), np.frombuffer(ids, np.int64)
+
 
+def _dealt(keys: np.ndarray, ids: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """Keys with their ids, packed for the ``task`` that each key belongs to."""
     task = (scramble(keys) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
     order = np.argsort(task, kind="stable")
     starts = np.flatnonzero(changes(task[order]))

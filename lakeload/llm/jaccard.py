@@ -6,7 +6,9 @@ hashed bitmap, and the bits in which two bitmaps differ bound the overlap from a
 that pass this bound have their sorted arrays intersected.
 
 Tiles are laid within families (see ``families``), which loses no pair and keeps the work far from
-all pairs. Shingles are compared by 64-bit hashes.
+all pairs. In a crowded family, such as the pages of one template, each set's private shingles are
+counted first. They limit how large a partner it can have, and tiles beyond that are not laid.
+Shingles are compared by 64-bit hashes.
 """
 
 import math
@@ -21,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import in_chunks, rows_in
-from lakeload.llm.corpus import document_bytes, one_row_per_id, without_ids
-from lakeload.llm.exact_dedup import duplicate_groups
-from lakeload.llm.families import families
+from lakeload.llm.corpus import document_bytes, drop_documents
+from lakeload.llm.exact_dedup import groups_of_texts
+from lakeload.llm.families import families, private_shingles
 from lakeload.llm.shingles import with_shingles
 from lakeload.operators.graphs import connected_groups
 from lakeload.operators.skew import can_broadcast, join_lookup, shuffle_partitions
-from lakeload.workspace import Stored, materialize
+from lakeload.workspace import Stored, materialize, temporary_steps
 
 # A block of a tile holds about this many sets, or fewer if they have this many shingles.
 BLOCK_SETS = 512
@@ -74,9 +76,11 @@ def jaccard_join(
     rows that share an id count once, with their greatest text. No other column is read.
     """
     least = _exact(threshold)
-    members, sets = _classes(document_bytes(docs, id_column, text_column), width, least)
-    alone = sets.withColumns({"label": F.col("doc_id"), "camp": F.lit(_MIXED)})
-    return SimilarityJoin(members, materialize(_links(_tiles(alone, least), least, False)).rows)
+    with temporary_steps() as keep:
+        members, sets = _classes(document_bytes(docs, id_column, text_column), width, least)
+        sets = _with_reach(sets, _crowded(sets), least).withColumn("camp", F.lit(_MIXED))
+        links = _links(_tiles(sets, least), least, False)
+        return SimilarityJoin(keep(materialize(members)).rows, keep(materialize(links)).rows)
 
 
 def similar_groups(
@@ -92,17 +96,9 @@ def similar_groups(
     known to be connected are not compared, so a huge group of near copies costs about its size.
     """
     least = _exact(threshold)
-    members, sets = _classes(document_bytes(docs, id_column, text_column), width, least)
-    sets = sets.withColumn("label", F.col("doc_id"))
-
-    early = materialize(_links(_random_tiles(sets), least, True).select("a", "b"))
-    sets = _in_camps(sets, early)
-    late = _links(_tiles(sets, least), least, True).select("a", "b")
-
-    roots = connected_groups(early.rows.union(late)).select(F.col("node").alias("class_id"), "root")
-    return join_lookup(members, roots, ["class_id"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id")
-    )
+    with temporary_steps() as keep:
+        texts = document_bytes(docs, id_column, text_column)
+        return keep(materialize(_components(texts, width, least))).rows
 
 
 def drop_similar(
@@ -113,10 +109,25 @@ def drop_similar(
     threshold: float = 0.8,
 ) -> DataFrame:
     """Of each group of similar documents the row with the smallest id, with all its columns."""
-    docs = one_row_per_id(docs, id_column, text_column)
-    groups = similar_groups(docs, id_column, text_column, width, threshold)
-    others = groups.where(F.col("doc_id") != F.col("component_id"))
-    return without_ids(docs, id_column, others.select("doc_id"))
+
+    def others(texts: DataFrame) -> DataFrame:
+        groups = _components(texts, width, _exact(threshold))
+        return groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+
+    return drop_documents(docs, id_column, text_column, others)
+
+
+def _components(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    members, sets = _classes(texts, width, threshold)
+    crowded = _crowded(sets)
+    early = materialize(_links(_random_tiles(sets, crowded), threshold, True).select("a", "b"))
+    sets = _in_camps(_with_reach(sets, crowded, threshold), early)
+    late = _links(_tiles(sets, threshold), threshold, True).select("a", "b")
+
+    roots = connected_groups(early.rows.union(late)).select(F.col("node").alias("class_id"), "root")
+    return join_lookup(members, roots, ["class_id"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id")
+    )
 
 
 def _exact(threshold: float) -> Fraction:
@@ -137,18 +148,22 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFra
     def describe(batches):
         for chunk in in_chunks(with_shingles(rows_in(batches), width), lambda r: len(r[2]), 2**20):
             ids, family, sets = zip(*chunk)
-            kept = [None if f is None else shingles.tobytes() for f, shingles in zip(family, sets)]
-            digests = [data and xxhash.xxh3_128_digest(data) for data in kept]
+            kept = [shingles.tobytes() for shingles in sets]
+            digests = map(xxhash.xxh3_128_digest, kept)
             numbers = [pa.array(values, pa.int64()) for values in (ids, family, map(len, sets))]
             arrays = [*numbers, pa.array(digests, pa.binary()), pa.array(kept, pa.binary())]
             yield pa.record_batch(arrays, ["doc_id", "family", "size", "digest", "shingles"])
 
     texts, copies = _distinct_texts(texts)
-    related = join_lookup(texts, families(texts, width, threshold), ["doc_id"], "left")
-    sets = materialize(related.select("doc_id", "family", "text").mapInArrow(describe, _SET_SCHEMA))
-    in_family = sets.rows.where(F.col("family").isNotNull())
-    classes = materialize(in_family.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
-    originals = join_lookup(sets.rows.drop("shingles"), classes, ["digest"], "left").select(
+    kin, sizes = families(texts, width, threshold)
+    related = join_lookup(texts, kin, ["doc_id"]).select("doc_id", "family", "text")
+    with temporary_steps() as keep:
+        sets = materialize(related.mapInArrow(describe, _SET_SCHEMA)).rows
+        classes = materialize(sets.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
+        sets, is_first = join_lookup(sets, classes, ["digest"]), F.expr("doc_id = class_id")
+        twins = keep(materialize(sets.where(~is_first).select("doc_id", "class_id")))
+        firsts = keep(materialize(sets.where(is_first).drop("digest", "class_id")))
+    originals = join_lookup(sizes, twins, ["doc_id"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -160,13 +175,12 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFra
     members = originals.union(
         join_lookup(copies, copied, ["keep_id"]).select("doc_id", "n_shingles", own_class)
     )
-    firsts = classes.select(F.col("class_id").alias("doc_id"))
-    return members, join_lookup(in_family.drop("digest"), firsts, ["doc_id"], "left_semi")
+    return members, firsts.rows.withColumn("label", F.col("doc_id"))
 
 
 def _distinct_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first row of each text, and ``doc_id`` and ``keep_id`` of the copies."""
-    copies = materialize(duplicate_groups(texts).where(~F.col("kept")).select("doc_id", "keep_id"))
+    copies = materialize(groups_of_texts(texts).where(~F.col("kept")).select("doc_id", "keep_id"))
     distinct = join_lookup(texts, copies, ["doc_id"], "left_anti")
     # They are read three times, which should not mean three shuffles.
     return distinct if can_broadcast(copies) else materialize(distinct).rows, copies.rows
@@ -177,15 +191,32 @@ def _blocks() -> Column:
     return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
 
 
-def _random_tiles(sets: DataFrame) -> DataFrame:
+def _crowded(sets: DataFrame) -> Stored:
+    """Each ``family`` that needs several ``blocks``, measuring the ``shingles`` of them all."""
+    sized = sets.groupBy("family").agg(_blocks().alias("blocks"), F.sum("size").alias("size"))
+    crowded = materialize(sized.where(F.col("blocks") > 1), shingles=F.sum("size"))
+    return crowded.select("family", "blocks")
+
+
+def _with_reach(sets: DataFrame, crowded: Stored, threshold: Fraction) -> DataFrame:
+    """Add ``reach``: the size of the largest partner with which a set could meet the threshold."""
+    shareable = F.col("size")
+    if crowded.count:
+        crowd = join_lookup(sets, crowded, ["family"], "left_semi")
+        private = private_shingles(crowd, crowded.measures["shingles"])
+        sets = join_lookup(sets, private, ["doc_id"], "left")
+        shareable -= F.zeroifnull("private")
+    shared, whole = threshold.numerator, threshold.denominator
+    both_sizes = F.call_function("div", shareable * (whole + shared), F.lit(shared))
+    return sets.withColumn("reach", both_sizes - F.col("size"))
+
+
+def _random_tiles(sets: DataFrame, crowded: Stored) -> DataFrame:
     """Two random blocks for each set of a crowded family, each a tile of its own.
 
     They connect nearly all of a dense group for two copies of its sets.
     """
-    crowded = sets.groupBy("family").agg(_blocks().alias("blocks")).where(F.col("blocks") > 1)
-    draws = join_lookup(sets, materialize(crowded), ["family"]).withColumn(
-        "draw", F.explode(F.lit([0, 1]))
-    )
+    draws = join_lookup(sets, crowded, ["family"]).withColumn("draw", F.explode(F.lit([0, 1])))
     tile = F.struct("family", "draw", F.pmod(F.xxhash64("doc_id", "draw"), "blocks").alias("block"))
     return draws.withColumns({"tile": tile, "side": F.lit(None).cast("boolean")})
 
@@ -205,27 +236,36 @@ def _in_camps(sets: DataFrame, links: Stored) -> DataFrame:
 def _tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set once for every tile that its block is in, with its ``side`` of the tile.
 
-    Sets are grouped by family, size band and camp. Every two blocks of a family meet in one tile,
-    unless their sizes are too far apart or both are of the same camp. ``side`` is null in the
-    tile of a block with itself.
+    Sets are grouped by family, size band, camp and whether they are ``aloof``: able to link only
+    with a smaller set. Every two blocks of a family meet in one tile, unless their sizes are out of
+    reach, or both are of the same camp, or both are aloof. ``side`` is null in the tile of a block
+    with itself.
     """
+    size, reach, aloof = F.col("size"), F.col("reach"), F.col("aloof")
     # A band is a little wider than the ratio of sizes that a link can span.
-    band = F.floor(F.log("size") / math.log(1.001 / threshold))
-    sets = sets.withColumn("band", band)
-    keys = ["family", "band", "camp"]
-    groups = sets.groupBy(keys).agg(
-        F.min("doc_id").alias("group"), _blocks().alias("blocks"), F.count("*").alias("sets")
-    )
+    band = F.floor(F.log(size) / math.log(1.001 / threshold))
+    sets = sets.withColumns({"band": band, "aloof": reach < size})
+    keys = ["family", "band", "camp", "aloof"]
+    groups = materialize(
+        sets.groupBy(keys).agg(
+            F.min("doc_id").alias("group"),
+            _blocks().alias("blocks"),
+            F.count("*").alias("sets"),
+            F.min(size).alias("size"),
+            F.max(reach).alias("reach"),
+        )
+    ).rows
     others = groups.select(
         "family",
         F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band"),
-        F.struct("camp", "group", "blocks").alias("other"),
+        F.struct("camp", "aloof", "group", "blocks", size, reach).alias("other"),
     )
+    in_reach = (size <= F.col("other.reach")) & (F.col("other.size") <= reach)
     needless = (F.col("other.camp") == F.col("camp")) & (F.col("camp") != _MIXED)
     lonely = (F.col("other.group") == F.col("group")) & (F.col("sets") == 1)
     plans = (
         groups.join(others, ["family", "band"])
-        .where(~needless & ~lonely)
+        .where(in_reach & ~(aloof & F.col("other.aloof")) & ~needless & ~lonely)
         .groupBy(*keys, "group", "blocks")
         .agg(F.collect_list("other").alias("others"))
     )
@@ -236,6 +276,7 @@ def _tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         join_lookup(sets, materialize(plans), keys)
         .withColumn("other", F.explode("others"))
+        .where(in_reach)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
         .withColumn("tile", tile)
         .withColumn("side", F.when(own != theirs, own < theirs))

@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,5 +39,13 @@ def test_filter_keeps_one_row_of_each_text_and_all_its_columns(spark):
     ]
 
 
+def test_digest_is_that_of_the_text_that_counts(spark):
+    rows = [(1, "b"), (2, "a"), (2, "b"), (3, None), (4, "\u00e9")]
+    groups = duplicate_groups(documents(spark, rows), with_digest=True)
+    assert dict(rows_of(groups.select("doc_id", "text_sha256"))) == {
+        doc_id: hashlib.sha256((text or "").encode()).hexdigest() for doc_id, text in rows
+    }
+
+
 def test_empty_table(spark):
     assert rows_of(duplicate_groups(documents(spark, []))) == []

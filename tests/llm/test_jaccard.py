@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from lakeload.llm import families, jaccard
 from lakeload.llm.arrays import scramble
 from lakeload.llm.jaccard import drop_similar, jaccard_join, similar_groups, tile_links
+from lakeload.sources import storage
+from lakeload.workspace import shared_folder
 from tests.llm.support import documents, edited, prose, with_clashing_columns
 from tests.support import bag, rows_of
 
@@ -77,6 +79,40 @@ def test_join_has_every_link_once(spark, texts, monkeypatch):
     assert {d: n for d, (_, n) in members.items()} == {d: sum(d in p for p in links) for d in texts}
 
 
+def test_pages_of_one_template_cost_their_number(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
+    rng, tile_rows, compare = random.Random(3), [], jaccard._links
+    template = prose(rng, 170)
+
+    def counting(tiles, *options):
+        tile_rows[-1] += tiles.count()
+        return compare(tiles, *options)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    for pages in (400, 800):
+        texts = {n: f"{template} {prose(rng, 20)}" for n in range(pages)}
+        texts[pages] = edited(rng, texts[0], 1)
+        tile_rows.append(0)
+        groups = similar_groups(documents(spark, texts), width=4, threshold=0.85)
+        assert rows_of(groups.where("doc_id != component_id").drop("n_shingles")) == [(pages, 0)]
+    assert tile_rows[1] <= 2.1 * tile_rows[0] <= 2.1 * 4 * 400
+
+
+def test_private_shingles_rule_out_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
+    rng = random.Random(4)
+    template = prose(rng, 100).split()
+    texts = {n: f"{' '.join(template[n % 5 :])} {prose(rng, n % 23)}" for n in range(115)}
+    joined = jaccard_join(documents(spark, texts), width=4, threshold=0.85)
+    assert bag(joined.links.select("a", "b")) == bag(all_links(texts, 4, 85))
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark, texts):
+    before = set(storage.names_in(spark, shared_folder(spark)))
+    similar_groups(documents(spark, texts))
+    assert len(set(storage.names_in(spark, shared_folder(spark))) - before) == 1
+
+
 def test_threshold_is_met_by_equality(spark):
     words = [f"w{n}" for n in range(23)]
     texts = {1: " ".join(words), 2: " ".join(words[:20]), 3: " ".join(words[4:])}
