@@ -22,10 +22,16 @@ def divide_budgets(children: DataFrame, parents: DataFrame, slices: int) -> Data
     """
     children = children.withColumn("slice", F.pmod(F.xxhash64("node"), F.lit(slices)))
     cells = children.groupBy(*_KIND, "slice").count()
-    kinds = cells.groupBy(_KIND).agg(F.sum("count").alias("members"))
-    kinds = kinds.join(parents.withColumnRenamed("node", "parent"), "parent")
-    offset = total_before(F.col("count"), _KIND, ["slice"]).alias("offset")
-    offsets = cells.select(*_KIND, "slice", offset).join(_budgets_of_kinds(kinds), _KIND)
+    kinds = (
+        cells.withColumn("offset", total_before(F.col("count"), _KIND, ["slice"]))
+        .groupBy(_KIND)
+        .agg(
+            F.sum("count").alias("members"),
+            F.collect_list(F.struct("slice", "offset")).alias("slices"),
+        )
+        .join(parents.withColumnRenamed("node", "parent").hint("merge"), "parent")
+    )
+    offsets = _budgets_of_kinds(kinds).select(*_KIND, "members", "budget", F.inline("slices"))
 
     place = F.col("offset") + total_before(F.lit(1), [*_KIND, "slice"], ["node"])
     budget = _portion(F.col("budget"), F.col("place"), F.col("place") + 1, F.col("members"))
@@ -50,8 +56,10 @@ def _budgets_of_kinds(kinds: DataFrame) -> DataFrame:
     """
     weight, capacity, left, among = map(F.col, ("weight", "capacity", "left", "among"))
     weights, capacities = F.col("members") * weight, F.col("members") * capacity
-    order, siblings = [capacity / weight, weight, capacity], Window.partitionBy("parent")
-    in_turn = kinds.withColumns(
+    order = ["supply", weight, capacity]
+    in_order = Window.partitionBy("parent").orderBy(*order)
+    siblings = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_turn = kinds.withColumn("supply", capacity / weight).withColumns(
         {
             "left": F.col("budget") - total_before(capacities, ["parent"], order),
             "among": F.sum(weights).over(siblings) - total_before(weights, ["parent"], order),
@@ -60,7 +68,7 @@ def _budgets_of_kinds(kinds: DataFrame) -> DataFrame:
     short = _product(capacity, among) <= _product(weight, left)
     spare, sharing = (F.max(F.when(~short, value)).over(siblings) for value in (left, among))
     budget = F.when(short, capacities).otherwise(_portion(spare, among - weights, among, sharing))
-    return in_turn.select(*_KIND, "members", budget.alias("budget"))
+    return in_turn.withColumn("budget", budget)
 
 
 def _portion(total: Column, start: Column, end: Column, whole: Column) -> Column:

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from lakeload.llm.budgets import divide_budgets, total_before
 from lakeload.llm.corpus import column, one_row_per_id
 from lakeload.operators.skew import join_lookup
-from lakeload.workspace import Stored, literal_rows, materialize
+from lakeload.workspace import Stored, literal_rows, materialize, temporary_steps
 
+# Leaves that are put in order together, in one task.
+LEAVES_PER_SLICE = 2**17
 _WEIGHT_DIGITS = 9
+_SIZE_CLASSES_PER_DOUBLING = 4
+_USE = ["doc_id", "leaf", "epoch", "n_tokens"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,7 +98,8 @@ def plan_budgets(available: DataFrame, mixture: Mixture) -> DataFrame:
             F.to_json(F.slice(path, 1, depth + 1)).alias("node"),
             weight.alias("weight"),
         ).agg((F.sum("tokens") * mixture.max_epochs).alias("capacity"))
-        budgets = divide_budgets(children, budgets, slices=math.isqrt(leaves.count) + 1)
+        slices = leaves.count // LEAVES_PER_SLICE + 1
+        budgets = materialize(divide_budgets(children, budgets, slices)).rows
     return leaves.rows.join(budgets.withColumnRenamed("node", "leaf"), "leaf")
 
 
@@ -104,49 +109,88 @@ def mix_schedule(
     """One row per use of a document: ``doc_id``, a column per level, ``epoch`` and ``n_tokens``.
 
     A leaf is read in epochs, each in an order of its own that the seed fixes, until its budget is
-    spent. Documents are taken whole, so a leaf exceeds its budget by less than one of them. The
-    last epoch is cut by running totals over slices of its order; no leaf is sorted in one task.
+    spent. The last epoch is cut by running totals over slices of its order; no leaf is sorted in
+    one task. Documents are taken whole, so a leaf misses its budget by less than one of them, and
+    leaves round up and down in turn, so that many small ones still meet their weight together.
 
     ``tokens`` defaults to the words of ``text``. Documents without tokens or without an id are
-    never taken, and rows that share an id count once. A null key is a node like any other.
+    never taken, and of rows that share an id the one with most tokens counts. A null key is a node
+    like any other. A level whose name is taken by another column gets ``_`` appended to it.
     """
-    names = [level.name for level in mixture.levels]
-    counted = docs.select(
-        column(id_column).alias("doc_id"),
-        F.to_json(F.array(*[level.key.cast("string") for level in mixture.levels])).alias("leaf"),
-        (word_count("text") if tokens is None else tokens).cast("bigint").alias("n_tokens"),
-    )
-    rows = one_row_per_id(materialize(counted).rows, "doc_id", "n_tokens").where("n_tokens > 0")
-    planned = join_lookup(rows, _leaf_plans(rows, mixture), ["leaf"])
-
-    use = ["doc_id", "leaf", "n_tokens", "epoch"]
-    whole_epochs = (
-        planned.where(F.col("epochs") > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-        .select(use)
-    )
-    last_epoch = _prefixes(planned.withColumnRenamed("epochs", "epoch"), mixture.seed).select(use)
+    names = ["doc_id", "epoch", "n_tokens"]
+    for level in mixture.levels:
+        names.append(level.name)
+        while names[-1].lower() in map(str.lower, names[:-1]):
+            names[-1] += "_"
+    with temporary_steps() as keep:
+        rows = _counted(docs, mixture, id_column, word_count("text") if tokens is None else tokens)
+        uses = keep(materialize(_uses(one_row_per_id(rows, "doc_id", "n_tokens"), mixture)))
     path = F.from_json("leaf", "array<string>")
-    return whole_epochs.union(last_epoch).select(
-        "doc_id",
-        *[path[depth].alias(name) for depth, name in enumerate(names)],
-        "epoch",
-        "n_tokens",
-    )
+    keys = [path[depth].alias(name) for depth, name in enumerate(names[3:])]
+    return uses.rows.select("doc_id", *keys, "epoch", "n_tokens")
 
 
 def mix_documents(
     docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows of the mix with all their columns, each as often as it is used."""
+    """The rows of :func:`mix_schedule` with all their columns, each as often as it is used.
+
+    Of rows that share an id, the one with the greatest text counts.
+    """
     docs = one_row_per_id(docs, id_column, text_column)
-    schedule = mix_schedule(docs, mixture, id_column, word_count(text_column))
-    uses = materialize(schedule.groupBy("doc_id").agg(F.count("*").cast("int").alias("uses")))
+    with temporary_steps() as keep:
+        uses = _uses(_counted(docs, mixture, id_column, word_count(text_column)), mixture)
+        uses = keep(materialize(uses.groupBy("doc_id").agg(F.count("*").cast("int").alias("uses"))))
     rows = docs.select(column(id_column).alias("doc_id"), F.struct("*").alias("row"))
     copies = F.explode(F.array_repeat("row", F.col("uses"))).alias("row")
     return join_lookup(rows, uses, ["doc_id"]).select(copies).select("row.*")
 
 
+def _counted(docs: DataFrame, mixture: Mixture, id_column: str, tokens: Column) -> DataFrame:
+    """``doc_id``, ``leaf`` and ``n_tokens``, stored so that the texts are read once."""
+    counted = docs.select(
+        column(id_column).alias("doc_id"),
+        F.to_json(F.array(*[level.key.cast("string") for level in mixture.levels])).alias("leaf"),
+        tokens.cast("bigint").alias("n_tokens"),
+    )
+    return materialize(counted).rows
+
+
+def _uses(counted: DataFrame, mixture: Mixture) -> DataFrame:
+    rows = counted.where(F.col("n_tokens") > 0)
+    plans = _leaf_plans(rows, mixture)
+    planned = join_lookup(rows, plans, ["leaf"])
+    whole_epochs = planned.where(F.col("epochs") > 0).withColumn(
+        "epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1))
+    )
+    last = materialize(_prefixes(planned.withColumnRenamed("epochs", "epoch"), mixture.seed)).rows
+    fits = F.col("wanted") >= F.col("n_tokens")
+    rounded_up = _rounded_up(last.where(~fits), mixture, plans.count // LEAVES_PER_SLICE + 1)
+    return whole_epochs.select(_USE).union(last.where(fits).select(_USE)).union(rounded_up)
+
+
+def _rounded_up(cut: DataFrame, mixture: Mixture, slices: int) -> DataFrame:
+    """Of the documents in which a leaf's budget ends, those that are taken, by systematic sampling.
+
+    Each has the chance of its ``wanted`` part. The chances are laid end to end, by top branch and
+    then by size, and a document is taken where their total passes a whole number. So what one leaf
+    takes too much is held back from the next ones, which are of its branch and about its size.
+    """
+    chance = F.col("wanted") / F.col("n_tokens")
+    path = F.from_json("leaf", "array<string>")
+    lined_up = cut.withColumns(
+        {
+            "slice": F.pmod(F.xxhash64("leaf"), F.lit(slices)),
+            "branch": F.slice(path, 1, min(1, len(mixture.levels) - 1)),
+            "size_class": F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2("n_tokens")),
+        }
+    )
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "slice"), 12) / 2**52
+    before = start + total_before(chance, ["slice"], ["branch", "size_class", "leaf"])
+    passes = F.floor(F.col("before") + chance) > F.floor("before")
+    return lined_up.withColumn("before", before).where(passes).select(_USE)
+
+
 def _leaf_plans(rows: DataFrame, mixture: Mixture) -> Stored:
     """Each leaf's whole ``epochs``, the tokens of the ``rest``, and ``slices`` for its order."""
     available = rows.groupBy("leaf").agg(
@@ -162,7 +206,10 @@ def _leaf_plans(rows: DataFrame, mixture: Mixture) -> Stored:
 
 
 def _prefixes(planned: DataFrame, seed: int) -> DataFrame:
-    """The documents that begin within the first ``rest`` tokens of their leaf's seeded order."""
+    """The documents that begin within the first ``rest`` tokens of their leaf's seeded order.
+
+    ``wanted`` says how many of those tokens are left when a document's turn comes.
+    """
     turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "doc_id"), 12)
     ordered = (
         planned.where(F.col("rest") > 0)
@@ -177,6 +224,6 @@ def _prefixes(planned: DataFrame, seed: int) -> DataFrame:
     return (
         ordered.join(offsets.hint("merge"), ["leaf", "slice"])
         .where(F.col("offset") < F.col("rest"))
-        .withColumn("begins", begins)
-        .where(F.col("begins") < F.col("rest"))
+        .select(*_USE, (F.col("rest") - begins).alias("wanted"))
+        .where(F.col("wanted") > 0)
     )

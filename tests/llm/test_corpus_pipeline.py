@@ -1,8 +1,10 @@
 """The whole pipeline. The insulting text in here is made up for the test."""
 
+import random
+
 from corpus_pipeline import MIX_SHARE, STAGES, run
 from lakeload.workspace import materialize
-from tests.llm.support import documents, duckdb_rows, with_clashing_columns
+from tests.llm.support import documents, duckdb_rows, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
 CLEAN_TEXTS = """
@@ -33,11 +35,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, larger_dir):
         sum(len(t.split()) for t in texts) for texts in (clean, [r[1] for r in rows_of(mixed)])
     )
     assert mixed.columns == columns
-    assert MIX_SHARE - 0.001 <= drawn / words <= MIX_SHARE + 0.1
+    assert abs(drawn / words - MIX_SHARE) < 0.04
     encoded = rows_of(STAGES[4][1](spark, mixed, larger_dir).select("doc_id", "round_trip"))
     assert sorted(encoded) == sorted((row[0], True) for row in rows_of(mixed) * 2)
 
 
+def test_very_long_texts_pass_every_stage_whole(spark, larger_dir):
+    rng = random.Random(1)
+    texts = {n: prose(rng, 120_000) for n in range(5)}
+    near_copy, other_tail = edited(rng, texts[0], 9), texts[1][:300_000] + prose(rng, 60_000)
+    texts |= {5: texts[0], 6: near_copy, 7: other_tail}
+    docs = documents(spark, texts)
+    for (_, stage), kept in zip(STAGES, [{8}, {7}, {6}, {4, 5}]):
+        docs = materialize(stage(spark, docs, larger_dir)).rows
+        assert docs.count() in kept and all(row[1] == texts[row[0]] for row in rows_of(docs))
+    assert STAGES[4][1](spark, docs, larger_dir).where("round_trip").count() == 2 * docs.count()
+
+
 def test_run_encodes_most_documents_twice(spark, sample_dir):
     ((documents_read,),) = duckdb_rows(sample_dir, "SELECT count(*) FROM documents")
     encoded = rows_of(run(spark, sample_dir).select("doc_id", "sample", "round_trip"))

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lakeload.llm import mixing
 from lakeload.llm.budgets import divide_budgets
 from lakeload.llm.mixing import Level, Mixture, mix_documents, mix_schedule, plan_budgets
 from lakeload.workspace import literal_rows
@@ -116,17 +117,43 @@ def test_schedule_is_each_leafs_prefix_of_its_seeded_epochs(spark):
     for doc_id, text, *leaf, turn in rows_of(docs.select(*docs.columns[:4], F.array(*turns))):
         leaves[tuple(leaf)].append((doc_id, len(text.split()), turn))
     available = {leaf: sum(size for _, size, _ in own) for leaf, own in leaves.items()}
-    expected = []
+    certain, possible = Counter(), Counter()
     for leaf, left in budgets_of(spark, available, mixture).items():
         for epoch in range(3):
             for doc_id, size, _ in sorted(leaves[leaf], key=lambda doc: doc[2][epoch]):
-                expected += [(doc_id, *leaf, epoch, size)] * (left > 0)
+                certain[(doc_id, *leaf, epoch, size)] += left >= size
+                possible[(doc_id, *leaf, epoch, size)] += left > 0
                 left -= size
 
-    assert bag(mix_schedule(docs, mixture)) == bag(expected)
+    schedule = bag(mix_schedule(docs, mixture))
+    assert certain <= schedule <= possible
+    assert abs(sum(row[-1] for row in schedule) - 1.2 * sum(available.values())) < 30
     mixed = mix_documents(docs, mixture)
     assert mixed.columns == docs.columns
-    assert Counter(row[0] for row in rows_of(mixed)) == Counter(row[0] for row in expected)
+    assert Counter(row[0] for row in rows_of(mixed)) == Counter(row[0] for row in schedule)
+
+
+@pytest.mark.parametrize(("seed", "leaves_per_slice"), [(0, 2**17), (1, 400)])
+def test_many_one_document_sources_meet_the_size_and_the_weights(
+    spark, monkeypatch, seed, leaves_per_slice
+):
+    monkeypatch.setattr(mixing, "LEAVES_PER_SLICE", leaves_per_slice)
+    rng, weights = random.Random(seed), {"web": 0.55, "books": 0.25, "forums": 0.2}
+    places = [("web", f"host{n}") for n in range(1000)] + [("books", "a"), ("forums", "b")] * 200
+    docs = documents(spark, [(n, "w " * rng.randint(20, 200), *at) for n, at in enumerate(places)])
+    schedule = mix_schedule(docs, Mixture(tree(weights), tokens=20_000, seed=seed))
+    tokens = dict(rows_of(schedule.groupBy("lang").sum("n_tokens")))
+    assert tokens == pytest.approx({name: 20_000 * w for name, w in weights.items()}, abs=200)
+    assert sum(tokens.values()) == pytest.approx(20_000, rel=0.02)
+
+
+def test_level_names_may_clash(spark):
+    docs = documents(spark, [(1, "a b c"), (1, "z"), (2, "a")])
+    mixture = Mixture([Level(name, F.col("lang")) for name in ("doc_id", "Epoch", "doc_id")])
+    schedule = mix_schedule(docs, mixture)
+    assert schedule.columns == ["doc_id", "doc_id_", "Epoch_", "doc_id__", "epoch", "n_tokens"]
+    assert sorted(rows_of(schedule.select("doc_id", "n_tokens"))) == [(1, 3), (2, 1)]
+    assert sorted(row[:2] for row in rows_of(mix_documents(docs, mixture))) == [(1, "z"), (2, "a")]
 
 
 def test_schedule_is_the_same_when_the_leaves_are_too_many_to_broadcast(spark, request):
