@@ -3,7 +3,8 @@
 Every stage takes what the one before it kept. All but the last return rows of ``documents``,
 unchanged. Null and empty texts count as copies of each other and have no tokens, so they end at
 the mix. Rows without an id, and all but one of the rows that share an id, end at exact dedup.
-An empty table gives an empty result, and extra columns are carried along whatever their names.
+Every stage reads texts whole, however long they are, and never cuts one. An empty table gives an
+empty result, and extra columns are carried along whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from lakeload.llm.mixing import Mixture, mix_documents
 from lakeload.llm.pieces import sample_pieces
 from lakeload.llm.queries import piece_model_file, training_levels
 from lakeload.llm.toxicity import drop_toxic, train_toxicity_model
-from lakeload.workspace import materialize
+from lakeload.workspace import materialize, temporary_steps
 
 # The share of the remaining tokens that the mix takes, which leaves room to meet the weights.
 MIX_SHARE = 0.8
@@ -62,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     *filters, (_, encode) = STAGES
     for _, stage in filters:
-        stored = materialize(stage(spark, docs, sf_dir))
+        with temporary_steps() as keep:
+            stored = keep(materialize(stage(spark, docs, sf_dir)))
         if previous:
             previous.release()
         docs, previous = stored.rows, stored
