@@ -34,18 +34,21 @@ def ngram_bags(texts: Sequence[bytes], orders: range, bits: int) -> Iterator[Bag
     """The n-grams of every word, in lower case and with a space at either end, hashed to ``bits``.
 
     A word is a run of letters, so a text without a letter has no row. A long text is taken in
-    pieces, which bounds the memory and gives it several rows.
+    overlapping pieces, which bounds the memory and spreads its n-grams over several rows.
     """
     code_points = np.arange(0x110000, dtype=np.uint32)
     letters = np.where(np.strings.isalpha(code_points.view("U1")), code_points, _SPACE)
-    for chunk in in_chunks(_pieces(texts), lambda piece: len(piece[1]), _CHUNK_CHARS):
+    for chunk in in_chunks(_pieces(texts, orders.stop), lambda piece: len(piece[1]), _CHUNK_CHARS):
         numbers, pieces = zip(*chunk)
+        # Only a chunk's last piece can be long enough to have an overlap.
+        counted = sum(min(len(piece), _PIECE_CHARS) for piece in pieces)
         joined = "".join(pieces) + " " * orders.stop
         codes = letters.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
         rows = np.repeat(np.arange(len(pieces), dtype=np.uint64), [len(p) for p in pieces])
         rows = (rows << bits).astype(np.min_scalar_type(max(len(pieces) << bits, 2**31)))
+        ngrams = _ngrams(codes[: counted + orders.stop], orders)
         keys = np.concatenate(
-            [(rows | hashes >> (32 - bits))[fits] for hashes, fits in _ngrams(codes, orders)]
+            [(rows[:counted] | hashes >> (32 - bits))[fits] for hashes, fits in ngrams]
         )
         if len(keys):
             keys.sort()
@@ -56,11 +59,11 @@ def ngram_bags(texts: Sequence[bytes], orders: range, bits: int) -> Iterator[Bag
             yield Bags(owners, starts, keys & ((1 << bits) - 1), counts)
 
 
-def _pieces(texts: Sequence[bytes]) -> Iterator[tuple[int, str]]:
+def _pieces(texts: Sequence[bytes], overlap: int) -> Iterator[tuple[int, str]]:
     for number, data in enumerate(texts):
-        text = data.decode(errors="replace").lower()
+        text = f" {data.decode(errors='replace').lower()} "
         for start in range(0, len(text), _PIECE_CHARS):
-            yield number, f" {text[start : start + _PIECE_CHARS]} "
+            yield number, text[start : start + _PIECE_CHARS + overlap]
 
 
 def _ngrams(codes: np.ndarray, orders: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:

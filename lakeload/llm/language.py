@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +16,18 @@ from lakeload.llm.corpus import column, utf8
 UNDETERMINED = "und"
 ORDERS = range(1, 5)
 BUCKET_BITS = 16
-# With four bytes per language and bucket, this keeps the broadcast matrix to 64 MB.
-MAX_LANGUAGES = 256
+# The matrix is counted and broadcast in shards of this many languages, which take 64 MB each.
+SHARD_LANGUAGES = 256
 _CHUNK_BYTES = 2**23
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log prior of each language, and a row of log probabilities of the buckets for each."""
+    """The log prior of each language and, in ``shards``, its row of the buckets' log chances."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    shards: tuple[np.ndarray, ...]
 
 
 def train_language_model(
@@ -36,10 +37,19 @@ def train_language_model(
     labelled = docs.select(
         column(label_column).cast("string").alias("label"), utf8(text_column).alias("text")
     ).where(F.col("label").isNotNull())
-    sizes = dict(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
+    sizes = dict(labelled.groupBy("label").count().collect())
     languages = tuple(sorted(sizes))
+    shards = tuple(
+        _log_probabilities(labelled, languages[start : start + SHARD_LANGUAGES], smoothing)
+        for start in range(0, len(languages), SHARD_LANGUAGES)
+    )
+    documents = np.array([sizes[language] for language in languages], float)
+    return LanguageModel(languages, np.log(documents / documents.sum()), shards)
+
+
+def _log_probabilities(
+    labelled: DataFrame, languages: Sequence[str], smoothing: float
+) -> np.ndarray:
     first_cells = {language: number << BUCKET_BITS for number, language in enumerate(languages)}
 
     def count(rows, table):
@@ -48,14 +58,10 @@ def train_language_model(
             for bags in ngram_bags([text for _, text in chunk], ORDERS, BUCKET_BITS):
                 np.add.at(table, bags.spread(firsts) + bags.buckets, bags.counts)
 
-    table = summed_counts(labelled, len(languages) << BUCKET_BITS, count)
+    own = labelled.where(F.col("label").isin(*languages))
+    table = summed_counts(own, len(languages) << BUCKET_BITS, count)
     counts = table.reshape(len(languages), 1 << BUCKET_BITS) + smoothing
-    documents = np.array([sizes[language] for language in languages], float)
-    return LanguageModel(
-        languages,
-        np.log(documents / documents.sum()),
-        np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
-    )
+    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def identify_language(
@@ -67,12 +73,13 @@ def identify_language(
     saw no labels. A tie goes to the language that sorts first. Columns of the added names are
     replaced, and no other column than the text has any influence.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.log_priors, model.log_probabilities))
-    names = pa.array([*model.languages, UNDETERMINED])
+    shards = [docs.sparkSession.sparkContext.broadcast(shard) for shard in model.shards]
+    names, log_priors = pa.array([*model.languages, UNDETERMINED]), model.log_priors
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        best, scores = _most_probable(texts.to_pylist(), *shared.value)
+        rows = list(chain.from_iterable(shard.value for shard in shards))
+        best, scores = _most_probable(texts.to_pylist(), log_priors, rows)
         return pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
 
     prediction = predict(utf8(text_column))
@@ -80,7 +87,7 @@ def identify_language(
 
 
 def _most_probable(
-    texts: Sequence[bytes], log_priors: np.ndarray, log_probabilities: np.ndarray
+    texts: Sequence[bytes], log_priors: np.ndarray, log_probabilities: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language by number, one past the last for none, and its posterior."""
     best, scores = np.full(len(texts), len(log_priors)), np.zeros(len(texts))

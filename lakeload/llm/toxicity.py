@@ -1,29 +1,41 @@
 """Scoring toxicity with averaged subword embeddings and a linear softmax.
 
 A text is the mean of the vectors of its words' character n-grams, so a misspelling that was never
-seen shares most vectors with the word it stands for. The vectors and the softmax are learned
-together, on a bounded sample.
+seen shares most vectors with the word it stands for. The vectors of all buckets and the softmax
+are learned together, on a bounded sample.
+
+A penalty on each vector's length holds it at zero until its gradient is more than chance would
+give, so updates are sparse. Training takes turns: a Spark job computes the gradient of every
+bucket, and numpy then descends on the vectors that are, or are about to be, away from zero.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.llm.arrays import in_chunks, rows_in
 from lakeload.llm.char_ngrams import ngram_bags
 from lakeload.llm.corpus import column, document_bytes, utf8
 from lakeload.operators.skew import join_lookup
-from lakeload.workspace import literal_rows, materialize
+from lakeload.workspace import Stored, literal_rows, materialize, temporary_steps
 
 ORDERS = range(3, 7)
 BUCKET_BITS = 21
 # Blank n-grams in every mean, so that one odd word does not decide a text of a few words.
-_PADDING = 100
+PADDING = 100
 # The mean is taken per this many n-grams, about a paragraph, to keep the vectors near unit size.
-_UNIT = 100
+UNIT = 100
+# The least standard error that a bucket's gradient is taken to have.
+_LEAST_ERROR = 0.03
+# At this length of a vector its penalty pulls half as hard, so that a proven one is hardly shrunk.
+_FADING_LENGTH = 0.1
+_BUCKETS_PER_PART = 2**16
+_BYTES_PER_TASK = 2**21
+_CHUNK_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -31,39 +43,51 @@ class Training:
     """How the model is fitted.
 
     It learns from at most ``max_documents`` rows and ``max_bytes`` of text, half for each label,
-    chosen by a hash of the id. The ``vocabulary`` n-grams that say most about the label get a
-    vector of ``dimensions`` numbers, and all others the zero vector.
+    chosen by a hash of the id. There are up to ``sweeps`` over all buckets, each followed by
+    ``steps`` of descent. A vector leaves zero when its gradient is ``penalty`` standard errors.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 2**25
-    vocabulary: int = 4096
     dimensions: int = 8
-    steps: int = 300
-    learning_rate: float = 0.05
-    decay: float = 0.01
+    sweeps: int = 6
+    steps: int = 200
+    learning_rate: float = 0.1
+    penalty: float = 2.5
+    decay: float = 0.001
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of the n-grams in ``buckets``, and the softmax over clean and toxic."""
+    """The ``embeddings`` of the ``buckets`` whose vector is not zero, and the softmax layer."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The probability that each text is toxic."""
-        # The softmax layer is linear, so it is applied to each vector once and not to every mean.
+    def margins(self) -> np.ndarray:
+        """What each bucket adds to the toxic logit over the clean one.
+
+        The softmax layer is linear, so it is applied to each vector once and not to every mean.
+        """
         margins = np.zeros(1 << BUCKET_BITS, np.float32)
         margins[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        sums, sizes = np.zeros(len(texts)), np.full(len(texts), float(_PADDING))
+        return margins
+
+    def toxic_chance(self, mean_margins: np.ndarray) -> np.ndarray:
+        """The second of the two probabilities of the softmax."""
+        return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - mean_margins))
+
+    def scores(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The probability that each text is toxic."""
+        margins = self.margins()
+        sums, sizes = np.zeros(len(texts)), np.full(len(texts), float(PADDING))
         for bags in ngram_bags(texts, ORDERS, BUCKET_BITS):
             np.add.at(sums, bags.texts, bags.sums(margins.take(bags.buckets) * bags.counts))
             np.add.at(sizes, bags.texts, bags.sums(bags.counts))
-        return _second_of_softmax(_UNIT * sums / sizes + self.bias[1] - self.bias[0])
+        return self.toxic_chance(UNIT * sums / sizes)
 
 
 def train_toxicity_model(
@@ -86,18 +110,14 @@ def train_toxicity_model(
     marks = (
         marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     )
-    texts = document_bytes(docs, id_column, text_column)
-    sizes = texts.select("doc_id", F.length("text").alias("size"))
-    labelled = materialize(
-        join_lookup(sizes, materialize(marks), ["doc_id"]), toxic=F.count_if(F.col("toxic") == 1)
-    )
-
-    chosen = [row for toxic in (0, 1) for row in _sample(labelled.rows, toxic, training)]
-    # The broadcast has at most ``max_documents`` rows.
-    wanted = F.broadcast(literal_rows(docs.sparkSession, chosen, "doc_id bigint, toxic int"))
-    sample = texts.join(wanted, "doc_id").toArrow().sort_by("doc_id")
-    toxic_share = (labelled.measures["toxic"] + 0.5) / (labelled.count + 2)
-    return fit(sample["text"].to_pylist(), sample["toxic"].to_numpy(), toxic_share, training)
+    with temporary_steps():
+        texts = document_bytes(docs, id_column, text_column)
+        sizes = texts.select("doc_id", F.length("text").alias("size"))
+        labelled = materialize(
+            join_lookup(sizes, materialize(marks), ["doc_id"]), toxic=F.sum("toxic")
+        )
+        toxic_share = ((labelled.measures["toxic"] or 0) + 0.5) / (labelled.count + 2)
+        return fit(_sample(texts, labelled.rows, toxic_share, training), toxic_share, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -128,93 +148,166 @@ def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Colum
     return score(utf8(text_column))
 
 
-def _sample(labelled: DataFrame, toxic: int, training: Training) -> list[tuple[int, int]]:
-    """The ids of one label's share of the sample. A text that no longer fits is passed over."""
+def _sample(texts: DataFrame, labelled: DataFrame, toxic_share: float, training: Training) -> Stored:
+    """The numbered examples, each with a ``weight`` that restores the share of its label."""
+    by_label = [_chosen(labelled, toxic, training) for toxic in (0, 1)]
+    total, rows = sum(map(len, by_label)), []
+    for toxic, (sizes, share) in enumerate(zip(by_label, (1 - toxic_share, toxic_share))):
+        for doc_id in sizes:
+            rows.append((doc_id, len(rows), toxic, share * total / len(sizes)))
+    # The broadcast has at most ``max_documents`` rows.
+    schema = "doc_id bigint, example int, toxic int, weight double"
+    wanted = F.broadcast(literal_rows(texts.sparkSession, rows, schema))
+    tasks = sum(sum(sizes.values()) for sizes in by_label) // _BYTES_PER_TASK + 1
+    sample = texts.join(wanted, "doc_id").select("example", "toxic", "weight", "text")
+    return materialize(sample.repartitionById(tasks, F.col("example") % tasks))
+
+
+def _chosen(labelled: DataFrame, toxic: int, training: Training) -> dict[int, int]:
+    """Ids and sizes of one label's share of the sample. A text that does not fit is passed over."""
     turn = F.xxhash64(F.lit(training.seed), "doc_id")
     candidates = labelled.where(F.col("toxic") == toxic).orderBy(turn, "doc_id")
-    chosen, room = [], training.max_bytes // 2
+    chosen, room = {}, training.max_bytes // 2
     for doc_id, size, _ in candidates.limit(training.max_documents // 2).collect():
         if size <= room:
-            chosen.append((doc_id, toxic))
+            chosen[doc_id] = size
             room -= size
     return chosen
 
 
-def fit(
-    texts: Sequence[bytes], toxic: np.ndarray, toxic_share: float, training: Training
-) -> ToxicityModel:
-    """Learn embeddings and softmax together, by Adam on the cross-entropy of the whole sample.
+def fit(sample: Stored, toxic_share: float, training: Training) -> ToxicityModel:
+    """Minimize the penalized cross-entropy of the sample, whose texts stay on the executors."""
+    rng = np.random.default_rng(training.seed)
+    model = ToxicityModel(
+        np.zeros(0, np.int64),
+        np.zeros((0, training.dimensions)),
+        _of_unit_contrast(rng.normal(size=(training.dimensions, 2))),
+        np.log([1 - toxic_share, toxic_share]),
+    )
+    examples = sample.rows.drop("text").toArrow().sort_by("example")
+    penalties = np.zeros(0)
+    for _ in range(training.sweeps):
+        buckets, their_penalties = _leaving_zero(sample.rows, model, toxic_share, training.penalty)
+        if not len(buckets):
+            break
+        vectors = rng.normal(0, 0.01, (len(buckets), training.dimensions))
+        model = replace(
+            model,
+            buckets=np.append(model.buckets, buckets),
+            embeddings=np.vstack([model.embeddings, vectors]),
+        )
+        penalties = np.append(penalties, their_penalties)
+        _descend(model, _columns(sample.rows, model.buckets), examples, penalties, training)
+        away = model.embeddings.any(axis=1)
+        model = replace(model, buckets=model.buckets[away], embeddings=model.embeddings[away])
+        penalties = penalties[away]
+    return model
 
-    The examples are weighted back to the ``toxic_share`` of all labels. Each vector is scaled by
-    its n-gram's evidence, so weight decay holds back most those that may be there by chance.
+
+def _means(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some examples' numbers, labels and weights, and the sparse matrix that averages their vectors.
+
+    The matrix comes as its rows, buckets and values.
     """
-    buckets, evidence = _telling_ngrams(texts, toxic, training.vocabulary)
-    rows, slots, shares = _mean_weights(texts, buckets)
-    shares = shares * evidence[slots]
-    priors = np.array([1 - toxic_share, toxic_share])
-    weights = (priors / np.maximum(1, np.bincount(toxic, minlength=2)))[toxic]
+    for chunk in in_chunks(rows_in(batches), lambda row: len(row[-1]), _CHUNK_BYTES):
+        *facts, texts = zip(*chunk)
+        entries = [
+            (bags.spread(np.arange(len(texts))), bags.buckets, bags.counts)
+            for bags in ngram_bags(texts, ORDERS, BUCKET_BITS)
+        ]
+        if entries:
+            rows, buckets, counts = map(np.concatenate, zip(*entries))
+            scales = UNIT / (np.bincount(rows, counts) + PADDING)
+            yield *map(np.array, facts), rows, buckets, counts * scales[rows]
+
+
+def _leaving_zero(
+    sample: DataFrame, model: ToxicityModel, toxic_share: float, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets at zero whose gradient outweighs their penalty, and those penalties.
 
-    rng = np.random.default_rng(training.seed)
-    vectors = rng.normal(0, 0.01, (len(buckets), training.dimensions))
-    output, bias = rng.normal(0, 0.3, (training.dimensions, 2)), np.log(priors)
-    decay, contrast = training.decay / max(1, len(texts)), np.array([-1.0, 1.0])
-    parameters = (vectors, output, bias)
-    moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
+    Those with less than half the strongest pull wait for a later sweep, as the others may explain
+    their gradient away.
+    """
+    parameters, moving = vars(model), model.buckets
+
+    def add_up(batches):
+        model = ToxicityModel(**parameters)
+        margins, sums = model.margins(), np.zeros((2, 1 << BUCKET_BITS), np.float32)
+        for _, toxic, weights, rows, buckets, values in _means(batches):
+            chances = model.toxic_chance(np.bincount(rows, values * margins[buckets], len(toxic)))
+            terms = (weights * (chances - toxic))[rows] * values, weights[rows] * values**2
+            for total, term in zip(sums, terms):
+                np.add.at(total, buckets, term.astype(np.float32))
+        for start in range(0, 1 << BUCKET_BITS, _BUCKETS_PER_PART):
+            part = sums[:, start : start + _BUCKETS_PER_PART].tobytes()
+            yield pa.record_batch({"start": [start], "sums": [part]})
+
+    def weigh(part: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(own.as_buffer(), np.float32).astype(float) for own in part["sums"])
+        gradients, squares = sums.reshape(2, -1)
+        penalties = penalty * (np.sqrt(squares * toxic_share * (1 - toxic_share)) + _LEAST_ERROR)
+        buckets = part["start"][0].as_py() + np.arange(len(gradients))
+        pulls = np.where(np.isin(buckets, moving), 0, abs(gradients) / penalties)
+        return pa.table({"bucket": buckets, "penalty": penalties, "pull": pulls}).filter(pulls > 1)
+
+    parts = sample.mapInArrow(add_up, "start bigint, sums binary").groupBy("start")
+    pulled = parts.applyInArrow(weigh, "bucket bigint, penalty double, pull double").toArrow()
+    buckets, penalties, pulls = (values.to_numpy() for values in pulled.sort_by("bucket").columns)
+    strong = pulls >= pulls.max(initial=0) / 2
+    return buckets[strong], penalties[strong]
+
+
+def _columns(sample: DataFrame, wanted: np.ndarray) -> list[np.ndarray]:
+    """The example, the place in ``wanted`` and the value of those buckets' entries in the means."""
+
+    def pick(batches):
+        places = np.full(1 << BUCKET_BITS, -1, np.int32)
+        places[wanted] = np.arange(len(wanted))
+        for examples, _, _, rows, buckets, values in _means(batches):
+            at = np.flatnonzero(places[buckets] >= 0)
+            entries = examples[rows[at]].astype("i4"), places[buckets[at]], values[at].astype("f4")
+            yield pa.record_batch(list(entries), ["example", "place", "value"])
+
+    entries = sample.mapInArrow(pick, "example int, place int, value float").toArrow()
+    return [values.to_numpy() for values in entries.sort_by("example").columns]
+
+
+def _descend(
+    model: ToxicityModel,
+    matrix: list[np.ndarray],
+    examples: pa.Table,
+    penalties: np.ndarray,
+    training: Training,
+) -> None:
+    """Update the model in place by Adam, and shorten each vector by its penalty after each step."""
+    (rows, places, values), contrast = matrix, np.array([-1.0, 1.0])
+    toxic, weights = examples["toxic"].to_numpy(), examples["weight"].to_numpy()
+    parameters = vectors, output, _ = model.embeddings, model.output, model.bias
+    means = [np.zeros_like(parameter) for parameter in parameters]
+    squares = [np.zeros_like(parameter[..., :1]) for parameter in parameters]
     for step in range(1, training.steps + 1):
         margins = vectors @ output @ contrast
-        logits = np.bincount(rows, shares * margins[slots], len(texts)) + bias @ contrast
-        errors = weights * (_second_of_softmax(logits) - toxic)
-        by_logit = np.outer(np.bincount(slots, shares * errors[rows], len(buckets)), contrast)
+        chances = model.toxic_chance(np.bincount(rows, values * margins[places], len(toxic)))
+        errors = weights * (chances - toxic)
+        by_logit = np.outer(np.bincount(places, values * errors[rows], len(vectors)), contrast)
         gradients = (
-            by_logit @ output.T + decay * vectors,
-            vectors.T @ by_logit + decay * output,
+            by_logit @ output.T + training.decay * vectors,
+            vectors.T @ by_logit,
             errors.sum() * contrast,
         )
-        for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
+        rates = []
+        for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-            parameter -= training.learning_rate * mean / (1 - 0.9**step) / spread
-    return ToxicityModel(buckets, vectors * evidence[:, None], output, bias)
-
-
-def _telling_ngrams(
-    texts: Sequence[bytes], toxic: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that toxic texts have most surely more often, and that evidence from 0 to 1."""
-    having = np.zeros(2 << BUCKET_BITS, np.int64)
-    for bags in ngram_bags(texts, ORDERS, BUCKET_BITS):
-        np.add.at(having, (bags.spread(toxic).astype(np.int64) << BUCKET_BITS) + bags.buckets, 1)
-    clean, marked = having.reshape(2, -1)
-    buckets = np.flatnonzero(marked)
-    clean, marked = clean[buckets], marked[buckets]
-
-    # The log odds that a text with the n-gram is toxic, over those of any text, less their error.
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    odds = np.log((marked + share) / (clean + 1 - share)) - np.log(share / (1 - share))
-    evidence = odds - 2 / np.sqrt(marked * (1 - share))
-    best = np.argsort(-evidence, kind="stable")[:size]
-    best = best[evidence[best] > 0]
-    return buckets[best], (evidence[best] / evidence.max(initial=1e-9)) ** 2
-
-
-def _mean_weights(
-    texts: Sequence[bytes], buckets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix that averages the vectors of each text, as rows, columns and values."""
-    slot_of = np.full(1 << BUCKET_BITS, -1, np.int32)
-    slot_of[buckets] = np.arange(len(buckets))
-    sizes, entries = np.full(len(texts), float(_PADDING)), [np.zeros((3, 0), np.int64)]
-    for bags in ngram_bags(texts, ORDERS, BUCKET_BITS):
-        np.add.at(sizes, bags.texts, bags.sums(bags.counts))
-        slots = slot_of[bags.buckets]
-        entries.append(
-            np.stack([bags.spread(np.arange(len(texts))), slots, bags.counts])[:, slots >= 0]
-        )
-    rows, slots, counts = np.concatenate(entries, axis=1)
-    return rows, slots, _UNIT * counts / sizes[rows]
-
-
-def _second_of_softmax(margins: np.ndarray) -> np.ndarray:
-    """The probability of the second of two classes, from the difference of their logits."""
-    return np.exp(-np.logaddexp(0, -margins))
+            square += 0.01 * ((gradient**2).sum(axis=-1, keepdims=True) - square)
+            rates.append(training.learning_rate / (np.sqrt(square / (1 - 0.99**step)) + 1e-8))
+            parameter -= rates[-1] * mean / (1 - 0.9**step)
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
+        cuts = rates[0] * penalties[:, None] / (1 + lengths / _FADING_LENGTH)
+        vectors *= np.maximum(0, 1 - cuts / lengths)
+        output[:] = _of_unit_contrast(output)
+
+
+def _of_unit_contrast(output: np.ndarray) -> np.ndarray:
+    """The layer at a fixed scale, without which it could grow to spare the vectors their penalty."""
+    return output / np.linalg.norm(output[:, 1] - output[:, 0])

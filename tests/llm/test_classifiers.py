@@ -1,7 +1,10 @@
 """Language ID and toxicity. The insults in here are made up for the tests."""
 
+import math
+import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -9,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.llm import toxicity
+from lakeload.llm import char_ngrams, language, toxicity
 from lakeload.llm.char_ngrams import ngram_bags
 from lakeload.llm.language import identify_language, train_language_model
 from lakeload.llm.queries import document_languages, toxicity_scores
@@ -25,6 +28,18 @@ def chatter(rng: random.Random, words: int) -> str:
     return " ".join("".join(rng.choices("aeinrstl", k=rng.randint(2, 7))) for _ in range(words))
 
 
+def buckets_of(text: str | None, orders: range, bits: int) -> Counter:
+    """The hashed n-grams of a text, one at a time in plain Python."""
+    found = Counter()
+    for word in re.findall(r"[^\W\d_]+", (text or "").lower()):
+        for gram in (f" {word} "[i : i + n] for n in orders for i in range(len(word) + 3 - n)):
+            state = 0
+            for letter in gram:
+                state = ((state ^ state >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+            found[state >> (32 - bits)] += gram != " "
+    return +found
+
+
 def marks(spark, rows):
     return literal_rows(spark, rows, "doc_id bigint, toxic int")
 
@@ -53,6 +68,48 @@ def test_bags_count_the_ngrams_of_each_word():
         assert found.get(number, []) == sorted(grams.values())
 
 
+@pytest.mark.parametrize("piece", [8, 9, 13])
+def test_cutting_a_long_text_changes_no_ngram(monkeypatch, piece):
+    monkeypatch.setattr(char_ngrams, "_PIECE_CHARS", piece)
+    monkeypatch.setattr(char_ngrams, "_CHUNK_CHARS", 8)
+    rng = random.Random(piece)
+    texts = ["".join(rng.choices("abé  ", k=size)) for size in range(60)] + ["ab" * 40]
+    found = [Counter() for _ in texts]
+    for bags in ngram_bags([text.encode() for text in texts], range(1, 7), 20):
+        for number, bucket, count in zip(bags.spread(np.arange(61)), bags.buckets, bags.counts):
+            found[number][bucket] += count
+    assert found == [buckets_of(text, range(1, 7), 20) for text in texts]
+
+
+def test_language_scores_are_those_of_plain_naive_bayes(spark, monkeypatch):
+    monkeypatch.setattr(language, "SHARD_LANGUAGES", 2)
+    rng, hashing = random.Random(3), (language.ORDERS, language.BUCKET_BITS)
+    examples = [(n, chatter(rng, 30), rng.choice("vwxyz")) for n in range(40)]
+    counts, sizes = {lang: Counter() for lang in "vwxyz"}, Counter(row[2] for row in examples)
+    for _, text, lang in examples:
+        counts[lang] += buckets_of(text, *hashing)
+    texts, expected = {n: chatter(rng, 1 + n % 3) for n in range(30)}, []
+    for doc_id, text in texts.items():
+        joint = {
+            lang: sizes[lang] * math.prod(
+                (own[bucket] + 0.5) / (own.total() / 2**16 + 0.5)
+                for bucket in buckets_of(text, *hashing).elements()
+            )
+            for lang, own in counts.items()
+        }
+        best = max(joint, key=joint.get)
+        expected.append((doc_id, best, pytest.approx(joint[best] / sum(joint.values()), abs=1e-4)))
+    model = train_language_model(documents(spark, examples))
+    found = identify_language(documents(spark, texts), model).select("doc_id", "lang_pred", "score")
+    assert sorted(rows_of(found)) == expected
+
+
+def test_more_languages_than_one_shard_holds(spark):
+    docs = documents(spark, [(n, chr(0x4E00 + n) * 5, f"l{n}") for n in range(300)])
+    found = identify_language(docs, train_language_model(docs))
+    assert found.where("lang_pred = lang").count() == 300
+
+
 def test_languages_of_held_out_documents(spark, larger_dir):
     truth = dict(duckdb_rows(larger_dir, "SELECT doc_id, lang FROM documents"))
     rows = rows_of(document_languages(spark, larger_dir))
@@ -81,16 +138,43 @@ def test_language_without_examples_or_rows(spark):
     assert rows_of(identify_language(documents(spark, []), model)) == []
 
 
-def test_toxicity_of_held_out_documents(spark, larger_dir):
-    truth = dict(duckdb_rows(larger_dir, "SELECT doc_id, toxic FROM labels"))
-    rows = rows_of(toxicity_scores(spark, larger_dir))
+@pytest.mark.parametrize(
+    ("size", "recall", "false_alarms"), [("sf0.01", 0.7, 0.02), ("sf0.1", 0.9, 0.01)]
+)
+def test_toxicity_of_held_out_documents(spark, size, recall, false_alarms):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    truth = dict(duckdb_rows(data_dir, "SELECT doc_id, toxic FROM labels"))
+    rows = rows_of(toxicity_scores(spark, data_dir))
     assert all(held == (zlib.crc32(str(d).encode()) % 5 == 0) for d, held, _, _ in rows)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, _, score, predicted in rows)
     outcomes = Counter(
         (truth[d], predicted) for d, held, _, predicted in rows if held and d in truth
     )
-    assert outcomes[1, 1] > outcomes[1, 0]
-    assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
+    assert outcomes[1, 1] >= recall * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 1] <= false_alarms * outcomes[0, 0]
+
+
+def test_toxicity_scores_are_the_softmax_of_mean_embeddings(spark, labelled):
+    model, rng = train_toxicity_model(*labelled), random.Random(4)
+    vectors = dict(zip(model.buckets.tolist(), model.embeddings))
+    texts = {n: f"{chatter(rng, n)} {INSULTS[n % 3][: n % 11]}" for n in range(40)} | {40: None}
+    scored = score_toxicity(documents(spark, texts), model).select("doc_id", "score")
+    for doc_id, score in rows_of(scored):
+        bag = buckets_of(texts[doc_id], toxicity.ORDERS, toxicity.BUCKET_BITS)
+        total = sum((vectors.get(bucket, 0) for bucket in bag.elements()), np.zeros(8))
+        mean = toxicity.UNIT * total / (bag.total() + toxicity.PADDING)
+        clean, toxic = np.exp(mean @ model.output + model.bias)
+        assert score == pytest.approx(toxic / (clean + toxic), abs=1e-5)
+
+
+def test_any_number_of_ngrams_can_be_learned(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(1000)]
+    labels = marks(spark, [(n, int(n % 1000 < 200)) for n in range(10_000)])
+    model = train_toxicity_model(documents(spark, enumerate(words * 10)), labels)
+    assert len(model.buckets) > 4096
+    found = model.scores([word.encode() for word in words]) >= 0.5
+    assert np.flatnonzero(found).tolist() == list(range(200))
 
 
 def test_unseen_misspellings_are_caught_and_odd_rows_are_scored(spark, labelled):
@@ -111,7 +195,7 @@ def test_unseen_misspellings_are_caught_and_odd_rows_are_scored(spark, labelled)
 
 
 def test_training_keeps_to_its_bounds(spark, labelled, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, *_: texts)
+    monkeypatch.setattr(toxicity, "fit", lambda sample, *_: [r[-1] for r in rows_of(sample.rows)])
     assert len(train_toxicity_model(*labelled, training=Training(max_documents=30))) == 30
     assert 4000 < sum(
         map(len, train_toxicity_model(*labelled, training=Training(max_bytes=5000)))
