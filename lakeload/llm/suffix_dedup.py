@@ -8,7 +8,7 @@ Their windows are compared across the boundaries afterwards.
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +21,16 @@ from lakeload.llm.corpus import document_bytes
 from lakeload.llm.suffix_sort import Layout, Segments, has_earlier, multikey_ranks, segments_of
 from lakeload.operators.skew import join_lookup, shuffle_partitions
 from lakeload.settings import session_settings
-from lakeload.sources.parquet_files import read_if_present, regrouped, write_parquet
+from lakeload.sources.parquet_files import read_if_present, regrouped
 from lakeload.sources.storage import OwnFolder
-from lakeload.workspace import Stored, materialize, shared_folder
+from lakeload.workspace import FREE_SHUFFLES, Stored, materialize, shared_folder, temporary_steps
 
 SUFFIXES_PER_BUCKET = 2**18
 SAMPLES_PER_BUCKET = 64
 # Bounds the splitters and their sample, and keeps parcels large enough to compress.
 MAX_BUCKETS = 2**13
+# Stored ranges that are sorted side by side, so that the last tasks of one leave no cores idle.
+RANGES_AT_ONCE = 8
 _PARCEL_SEGMENTS = 2**19
 _WINDOW_SEGMENTS = 2**13
 # Both sides keep the buffers of the largest Arrow batch that they have seen.
@@ -60,8 +62,13 @@ def remove_repeats(
     if not 1 <= min_bytes <= 400:
         raise ValueError("min_bytes must be from 1 to 400")
     texts = document_bytes(docs, id_column, text_column)
-    with session_settings(docs.sparkSession, _SMALL_BATCHES):
-        spans = _merged(_repeated_ranges(texts, Layout(min_bytes)))
+    spark = docs.sparkSession
+    found = OwnFolder(spark, shared_folder(spark), "repeats")
+    try:
+        with session_settings(spark, _SMALL_BATCHES | FREE_SHUFFLES), temporary_steps() as keep:
+            spans = keep(_merged(_repeated_ranges(texts, Layout(min_bytes), found.path)))
+    finally:
+        found.remove()
     return (
         join_lookup(texts, spans, ["doc_id"], "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -79,16 +86,21 @@ def _outside(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
     ends = F.array_append(spans["start"], F.length(text).cast("bigint"))
 
-    def part(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def cut(data: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
 
-    return F.array_join(F.zip_with(starts, ends, part), "").cast("binary")
+        return F.array_join(F.zip_with(starts, ends, part).cast("array<string>"), "")
 
+    # Spark copies a column's bytes for every part that is taken, but not those of an argument.
+    return F.transform(F.array(text), cut)[0].cast("binary")
 
-def _repeated_ranges(texts: DataFrame, layout: Layout) -> DataFrame:
+
+def _repeated_ranges(texts: DataFrame, layout: Layout, path: str) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of ranges, which may overlap, that cover the repeats."""
     suffixes = _Suffixes(texts, lambda rows: segments_of(rows, layout))
-    found = reduce(DataFrame.union, _sorted(suffixes, layout, np.zeros(0, f"S{layout.core}"), 1))
+    _sort(suffixes, layout, np.zeros(0, f"S{layout.core}"), 1, path)
+    found = texts.sparkSession.read.schema(_FOUND_SCHEMA).parquet(path, recursiveFileLookup=True)
     at_boundaries = found.where(F.col("window").isNotNull())
     earliest = materialize(at_boundaries.groupBy("window").agg(F.min("doc_id").alias("earliest")))
     across = join_lookup(at_boundaries, earliest, ["window"]).where("doc_id > earliest")
@@ -96,10 +108,8 @@ def _repeated_ranges(texts: DataFrame, layout: Layout) -> DataFrame:
     return found.where(F.col("window").isNull()).select(columns).union(across.select(columns))
 
 
-def _sorted(
-    suffixes: _Suffixes, layout: Layout, outer: np.ndarray, level: int
-) -> Iterator[DataFrame]:
-    """The repeated ranges within buckets, and with their bytes the windows still in doubt.
+def _sort(suffixes: _Suffixes, layout: Layout, outer: np.ndarray, level: int, path: str) -> None:
+    """Store under ``path`` the repeats within buckets, and with their bytes the windows in doubt.
 
     Suffixes that need too many buckets are first dealt into stored ranges, in the same way, and
     each range is then sorted by itself. ``outer`` are the splitters around the present range.
@@ -126,16 +136,22 @@ def _sorted(
                 yield from _repeats_in_bucket(segments, layout, boundaries.value)
 
         by_bucket = parcels.repartitionById(len(splitters) + 1, F.col("bucket")).drop("bucket")
-        yield materialize(by_bucket.mapInArrow(sort, _FOUND_SCHEMA)).rows
+        by_bucket.mapInArrow(sort, _FOUND_SCHEMA).write.parquet(path)
         return
 
     folder = OwnFolder(spark, shared_folder(spark), "suffixes")
-    write_parquet(regrouped(parcels, ["bucket"]), folder.path, ["bucket"])
-    for part in range(len(splitters) + 1):
+
+    def sort_range(part: int) -> None:
         stored = read_if_present(spark, f"{folder.path}/bucket={part}", "count int, data binary")
         around = np.append(outer, splitters[max(0, part - 1) : part + 1])
-        yield from _sorted(_Suffixes(stored, unpack), layout, around, level + 1)
-    folder.remove()
+        _sort(_Suffixes(stored, unpack), layout, around, level + 1, f"{path}/{part}")
+
+    try:
+        regrouped(parcels, ["bucket"]).write.parquet(folder.path, partitionBy="bucket")
+        with ThreadPoolExecutor(RANGES_AT_ONCE) as pool:
+            list(pool.map(sort_range, range(len(splitters) + 1)))
+    finally:
+        folder.remove()
 
 
 def _place_hashes(segments: Segments, salt: int) -> np.ndarray:

@@ -1,14 +1,17 @@
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakeload.llm import suffix_dedup, suffix_sort
 from lakeload.llm.suffix_dedup import remove_repeats
 from lakeload.llm.suffix_sort import Layout, multikey_ranks, segments_of
+from lakeload.workspace import materialize
 from tests.llm.support import documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -70,6 +73,19 @@ def test_very_long_texts_and_odd_ids(spark):
     assert sorted(rows_of(remove_repeats(documents(spark, rows)))) == brute_force(texts, 50)
 
 
+def test_cutting_very_many_spans_takes_one_pass(spark):
+    place = F.transform(
+        F.sequence(F.col("id"), F.lit(159_999)),
+        lambda n: F.struct((n * 100 + 40).alias("start"), (n * 100 + 100).alias("end")),
+    )
+    text = F.repeat(F.lit("k" * 40 + "-" * 60), F.col("id").cast("int") + 160_000).cast("binary")
+    row = materialize(spark.range(1).select(text.alias("text"), place.alias("spans"))).rows
+    started = time.monotonic()
+    ((kept,),) = rows_of(row.select(suffix_dedup._outside(F.col("text"), F.col("spans"))))
+    assert time.monotonic() - started < 20
+    assert len(kept) == kept.count(b"k") == 160_000 * 40
+
+
 def test_empty_table(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
 
