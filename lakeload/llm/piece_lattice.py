@@ -18,6 +18,8 @@ import sentencepiece
 from lakeload.llm.arrays import changes, ranges, starts_of
 
 _SPACE = ord(" ")
+# All stretches take this many steps together. The few that are longer then go on one by one.
+_STEPS_IN_BULK = 64
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -114,7 +116,7 @@ class Lattice:
         onward = np.where(self.ends_at_cut, -1, node + self.length)
         log_totals = np.zeros(len(self.is_cut))
         nodes = np.flatnonzero(self.is_cut)[1:] - 1
-        while len(nodes):
+        for _ in range(_STEPS_IN_BULK):
             counts = self.first_arc[nodes + 1] - self.first_arc[nodes]
             arcs, starts = ranges(self.first_arc[nodes], counts), starts_of(counts)
             paths = log_weights[arcs] + log_totals[onward[arcs]]
@@ -122,6 +124,15 @@ class Lattice:
             rest = np.add.reduceat(np.exp(paths - np.repeat(best, counts)), starts)
             log_totals[nodes] = best + np.log(rest)
             nodes = nodes[~self.is_cut[nodes]] - 1
+        first_arc, is_cut = memoryview(self.first_arc), memoryview(self.is_cut)
+        weights, targets, totals = map(memoryview, (log_weights, onward, log_totals))
+        for last in nodes.tolist():
+            for at in range(last, -1, -1):
+                own = range(first_arc[at], first_arc[at + 1])
+                *others, best = sorted([weights[arc] + totals[targets[arc]] for arc in own])
+                totals[at] = best + math.log1p(sum([math.exp(path - best) for path in others]))
+                if is_cut[at]:
+                    break
         log_weights += log_totals[onward]
         log_weights -= log_totals[node]
         return np.minimum(log_weights, 0, out=log_weights)
@@ -130,7 +141,7 @@ class Lattice:
         """The positions and arcs of one random path through every text, by a number per byte."""
         taken = np.full(len(self.node_at), -1, np.int32)
         at = np.flatnonzero(self.is_cut[self.node_at])
-        while len(at):
+        for _ in range(_STEPS_IN_BULK):
             arcs = self.first_arc[self.node_at[at]]
             left = uniforms[at] - self.chance[arcs]
             passed = np.flatnonzero((left >= 0) & ~self.is_last[arcs])
@@ -140,6 +151,10 @@ class Lattice:
                 passed = passed[(left[passed] >= 0) & ~self.is_last[arcs[passed]]]
             taken[at] = arcs
             at = (at + self.length[arcs])[~self.ends_at_cut[arcs]]
+        for place in at.tolist():
+            while place < len(taken) and taken[place] < 0:
+                taken[place], _ = self.choose(place, (), uniforms[place])
+                place += self.length[taken[place]]
         at = np.flatnonzero(taken >= 0)
         return at, taken[at]
 

@@ -1,11 +1,13 @@
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
 
+from lakeload.llm import piece_lattice
 from lakeload.llm.piece_lattice import load_vocabulary, sample_segmentations
 from lakeload.llm.pieces import decode_pieces, sample_pieces
 from lakeload.llm.queries import piece_model_file
@@ -98,3 +100,22 @@ def test_draws_depend_on_the_row_and_the_seed_alone(spark):
 
 def test_empty_table(spark):
     assert rows_of(sample_pieces(documents(spark, []), piece_model_file())) == []
+
+
+def test_long_stretches_are_sampled_like_short_ones(vocabulary, monkeypatch):
+    def drawn() -> tuple[list, list]:
+        texts = [b"a" * 40, b"internationalization matters", b"", b"x"]
+        found = sum(sample_segmentations(texts, range(4), vocabulary, 3, 0.5), [])
+        return [one.piece_ids.tolist() for one in found], [one.log_prob for one in found]
+
+    pieces, log_probs = drawn()
+    monkeypatch.setattr(piece_lattice, "_STEPS_IN_BULK", 1)
+    assert drawn() == (pieces, pytest.approx(log_probs))
+
+
+def test_a_very_long_word_is_encoded_whole_and_quickly(vocabulary):
+    started = time.process_time()
+    ((first, _),) = sample_segmentations([b"a" * 200_000], [1], vocabulary, 2, 0.5)
+    assert time.process_time() - started < 6
+    spelled = b"".join(vocabulary.spellings.take(first.piece_ids).to_pylist())
+    assert spelled == vocabulary.prefix + b"a" * 200_000
