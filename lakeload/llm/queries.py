@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.clustering import cluster_vectors
-from lakeload.llm.corpus import read_corpus_table, utf8
+from lakeload.llm.corpus import read_corpus_table
 from lakeload.llm.exact_dedup import duplicate_groups
 from lakeload.llm.jaccard import similar_groups
 from lakeload.llm.language import identify_language, train_language_model
@@ -38,6 +38,15 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+# Where the list above is silent: mobile mirrors, advertising, forms and executables.
+URL_PATTERNS = (
+    UrlRule("block", "m.*", priority=-1),
+    UrlRule("block", "ads.*", priority=-1),
+    UrlRule("block", "*", "/*login", priority=-1),
+    UrlRule("block", "*", "/*wp-admin/", priority=-1),
+    UrlRule("block", "*", "/??/search/", priority=-1),
+    UrlRule("block", "*", "/*.exe", priority=-1),
+)
 
 # The sources of the two curated domains. Every other source is part of the web crawl.
 CURATED_SOURCES = {
@@ -122,9 +131,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host and path, and whether ``URL_RULES`` allow it."""
-    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    """Each page's host, path and verdict, with the listed ``rule`` or the ``pattern`` behind it."""
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES + URL_PATTERNS)
+    decider, is_listed = F.col("rule"), F.col("rule").isin([rule.name for rule in URL_RULES])
+    rule, pattern = F.when(is_listed, decider), F.when(~is_listed, decider)
+    return judged.select(
+        "page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern")
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +171,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the newest, by id, stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    digests = docs.groupBy("doc_id").agg(F.max(F.sha2(utf8("text"), 256)).alias("text_sha256"))
-    return duplicate_groups(docs, keep="largest").join(digests.hint("merge"), "doc_id")
+    return duplicate_groups(docs, keep="largest", with_digest=True)
 
 
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,5 +222,5 @@ def _fold(folds: int) -> Column:
 
 
 def _whole(number: Column) -> Column:
-    """The floor as a double, so that what is not finite stays so."""
-    return F.when(F.abs(number) < 2**53, F.floor(number).cast("double")).otherwise(number)
+    """The floor, or null if it is not finite or does not fit 64 bits."""
+    return F.when(F.abs(number) < 2.0**63, F.floor(number))

@@ -3,9 +3,14 @@
 Each rule is a chain of states, one bit each, and all chains lie side by side in a row of 64-bit
 words. One step of the Shift-And automaton moves every rule on by one byte, for a whole batch of
 URLs at once.
+
+A long list is sharded by site, the last two labels of a host. A URL runs through the automaton of
+its own site's shard and through that of the rules that name no site, which loses no match.
 """
 
 import string
+import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -20,15 +25,22 @@ from lakeload.llm.corpus import column
 
 Verdict = Literal["allow", "block"]
 
-# The automaton takes 64 bytes per state, so this keeps it to 64 MB.
-MAX_STATES = 2**20
+RULES_PER_SHARD = 512
+# A longer URL would hold up its whole batch, and is run by itself.
+_LONGEST_IN_BATCH = 512
 _STATE_WORDS_PER_BATCH = 2**17
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # No host or path holds this byte, so it can mark the end of a URL.
 _END = ord("#")
-_PATH_BYTE = np.arange(256) != _END
-_HOST_BYTE = _PATH_BYTE & (np.arange(256) != ord("/"))
-_FOLLOWING_BYTE = np.arange(256) >> 6 == 0b10
+_BYTES = np.arange(256)
+_IN_PATH, _IN_HOST = _BYTES != _END, (_BYTES != _END) & (_BYTES != ord("/"))
+_FOLLOWS = _BYTES >> 6 == 0b10
+# Sets of bytes by number: each single byte, and then those that are named below.
+_BYTE_SETS = np.vstack(
+    [np.eye(256, dtype=bool), _BYTES < 0, _BYTES >= 0, _FOLLOWS, ~_IN_HOST]
+    + [_IN_HOST, _IN_HOST & ~_FOLLOWS, _IN_PATH, _IN_PATH & ~_FOLLOWS]
+)
+_NONE, _ANY, _FOLLOWING, _HOST_END, _HOST, _HOST_LEAD, _PATH, _PATH_LEAD = range(256, 264)
 
 
 @dataclass(frozen=True)
@@ -36,11 +48,13 @@ class UrlRule:
     """Fits a ``host`` with all its subdomains, and every path that starts with ``path``.
 
     In both, ``*`` stands for any characters and ``?`` for one. Those in the host stay within it.
+    A rule is asked only where none of a higher ``priority`` fits.
     """
 
     verdict: Verdict
     host: str
     path: str = ""
+    priority: int = 0
 
     def __post_init__(self):
         if self.verdict not in ("allow", "block") or self.path[:1] not in ("", "/"):
@@ -52,8 +66,12 @@ class UrlRule:
 
 
 class Automaton(NamedTuple):
-    """For each byte the states it can ``enter`` and ``stay`` in, and the rules' ends."""
+    """The states that each class of bytes can ``enter`` and ``stay`` in, and the rules' ends.
+
+    Bytes that no rule tells apart are of one class, so a usual rule takes 12 bytes a character.
+    """
 
+    classes: np.ndarray
     enter: np.ndarray
     stay: np.ndarray
     initial: np.ndarray
@@ -73,24 +91,25 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to every row.
 
-    The longest fitting rule decides. Of equally long ones, one that blocks goes first, and then
-    the one listed first. Where none fits, ``rule`` is null and the verdict is ``default``.
+    The longest fitting rule of the highest priority decides. Of equally long ones, one that blocks
+    goes first, and then the one listed first. Where none fits, ``rule`` is null and the verdict is
+    ``default``. There may be any number of rules; their automata go to every executor.
 
     A URL that is null or has no ``://`` has an empty host and path. Rows are judged one by one,
     without a shuffle, so repeats and hot hosts need no care. Columns of the added names are
     replaced.
     """
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
+    ranked = sorted(rules, key=lambda r: (-r.priority, -len(r.name), r.verdict != "block"))
     outcomes = pa.array(
         [{"rule": rule.name, "verdict": rule.verdict} for rule in ranked] + [{"verdict": default}],
         pa.struct({"rule": pa.string(), "verdict": pa.string()}),
     )
-    shared = pages.sparkSession.sparkContext.broadcast((tuple(compile_rules(ranked)), outcomes))
+    shared = pages.sparkSession.sparkContext.broadcast((_sharded(ranked), outcomes))
 
     @F.arrow_udf("rule string, verdict string")
     def decide(urls: pa.Array) -> pa.Array:
-        tables, outcomes = shared.value
-        return outcomes.take(first_fitting(Automaton(*tables), urls.to_pylist()))
+        shards, outcomes = shared.value
+        return outcomes.take(_best_ranks(shards, urls.to_pylist()))
 
     host, path = host_and_path(column(url_column))
     # With a dot in front, a host looks like a subdomain of itself, and one pattern serves both.
@@ -100,38 +119,75 @@ def judge_urls(
     )
 
 
+def _shard_of(host: bytes, shards: int) -> int:
+    """The number, from 1, of the shard for a host's last two labels."""
+    return zlib.crc32(b".".join(host.rsplit(b".", 2)[-2:])) % shards + 1
+
+
+def _sharded(ranked: Sequence[UrlRule]) -> list[tuple[tuple, np.ndarray]]:
+    """Each shard's automaton, and its rules' ranks followed by the rank of no rule.
+
+    Shard 0 has the rules that name no site, or all of a short list.
+    """
+    sites = len(ranked) // RULES_PER_SHARD
+    members = [[] for _ in range(sites + 1)]
+    for rank, rule in enumerate(ranked):
+        site = ".".join(rule.host.split(".")[-2:])
+        names_site = sites and "." in site and not {"*", "?"} & set(site)
+        members[_shard_of(rule.host.encode().lower(), sites) if names_site else 0].append(rank)
+    return [
+        (tuple(compile_rules([ranked[rank] for rank in ranks])), np.array([*ranks, len(ranked)]))
+        for ranks in members
+    ]
+
+
+def _best_ranks(shards: list[tuple[tuple, np.ndarray]], urls: Sequence[bytes]) -> np.ndarray:
+    visitors = defaultdict(list, {0: list(range(len(urls)))})
+    if len(shards) > 1:
+        for row, url in enumerate(urls):
+            visitors[_shard_of(url.partition(b"/")[0], len(shards) - 1)].append(row)
+    best = np.full(len(urls), np.iinfo(np.int64).max)
+    for number, rows in visitors.items():
+        tables, ranks = shards[number]
+        fitting = first_fitting(Automaton(*tables), [urls[row] for row in rows])
+        best[rows] = np.minimum(best[rows], ranks[fitting])
+    return best
+
+
 def compile_rules(rules: Sequence[UrlRule]) -> Automaton:
     """Pack the rules' chains into masks. A chain's first state cannot be entered from outside."""
-    if sum(len(rule.name.encode()) + 3 for rule in rules) > MAX_STATES:
-        raise ValueError(f"the rules need more than {MAX_STATES} states")
     chains = [_chain(rule) for rule in rules]
-    lengths = np.array([len(chain) for chain in chains], np.int64)
-    words = lengths.sum() // 64 + 1
-    enter, stay = np.zeros((2, 256, words), np.uint64)
-    initial = np.zeros(words, np.uint64)
-    for first, chain in zip(starts_of(lengths).tolist(), chains):
-        initial[first // 64] |= np.uint64(1 << first % 64)
-        for state, (entering, staying) in enumerate(chain, start=first):
-            enter[entering, state // 64] |= np.uint64(1 << state % 64)
-            stay[staying, state // 64] |= np.uint64(1 << state % 64)
-    return Automaton(enter, stay, initial, np.cumsum(lengths) - 1)
-
-
-def _chain(rule: UrlRule) -> list[list]:
-    """For each state, an index of the bytes that enter it and of those that leave it active."""
-    chain = [[[], []]]
-    parts = (b"*." + rule.host.encode().lower(), _HOST_BYTE), (rule.path.encode(), _PATH_BYTE)
-    for glob, wild in parts:
+    lengths = np.array([len(chain) // 2 for chain in chains], np.int64)
+    states = np.full(((lengths.sum() // 64 + 1) * 64, 2), _NONE)
+    states.ravel()[: 2 * lengths.sum()] = [number for chain in chains for number in chain]
+
+    def masks(bits: np.ndarray) -> np.ndarray:
+        return np.packbits(bits, bitorder="little").view(np.uint64)
+
+    used = _BYTE_SETS[np.unique(states)]
+    _, examples, classes = np.unique(used, return_index=True, return_inverse=True, axis=1)
+    enter, stay = (
+        np.array([masks(_BYTE_SETS[sets, byte]) for byte in examples]) for sets in states.T
+    )
+    initial = masks(np.bincount(starts_of(lengths), minlength=len(states)))
+    return Automaton(classes.ravel().astype(np.uint8), enter, stay, initial, np.cumsum(lengths) - 1)
+
+
+def _chain(rule: UrlRule) -> list[int]:
+    """For one state after another, the set of bytes that enter it and of those that keep it."""
+    chain = [_NONE, _NONE]
+    host, path = b"*." + rule.host.encode().lower(), rule.path.encode()
+    for glob, any_byte, leading_byte in (host, _HOST, _HOST_LEAD), (path, _PATH, _PATH_LEAD):
         for byte in glob:
             if byte == ord("*"):
-                chain[-1][1] = wild
+                chain[-1] = any_byte
             elif byte == ord("?"):
-                chain.append([wild & ~_FOLLOWING_BYTE, _FOLLOWING_BYTE])
+                chain += leading_byte, _FOLLOWING
             else:
-                chain.append([byte, []])
+                chain += byte, _NONE
     if not rule.path:
-        chain.append([[ord("/"), _END], []])
-    chain[-1][1] = slice(None)
+        chain += _HOST_END, _NONE
+    chain[-1] = _ANY
     return chain
 
 
@@ -141,7 +197,10 @@ def first_fitting(automaton: Automaton, urls: Sequence[bytes]) -> np.ndarray:
     found = np.zeros(len(urls), np.int64)
     word, bit = automaton.final_states // 64, (automaton.final_states % 64).astype(np.uint64)
     for start in range(0, len(urls), step):
-        states = _run(automaton, [url + bytes([_END]) for url in urls[start : start + step]])
+        ended = [url + bytes([_END]) for url in urls[start : start + step]]
+        states = _run(automaton, [url * (len(url) <= _LONGEST_IN_BATCH) for url in ended])
+        for row in np.flatnonzero([len(url) > _LONGEST_IN_BATCH for url in ended]):
+            states[row] = _run_alone(automaton, ended[row])
         fits = np.ones((len(states), len(word) + 1), bool)
         fits[:, :-1] = states[:, word] >> bit & 1
         found[start : start + step] = fits.argmax(axis=1)
@@ -152,7 +211,8 @@ def _run(automaton: Automaton, urls: Sequence[bytes]) -> np.ndarray:
     """The active states after each URL. Longest go first, so those still running are a prefix."""
     lengths = np.array([len(url) for url in urls])
     order = np.argsort(-lengths)
-    starts, data = starts_of(lengths)[order], np.frombuffer(b"".join(urls), np.uint8)
+    starts = starts_of(lengths)[order]
+    data = automaton.classes[np.frombuffer(b"".join(urls), np.uint8)]
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
     states = np.tile(automaton.initial, (len(urls), 1))
     for position, count in enumerate(running):
@@ -161,3 +221,14 @@ def _run(automaton: Automaton, urls: Sequence[bytes]) -> np.ndarray:
         moved[:, 1:] |= active[:, :-1] >> 63
         states[:count] = moved & automaton.enter[byte] | active & automaton.stay[byte]
     return states[np.argsort(order)]
+
+
+def _run_alone(automaton: Automaton, url: bytes) -> np.ndarray:
+    """The same for one URL, with each row of words as one long integer."""
+    enter, stay, (active,) = (
+        [int.from_bytes(row.tobytes(), "little") for row in rows]
+        for rows in (automaton.enter, automaton.stay, [automaton.initial])
+    )
+    for byte in url.translate(automaton.classes.tobytes()):
+        active = active << 1 & enter[byte] | active & stay[byte]
+    return np.frombuffer(active.to_bytes(automaton.initial.nbytes, "little"), np.uint64)

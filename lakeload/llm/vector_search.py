@@ -1,38 +1,47 @@
 """Exact top-k search by inner product with vector-approximation files.
 
 The vectors are dealt into blocks. A block's file cuts every dimension into cells of equal
-population and notes each vector's cells, which bound its score from both sides. A search scans
-those bounds and reads exact vectors, the most promising first, until no other can be in the top k.
+population, and notes each vector's cells and its distance from their centre, which bound its score
+from both sides. A search first scans these files alone, and finds for each query one bar across
+all blocks that ``k`` vectors are sure to reach. Exact vectors are then fetched for those that may
+pass it, the most promising first, and raise the bar until no other can be in the top k.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from lakeload.llm.arrays import ranges
+from lakeload.llm.arrays import changes, ranges
 from lakeload.llm.corpus import column, one_row_per_id
-from lakeload.operators.skew import shuffle_partitions
-from lakeload.workspace import materialize
+from lakeload.operators.skew import join_lookup, shuffle_partitions
+from lakeload.workspace import Stored, materialize, temporary_steps
 
 # A block of vectors or queries holds about this many components.
 BLOCK_VALUES = 2**19
 _BOUNDS_PER_STEP = 2**20
 # Bounds are widened by this share of the largest possible score, to cover rounding.
 _ROUNDING = 1e-12
-_FILE_SCHEMA = "block bigint, ids binary, marks binary, cells binary, vectors binary, width int"
-_HIT_SCHEMA = "query_id bigint, vec_id bigint, score double"
+# Each fetch reads this many times as many vectors for a query as the one before.
+_GROWTH = 4
+_FILE_SCHEMA = (
+    "block bigint, ids binary, centres binary, cells binary, radii binary, copies binary, width int"
+)
+_BOUNDS_SCHEMA = "query_id bigint, vec_id bigint, lower double, upper double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """One row of ``files`` for each block that has vectors, numbered below ``blocks``."""
+    """One row of ``files`` for each used block, numbered below ``blocks``, and the ``vectors``."""
 
     files: DataFrame
     blocks: int
+    vectors: DataFrame
 
 
 def build_index(
@@ -48,11 +57,7 @@ def build_index(
 
     def approximate(block: pa.Table) -> pa.Table:
         ids, matrix = _matrix(block)
-        marks = np.sort(matrix, axis=0)[np.linspace(0, len(ids) - 1, 2**bits + 1).astype(int)]
-        cells = np.empty(matrix.shape, np.uint8)
-        for axis in range(matrix.shape[1]):
-            cells[:, axis] = np.searchsorted(marks[1:-1, axis], matrix[:, axis], "right")
-        arrays = {"ids": ids, "marks": marks, "cells": cells, "vectors": matrix}
+        arrays = {"ids": ids, **_quantised(matrix.astype(float), bits), "copies": _copies(matrix)}
         return pa.table(
             {
                 "block": block["block"][:1],
@@ -61,9 +66,10 @@ def build_index(
             }
         )
 
-    rows, blocks = _in_blocks(vectors, id_column, vector_column)
+    usable = _usable(vectors, id_column, vector_column)
+    rows, blocks = _in_blocks(usable)
     files = rows.groupBy("block").applyInArrow(approximate, _FILE_SCHEMA)
-    return VectorIndex(materialize(files).rows, blocks)
+    return VectorIndex(materialize(files).rows, blocks, usable.rows)
 
 
 def search(
@@ -76,97 +82,182 @@ def search(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each usable query's ``k`` best vectors.
 
-    Ties go to the smaller id, and a query gets fewer rows only if there are fewer vectors. Scores
-    are doubles, so they are exact for whole numbers up to ``2 ** 53``. Every block of queries
-    meets every block of vectors in a task of bounded size; nothing is broadcast.
+    Ties go to the smaller id, and a query gets fewer rows only if there are fewer vectors. If both
+    sides are of an integer type, scores are exact whole numbers of up to 38 digits, and otherwise
+    they are doubles. Every block of queries meets every file in a task of bounded size.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    with temporary_steps() as keep:
+        asked = _usable(queries, id_column, vector_column)
+        whole = _is_whole(index.vectors, "vector") and _is_whole(asked.rows, "vector")
+        unread = {"read": F.lit(False), "score": F.lit(None).cast(_score_type(whole))}
+        candidates = _scanned(index, asked, k, exclude_own_id, whole).withColumns(unread)
+        step, certain = k, False
+        while not certain:
+            turn = F.row_number().over(_by_query("read", F.desc("upper"), "vec_id"))
+            due = ~F.col("read") & (turn <= step)
+            contenders = materialize(
+                _contenders(materialize(candidates).rows, k).withColumn("due", due),
+                waiting=F.count_if(~F.col("read") & ~F.col("due")),
+            )
+            scored = _scored(contenders.rows.where("due"), index, asked, whole)
+            candidates = contenders.rows.where("NOT due").drop("due").unionByName(scored)
+            step, certain = step * _GROWTH, not contenders.measures["waiting"]
+        rank = F.row_number().over(_by_query(F.desc("score"), "vec_id")).alias("rank")
+        hits = candidates.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+        return keep(materialize(hits)).rows
 
-    def search_tile(file: pa.Table, asked: pa.Table) -> pa.Table:
-        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if file.num_rows and asked.num_rows:
-            hits += _search_file(file.to_pylist()[0], *_matrix(asked), k, exclude_own_id)
-        return pa.table(list(map(np.concatenate, zip(*hits))), ["query_id", "vec_id", "score"])
 
-    def with_every(df: DataFrame, name: str, blocks: int) -> DataFrame:
-        numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))
-        tiles = df.withColumn(name, F.explode(numbers))
-        return tiles.repartition(shuffle_partitions(df), "block", "query_block")
+def _by_query(*order: Column | str) -> Window:
+    return Window.partitionBy("query_id").orderBy(*order)
 
-    asked, query_blocks = _in_blocks(queries, id_column, vector_column)
-    asked = with_every(asked.withColumnRenamed("block", "query_block"), "block", index.blocks)
-    files = with_every(index.files, "query_block", query_blocks)
-    hits = (
-        files.groupBy("block", "query_block")
-        .cogroup(asked.groupBy("block", "query_block"))
-        .applyInArrow(search_tile, _HIT_SCHEMA)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+def _is_whole(df: DataFrame, vector_column: str) -> bool:
+    return isinstance(df.schema[vector_column].dataType.elementType, IntegralType)
+
+
+def _score_type(whole: bool) -> str:
+    return "decimal(38, 0)" if whole else "double"
 
 
-def _in_blocks(df: DataFrame, id_column: str, vector_column: str) -> tuple[DataFrame, int]:
-    """The usable rows as ``id``, ``vector`` and ``block``, and the number of blocks."""
+def _usable(df: DataFrame, id_column: str, vector_column: str) -> Stored:
+    """The usable rows as ``id`` and ``vector``, measuring their greatest ``width``."""
     rows = df.select(
-        column(id_column).cast("bigint").alias("id"),
-        column(vector_column).cast("array<double>").alias("vector"),
+        column(id_column).cast("bigint").alias("id"), column(vector_column).alias("vector")
     )
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = one_row_per_id(rows.where(finite), "id", "vector")
-    count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = count * (width or 1) // BLOCK_VALUES + 1
-    return usable.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks
+    kind = "array<bigint>" if _is_whole(rows, "vector") else "array<double>"
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    rows = rows.withColumn("vector", F.col("vector").cast(kind)).where(finite)
+    return materialize(one_row_per_id(rows, "id", "vector"), width=F.max(F.size("vector")))
+
+
+def _in_blocks(usable: Stored) -> tuple[DataFrame, int]:
+    """The rows with their ``block``, and the number of blocks."""
+    blocks = usable.count * (usable.measures["width"] or 1) // BLOCK_VALUES + 1
+    return usable.rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids in ascending order, and their vectors padded to one width."""
     rows = rows.sort_by("id")
     lengths = pc.list_value_length(rows["vector"]).to_numpy().astype(np.int64)
-    matrix = np.zeros((rows.num_rows, max(1, lengths.max())))
-    places = ranges(np.arange(rows.num_rows) * matrix.shape[1], lengths)
-    matrix.ravel()[places] = pc.list_flatten(rows["vector"]).to_numpy()
+    values = pc.list_flatten(rows["vector"]).to_numpy()
+    matrix = np.zeros((rows.num_rows, max(1, lengths.max())), values.dtype)
+    matrix.ravel()[ranges(np.arange(rows.num_rows) * matrix.shape[1], lengths)] = values
     return rows["id"].to_numpy(), matrix
 
 
-def _search_file(
-    file: dict, query_ids: np.ndarray, queries: np.ndarray, k: int, exclude_own_id: bool
-) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each query its id, repeated, with the ids and scores of its best vectors in the file."""
+def _quantised(matrix: np.ndarray, bits: int) -> dict[str, np.ndarray]:
+    """The cells' ``centres``, each vector's ``cells``, and ``radii`` within which it lies."""
+    marks = np.sort(matrix, axis=0)[np.linspace(0, len(matrix) - 1, 2**bits + 1).astype(int)]
+    cells, centres = np.empty(matrix.shape, np.uint8), np.empty((2**bits, matrix.shape[1]))
+    for axis, values in enumerate(matrix.T):
+        cells[:, axis] = own = np.searchsorted(marks[1:-1, axis], values, "right")
+        members = np.maximum(1, np.bincount(own, minlength=2**bits))
+        centres[:, axis] = np.bincount(own, values, 2**bits) / members
+    radii = np.linalg.norm(matrix - np.take_along_axis(centres, cells, axis=0), axis=1)
+    radii += _ROUNDING * (radii + np.linalg.norm(matrix, axis=1))
+    return {"centres": centres, "cells": cells, "radii": radii}
+
+
+def _copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, how many earlier rows are the same. These all go before it in any search."""
+    kinds = np.unique(matrix.view(f"V{matrix[0].nbytes}").ravel(), return_inverse=True)[1]
+    order, places = np.argsort(kinds, kind="stable"), np.arange(len(kinds))
+    copies = np.empty(len(kinds), np.int32)
+    copies[order] = places - np.maximum.accumulate(places * changes(kinds[order]))
+    return copies
+
+
+def _scanned(
+    index: VectorIndex, asked: Stored, k: int, exclude_own_id: bool, whole: bool
+) -> DataFrame:
+    """The bounds of the vectors that may be among a query's ``k`` best of their block."""
+
+    def scan_tile(file: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
+        if file.num_rows and queries.num_rows:
+            found += _scan_file(file.to_pylist()[0], *_matrix(queries), k, exclude_own_id, whole)
+        columns = list(map(np.concatenate, zip(*found)))
+        return pa.table(columns, ["query_id", "vec_id", "lower", "upper"])
+
+    def with_every(df: DataFrame, name: str, blocks: int) -> DataFrame:
+        numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))
+        tiles = df.withColumn(name, F.explode(numbers))
+        return tiles.repartition(shuffle_partitions(df), "block", "query_block")
+
+    queries, query_blocks = _in_blocks(asked)
+    queries = with_every(queries.withColumnRenamed("block", "query_block"), "block", index.blocks)
+    return (
+        with_every(index.files, "query_block", query_blocks)
+        .groupBy("block", "query_block")
+        .cogroup(queries.groupBy("block", "query_block"))
+        .applyInArrow(scan_tile, _BOUNDS_SCHEMA)
+    )
+
+
+def _scan_file(
+    file: dict, query_ids: np.ndarray, queries: np.ndarray, k: int, exclude_own: bool, whole: bool
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each query its id, repeated, with the ids and both bounds of its candidates."""
     width = min(file["width"], queries.shape[1])
-    ids, queries = np.frombuffer(file["ids"], np.int64), queries[:, :width]
-    marks, cells, vectors = (
+    queries = queries[:, :width].astype(float)
+    eligible = np.frombuffer(file["copies"], np.int32) < k + exclude_own
+    ids, radii = (np.frombuffer(file[n], t)[eligible] for n, t in (("ids", "i8"), ("radii", "f8")))
+    centres, cells = (
         np.frombuffer(file[name], dtype).reshape(-1, file["width"])[:, :width]
-        for name, dtype in (("marks", float), ("cells", np.uint8), ("vectors", float))
+        for name, dtype in (("centres", float), ("cells", np.uint8))
     )
-    low = np.take_along_axis(marks[:-1], cells, axis=0)
-    high = np.take_along_axis(marks[1:], cells, axis=0)
-    centres, radii = (low + high).T / 2, (high - low).T / 2 + _ROUNDING * abs(marks).max()
+    approximations = np.take_along_axis(centres, cells[eligible], axis=0).T
 
-    hits, step = [], max(1, _BOUNDS_PER_STEP // len(ids))
+    step = max(1, _BOUNDS_PER_STEP // len(ids))
     for start in range(0, len(queries), step):
         some = queries[start : start + step]
-        scanned = zip(query_ids[start:], some, some @ centres, abs(some) @ radii)
-        for query_id, query, estimate, error in scanned:
-            if exclude_own_id:
-                estimate[ids == query_id] = -np.inf
-            rows, scores = refine(query, vectors, estimate - error, estimate + error, k)
-            hits.append((np.full(len(rows), query_id), ids[rows], scores))
-    return hits
-
-
-def refine(
-    query: np.ndarray, vectors: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best rows and their scores, reading only vectors that the bounds leave in doubt."""
-    assured = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-    waiting = np.flatnonzero((upper >= assured) & (upper > -np.inf))
-    waiting = waiting[np.argsort(-upper[waiting])]
-    rows, scores, step = waiting[:0], np.zeros(0), k
-    while len(waiting) and (len(rows) < k or upper[waiting[0]] >= scores[-1]):
-        read, waiting, step = waiting[:step], waiting[step:], 2 * step
-        rows = np.concatenate([rows, read])
-        scores = np.concatenate([scores, (vectors[read] * query).sum(axis=1)])
-        best = np.lexsort((rows, -scores))[:k]
-        rows, scores = rows[best], scores[best]
-    return rows, scores
+        scanned = zip(query_ids[start:], np.linalg.norm(some, axis=1), some @ approximations)
+        for query_id, length, estimates in scanned:
+            if exclude_own:
+                estimates[ids == query_id] = -np.inf
+            errors = length * radii
+            lower, upper = estimates - errors, estimates + errors
+            if whole:
+                lower, upper = np.ceil(lower), np.floor(upper)
+            rows = _in_doubt(lower, upper, k)
+            yield np.full(len(rows), query_id), ids[rows], lower[rows], upper[rows]
+
+
+def _in_doubt(lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
+    """The rows that ``k`` others are not sure to beat, where the earlier row wins a tie."""
+    if len(lower) <= k:
+        return np.flatnonzero(upper > -np.inf)
+    bar = np.partition(lower, -k)[-k]
+    rows = np.flatnonzero(upper >= bar)
+    holder = rows[np.argsort(-lower[rows], kind="stable")[k - 1]]
+    return rows[(upper[rows] > bar) | (rows <= holder)]
+
+
+def _contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """The candidates that ``k`` others, from whatever block, are not sure to beat."""
+    place = F.row_number().over(_by_query(F.desc("lower"), "vec_id"))
+    kth = candidates.withColumn("place", place).where(F.col("place") == k)
+    bars = kth.select("query_id", F.col("lower").alias("bar"), F.col("vec_id").alias("holder"))
+    barred = join_lookup(candidates, materialize(bars), ["query_id"], "left")
+    passing = barred.where("bar IS NULL OR upper > bar OR (upper = bar AND vec_id <= holder)")
+    return passing.select(candidates.columns)
+
+
+def _scored(due: DataFrame, index: VectorIndex, asked: Stored, whole: bool) -> DataFrame:
+    """The candidates with their exact scores. Only their vectors leave the scan of the index."""
+    wanted = materialize(due.select("vec_id").distinct())
+    vectors = index.vectors.withColumnRenamed("id", "vec_id")
+    fetched = materialize(join_lookup(vectors, wanted, ["vec_id"], "left_semi"))
+    queries = asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
+    pairs = join_lookup(join_lookup(due, fetched, ["vec_id"]), queries, ["query_id"])
+
+    kind = _score_type(whole)
+    products = F.zip_with("query", "vector", lambda x, y: F.zeroifnull(x.cast(kind) * y))
+    pairs = pairs.withColumn("score", F.aggregate(products, F.lit(0).cast(kind), F.try_add))
+    # A whole number that a double cannot hold leaves the bounds as they were.
+    exact = F.when(~F.lit(whole) | (F.abs("score") < 2**53), F.col("score").cast("double"))
+    bounds = [F.coalesce(exact, name).alias(name) for name in ("lower", "upper")]
+    return pairs.select("query_id", "vec_id", *bounds, F.lit(True).alias("read"), "score")

@@ -1,9 +1,11 @@
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakeload.llm import url_filter
 from lakeload.llm.queries import URL_RULES
 from lakeload.llm.url_filter import UrlRule, compile_rules, first_fitting, judge_urls
 from lakeload.workspace import literal_rows
@@ -49,6 +51,30 @@ def test_blocking_wins_a_tie_and_the_default_holds_elsewhere(spark):
     assert [row[3:] for row in rows_of(found)] == [(None, "block"), ("?.org/*x", "block")]
 
 
+def test_a_higher_priority_beats_a_longer_rule(spark):
+    rules = [UrlRule("block", "*.org", "/*.exe", priority=-1), UrlRule("allow", "a.org")]
+    found = judged(pages(spark, ["s://a.org/x.exe", "s://b.org/x.exe"]), rules)
+    assert [row[3:] for row in rows_of(found)] == [("a.org", "allow"), ("*.org/*.exe", "block")]
+
+
+def test_a_very_long_list_is_applied_exactly(spark):
+    rules = [UrlRule("block", f"site{n}.com") for n in range(0, 400_000, 2)]
+    rules += [UrlRule("allow", "site*0.com", "/open/"), UrlRule("allow", "w?w.site42.com")]
+    expected = {"s://www.site42.com/": "w?w.site42.com"}
+    for n in range(0, 400_000, 133):
+        listed = None if n % 2 else f"site{n}.com"
+        expected[f"s://a.site{n}.com/x"] = listed
+        expected[f"s://site{n}.com/open/x"] = listed if n % 10 else "site*0.com/open/"
+        expected[f"s://site{n}.com.org/"] = None
+    assert dict(rows_of(judged(pages(spark, expected), rules).select("url", "rule"))) == expected
+
+
+def test_a_very_long_url_is_read_to_its_end_quickly():
+    automaton, started = compile_rules([UrlRule("block", "*", "/*.exe")]), time.process_time()
+    assert first_fitting(automaton, [b".a/" + b"x" * 10**6 + b".exe", b".a/"]).tolist() == [0, 1]
+    assert time.process_time() - started < 2
+
+
 def test_no_rules_and_no_rows(spark):
     assert rows_of(judged(pages(spark, ["s://a/"]), [])) == [("s://a/", "a", "/", None, "allow")]
     assert rows_of(judged(pages(spark, []), URL_RULES)) == []
@@ -84,3 +110,7 @@ def test_automaton_agrees_with_one_regular_expression_per_rule(rules, urls):
     expected = [[*(fits(rule, *url) for rule in rules), True].index(True) for url in urls]
     canonical = [f".{host}{path}".encode() for host, path in urls]
     assert first_fitting(compile_rules(rules), canonical).tolist() == expected
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(url_filter, "RULES_PER_SHARD", 8)
+        patched.setattr(url_filter, "_LONGEST_IN_BATCH", 6)
+        assert url_filter._best_ranks(url_filter._sharded(rules), canonical).tolist() == expected

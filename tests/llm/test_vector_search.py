@@ -5,17 +5,18 @@ import numpy as np
 import pytest
 
 from lakeload.llm import vector_search
-from lakeload.llm.vector_search import build_index, refine, search
+from lakeload.llm.queries import nearest_vectors
+from lakeload.llm.vector_search import build_index, search
 from lakeload.workspace import literal_rows
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import duckdb_rows, with_clashing_columns
 from tests.support import rows_of
 
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [9.0])]
 
 
-def vectors(spark, rows):
+def vectors(spark, rows, kind="double"):
     return with_clashing_columns(
-        literal_rows(spark, rows, "vec_id bigint, embedding array<double>")
+        literal_rows(spark, rows, f"vec_id bigint, embedding array<{kind}>")
     )
 
 
@@ -41,20 +42,35 @@ def test_search_is_that_of_brute_force(spark, monkeypatch, bits, k):
     assert sorted(rows_of(found)) == brute_force(rows, [n for n in rows if n % 3 == 0], k)
 
 
-def test_bounds_spare_most_exact_vectors():
-    class Counting:
-        read = 0
+def test_job_is_that_of_brute_force(spark, larger_dir):
+    table = duckdb_rows(larger_dir, "SELECT vec_id, embedding FROM embeddings")
+    rows = {n: [math.floor(64 * x) for x in vector] for n, vector in table}
+    expected = brute_force(rows, [n for n in rows if n % 20 == 0], 20)
+    assert sorted(rows_of(nearest_vectors(spark, larger_dir))) == expected
 
-        def __getitem__(self, rows):
-            self.read += len(rows)
-            return matrix[rows]
 
-    rng = np.random.default_rng(0)
-    matrix, query, file = rng.normal(size=(5000, 16)), rng.normal(size=16), Counting()
-    exact = matrix @ query
-    rows, _ = refine(query, file, exact - rng.random(5000), exact + rng.random(5000), 10)
-    assert rows.tolist() == np.argsort(-exact)[:10].tolist()
-    assert file.read < 100
+def test_whole_scores_are_exact_beyond_doubles(spark):
+    rows = {n: [2**27, n % 3 // 2] for n in range(30)} | {30: [2**62, 1], 31: [2**62, 2]}
+    table = vectors(spark, rows.items(), "bigint")
+    found = search(build_index(table), table, 4, exclude_own_id=True)
+    assert sorted(rows_of(found)) == brute_force(rows, rows, 4)
+
+
+def test_a_search_fetches_few_exact_vectors_even_among_copies(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", 8000)
+    matrix = np.random.default_rng(0).integers(-999, 999, (6000, 8))
+    matrix[4000:], matrix[1] = matrix[0] * 2, 0
+    rows, fetched, score = dict(enumerate(matrix.tolist())), [], vector_search._scored
+
+    def counting(due, *others):
+        fetched.append(due.count())
+        return score(due, *others)
+
+    monkeypatch.setattr(vector_search, "_scored", counting)
+    table = vectors(spark, rows.items(), "bigint")
+    found = search(build_index(table), table.where("vec_id < 20"), 10, exclude_own_id=True)
+    assert sorted(rows_of(found)) == brute_force(rows, range(20), 10)
+    assert 20 * 10 <= sum(fetched) < 0.01 * 20 * len(rows)
 
 
 def test_empty_index_or_no_queries(spark):
