@@ -98,8 +98,8 @@ def private_shingles(sets: DataFrame, total: int) -> Stored:
         keys, ids = _opened(rows_in(batches))
         order = np.argsort(keys)
         firsts = changes(keys[order])
-        alone = order[firsts & np.append(firsts, True)[1:]]
-        yield pa.record_batch(list(np.unique(ids[alone], return_counts=True)), ["doc_id", "private"])
+        owners = ids[order[firsts & np.append(firsts, True)[1:]]]
+        yield pa.record_batch(list(np.unique(owners, return_counts=True)), ["doc_id", "private"])
 
     counts = (
         sets.select("doc_id", "shingles")

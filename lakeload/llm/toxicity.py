@@ -148,7 +148,9 @@ def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Colum
     return score(utf8(text_column))
 
 
-def _sample(texts: DataFrame, labelled: DataFrame, toxic_share: float, training: Training) -> Stored:
+def _sample(
+    texts: DataFrame, labelled: DataFrame, toxic_share: float, training: Training
+) -> Stored:
     """The numbered examples, each with a ``weight`` that restores the share of its label."""
     by_label = [_chosen(labelled, toxic, training) for toxic in (0, 1)]
     total, rows = sum(map(len, by_label)), []
@@ -205,9 +207,9 @@ def fit(sample: Stored, toxic_share: float, training: Training) -> ToxicityModel
 
 
 def _means(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Some examples' numbers, labels and weights, and the sparse matrix that averages their vectors.
+    """Some examples' numbers, labels and weights, and the matrix that averages their vectors.
 
-    The matrix comes as its rows, buckets and values.
+    The sparse matrix comes as its rows, buckets and values.
     """
     for chunk in in_chunks(rows_in(batches), lambda row: len(row[-1]), _CHUNK_BYTES):
         *facts, texts = zip(*chunk)
@@ -309,5 +311,5 @@ def _descend(
 
 
 def _of_unit_contrast(output: np.ndarray) -> np.ndarray:
-    """The layer at a fixed scale, without which it could grow to spare the vectors their penalty."""
+    """The layer at a fixed scale, or it would grow to spare the vectors their penalty."""
     return output / np.linalg.norm(output[:, 1] - output[:, 0])

@@ -4,7 +4,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeload.llm import license_scan
 from lakeload.llm.license_scan import scan_licenses

@@ -5,20 +5,28 @@ import random
 import pytest
 from pyspark import TaskContext
 
+from lakeload.llm.clustering import cluster_vectors
 from lakeload.llm.jaccard import similar_groups
 from lakeload.llm.language import identify_language, train_language_model
+from lakeload.llm.license_scan import scan_licenses
+from lakeload.llm.license_templates import Template
 from lakeload.llm.pieces import sample_pieces
 from lakeload.llm.queries import piece_model_file
+from lakeload.llm.resampling import resample
 from lakeload.llm.suffix_dedup import remove_repeats
 from lakeload.settings import session_settings
 from lakeload.workspace import materialize
 from tests.llm.support import documents, edited, prose
 from tests.support import FAULT, rows_of
 
+AS_VECTORS = "doc_id AS vec_id", "array(doc_id % 7, length(text)) AS embedding"
 OPERATORS = {
     "near copies": similar_groups,
     "repeated passages": remove_repeats,
     "language": lambda docs: identify_language(docs, train_language_model(docs)),
+    "resampling": lambda docs: resample(docs, docs.where("doc_id < 9"), 0.3),
+    "licenses": lambda docs: scan_licenses(docs, [Template("own", docs.first().text, 0.8)]),
+    "clusters": lambda docs: cluster_vectors(docs.selectExpr(*AS_VECTORS), 4, 2, rounds=2).members,
     "pieces": lambda docs: sample_pieces(docs, piece_model_file()),
 }
 
