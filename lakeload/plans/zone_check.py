@@ -10,7 +10,7 @@ from lakeload.plans.transform import clean_to_parquet
 from lakeload.sources import storage
 from lakeload.sources.listing import list_files
 from lakeload.sources.parquet_files import write_parquet
-from lakeload.sources.raw_zone import key_at, read_objects
+from lakeload.sources.raw_zone import object_key, read_objects
 from lakeload.sources.uploads import directly_in, in_pieces, is_directly_in, rows_by_position
 
 
@@ -35,9 +35,9 @@ def load_and_check_zones(
     output = clean_to_parquet(rows, destination, as_of).output(spark)
 
     def listed(name: str, path: str) -> DataFrame:
-        return list_files(spark, path, recursiveFileLookup="true").select(
+        return list_files(spark, path, recursive=True).select(
             F.lit(name).alias("zone"),
-            key_at(spark, path, F.col("file_path")).alias("object_key"),
+            object_key(F.col("name")).alias("object_key"),
             "size_bytes",
         )
 

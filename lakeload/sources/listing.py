@@ -1,37 +1,154 @@
-"""Listing a folder's files, also the empty ones, which Spark's readers pass over."""
+"""Listing a folder's files on the executors, also the empty ones, which Spark's readers pass over.
 
-from pyspark.sql import DataFrame, SparkSession
+A task walks down from its folders until its budget of listings is spent, and hands back the folders
+that it did not reach. Those are dealt over the cluster for the next pass, so a small tree takes one
+job and a huge one a few. The list is stored in the shared folder and never gathered in one place.
+"""
+
+import itertools
+import re
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.sources.storage import input_files
+from lakeload.operators.skew import shuffle_partitions
+from lakeload.sources import storage
+from lakeload.sources.task_files import reachable_from_tasks, task_uri
+from lakeload.workspace import Stored, literal_rows, materialize
+
+# Folders that a task lists beyond those that it was given.
+FOLDERS_PER_TASK = 256
+_PAGE_ROWS = 10_000
+# A folder that is still to be listed has no size.
+_ENTRIES = "name string, size_bytes bigint, micros bigint"
+_SCHEME_AND_HOST = r"^\w+:(?://[^/]*)?"
 
 
-def list_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """``file_path``, as a URI, ``size_bytes`` and ``last_modified`` of every file not hidden.
+def list_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """``name``, ``file_path``, ``size_bytes`` and ``last_modified`` of every file, as of now.
 
-    No file is opened. Spark keeps no time for an empty file, so there it is null.
+    ``name`` is relative to the folder and ``file_path`` is a URI. As in Spark's readers, hidden
+    files are left out, only folders named ``name=value`` are entered unless ``recursive``, and
+    ``path`` may be a single file. No file is opened. A file system that only the JVM can reach is
+    listed by the driver instead, which stores each page before it reads the next.
     """
-    files = spark.read.options(**options).format("binaryFile").load(path)
-    filled = files.select(
-        F.col("_metadata.file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(path)
+    lister = _listed_by_tasks if reachable_from_tasks(spark, path) else _listed_by_driver
+    parts = [part.folder.path for part in lister(spark, path, _walker(recursive))]
+    entries = spark.read.schema(_ENTRIES).parquet(*parts)
+    folder = storage.uri(spark, path)
+    if storage.is_file(spark, path):
+        folder = folder.rpartition("/")[0]
+    escaped = F.url_encode("name")
+    for old, new in ("+", "%20"), ("%2F", "/"), ("%3D", "="):
+        escaped = F.replace(escaped, F.lit(old), F.lit(new))
+    return entries.where(F.col("size_bytes").isNotNull()).select(
+        "name",
+        F.concat(F.lit(f"{folder}/"), escaped).alias("file_path"),
+        "size_bytes",
+        F.timestamp_micros("micros").alias("last_modified"),
     )
-    empty = empty_files(files).withColumn("size_bytes", F.lit(0).cast("bigint"))
-    return filled.unionByName(empty, allowMissingColumns=True)
 
 
-def empty_files(files: DataFrame) -> DataFrame:
-    """The ``file_path`` of the files that a ``binaryFile`` scan has listed but does not return."""
-    spark = files.sparkSession
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(
-        spark._jsparkSession.createDataset(input_files(files), strings).toDF(), spark
+def folder_usage(files: DataFrame, small_bytes: int) -> DataFrame:
+    """What each ``folder`` of a listing holds, its subfolders included. The top one has no name.
+
+    Returns ``files``, ``empty_files``, ``small_files`` (not empty, but under ``small_bytes``),
+    ``total_bytes``, ``largest_bytes`` and ``last_modified``, the time of the latest arrival.
+    """
+    size, levels = F.col("size_bytes"), F.split("name", "/")
+    above = F.transform(
+        levels, lambda _, depth: F.array_join(F.array_append(F.slice(levels, 1, depth), ""), "/")
+    )
+    return (
+        files.withColumn("folder", F.explode(above))
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(size == 0).alias("empty_files"),
+            F.count_if(size.between(1, small_bytes - 1)).alias("small_files"),
+            F.sum(size).alias("total_bytes"),
+            F.max(size).alias("largest_bytes"),
+            F.max("last_modified").alias("last_modified"),
+        )
     )
 
-    def comparable(uris: DataFrame, name: str) -> DataFrame:
-        return uris.select(F.regexp_replace(name, r"^(\w+):///", "$1:/").alias("file_path"))
 
-    return comparable(listed, "value").join(
-        comparable(files, "_metadata.file_path"), "file_path", "anti"
-    )
+def plain_path(file_uri: Column) -> Column:
+    """The path in a URI without its escapes, which is the same whoever wrote the URI."""
+    encoded = F.regexp_replace(file_uri, _SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def name_in(spark: SparkSession, folder: str, file_uri: Column) -> Column:
+    """The name that :func:`list_files` gives a file of ``folder``, from its URI."""
+    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, folder))
+    return F.substr(plain_path(file_uri), F.lit(len(root) + 2))
+
+
+def _walker(recursive: bool) -> Callable[..., Iterator[tuple]]:
+    """The walk as a self-contained function, so that it can be shipped to the tasks."""
+
+    def walk(folders, entries_of, budget):
+        from collections import deque
+
+        waiting = deque(folders)
+        while waiting and budget > 0:
+            folder, budget = waiting.popleft(), budget - 1
+            for name, size, micros in entries_of(folder):
+                is_hidden = name[0] == "." or (name[0] == "_" and "=" not in name)
+                if is_hidden or name.endswith("._COPYING_"):
+                    continue
+                if size is not None:
+                    yield folder + name, size, micros
+                elif recursive or "=" in name:
+                    waiting.append(f"{folder}{name}/")
+        yield from ((folder, None, None) for folder in waiting)
+
+    return walk
+
+
+def _listed_by_tasks(spark: SparkSession, path: str, walk: Callable) -> Iterator[Stored]:
+    uri, budget, page_rows = task_uri(spark, path), FOLDERS_PER_TASK, _PAGE_ROWS
+    is_file = storage.is_file(spark, path)
+
+    def descend(batches):
+        import itertools
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        file_system, root = fs.FileSystem.from_uri(uri)
+        schema = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
+
+        def entries_of(folder):
+            inside = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
+            for entry in file_system.get_file_info([root] if is_file else inside):
+                facts = (entry.size, entry.mtime_ns // 1000) if entry.is_file else (None, None)
+                yield entry.base_name, *facts
+
+        for batch in batches:
+            found = walk(batch["name"].to_pylist(), entries_of, batch.num_rows + budget)
+            while page := list(itertools.islice(found, page_rows)):
+                yield pa.record_batch(list(zip(*page)), schema)
+
+    folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("name"))
+    is_folder = F.col("size_bytes").isNull()
+    while True:
+        entries = materialize(folders.mapInArrow(descend, _ENTRIES), left=F.count_if(is_folder))
+        yield entries
+        if not entries.measures["left"]:
+            return
+        tasks = min(entries.measures["left"], shuffle_partitions(folders))
+        folders = entries.rows.where(is_folder).select("name").repartition(tasks, "name")
+
+
+def _listed_by_driver(spark: SparkSession, path: str, walk: Callable) -> Iterator[Stored]:
+    found = walk([""], lambda folder: storage.entries(spark, f"{path}/{folder}"), float("inf"))
+    while True:
+        page = list(itertools.islice(found, _PAGE_ROWS))
+        yield materialize(literal_rows(spark, page, _ENTRIES).coalesce(1))
+        if len(page) < _PAGE_ROWS:
+            return

@@ -1,12 +1,11 @@
 """The raw zone as an object store sees it: each key is one file, kept byte for byte."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.sources import storage
-from lakeload.sources.listing import empty_files
+from lakeload.sources.listing import list_files, name_in
+from lakeload.sources.task_files import REQUESTS_PER_TASK, task_uri
 from lakeload.sources.uploads import current_uploads
 from lakeload.workspace import materialize
 
@@ -30,9 +29,6 @@ _ESCAPES = [
     (rf"([^/]{{{_LONGEST_NAME}}})(?=[^/])", "$1+/+"),
 ]
 _MARKS = r"\.~\z|~"
-_SCHEME_AND_HOST = r"^\w+:(?://[^/]*)?"
-# Storing a small file is mostly waiting, so each task has several under way.
-_REQUESTS_PER_TASK = 8
 
 
 def object_path(key: Column) -> Column:
@@ -62,7 +58,7 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
     """
     spark = uploads.sparkSession
     storage.make_folder(spark, zone)
-    zone_uri = re.sub("^s3[an]:", "s3:", storage.uri(spark, zone))
+    zone_uri = task_uri(spark, zone)
 
     # Self-contained, so that it is shipped whole and executors need no copy of this package.
     def store(batches):
@@ -102,7 +98,7 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
                 held = read(path)
             return len(held), hashlib.sha256(held).hexdigest()
 
-        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
             for batch in batches:
                 landed = list(pool.map(land, batch["path"].to_pylist(), batch["body"].to_pylist()))
                 yield (
@@ -121,25 +117,17 @@ def land_objects(uploads: DataFrame, zone: str) -> DataFrame:
 def read_objects(spark: SparkSession, zone: str) -> DataFrame:
     """The files under ``zone`` in the form of uploads, so that the upload jobs run on real files.
 
-    ``upload_id`` is a hash of the key. Hidden files are not listed, and an empty file has no
-    ``put_at``.
+    ``upload_id`` is a hash of the key. Hidden files are not listed.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(zone)
     filled = files.select(
-        F.col("_metadata.file_path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("put_at"),
-        F.col("content").cast("string").alias("body"),
+        F.col("_metadata.file_path"), "modificationTime", F.col("content").cast("string")
     )
-    empty = empty_files(files).withColumn("body", F.lit(""))
-    key = key_at(spark, zone, F.col("file_path"))
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64(key).alias("upload_id"), key.alias("object_key"), "put_at", "body"
+    empty = list_files(spark, zone, recursive=True).where(F.col("size_bytes") == 0)
+    key = object_key(name_in(spark, zone, F.col("file_path")))
+    return filled.union(empty.select("file_path", "last_modified", F.lit(""))).select(
+        F.xxhash64(key).alias("upload_id"),
+        key.alias("object_key"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("put_at"),
+        F.col("content").alias("body"),
     )
-
-
-def key_at(spark: SparkSession, zone: str, file_uri: Column) -> Column:
-    """The key of a file in ``zone``, from its URI."""
-    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, zone))
-    encoded = F.regexp_replace(file_uri, _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return object_key(F.substr(path, F.lit(len(root) + 2)))

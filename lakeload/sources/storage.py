@@ -6,6 +6,7 @@ Only folder listings and small marker files pass through here; rows never do.
 import random
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is at ``path``."""
+    file_system, location = _open(spark, path)
+    return file_system.isFile(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder the name ``target``, which must be free or an empty folder."""
+    file_system, old = _open(spark, source)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    new = hadoop.Path(target)
+    if file_system.exists(new):
+        # A plain rename would move the folder into the other one on some file systems.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(file_system, old, new, options)
+    elif not file_system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder, and those above it, unless they exist."""
     file_system, location = _open(spark, path)
@@ -65,6 +86,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def entries(spark: SparkSession, path: str) -> Iterator[tuple[str, int | None, int]]:
+    """Name, size and time in microseconds of all that is in a folder. Folders have no size."""
+    file_system, location = _open(spark, path)
+    statuses = file_system.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        size = None if status.isDirectory() else status.getLen()
+        yield status.getPath().getName(), size, status.getModificationTime() * 1000
+
+
 def first_subfolder(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name of one folder directly in ``folder`` that matches the glob ``pattern``."""
     file_system, location = _open(spark, folder)
@@ -90,11 +121,11 @@ def require_not_read_by(df: DataFrame, destination: str) -> None:
         return
     scheme, host, path, *_ = urlsplit(uri(spark, destination))
     within = f"^{re.escape(scheme)}:(//{re.escape(host)})?{re.escape(path)}(/|$)"
-    if input_files(df).removeIf(spark._jvm.java.util.regex.Pattern.compile(within).asPredicate()):
+    if _input_files(df).removeIf(spark._jvm.java.util.regex.Pattern.compile(within).asPredicate()):
         raise ValueError(f"destination {destination} overlaps the source of its rows")
 
 
-def input_files(df: DataFrame):
+def _input_files(df: DataFrame):
     """A Java list of the URIs that ``df`` reads. There can be millions, so they stay in Spark."""
     jvm = df.sparkSession._jvm
     names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
