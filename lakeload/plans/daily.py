@@ -177,7 +177,9 @@ class _Run:
     def transform(self) -> dict[str, Any]:
         spark, config, options = self.spark, self.config, self._csv_options()
         folder = standby_folder(spark, config.output_table, config.output_path)
-        report = csv_to_parquet(spark, config.raw_path, folder, config.run_date, **options)
+        report = csv_to_parquet(
+            spark, config.raw_path, folder, config.run_date, staged=False, **options
+        )
         return {
             "folder": folder,
             "completed_at": completed_at(spark, folder),

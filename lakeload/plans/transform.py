@@ -36,14 +36,17 @@ class LoadReport:
         return spark.read.schema(self.schema).parquet(self.destination)
 
 
-def clean_to_parquet(rows: DataFrame, destination: str, as_of: dt.date | None = None) -> LoadReport:
+def clean_to_parquet(
+    rows: DataFrame, destination: str, as_of: dt.date | None = None, staged: bool = True
+) -> LoadReport:
     """Clean and stamp ``rows`` and overwrite ``destination`` with them.
 
-    Both row counts are observed during the write, so the input is read once.
+    Both row counts are observed during the write, so the input is read once. A failed load leaves
+    the earlier output, unless it is not ``staged``.
     """
     read = Observation()
     cleaned = clean(rows.observe(read, F.count("*").alias("rows")), as_of)
-    rows_kept = write_parquet(cleaned, destination)
+    rows_kept = write_parquet(cleaned, destination, staged=staged)
     report = LoadReport(destination, read.get["rows"], rows_kept, cleaned.schema)
     log.info(
         "read %d rows and kept %d in %s as %s",
@@ -56,7 +59,12 @@ def clean_to_parquet(rows: DataFrame, destination: str, as_of: dt.date | None =
 
 
 def csv_to_parquet(
-    spark: SparkSession, source: str, destination: str, as_of: dt.date | None = None, **options: str
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    as_of: dt.date | None = None,
+    staged: bool = True,
+    **options: str,
 ) -> LoadReport:
     """Load a folder of CSV files with any columns into unpartitioned Parquet, with no shuffle.
 
@@ -64,7 +72,7 @@ def csv_to_parquet(
     others get ``as_of``, or today, as ``processed_date``. ``options`` go to the CSV reader.
     """
     storage.require_apart(spark, source, destination)
-    return clean_to_parquet(read_csv(spark, source, **options), destination, as_of)
+    return clean_to_parquet(read_csv(spark, source, **options), destination, as_of, staged)
 
 
 def uploads_to_parquet(

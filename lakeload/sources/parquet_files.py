@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.sources import storage
+from lakeload.sources.staging import finish_commit, staged_folder
 from lakeload.workspace import literal_rows
 
 WRITERS_PER_PARTITION = 4
@@ -30,15 +31,22 @@ def regrouped(
     return salted.hint("rebalance", *partition_by, "_writer").drop("_writer")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), staged: bool = True
+) -> int:
     """Replace the folder's content with ``df`` and return the number of rows written.
 
-    Spark clears the folder first, so a failed write leaves it empty. For a table that must stay
-    readable, use :func:`lakeload.sources.tables.replace_table`. Rows for many partitions should
-    be :func:`regrouped` first, here as in the functions below.
+    The old content stays readable until the new is complete, so a failed write changes nothing.
+    Turn ``staged`` off for a folder that nobody reads, which is then cleared first. Rows for many
+    partitions should be :func:`regrouped` first, here as in the functions below.
     """
+    spark = df.sparkSession
     storage.require_not_read_by(df, path)
-    return _write(df, path, partition_by, "overwrite", _WHOLE_FOLDER)
+    finish_commit(spark, path)
+    if not (staged and storage.exists(spark, path)):
+        return _write(df, path, partition_by, "overwrite", _WHOLE_FOLDER)
+    with staged_folder(spark, path) as draft:
+        return _write(df, draft, partition_by, "errorifexists", _WHOLE_FOLDER)
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

@@ -54,7 +54,7 @@ def replace_table(
     """Make ``table`` show exactly ``df``, which may read that table, and return its row count."""
     spark = df.sparkSession
     folder = standby_folder(spark, table, destination)
-    rows = write_parquet(df, folder, partition_by)
+    rows = write_parquet(df, folder, partition_by, staged=False)
     register_table(spark, table, folder, df.schema, partition_by=partition_by)
     return rows
 

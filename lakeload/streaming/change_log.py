@@ -32,7 +32,7 @@ class ChangeLog:
         """Store a batch, unless an earlier attempt has, and return it as stored."""
         folder = f"{self._changes}/{number}"
         if not completed_at(self._spark, folder):
-            write_parquet(rows, folder)
+            write_parquet(rows, folder, staged=False)
         return self._read([folder])
 
     def rows(self) -> DataFrame:
@@ -49,9 +49,9 @@ class ChangeLog:
         if len(batches) < COMPACT_AFTER_BATCHES or piled_up < COMPACT_AT_SHARE * held:
             return
         (standby,) = set(self._snapshots) - {snapshot}
-        write_parquet(resolved(), standby)
+        write_parquet(resolved(), standby, staged=False)
         storage.write_marker(self._spark, f"{standby}/_through", str(max(batches)))
-        write_parquet(self._read([]), self._changes)
+        write_parquet(self._read([]), self._changes, staged=False)
 
     def _snapshot(self) -> tuple[int, str]:
         """The last batch that the newer snapshot holds, -1 if there is none, and its folder."""
