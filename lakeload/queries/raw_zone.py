@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.operators.csv_audit import audit_headers
 from lakeload.operators.csv_repair import repair_lines
+from lakeload.plans.delivery import export_delivery
 from lakeload.plans.quarantine import quarantine_malformed_lines
 from lakeload.plans.recovery import recover_replaced_rows
 from lakeload.plans.zone_crawl import crawl_zone
@@ -34,6 +35,12 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, **LOSSLESS)
 
 
+def export_sized_delivery(spark: SparkSession, data_dir: str, max_bytes: int = 2**18) -> DataFrame:
+    """Deliver the extended transactions in CSV files under a size limit, and list those files."""
+    feed = read_dataset(spark, data_dir, "extended_transactions")
+    return export_delivery(feed, Sandbox(spark, "delivery").path("delivery"), max_bytes)
+
+
 def crawl_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extended transactions as CSV, register them, and return the discovered types."""
     sandbox = Sandbox(spark, "crawl_raw")

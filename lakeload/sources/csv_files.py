@@ -1,11 +1,17 @@
 """Folders of CSV files with a header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeload.functions.fields import quoted
 from lakeload.sources import storage
+from lakeload.sources.csv_packing import TIME_FORMATS, pack_csv
+from lakeload.sources.listing import list_files
+from lakeload.sources.staging import draft_beside, staged_folder
+from lakeload.sources.task_files import transfer_files
+from lakeload.workspace import temporary_steps
 
 # Options under which any text survives CSV: quotes are doubled, so a backslash is ordinary, and a
 # quoted value may span lines. Files written by ``land_csv`` are read with these.
@@ -13,6 +19,7 @@ LOSSLESS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"
 
 # A file with multi-line values cannot be split between tasks, so none is allowed to grow large.
 ROWS_PER_FILE = 2_000_000
+BYTES_PER_FILE = 256 * 1024**2
 
 
 def reader_options(**options: str) -> dict[str, str]:
@@ -33,33 +40,57 @@ def read_csv(
     return spark.read.options(**reader_options(**options)).csv(path, schema)
 
 
-def land_csv(df: DataFrame, path: str, replace: bool = True) -> None:
+def land_csv(df: DataFrame, path: str, replace: bool = True, max_bytes: int | None = None) -> None:
     """Write ``df`` as CSV files that each start with the header.
 
     Read with :data:`LOSSLESS`, every value returns exactly, except that empty text returns as
-    null. An existing folder is replaced, or is an error if ``replace`` is off.
+    null. An existing folder is replaced once the new files are complete, or is an error if
+    ``replace`` is off.
+
+    With ``max_bytes``, files are filled up to that size in one pass, and only a file with a single
+    row can be larger. Without it Spark's faster writer is used, and those of its files that exceed
+    :data:`BYTES_PER_FILE` are cut afterwards, so give it for a feed with long rows.
     """
+    spark = df.sparkSession
     storage.require_not_read_by(df, path)
-    _write(df, path, "overwrite" if replace else "errorifexists")
+    if not replace and storage.exists(spark, path):
+        raise AnalysisException(f"[PATH_ALREADY_EXISTS] {path} exists and is not to be replaced")
+    with staged_folder(spark, path) as folder, temporary_steps():
+        if max_bytes is None:
+            deliver_csv(df, folder)
+            _cut_large_files(spark, folder, df.columns)
+        elif not pack_csv(df, folder, max_bytes).count:
+            deliver_csv(df.limit(0), folder)
 
 
 def deliver_csv(df: DataFrame, path: str) -> None:
-    """Like :func:`land_csv`, but add files under new names beside those already in ``path``."""
-    _write(df, path, "append")
+    """Add ``df`` to ``path`` in the form of :func:`land_csv`, as files that are bounded by rows."""
+    csv_writer(df).options(**storage.isolated_attempt()).save(path, mode="append")
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """Spark's writer, set up for files that read back with :data:`LOSSLESS`."""
     if len(df.columns) == 1:
         # A lone null would make an empty line, which readers skip; empty text is written in quotes.
         name = df.columns[0]
         df = df.select(F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")).alias(name))
-    df.write.mode(mode).options(
+    return df.write.format("csv").options(
         header=True,
         escape=LOSSLESS["escape"],
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        timestampFormat=TIME_FORMATS["timestamp"],
+        timestampNTZFormat=TIME_FORMATS["timestamp_ntz"],
         maxRecordsPerFile=ROWS_PER_FILE,
-        **storage.isolated_attempt(),
-    ).csv(path)
+    )
+
+
+def _cut_large_files(spark: SparkSession, draft: str, columns: list[str]) -> None:
+    """Repack the files of this landing's own ``draft`` that are too large."""
+    if storage.size_of(spark, draft) <= BYTES_PER_FILE:
+        return
+    large = list_files(spark, draft).where(F.col("size_bytes") > BYTES_PER_FILE)
+    with draft_beside(spark, draft) as aside:
+        if transfer_files(large.select("name", F.col("name").alias("target")), draft, aside).count:
+            as_text = StructType([StructField(name, StringType()) for name in columns])
+            pack_csv(read_csv(spark, aside, as_text, **LOSSLESS), draft, BYTES_PER_FILE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import lakeload
 from lakeload.functions.fields import FIELDS
 from lakeload.operators.skew import join_lookup
+from lakeload.plans.delivery import export_delivery, read_delivery
 from lakeload.plans.transform import clean_to_parquet
 from lakeload.settings import session_settings
 from lakeload.sources.csv_files import deliver_csv
@@ -68,6 +69,12 @@ def test_appends_add_each_row_once(spark, sales, shaky, tmp_path):
     assert bag(spark.read.parquet(parquet)) == bag(lakeload.read_csv(spark, csv)) == bag(sales)
 
 
+def test_delivery_holds_no_file_of_a_lost_task(spark, sales, shaky, tmp_path):
+    path = str(tmp_path / "delivery")
+    export_delivery(shaky, path, max_bytes=500)
+    assert bag(read_delivery(spark, path)) == bag(sales)
+
+
 def test_replaced_partition_holds_each_row_once(spark, sales, shaky, tmp_path):
     path = str(tmp_path / "out")
     assert replace_partitions(shaky, path, "product") == ["Lamp"]
