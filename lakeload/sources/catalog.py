@@ -3,10 +3,12 @@
 Every table is external: registering it again or dropping it never touches its files.
 """
 
+import itertools
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +17,10 @@ from lakeload.functions.fields import quoted
 from lakeload.settings import session_settings
 from lakeload.sources import storage
 
+_PARTITIONS_PER_CALL = 100
+# Column names come from the data, and Spark would expand one such as ${env:HOME}.
+_NO_EXPANSION = {"spark.sql.variable.substitute": "false"}
+
 
 @dataclass(frozen=True)
 class Registration:
@@ -142,13 +148,52 @@ def _create(spark: SparkSession, table: str, wanted: Registration, schema: Struc
         + " LOCATION :location"
     )
     values = {f"option{n}": str(value) for n, value in enumerate(wanted.options.values())}
-    # Column names come from the data, and Spark would expand one such as ${env:HOME}.
-    with session_settings(spark, {"spark.sql.variable.substitute": "false"}):
+    with session_settings(spark, _NO_EXPANSION):
         spark.sql(statement, {"table": table, "location": wanted.location, **values})
     if partitioning:
         spark.catalog.recoverPartitions(table)
 
 
+def add_columns(spark: SparkSession, table: str, columns: StructType) -> None:
+    """Append columns to the table's own, which leaves its partitions as they are registered."""
+    if columns:
+        statement = f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({columns.toNullable().toDDL()})"
+        with session_settings(spark, _NO_EXPANSION):
+            spark.sql(statement, {"table": table})
+
+
+def add_partitions(spark: SparkSession, table: str, folders: Iterable[str]) -> None:
+    """Register these ``name=value`` folders of the table, unless they are registered."""
+    location = require_registration(spark, table).location
+    _alter_partitions(spark, table, "ADD IF NOT EXISTS", folders, location)
+
+
+def drop_partitions(spark: SparkSession, table: str, folders: Iterable[str]) -> None:
+    """Remove these folders from an external table's partitions. Any files in them stay."""
+    require_registration(spark, table)
+    _alter_partitions(spark, table, "DROP IF EXISTS", folders)
+
+
+def _alter_partitions(
+    spark: SparkSession, table: str, action: str, folders: Iterable[str], location: str = ""
+) -> None:
+    def marker(value: str) -> str:
+        values[f"value{len(values)}"] = value
+        return f":value{len(values) - 1}"
+
+    def clause(folder: str) -> str:
+        levels = [map(unquote, level.split("=", 1)) for level in folder.split("/")]
+        spec = ", ".join(f"{quoted(name)} = {marker(value)}" for name, value in levels)
+        return f"PARTITION ({spec})" + (location and f" LOCATION {marker(f'{location}/{folder}')}")
+
+    folders = iter(folders)
+    while batch := list(itertools.islice(folders, _PARTITIONS_PER_CALL)):
+        values = {"table": table}
+        clauses = (" " if location else ", ").join(map(clause, batch))
+        with session_settings(spark, _NO_EXPANSION):
+            spark.sql(f"ALTER TABLE IDENTIFIER(:table) {action} {clauses}", values)
+
+
 def tables_under(spark: SparkSession, database: str, folder: str) -> list[str]:
     """The qualified names of the database's external tables whose files lie within ``folder``."""
     root = storage.qualified(spark, folder) + "/"

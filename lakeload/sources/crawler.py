@@ -11,7 +11,8 @@ from lakeload.functions.types import discovered_type, possible_types
 from lakeload.sources import storage
 from lakeload.sources.catalog import register_table
 from lakeload.sources.csv_files import read_csv, reader_options
-from lakeload.sources.listing import list_files
+from lakeload.sources.listing import list_files, plain_path
+from lakeload.sources.recrawl import crawl_changes
 from lakeload.workspace import literal_rows
 
 _GLIMPSE_VALUES = 50_000
@@ -73,20 +74,29 @@ def _discover(text: DataFrame, names: Sequence[str]) -> list[tuple[str, str, int
 def _register_csv(
     spark: SparkSession, path: str, table: str, types: dict[str, str], options: dict[str, str]
 ) -> None:
-    partition_by = [name for name in _partition_columns(spark, path) if name in types]
+    partition_by = [name for name in partition_columns(spark, path) if name in types]
     schema = schema_of(types)
     register_table(spark, table, path, schema, "csv", partition_by, reader_options(**options))
 
 
-def catalog_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+def catalog_parquet(
+    spark: SparkSession, path: str, table: str, state_path: str | None = None
+) -> DataFrame:
     """Register a Parquet folder with every column that any of its files has, and its partitions.
 
     Spark merges the footers on the executors. Files that disagree on a column's type fail the
     crawl and leave an earlier registration as it was. Returns ``position``, ``column_name`` and
     ``data_type``.
+
+    For a folder that is crawled again and again, give a ``state_path``. Only what has changed is
+    then read and registered, and partition columns are text; see :func:`crawl_changes`.
     """
-    schema = spark.read.option("mergeSchema", True).parquet(path).schema
-    register_table(spark, table, path, schema, partition_by=_partition_columns(spark, path))
+    if state_path:
+        crawl_changes(spark, path, table, state_path)
+        schema = spark.table(table).schema
+    else:
+        schema = spark.read.option("mergeSchema", True).parquet(path).schema
+        register_table(spark, table, path, schema, partition_by=partition_columns(spark, path))
     return literal_rows(
         spark,
         [(n, field.name, field.dataType.simpleString()) for n, field in enumerate(schema, start=1)],
@@ -94,26 +104,32 @@ def catalog_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
-def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """The names in the ``name=value`` folders under ``path``, outermost first."""
     folder = storage.first_subfolder(spark, path, "[!_.]*=*")
     if folder is None:
         return []
-    return [folder.partition("=")[0], *_partition_columns(spark, f"{path}/{folder}")]
+    return [folder.partition("=")[0], *partition_columns(spark, f"{path}/{folder}")]
 
 
 def file_inventory(spark: SparkSession, path: str, format: str, **options: str) -> DataFrame:
-    """List the files of a ``"csv"`` or ``"parquet"`` folder with their size and row count.
+    """List the files of a ``"csv"`` or ``"parquet"`` folder with size, time and row count.
 
-    A file that is empty or has only a header is listed with 0 rows.
+    The executors list the folder, so a file that is empty or has only a header is there too, with
+    0 rows, as is one that the reader's ``options`` pass over.
     """
     if format == "csv":
         rows = read_csv(spark, path, **options)
     else:
         rows = spark.read.options(**options).format(format).load(path)
     counts = rows.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))
-    listing = list_files(spark, path, **options)
-    return listing.join(counts, "file_path", "left").fillna(0, "row_count")
+    recursive = str(options.get("recursiveFileLookup")).lower() == "true"
+    listing, counts = (
+        side.withColumn("name", plain_path(F.col("file_path")))
+        for side in (list_files(spark, path, recursive), counts)
+    )
+    counted = listing.join(counts.drop("file_path"), "name", "left")
+    return counted.drop("name").fillna(0, "row_count")
 
 
 def column_fill(table: DataFrame) -> DataFrame:
