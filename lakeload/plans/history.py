@@ -8,24 +8,83 @@ from pyspark.sql import functions as F
 from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import complete_transactions
 from lakeload.operators.reconciliation import DETAILS
-from lakeload.sources.catalog import read_table
-from lakeload.sources.tables import replace_table
+from lakeload.operators.skew import can_broadcast, join_lookup
+from lakeload.sources.catalog import read_table, register_table
+from lakeload.sources.parquet_files import write_parquet
+from lakeload.sources.rewrite import FILE, FileRewriter, with_file
+from lakeload.sources.tables import completed_at
+from lakeload.workspace import Stored, materialize, temporary_steps
+
+_KEY = ["transaction_id", "version"]
+# Ids that differ only in this many last characters are of one block.
+_BLOCK_DIGITS = 4
 
 
 def update_history(raw: DataFrame, table: str, destination: str) -> int:
     """Add the versions in ``raw`` to ``table``, which is created if needed; return its row count.
 
+    Only the ids in ``raw`` are worked out again. Their new versions go to new files, and only the
+    files that hold a version which now ends or changes are replaced. Each file covers a range of
+    ids, so corrections of recent transactions touch few.
+
     Give it the rows in their order of landing: the table no longer knows about repeats of a
     version, between which an older correction might fall. Applying an update again changes
-    nothing, and one that fails leaves the table as it was.
+    nothing. One that fails leaves the table as it was, or, if it was already putting its files in
+    place, is completed by the next.
     """
-    spark = raw.sparkSession
+    spark, folder = raw.sparkSession, f"{destination}/versions"
+    rewriter = FileRewriter(spark, folder, f"{destination}/updates", "parquet")
+    rewriter.finish()
     sightings = complete_transactions(raw).select(*FIELDS, "file_id", "landed_at")
-    if spark.catalog.tableExists(table):
-        sightings = sightings.union(
-            read_table(spark, table).select(*FIELDS, "file_id", "valid_from")
-        )
-    return replace_table(versions_of(sightings), table, destination)
+    versions = versions_of(sightings)
+    if completed_at(spark, folder):
+        with temporary_steps():
+            history = with_file(spark.read.schema(versions.schema).parquet(folder))
+            _apply(materialize(sightings).rows, history, rewriter)
+    else:
+        write_parquet(versions.repartitionByRange("transaction_id", "version"), folder)
+    register_table(spark, table, folder, versions.schema)
+    return read_table(spark, table).count()
+
+
+def _apply(sightings: DataFrame, history: DataFrame, rewriter: FileRewriter) -> None:
+    ids = materialize(sightings.select("transaction_id").distinct())
+    known = materialize(_of_ids(history, ids)).rows
+    versions = versions_of(sightings.union(known.select(*FIELDS, "file_id", "valid_from")))
+    row, old, new = F.struct(versions.columns), F.col("old"), F.col("new")
+    pairs = versions.select(*_KEY, row.alias("new")).join(
+        known.select(*_KEY, row.alias("old"), FILE), _KEY, "full"
+    )
+    changes = materialize(pairs.where(~old.eqNullSafe(new)), added=F.count_if(old.isNull()))
+    if not changes.count:
+        return
+    outdated = materialize(changes.rows.where(old.isNotNull()).drop("old"))
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        replacements = outdated.select(*_KEY, new, F.lit(True).alias("is_outdated"))
+        current = F.when(F.col("is_outdated"), new).otherwise(row).alias("current")
+        joined = join_lookup(rows, replacements, _KEY, "left").select(current, FILE)
+        return joined.where(F.col("current").isNotNull()).select("current.*", FILE)
+
+    added = None
+    if changes.measures["added"]:
+        added = changes.rows.where(old.isNull()).select("new.*").repartitionByRange(*_KEY)
+    rewriter.rewrite(history, outdated.rows, corrected, added)
+
+
+def _of_ids(history: DataFrame, ids: Stored) -> DataFrame:
+    """The versions of these ids.
+
+    Ids rise with time, so even an update that is too large to broadcast lies in few blocks of ids,
+    and only the history of those blocks is shuffled.
+    """
+    if not can_broadcast(ids):
+        block = F.left("transaction_id", F.length("transaction_id") - _BLOCK_DIGITS)
+        blocks = materialize(ids.rows.select(block.alias("block")).distinct())
+        if can_broadcast(blocks):
+            near = join_lookup(history.withColumn("block", block), blocks, ["block"], "left_semi")
+            history = materialize(near.drop("block")).rows
+    return join_lookup(history, ids, ["transaction_id"], "left_semi")
 
 
 def as_known_at(history: DataFrame, moment: dt.datetime) -> DataFrame:

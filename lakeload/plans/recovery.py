@@ -7,7 +7,7 @@ from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import complete_transactions
 from lakeload.operators.skew import join_lookup
 from lakeload.sources.parquet_files import write_parquet
-from lakeload.sources.uploads import directly_in, rows_by_position, upload_order
+from lakeload.sources.uploads import directly_in, in_pieces, rows_by_position, upload_order
 from lakeload.workspace import materialize
 
 
@@ -20,7 +20,8 @@ def recover_replaced_rows(uploads: DataFrame, folder: str, destination: str) ->
     """
     uploads = directly_in(uploads, folder)
     marked = join_lookup(uploads, materialize(_last_of_their_day(uploads)), ["upload_id"], "left")
-    rows = complete_transactions(rows_by_position(marked, keep=["upload_id", "is_current"]))
+    lines = rows_by_position(in_pieces(marked), keep=["upload_id", "is_current"])
+    rows = complete_transactions(lines)
     is_current = F.col("is_current")
     distinct = materialize(
         rows.groupBy(*FIELDS).agg(

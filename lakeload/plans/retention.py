@@ -2,21 +2,25 @@
 
 import datetime as dt
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.dates import valid_day
+from lakeload.functions.fields import quoted
 from lakeload.operators.skew import join_lookup
 from lakeload.sources import storage
 from lakeload.sources.catalog import read_table, require_registration
-from lakeload.sources.csv_files import LOSSLESS, land_csv, read_csv
-from lakeload.sources.parquet_files import append_parquet, write_parquet
-from lakeload.sources.tables import replace_table, standby_folder
-from lakeload.workspace import Stored, literal_rows, materialize
+from lakeload.sources.crawler import partition_columns
+from lakeload.sources.csv_files import LOSSLESS, read_csv
+from lakeload.sources.parquet_files import append_parquet, read_if_present
+from lakeload.sources.rewrite import FILE, FileRewriter, with_file
+from lakeload.sources.tables import standby_folder
+from lakeload.workspace import Stored, literal_rows, materialize, temporary_steps
 
 ERASED = "ERASED"
-_RECORD_SCHEMA = "cutoff date, zone string, changed_rows bigint"
+_RECORD_SCHEMA = "cutoff date, zone string, changed_rows bigint, rewrite string"
 
 
 def erase_inactive(
@@ -29,38 +33,55 @@ def erase_inactive(
 ) -> dict[str, int]:
     """Replace the ids of customers without a valid date from ``cutoff`` on, in every spelling.
 
-    ``raw_path`` holds CSV as :func:`land_csv` writes it, and ``table`` is replaced within
-    ``destination``. No other value changes and no row is lost. Returns the rows changed per zone,
-    which are also appended to ``<work_path>/record``. A zone without any is not rewritten.
+    ``raw_path`` holds CSV as :func:`land_csv` writes it, and ``table`` lies within ``destination``.
+    Only the files with such an id are replaced, each under its own name, from drafts in
+    ``work_path`` on the same file system. No other value changes and no row is lost. Returns the
+    rows changed per zone, which are also added to the :func:`erasure_record`.
 
-    The raw zone is overwritten only when its new content is complete in ``work_path``. After a
-    stop, run this again before anything else uses the raw zone.
+    Senders may deliver and replace files at any time; what they bring is left to the next run. A
+    run first completes, and counts, what a stopped one has left undone.
     """
     storage.require_apart(spark, work_path, raw_path, destination)
-    _publish(spark, work_path, raw_path)
+    processed = require_registration(spark, table)
+
+    def record(rewrite: str, note: dict[str, str], rows: int) -> None:
+        if erasure_record(spark, work_path).where(F.col("rewrite") == rewrite).isEmpty():
+            entry = dt.date.fromisoformat(note["cutoff"]), note["zone"], rows, rewrite
+            append_parquet(literal_rows(spark, [entry], _RECORD_SCHEMA), f"{work_path}/record")
+
+    rewriters = {
+        "raw": FileRewriter(spark, raw_path, f"{work_path}/raw", "csv", record),
+        "processed": FileRewriter(
+            spark, processed.location, f"{work_path}/processed", "parquet", record
+        ),
+    }
+    changed = {zone: rewriter.finish() for zone, rewriter in rewriters.items()}
+    spark.catalog.refreshTable(table)
     zones = {"raw": read_csv(spark, raw_path, **LOSSLESS), "processed": read_table(spark, table)}
-    inactive = _inactive_customers(zones, cutoff)
-    changed = {zone: inactive.measures[zone] or 0 for zone in zones}
-
-    if changed["raw"]:
-        write_parquet(_erased(zones["raw"], inactive), f"{work_path}/raw")
-        storage.write_marker(spark, f"{work_path}/pending/_yes", "")
-        _publish(spark, work_path, raw_path)
-    if changed["processed"]:
-        partition_by = require_registration(spark, table).partition_by
-        replace_table(_erased(zones["processed"], inactive), table, destination, partition_by)
-    inactive.release()
-    # The folder that the table does not show may hold ids that are no longer in the table at all.
-    write_parquet(
-        literal_rows(spark, [], zones["processed"].schema),
-        standby_folder(spark, table, destination),
-    )
-
-    record = [(cutoff, zone, rows) for zone, rows in changed.items()]
-    append_parquet(literal_rows(spark, record, _RECORD_SCHEMA), f"{work_path}/record")
+    partition_by = {"raw": partition_columns(spark, raw_path), "processed": processed.partition_by}
+    try:
+        with temporary_steps():
+            inactive = _inactive_customers(zones, cutoff)
+            for zone in zones:
+                rows = with_file(zones[zone]).drop(*partition_by[zone])
+                note = {"cutoff": cutoff.isoformat(), "zone": zone}
+                if inactive.measures[zone]:
+                    changed[zone] += rewriters[zone].rewrite(
+                        rows, _naming(rows, inactive), lambda own: _erased(own, inactive), note=note
+                    )
+                elif not changed[zone]:
+                    record(uuid.uuid4().hex, note, 0)
+    finally:
+        spark.catalog.refreshTable(table)
+    _overwrite_standby(spark, table, destination)
     return changed
 
 
+def erasure_record(spark: SparkSession, work_path: str) -> DataFrame:
+    """``cutoff``, ``zone`` and ``changed_rows`` of every ``rewrite``. It names no customer."""
+    return read_if_present(spark, f"{work_path}/record", _RECORD_SCHEMA)
+
+
 def _customer() -> Column:
     """Who a row names: its id without outer spaces and ASCII case, or null for nobody."""
     folded = F.translate(F.trim("customer_id"), string.ascii_lowercase, string.ascii_uppercase)
@@ -80,23 +101,26 @@ def _inactive_customers(zones: dict[str, DataFrame], cutoff: dt.date) -> Stored:
     )
     inactive = customers.where(F.col("_customer").isNotNull() & (F.col("recent") == 0))
     changes = {zone: F.sum(zone) for zone in zones}
-    return materialize(inactive, **changes).select("_customer", "recent")
+    return materialize(inactive, **changes).select("_customer", F.lit(True).alias("_inactive"))
+
+
+def _naming(rows: DataFrame, inactive: Stored) -> DataFrame:
+    """The file of each row that still names an inactive customer."""
+    named = rows.where(F.col("customer_id") != ERASED).select(FILE, _customer().alias("_customer"))
+    return join_lookup(named, inactive, ["_customer"], "left_semi")
 
 
 def _erased(rows: DataFrame, inactive: Stored) -> DataFrame:
     marked = join_lookup(rows.withColumn("_customer", _customer()), inactive, ["_customer"], "left")
-    customer_id = F.when(F.col("recent") == 0, ERASED).otherwise(F.col("customer_id"))
-    return marked.withColumn("customer_id", customer_id).select(rows.columns)
+    customer_id = F.when(F.col("_inactive"), ERASED).otherwise(F.col("customer_id"))
+    return marked.withColumn("customer_id", customer_id).select(*map(quoted, rows.columns))
 
 
-def _publish(spark: SparkSession, work_path: str, raw_path: str) -> None:
-    """Make the draft the raw zone if it is pending, and then empty it.
+def _overwrite_standby(spark: SparkSession, table: str, destination: str) -> None:
+    """The folder that the table does not show holds its previous content, with the erased ids.
 
-    What is pending is noted apart from the draft, so that half an emptied draft is never published.
+    It gets no mark of completion, so it is never taken for the latest content.
     """
-    draft, pending = f"{work_path}/raw", f"{work_path}/pending"
-    if storage.exists(spark, f"{pending}/_yes"):
-        land_csv(spark.read.parquet(draft), raw_path)
-        write_parquet(spark.range(0), pending)
-    if storage.exists(spark, draft):
-        write_parquet(spark.range(0), draft)
+    no_rows = literal_rows(spark, [], read_table(spark, table).schema)
+    writer = no_rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(standby_folder(spark, table, destination), "overwrite")

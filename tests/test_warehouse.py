@@ -1,6 +1,7 @@
 """History, star schema, retention and the accounting of the zones, across repeats and stops."""
 
 import datetime as dt
+import gzip
 import itertools
 import random
 from pathlib import Path
@@ -9,16 +10,18 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakeload.functions.fields import FIELDS
-from lakeload.plans import retention
+from lakeload.operators import skew
 from lakeload.plans.history import as_known_at, update_history
 from lakeload.plans.recovery import recover_replaced_rows
-from lakeload.plans.retention import ERASED, erase_inactive
+from lakeload.plans.retention import ERASED, erase_inactive, erasure_record
 from lakeload.plans.star import StarSchema
 from lakeload.plans.zone_check import load_and_check_zones
+from lakeload.settings import session_settings
+from lakeload.sources import rewrite
 from lakeload.sources.csv_files import LOSSLESS, land_csv, read_csv
 from lakeload.sources.parquet_files import append_parquet
 from lakeload.sources.raw_zone import land_objects
-from lakeload.sources.tables import replace_table
+from lakeload.sources.tables import latest_folder, replace_table
 from tests.awkward_data import HEADER
 from tests.support import (
     DAY,
@@ -32,9 +35,26 @@ from tests.support import (
     sale,
     stored_frame,
     upload_frame,
+    write_files,
 )
 
 
+def stop_after_moving(monkeypatch, files: int) -> None:
+    """Let the next rewrite stop when this many of its files are in place."""
+    transfer = rewrite.transfer_files
+
+    def stop(plan, *folders):
+        monkeypatch.setattr(rewrite, "transfer_files", transfer)
+        transfer(plan.orderBy("target").limit(files), *folders)
+        raise InterruptedError(FAULT)
+
+    monkeypatch.setattr(rewrite, "transfer_files", stop)
+
+
+def csv_of(*sales: tuple) -> str:
+    return "\n".join([HEADER, *map(",".join, sales)])
+
+
 def test_history_has_each_change_once_however_it_is_built(spark, tmp_path, database):
     dice, table, folder = random.Random(1), f"{database}.history", str(tmp_path)
     moments = [NOON + dt.timedelta(hours=7 * n) for n in range(30)]
@@ -66,6 +86,38 @@ def test_history_has_each_change_once_however_it_is_built(spark, tmp_path, datab
     assert bag(known) == bag(row[:-1] for row in before if row[-1] is None)
 
 
+def test_small_history_update_replaces_only_the_files_of_its_ids(
+    spark, tmp_path, database, monkeypatch
+):
+    table, later = f"{database}.history", NOON + dt.timedelta(1)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        update_history(raw_frame(spark, map(sale, range(100, 180))), table, str(tmp_path))
+    before = parquet_files(tmp_path)
+    update = raw_frame(spark, [(*row, 2, later) for row in (sale(100), sale(179, "C2"), sale(180))])
+    stop_after_moving(monkeypatch, 1)
+    with pytest.raises(InterruptedError):
+        update_history(update, table, str(tmp_path))
+
+    assert update_history(update, table, str(tmp_path)) == 82
+    after = parquet_files(tmp_path / "versions")
+    assert (len(before), len(before.items() - after.items()), len(after)) == (8, 1, 9)
+    assert bag(spark.table(table).where("transaction_id = '179'").drop(*FIELDS)) == bag(
+        [(1, 1, NOON, later), (2, 2, later, None)]
+    )
+
+
+def test_large_history_update_can_take_the_last_row_from_a_file(
+    spark, tmp_path, database, monkeypatch
+):
+    table, later = f"{database}.history", NOON + dt.timedelta(1)
+    for row in (sale(10_000), (*sale(10_000, "C2"), 2, later)):
+        update_history(raw_frame(spark, [row]), table, str(tmp_path))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    overruling = [(*sale(n), 3, later) for n in range(10_000, 10_020)]
+    assert update_history(raw_frame(spark, overruling), table, str(tmp_path)) == 20
+    assert rows_of(spark.table(table).select("version", "valid_to").distinct()) == [(1, None)]
+
+
 def test_second_load_keeps_keys_and_facts_and_a_repeat_adds_nothing(spark, tmp_path, database):
     star, later = StarSchema(spark, database, str(tmp_path)), DAY + dt.timedelta(1)
     star.load(raw_frame(spark, [sale(1), sale(1), sale(2, "C2"), sale(3, None)]), DAY)
@@ -95,19 +147,49 @@ def test_stopped_erasure_is_completed_and_leaves_no_old_copy(
     for _ in range(2):
         replace_table(stored_frame(spark, stored), table, output)
 
-    def stop_while_overwriting(rows, path):
-        land_csv(failing(rows), path)
-
-    with monkeypatch.context() as patched, pytest.raises(Exception, match=FAULT):
-        patched.setattr(retention, "land_csv", stop_while_overwriting)
+    stop_after_moving(monkeypatch, 1)
+    with pytest.raises(InterruptedError, match=FAULT):
         erase_inactive(spark, raw_path, table, output, work, cutoff)
-    for changed in ({"raw": 0, "processed": 1}, {"raw": 0, "processed": 0}):
+    for changed in ({"raw": 2, "processed": 1}, {"raw": 0, "processed": 0}):
         assert erase_inactive(spark, raw_path, table, output, work, cutoff) == changed
         erased = [(row[0], ERASED, *row[2:]) for row in raw[:2]]
         assert bag(read_csv(spark, raw_path, **LOSSLESS)) == bag(erased + raw[2:])
         assert bag(spark.table(table)) == bag([(*sale(1, ERASED), DAY), stored[1]])
     files = [file for file in tmp_path.rglob("*") if file.is_file()]
     assert not any(b"gone" in file.read_bytes().lower() for file in files)
+    assert bag(erasure_record(spark, work).select("zone", "changed_rows")) == bag(
+        [("raw", 2), ("processed", 1), ("raw", 0), ("processed", 0)]
+    )
+    assert spark.read.parquet(latest_folder(spark, output)).count() == 2
+
+
+def test_erasure_keeps_what_arrives_after_a_stop_and_touches_no_other_file(
+    spark, tmp_path, database, monkeypatch, as_if_large
+):
+    zone, output, work = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "work")
+    table, cutoff = f"{database}.output", dt.date(2024, 8, 1)
+    active = [sale(n, "here", date="2024-09-01") for n in range(4)]
+    old = [sale(n, "gone") for n in range(4, 8)]
+    texts = {"a é+": csv_of(old[0], active[0]), "b": csv_of(old[1]), "c": csv_of(active[1])}
+    write_files(zone, **texts)
+    (zone / "d.csv.gz").write_bytes(gzip.compress(csv_of(old[2]).encode()))
+    stored = [(*old[0], DAY), (*active[0], None)]
+    replace_table(stored_frame(spark, stored), table, output, ["processed_date"])
+    unaffected, processed_files = (zone / "c.csv").stat().st_mtime_ns, parquet_files(output)
+
+    stop_after_moving(monkeypatch, 1)
+    with pytest.raises(InterruptedError):
+        erase_inactive(spark, str(zone), table, output, work, cutoff)
+    write_files(zone, b=csv_of(active[2]), e=csv_of(old[3], active[3]))
+    changed = erase_inactive(spark, str(zone), table, output, work, cutoff)
+
+    erased = [(row[0], ERASED, *row[2:]) for row in (old[0], old[2], old[3])]
+    assert bag(read_csv(spark, str(zone), **LOSSLESS)) == bag(erased + active)
+    assert bag(spark.table(table)) == bag([(*erased[0], DAY), stored[1]])
+    recorded = dict(rows_of(erasure_record(spark, work).groupBy("zone").sum("changed_rows")))
+    assert changed == recorded == {"raw": 3, "processed": 1}
+    assert (zone / "c.csv").stat().st_mtime_ns == unaffected
+    assert len(processed_files.items() & parquet_files(output).items()) == 1
 
 
 def test_every_object_is_accounted_for_and_both_zones_are_listed(spark, tmp_path):
