@@ -2,9 +2,8 @@
 
 import datetime as dt
 import logging
-import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.fields import FIELDS, STAMP
@@ -13,8 +12,12 @@ from lakeload.operators.reconciliation import merge_versions, rows_not_in, unloa
 from lakeload.plans.transform import LoadReport, clean_to_parquet
 from lakeload.settings import session_settings
 from lakeload.sources.catalog import read_table, register_table, require_registration
+from lakeload.sources.listing import list_files
 from lakeload.sources.parquet_files import append_parquet, read_if_present, regrouped, write_parquet
-from lakeload.sources.tables import data_files, replace_table, standby_folder
+from lakeload.sources.staging import staged_folder
+from lakeload.sources.tables import standby_folder
+from lakeload.sources.task_files import transfer_files
+from lakeload.workspace import temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +32,7 @@ def full_refresh(
     Until the write has succeeded, the table shows its earlier content.
     """
     spark = rows.sparkSession
-    report = clean_to_parquet(rows, standby_folder(spark, table, destination), as_of)
+    report = clean_to_parquet(rows, standby_folder(spark, table, destination), as_of, staged=False)
     register_table(spark, table, report.destination, report.schema)
     return report
 
@@ -66,35 +69,60 @@ def merge_into_table(
 
     merged = merge_versions(raw, stored, as_of)
     folder = standby_folder(spark, table, destination)
-    write_parquet(merged, folder)
+    write_parquet(merged, folder, staged=False)
     register_table(spark, table, folder, stored.schema)
     return spark.read.schema(merged.schema).parquet(folder)
 
 
 def compact_table(
-    spark: SparkSession, table: str, destination: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    table: str,
+    destination: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    split_large: bool = False,
 ) -> int:
-    """Rewrite ``table`` into files of about ``target_bytes``, and return its row count.
+    """Merge the table's small files into ones of about ``target_bytes``; return its row count.
 
-    Each task reads ``target_bytes``, be that many small files or a part of a large one, so there
-    is no shuffle unless the table is partitioned. The table gives up its old files only when the
-    new ones are complete. One whose files already average that size is left alone.
+    Each file is judged by itself: it is small below half that size, and with ``split_large`` is cut
+    above twice that size. Only those are decoded, with no shuffle unless the table is partitioned,
+    and the others are copied as they are. The table gives up its old files only when the new ones
+    are complete. It is left alone if no partition has two small files, or one to cut.
     """
-    partition_by = require_registration(spark, table).partition_by
-    files, size = data_files(spark, table)
-    if size / (2 * target_bytes) < files <= math.ceil(size / target_bytes):
-        return read_table(spark, table).count()
+    current = require_registration(spark, table)
+    if current.format != "parquet":
+        raise ValueError(f"{table} is not a Parquet table")
+    partition_by, name, size = current.partition_by, F.col("name"), F.col("size_bytes")
+
+    def is_large(size: Column) -> Column:
+        return F.lit(split_large) & (size > 2 * target_bytes)
+
+    def misfits(size: Column) -> Column:
+        return (size < target_bytes // 2) | is_large(size)
+
     packing = {
         "spark.sql.files.maxPartitionBytes": target_bytes,
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
     }
-    with session_settings(spark, packing):
-        rows = read_table(spark, table)
-        if partition_by:
-            rows = regrouped(rows, partition_by, writers=1)
-        return replace_table(rows, table, destination, partition_by)
+    spark.catalog.refreshTable(table)
+    with temporary_steps():
+        options = {key.lower(): value.lower() for key, value in current.options.items()}
+        files = list_files(spark, current.location, options.get("recursivefilelookup") == "true")
+        partition = F.regexp_replace(name, r"[^/]*\z", "") if partition_by else F.lit("")
+        due = (F.count_if(misfits(size)) > 1) | F.bool_or(is_large(size))
+        if not files.groupBy(partition).agg(due.alias("due")).where("due").isEmpty():
+            rows, folder = read_table(spark, table), standby_folder(spark, table, destination)
+            merged = rows.where(misfits(F.col("_metadata.file_size")))
+            merged = regrouped(merged, partition_by, writers=1) if partition_by else merged
+            target = name if partition_by else F.translate(name, "/", "-")
+            fitting = files.where(~misfits(size)).select(name, target.alias("target"))
+            with staged_folder(spark, folder) as draft:
+                with session_settings(spark, packing):
+                    write_parquet(merged, draft, partition_by)
+                transfer_files(fitting, current.location, draft, copy=True)
+            register_table(spark, table, folder, rows.schema, partition_by=partition_by)
+    return read_table(spark, table).count()
 
 
 def _append_if_any(rows: DataFrame, path: str) -> int:

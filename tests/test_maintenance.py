@@ -171,10 +171,21 @@ def test_one_large_file_is_rewritten_by_several_tasks(spark, table, destination)
     catalog.register_table(spark, table, folder, rows.schema)
     files, size = data_files(spark, table)
 
-    assert compact_table(spark, table, destination, target_bytes=size // 4 + 1) == 100_000
+    assert compact_table(spark, table, destination, size // 4 + 1, split_large=True) == 100_000
     assert (files, data_files(spark, table)[0]) == (1, 4)
 
 
+def test_small_files_are_merged_beside_a_large_one_that_is_not_decoded(spark, table, destination):
+    rows = spark.range(0, 30_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("text"))
+    replace_table(rows.union(rows.limit(100).repartition(10)), table, destination)
+    files, size = data_files(spark, table)
+    large = max((Path(file).read_bytes() for file in parquet_files(destination)), key=len)
+
+    assert compact_table(spark, table, destination, target_bytes=size // 12) == 30_100
+    assert (files, data_files(spark, table)[0]) == (11, 2)
+    assert large in [Path(file).read_bytes() for file in parquet_files(f"{destination}/green")]
+
+
 def test_old_partitions_stay_readable_if_registering_new_ones_fails(
     spark, table, destination, monkeypatch
 ):
