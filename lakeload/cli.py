@@ -8,12 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from lakeload.operators.cleaning import clean
 from lakeload.plans.daily import LoadConfig, LoadFailed, run_pipeline
+from lakeload.plans.delivery import BrokenDelivery, export_delivery, verify_delivery
+from lakeload.plans.publication import PublishedTable
 from lakeload.plans.transform import csv_to_parquet
 from lakeload.queries.context import job_output
 from lakeload.queries.index import all_jobs
 from lakeload.sources.crawler import catalog_csv, catalog_parquet
 from lakeload.sources.csv_files import read_csv
+from lakeload.sources.listing import folder_usage, list_files
 from lakeload.sources.parquet_files import write_parquet
 from lakeload.sources.results import run_query
 from lakeload.sources.tables import latest_folder
@@ -28,11 +32,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakeload").setLevel(logging.INFO)
     try:
-        args.command(args)
-    except LoadFailed as failure:
+        return args.command(args) or 0
+    except (LoadFailed, BrokenDelivery) as failure:
         print(failure, file=sys.stderr)
         return 1
-    return 0
 
 
 def _session() -> SparkSession:
@@ -75,10 +78,38 @@ def _crawl(args: argparse.Namespace) -> None:
     if args.format == "csv":
         columns = catalog_csv(spark, args.path, args.table, **dict(args.csv))
     else:
-        columns = catalog_parquet(spark, latest_folder(spark, args.path), args.table)
+        columns = catalog_parquet(spark, latest_folder(spark, args.path), args.table, args.state)
     columns.show(columns.count(), truncate=False)
 
 
+def _publish(args: argparse.Namespace) -> int:
+    spark = _session()
+    rows = clean(read_csv(spark, args.source, **dict(args.csv)), args.date)
+    record = PublishedTable(spark, args.table, args.root).publish(rows, args.max_lost, args.force)
+    print(f"{record.outcome} {record.candidate_rows} rows, which lack {record.lost_ids} ids")
+    return int(record.outcome == "held")
+
+
+def _undo(args: argparse.Namespace) -> None:
+    record = PublishedTable(_session(), args.table, args.root).undo()
+    print(f"the table has {record.total_records} rows, stamped up to {record.last_stamp}")
+
+
+def _export(args: argparse.Namespace) -> None:
+    spark = _session()
+    rows = spark.read.parquet(latest_folder(spark, args.source))
+    print(f"delivered {export_delivery(rows, args.delivery, args.max_bytes).count()} files")
+
+
+def _verify(args: argparse.Namespace) -> None:
+    print(f"all {verify_delivery(_session(), args.delivery).count()} files match the manifest")
+
+
+def _usage(args: argparse.Namespace) -> None:
+    usage = folder_usage(list_files(_session(), args.path, recursive=True), args.small_bytes)
+    usage.orderBy("total_bytes", "folder", ascending=[False, True]).show(_SHOWN_ROWS, False)
+
+
 def _query(args: argparse.Namespace) -> None:
     spark = _session()
     for table, path in args.table:
@@ -143,6 +174,21 @@ def _parser() -> argparse.ArgumentParser:
 
     crawl = command("crawl", _crawl, "discover a folder's schema and register it", "path", "table")
     crawl.add_argument("--format", choices=["csv", "parquet"], default="parquet")
+    crawl.add_argument("--state", metavar="FOLDER", help="crawl only changed Parquet files")
+
+    publish = command(
+        "publish", _publish, "show a CSV load if it passes the check", "source", "root", "table"
+    )
+    publish.add_argument("--max-lost", type=float, default=0.2, help="share of ids that may go")
+    publish.add_argument("--force", action="store_true", help="publish whatever the check finds")
+    command("undo", _undo, "take the latest publication back", "root", "table")
+
+    export = command("export", _export, "deliver a Parquet folder as CSV", "source", "delivery")
+    export.add_argument("--max-bytes", type=int, default=2**28, help="the limit for each file")
+    command("verify", _verify, "hold a delivery against its manifest", "delivery")
+
+    usage = command("usage", _usage, "show the largest folders of a zone", "path")
+    usage.add_argument("--small-bytes", type=int, default=2**20, help="files below this are small")
 
     query = command("query", _query, "run SQL on catalog tables", "sql")
     query.add_argument("--database", help="where plain table names are looked up")
@@ -157,8 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--keep", metavar="FOLDER", help="keep the job's own files under this folder")
     command("jobs", _jobs, "list the ready-made jobs")
 
-    for loader in (transform, daily, ingest):
+    for loader in (transform, daily, ingest, publish):
         loader.add_argument("--date", type=dt.date.fromisoformat, help="the stamp; default: today")
-    for reader in (transform, daily, ingest, crawl):
+    for reader in (transform, daily, ingest, crawl, publish):
         pairs(reader, "--csv", "OPTION=VALUE", "an option for Spark's CSV reader")
     return parser

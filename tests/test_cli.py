@@ -77,3 +77,25 @@ def test_job_releases_its_files_unless_told_where_to_keep_them(spark, sample_dir
     assert leftovers() == before
     main(["job", "typed_load", sample_dir, "--keep", str(tmp_path)])
     assert parquet_files(tmp_path)
+
+
+def test_publish_hold_force_and_undo(spark, source, tmp_path, database):
+    place = [str(tmp_path / "out"), f"{database}.output"]
+    assert main(["publish", source, *place]) == 0
+    write_files(tmp_path / "in", a=f"{HEADER}\n3,C1,1,Lamp,2024-03-01\n")
+    assert main(["publish", source, *place]) == 1
+    assert main(["publish", source, *place, "--force"]) == 0
+    assert main(["undo", *place]) == 0
+    assert [row.transaction_id for row in spark.table(place[1]).collect()] == ["1"]
+
+
+def test_export_then_verify_and_look_at_the_folders(spark, tmp_path, capsys):
+    table, delivery = str(tmp_path / "table"), str(tmp_path / "delivery")
+    spark.range(0, 10, 1, 1).write.parquet(table)
+    assert main(["export", table, delivery, "--max-bytes", "13"]) == 0
+    assert "delivered 2 files" in capsys.readouterr().out
+    write_files(tmp_path / "delivery" / "data", stray="")
+    assert main(["verify", delivery]) == 1
+    assert "stray.csv is extra" in capsys.readouterr().err
+    assert main(["usage", delivery]) == 0
+    assert "|data/|3|1|2|26|13|" in capsys.readouterr().out.replace(" ", "")
