@@ -1,7 +1,7 @@
 """Turn raw CSV files into clean, cataloged and validated Parquet tables with Spark.
 
-The steps of the daily load are available from here. Table maintenance, checks, reports and
-streaming jobs are in the subpackages.
+The steps of the daily load, publishing and deliveries are available from here. Table maintenance,
+checks, reports and streaming jobs are in the subpackages.
 """
 
 import logging
@@ -24,20 +24,26 @@ from lakeload.operators.validation import (
 )
 from lakeload.plans.audit import RunRecord, read_audit, record_run
 from lakeload.plans.daily import LoadConfig, LoadFailed, run_pipeline
+from lakeload.plans.delivery import BrokenDelivery, export_delivery, verify_delivery
+from lakeload.plans.publication import PublishedTable
 from lakeload.plans.transform import LoadReport, csv_to_parquet
 from lakeload.sources.catalog import read_table
 from lakeload.sources.crawler import catalog_csv, catalog_parquet, file_inventory
 from lakeload.sources.csv_files import LOSSLESS, land_csv, read_csv
+from lakeload.sources.listing import list_files
 from lakeload.sources.parquet_files import write_parquet
+from lakeload.sources.recrawl import crawl_changes
 from lakeload.sources.results import run_query
 from lakeload.sources.tables import replace_table
 from lakeload.streaming.ingest import ingest_new_files
 
 __all__ = [
     "LOSSLESS",
+    "BrokenDelivery",
     "LoadConfig",
     "LoadFailed",
     "LoadReport",
+    "PublishedTable",
     "RunRecord",
     "cast_amount",
     "catalog_csv",
@@ -46,12 +52,15 @@ __all__ = [
     "cleaning_counts",
     "count_records",
     "count_unique",
+    "crawl_changes",
     "csv_to_parquet",
     "drop_null_rows",
+    "export_delivery",
     "file_inventory",
     "filter_not_null",
     "ingest_new_files",
     "land_csv",
+    "list_files",
     "preview",
     "read_audit",
     "read_csv",
@@ -64,6 +73,7 @@ __all__ = [
     "stamp_processed_date",
     "sum_amount",
     "validation_summary",
+    "verify_delivery",
     "write_parquet",
 ]
 

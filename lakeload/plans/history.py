@@ -16,6 +16,7 @@ from lakeload.sources.tables import completed_at
 from lakeload.workspace import Stored, materialize, temporary_steps
 
 _KEY = ["transaction_id", "version"]
+_SIGHTING = [*FIELDS, "file_id", "valid_from"]
 # Ids that differ only in this many last characters are of one block.
 _BLOCK_DIGITS = 4
 
@@ -36,21 +37,22 @@ def update_history(raw: DataFrame, table: str, destination: str) -> int:
     rewriter = FileRewriter(spark, folder, f"{destination}/updates", "parquet")
     rewriter.finish()
     sightings = complete_transactions(raw).select(*FIELDS, "file_id", "landed_at")
-    versions = versions_of(sightings)
     if completed_at(spark, folder):
         with temporary_steps():
-            history = with_file(spark.read.schema(versions.schema).parquet(folder))
-            _apply(materialize(sightings).rows, history, rewriter)
+            _apply(materialize(sightings).rows, with_file(spark.read.parquet(folder)), rewriter)
     else:
-        write_parquet(versions.repartitionByRange("transaction_id", "version"), folder)
-    register_table(spark, table, folder, versions.schema)
+        # A history that is registered in another place moves here whole.
+        if spark.catalog.tableExists(table):
+            sightings = sightings.union(read_table(spark, table).select(_SIGHTING))
+        write_parquet(versions_of(sightings).repartitionByRange(*_KEY), folder)
+    register_table(spark, table, folder, spark.read.parquet(folder).schema)
     return read_table(spark, table).count()
 
 
 def _apply(sightings: DataFrame, history: DataFrame, rewriter: FileRewriter) -> None:
     ids = materialize(sightings.select("transaction_id").distinct())
     known = materialize(_of_ids(history, ids)).rows
-    versions = versions_of(sightings.union(known.select(*FIELDS, "file_id", "valid_from")))
+    versions = versions_of(sightings.union(known.select(_SIGHTING)))
     row, old, new = F.struct(versions.columns), F.col("old"), F.col("new")
     pairs = versions.select(*_KEY, row.alias("new")).join(
         known.select(*_KEY, row.alias("old"), FILE), _KEY, "full"

@@ -57,7 +57,7 @@ def land_csv(df: DataFrame, path: str, replace: bool = True, max_bytes: int | No
         raise AnalysisException(f"[PATH_ALREADY_EXISTS] {path} exists and is not to be replaced")
     with staged_folder(spark, path) as folder, temporary_steps():
         if max_bytes is None:
-            deliver_csv(df, folder)
+            csv_writer(df).save(folder)
             _cut_large_files(spark, folder, df.columns)
         elif not pack_csv(df, folder, max_bytes).count:
             deliver_csv(df.limit(0), folder)
@@ -65,6 +65,7 @@ def land_csv(df: DataFrame, path: str, replace: bool = True, max_bytes: int | No
 
 def deliver_csv(df: DataFrame, path: str) -> None:
     """Add ``df`` to ``path`` in the form of :func:`land_csv`, as files that are bounded by rows."""
+    finish_commit(df.sparkSession, path)
     csv_writer(df).options(**storage.isolated_attempt()).save(path, mode="append")
 
 

@@ -51,6 +51,7 @@ def write_parquet(
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Add ``df`` to the folder as new files and return the number of rows written."""
+    finish_commit(df.sparkSession, path)
     return _write(df, path, partition_by, "append", storage.isolated_attempt())
 
 

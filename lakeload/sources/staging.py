@@ -45,7 +45,7 @@ def staged_folder(spark: SparkSession, destination: str) -> Iterator[str]:
 def finish_commit(spark: SparkSession, destination: str) -> bool:
     """Put committed content in place if a process was killed before it could; say if there was any.
 
-    Every staged write does this first.
+    Overwrites and appends do this first, so that they never build on outdated content.
     """
     ready = _ready(spark, destination)
     if not storage.exists(spark, ready):
