@@ -9,7 +9,7 @@ from lakeload.functions.fields import quoted
 from lakeload.sources import storage
 from lakeload.sources.csv_packing import TIME_FORMATS, pack_csv
 from lakeload.sources.listing import list_files
-from lakeload.sources.staging import draft_beside, staged_folder
+from lakeload.sources.staging import draft_beside, finish_commit, staged_folder
 from lakeload.sources.task_files import transfer_files
 from lakeload.workspace import temporary_steps
 
