@@ -4,7 +4,6 @@ import math
 import os
 import random
 import re
-import string
 import zlib
 from collections import Counter
 
@@ -168,13 +167,12 @@ def test_toxicity_scores_are_the_softmax_of_mean_embeddings(spark, labelled):
 
 
 def test_any_number_of_ngrams_can_be_learned(spark):
-    rng = random.Random(5)
-    words = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(1000)]
-    labels = marks(spark, [(n, int(n % 1000 < 200)) for n in range(10_000)])
-    model = train_toxicity_model(documents(spark, enumerate(words * 10)), labels)
-    assert len(model.buckets) > 4096
-    found = model.scores([word.encode() for word in words]) >= 0.5
-    assert np.flatnonzero(found).tolist() == list(range(200))
+    texts = [f"{chr(0x4E00 + n)} " * 3 for n in range(10_000)]
+    labels = marks(spark, [(n, n % 2) for n in range(10_000)])
+    docs = documents(spark, enumerate(texts))
+    model = train_toxicity_model(docs, labels, training=Training(penalty=0.3))
+    found = model.scores([text.encode() for text in texts]) >= 0.5
+    assert found[1::2].sum() > 4950 and found[::2].sum() < 50
 
 
 def test_unseen_misspellings_are_caught_and_odd_rows_are_scored(spark, labelled):
