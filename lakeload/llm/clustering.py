@@ -2,7 +2,8 @@
 
 The vectors are packed into blocks where they lie and are never shuffled. A round reads the blocks,
 finds each vector's nearest centroid (see ``shallot``) and stores them again with what the search
-has learned, so a lost executor costs a part of one round. Only the clusters' sums leave the tasks.
+has learned, so a lost executor costs a part of one round. Only the clusters' sums leave the tasks,
+and only the centroids are broadcast, each with 3 KB of neighbours at most.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from lakeload.llm.arrays import changes
 from lakeload.llm.corpus import column, one_row_per_id
 from lakeload.llm.shallot import STATE, Centroids, exact, reassign, squared_distances, unassigned
-from lakeload.operators.skew import BROADCAST_BYTES
 from lakeload.settings import session_settings
 from lakeload.workspace import Stored, literal_rows, materialize, temporary_steps
 
@@ -80,8 +80,6 @@ def cluster_vectors(
     """
     if min(clusters, dimensions) < 1 or rounds < 0:
         raise ValueError("clustering needs a cluster, a dimension and no negative number of rounds")
-    if clusters * (8 * dimensions + 12 * clusters) > BROADCAST_BYTES:
-        raise ValueError(f"{clusters} centroids and their distances are too large to broadcast")
     with temporary_steps() as keep, session_settings(vectors.sparkSession, _FEW_BLOCKS):
         usable = _usable(vectors, id_column, vector_column, dimensions, scale)
         turn = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)

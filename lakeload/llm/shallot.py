@@ -16,6 +16,8 @@ import numpy as np
 STATE = np.dtype(
     [("id", "i8"), ("nearest", "i4"), ("second", "i4"), ("upper", "f8"), ("lower", "f8")]
 )
+# Neighbours that a centroid lists. A ball that reaches past them is checked against all centroids.
+NEIGHBOURS = 256
 _WIDER = 1 + 1e-9
 
 
@@ -30,11 +32,14 @@ class Centroids(NamedTuple):
     @classmethod
     def at(cls, points: np.ndarray, previous: np.ndarray) -> "Centroids":
         points, previous = exact(points, previous)
-        gaps = np.array([_root(squared_distances(points, point)) for point in points])
-        np.fill_diagonal(gaps, np.inf)
-        neighbours = np.argsort(gaps, axis=1, kind="stable").astype(np.int32)
-        moved = _root(squared_distances(points, previous)) * _WIDER
-        return cls(points, moved, neighbours, np.sort(gaps, axis=1) / _WIDER)
+        neighbours = np.empty((len(points), min(NEIGHBOURS, len(points) - 1)), np.int32)
+        gaps = np.empty(neighbours.shape)
+        for number, point in enumerate(points):
+            distances = _root(squared_distances(points, point))
+            distances[number] = np.inf
+            neighbours[number] = np.argsort(distances, kind="stable")[: neighbours.shape[1]]
+            gaps[number] = distances[neighbours[number]] / _WIDER
+        return cls(points, _root(squared_distances(points, previous)) * _WIDER, neighbours, gaps)
 
 
 def exact(*matrices: np.ndarray) -> list[np.ndarray]:
@@ -91,23 +96,28 @@ def _search(
         rows = rows[swapped]
         best[:, rows], distances[:, rows] = best[::-1, rows], distances[::-1, rows]
 
+    def compare(rows: np.ndarray, rivals: np.ndarray) -> None:
+        is_new = (rivals != best[:, rows]).all(axis=0)
+        rows, rivals = rows[is_new], rivals[is_new]
+        found = squared_distances(vectors[rows], centroids.points[rivals])
+        wins = _is_better(found, rivals, distances[1, rows], best[1, rows])
+        best[1, rows[wins]], distances[1, rows[wins]] = rivals[wins], found[wins]
+        put_in_order(rows[wins])
+
     distances = np.stack([own, squared_distances(vectors, centroids.points[best[1]])])
-    searching = np.arange(len(vectors))
+    searching, (clusters, layers) = np.arange(len(vectors)), centroids.neighbours.shape
     put_in_order(searching)
-    (centre, compared), to_centre = best.copy(), _root(distances[0])
-    for layer in range(len(centroids.points) - 1):
+    centre, to_centre = best[0].copy(), _root(distances[0])
+    for layer in range(layers):
         # A centroid outside this ball is farther from the vector than its second best.
         radius = (to_centre[searching] + _root(distances[1, searching])) * _WIDER
         searching = searching[centroids.gaps[centre[searching], layer] <= radius]
         if not len(searching):
-            break
-        rivals = centroids.neighbours[centre[searching], layer]
-        is_new = rivals != compared[searching]
-        rows, rivals = searching[is_new], rivals[is_new]
-        found = squared_distances(vectors[rows], centroids.points[rivals])
-        wins = _is_better(found, rivals, distances[1, rows], best[1, rows])
-        best[1, rows[wins]], distances[1, rows[wins]] = rivals[wins], found[wins]
-        put_in_order(rows[wins])
+            return best, distances
+        compare(searching, centroids.neighbours[centre[searching], layer])
+    if layers < clusters - 1:
+        for number in range(clusters):
+            compare(searching, np.full(len(searching), number))
     return best, distances
 
 

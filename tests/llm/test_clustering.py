@@ -89,7 +89,9 @@ def test_search_follows_moving_centroids_exactly(seed, clusters, dimensions, uni
     block, points = (rng.integers(-6, 7, (size, dimensions)) * unit for size in (80, clusters))
     state, previous = unassigned(np.arange(80), clusters), points
     for _ in range(6):
-        reassign(state, block, Centroids.at(points, previous))
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(shallot, "NEIGHBOURS", rng.choice([1, 3, 256]))
+            reassign(state, block, Centroids.at(points, previous))
         distances = ((block[:, None] - points).astype(object) ** 2).sum(axis=2)
         assert state["nearest"].tolist() == distances.argmin(axis=1).tolist()
         previous, points = points, points + rng.choice([0, 0, 0, 1, -1, unit], points.shape)
