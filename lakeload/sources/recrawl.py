@@ -32,7 +32,8 @@ def crawl_changes(spark: SparkSession, path: str, table: str, state_path: str) -
     The table is the same as after a first crawl: it has every column that a present file has, and
     the partition columns as text. Files whose types conflict fail the crawl and change nothing. A
     table that the catalog has lost is registered again from the state, and a folder without files
-    gets no new table. The state is stored last, so a crawl that was stopped can be run again.
+    gets no new table. The state, which belongs to this one table, is stored last, so a crawl that
+    was stopped can be run again.
     """
     storage.require_apart(spark, path, state_path)
     list_path = f"{state_path}/files"

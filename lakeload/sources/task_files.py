@@ -9,6 +9,8 @@ import re
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,8 +31,12 @@ def task_uri(spark: SparkSession, path: str) -> str:
 
 
 def reachable_from_tasks(spark: SparkSession, path: str) -> bool:
-    """Whether Arrow has a client for the file system of ``path``."""
-    return task_uri(spark, path).partition(":")[0] in ARROW_SCHEMES
+    """Whether Arrow has a working client for the file system of ``path``."""
+    uri = task_uri(spark, path)
+    try:
+        return uri.partition(":")[0] in ARROW_SCHEMES and bool(FileSystem.from_uri(uri))
+    except (OSError, ArrowException):
+        return False
 
 
 def for_each_file(
@@ -71,7 +77,8 @@ def transfer_files(files: DataFrame, source: str, destination: str, copy: bool =
         import posixpath
 
         def checksums(path):
-            # Hadoop keeps these beside a local file, and refuses one that does not match them.
+            # Hadoop keeps these beside a local file, and refuses one that does not match them. A
+            # file that has none gets none, as its sender would not renew them.
             folder, name = posixpath.split(path)
             return f"{folder}/.{name}.crc"
 
@@ -85,8 +92,9 @@ def transfer_files(files: DataFrame, source: str, destination: str, copy: bool =
                 return {"done": False}
             file_system.create_dir(posixpath.dirname(target))
             send(origin, target)
-        if file_system.get_file_info(checksums(origin)).is_file:
-            send(checksums(origin), checksums(target))
+        sums = [checksums(origin), checksums(target)]
+        if present.is_file and all(entry.is_file for entry in file_system.get_file_info(sums)):
+            send(*sums)
         return {"done": waiting.is_file or present.is_file}
 
     sent = for_each_file(files, [source, destination], transfer, "done boolean")

@@ -190,6 +190,8 @@ def test_erasure_keeps_what_arrives_after_a_stop_and_touches_no_other_file(
     assert changed == recorded == {"raw": 3, "processed": 1}
     assert (zone / "c.csv").stat().st_mtime_ns == unaffected
     assert len(processed_files.items() & parquet_files(output).items()) == 1
+    write_files(zone, e=csv_of(old[3]))
+    assert len(rows_of(read_csv(spark, str(zone), **LOSSLESS))) == 6
 
 
 def test_every_object_is_accounted_for_and_both_zones_are_listed(spark, tmp_path):
