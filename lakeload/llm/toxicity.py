@@ -25,14 +25,14 @@ from lakeload.workspace import Stored, literal_rows, materialize, temporary_step
 
 ORDERS = range(3, 7)
 BUCKET_BITS = 21
-# Blank n-grams in every mean, so that one odd word does not decide a text of a few words.
-PADDING = 100
-# The mean is taken per this many n-grams, about a paragraph, to keep the vectors near unit size.
+# Blank n-grams in every mean, so that a scrap of a word does not decide a short text.
+PADDING = 500
+# The mean is taken per this many n-grams, which keeps the vectors of a moderate length.
 UNIT = 100
 # The least standard error that a bucket's gradient is taken to have.
-_LEAST_ERROR = 0.03
+_LEAST_ERROR = 0.01
 # At this length of a vector its penalty pulls half as hard, so that a proven one is hardly shrunk.
-_FADING_LENGTH = 0.1
+_FADING_LENGTH = 0.01
 _BUCKETS_PER_PART = 2**16
 _BYTES_PER_TASK = 2**21
 _CHUNK_BYTES = 2**17
@@ -52,9 +52,9 @@ class Training:
     dimensions: int = 8
     sweeps: int = 6
     steps: int = 200
-    learning_rate: float = 0.1
+    learning_rate: float = 0.2
     penalty: float = 2.5
-    decay: float = 0.001
+    decay: float = 0.0003
     seed: int = 0
 
 
@@ -301,8 +301,8 @@ def _descend(
         rates = []
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
-            square += 0.01 * ((gradient**2).sum(axis=-1, keepdims=True) - square)
-            rates.append(training.learning_rate / (np.sqrt(square / (1 - 0.99**step)) + 1e-8))
+            square += 0.1 * ((gradient**2).sum(axis=-1, keepdims=True) - square)
+            rates.append(training.learning_rate / (np.sqrt(square / (1 - 0.9**step)) + 1e-8))
             parameter -= rates[-1] * mean / (1 - 0.9**step)
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
         cuts = rates[0] * penalties[:, None] / (1 + lengths / _FADING_LENGTH)
