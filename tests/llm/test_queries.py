@@ -39,3 +39,9 @@ def test_every_document_is_encoded_without_loss(spark, sample_dir):
     assert bag(encoded.select("doc_id")) == bag(
         duckdb_rows(sample_dir, "SELECT doc_id FROM documents")
     )
+
+
+def test_missing_vocabulary_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        queries.piece_model_file()

@@ -56,7 +56,7 @@ def test_job_is_that_of_brute_force(spark, larger_dir):
 @pytest.mark.parametrize(("percent", "longest"), [(29, 3), (100, 2), (0, 1)])
 def test_odd_rows_and_longer_features(spark, percent, longest):
     rng = random.Random(1)
-    made = [None, "", "?!", "ÉTÉ été_Été\x00a b K", prose(rng, 150_000), "a b", "a b"]
+    made = [None, "", "?!", "ÉTÉ été_Été\x00a b \u212a", prose(rng, 150_000), "a b", "a b"]
     texts = dict(enumerate(made + [prose(rng, rng.randint(1, 9), 30) for _ in range(96)], -9))
     target = [None, "", "W1 w2, w3", "W1 w2, w3", "été"]
     odd = [(None, "w1 w2 w3"), (-3, "a b"), (-3, "a")]
