@@ -68,7 +68,7 @@ def test_files_are_bounded_by_bytes_without_being_asked(spark, tmp_path, long_va
 
 @pytest.mark.parametrize("schema", ["a string", '`a,"b` string, `c.d` string'])
 def test_every_short_run_of_special_characters_survives_packing(spark, tmp_path, schema):
-    runs = [itertools.product('a ,"\\\n\r\0#﻿', repeat=length) for length in range(5)]
+    runs = [itertools.product('a ,"\\\n\r\0#\ufeff', repeat=length) for length in range(5)]
     texts = [None, *("".join(run) for run in itertools.chain(*runs))]
     rows = [(text, text)[: schema.count("string")] for text in texts]
     feed = literal_rows(spark, rows, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import lakeload
 from lakeload.sources import catalog, listing, recrawl, task_files
 from lakeload.sources.catalog import drop_table
-from lakeload.sources.listing import list_files
+from lakeload.sources.listing import folder_usage, list_files
 from lakeload.sources.parquet_files import append_parquet
 from lakeload.sources.recrawl import crawl_changes
 from lakeload.workspace import literal_rows
@@ -45,6 +45,15 @@ def test_every_visible_file_is_listed_with_size_and_time(spark, tmp_path, monkey
     assert rows_of(single.select(listing.plain_path("file_path"))) == [(str(root / "empty"),)]
 
 
+def test_usage_counts_a_file_in_every_folder_above_it(spark, tmp_path):
+    write_files(tmp_path, top="12345")
+    write_files(tmp_path / "a" / "b", empty="", small="1", full="1234")
+    usage = folder_usage(list_files(spark, str(tmp_path), recursive=True), small_bytes=4)
+    assert sorted(rows_of(usage.drop("last_modified"))) == [
+        ("", 4, 1, 1, 10, 5), ("a/", 3, 1, 1, 5, 4), ("a/b/", 3, 1, 1, 5, 4)
+    ]
+
+
 def test_empty_and_missing_folders(spark, tmp_path):
     assert rows_of(list_files(spark, str(tmp_path))) == []
     with pytest.raises(FileNotFoundError):
