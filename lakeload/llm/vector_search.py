@@ -1,10 +1,10 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-The vectors are dealt into blocks. A block's file cuts every dimension into cells of equal
-population, and notes each vector's cells and its distance from their centre, which bound its score
-from both sides. A search first scans these files alone, and finds for each query one bar across
-all blocks that ``k`` vectors are sure to reach. Exact vectors are then fetched for those that may
-pass it, the most promising first, and raise the bar until no other can be in the top k.
+The vectors are dealt into blocks. A block's file cuts every dimension into cells with equally many
+distinct values, and notes each vector's cells and its distance from their centre, which bound its
+score from both sides. A search first scans these files alone, and finds for each query one bar
+across all blocks that ``k`` vectors are sure to reach. Exact vectors are then fetched for those
+that may pass it, the most promising first, and raise the bar until no other can be in the top k.
 """
 
 from collections.abc import Iterator
@@ -150,10 +150,10 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _quantised(matrix: np.ndarray, bits: int) -> dict[str, np.ndarray]:
     """The cells' ``centres``, each vector's ``cells``, and ``radii`` within which it lies."""
-    marks = np.sort(matrix, axis=0)[np.linspace(0, len(matrix) - 1, 2**bits + 1).astype(int)]
     cells, centres = np.empty(matrix.shape, np.uint8), np.empty((2**bits, matrix.shape[1]))
     for axis, values in enumerate(matrix.T):
-        cells[:, axis] = own = np.searchsorted(marks[1:-1, axis], values, "right")
+        distinct, places = np.unique(values, return_inverse=True)
+        cells[:, axis] = own = places * 2**bits // len(distinct)
         members = np.maximum(1, np.bincount(own, minlength=2**bits))
         centres[:, axis] = np.bincount(own, values, 2**bits) / members
     radii = np.linalg.norm(matrix - np.take_along_axis(centres, cells, axis=0), axis=1)
