@@ -71,7 +71,7 @@ def _apply(sightings: DataFrame, history: DataFrame, rewriter: FileRewriter) ->
     added = None
     if changes.measures["added"]:
         added = changes.rows.where(old.isNull()).select("new.*").repartitionByRange(*_KEY)
-    rewriter.rewrite(history, outdated.rows, corrected, added)
+    rewriter.rewrite(history, outdated.rows, corrected, added, may_empty=True)
 
 
 def _of_ids(history: DataFrame, ids: Stored) -> DataFrame:

@@ -80,12 +80,15 @@ class FileRewriter:
         change: Callable[[DataFrame], DataFrame],
         added: DataFrame | None = None,
         note: Any = None,
+        may_empty: bool = False,
     ) -> int:
         """Apply ``change`` to the files that hold the ``changing`` rows; return how many those are.
 
         ``rows`` are all of the folder, :func:`with_file`. ``change`` gets those of some files and
-        returns their new content, still with ``FILE``. ``added`` rows go to new files. Call
-        :meth:`finish` before reading the folder. A failure while drafting changes nothing.
+        returns their new content, still with ``FILE``. ``added`` rows go to new files. A file that
+        would lose all its rows is an error, unless the change ``may_empty`` it.
+
+        Call :meth:`finish` before reading the folder. A failure while drafting changes nothing.
         """
         spark, work = self._spark, OwnFolder(self._spark, self._work_path, "rewrite")
         drafts = f"{work.path}/drafts"
@@ -99,7 +102,8 @@ class FileRewriter:
                     self._draft(content, f"{drafts}/{number}", _ending(uris[0]))
                 if added is not None:
                     self._writer(added, "").save(f"{drafts}/added")
-                self._plan(files, rows.drop(FILE), drafts).write.parquet(f"{work.path}/plan")
+                plan = self._plan(files, drafts, rows.drop(FILE).limit(0) if may_empty else None)
+                plan.write.parquet(f"{work.path}/plan")
             storage.write_marker(spark, f"{work.path}/planned", json.dumps(note))
         except BaseException:
             work.remove()
@@ -118,8 +122,8 @@ class FileRewriter:
         by_file = content.withColumn(FILE, F.md5(F.col(FILE)["uri"])).repartition(FILE)
         self._writer(by_file, ending).option("maxRecordsPerFile", 0).save(path, partitionBy=FILE)
 
-    def _plan(self, files: DataFrame, shape: DataFrame, drafts: str) -> DataFrame:
-        """Which draft takes which place. A file that loses all its rows gets an empty one."""
+    def _plan(self, files: DataFrame, drafts: str, no_rows: DataFrame | None) -> DataFrame:
+        """Which draft takes which place. A file without a draft gets one of ``no_rows``."""
         spark, name, digest = self._spark, F.col("name"), F.col("digest")
         drafted = list_files(spark, drafts, recursive=True).select(
             name, F.regexp_extract(name, f"/{FILE}=([0-9a-f]+)/", 1).alias("digest")
@@ -127,7 +131,9 @@ class FileRewriter:
         replacing = files.withColumn("digest", F.md5("uri")).join(drafted, "digest", "left")
         replacing = materialize(replacing, emptied=F.count_if(name.isNull()))
         if replacing.measures["emptied"]:
-            self._writer(shape.limit(0), "").save(f"{drafts}/empty")
+            if no_rows is None:
+                raise ValueError(f"{replacing.measures['emptied']} files would lose all their rows")
+            self._writer(no_rows, "").save(f"{drafts}/empty")
             (template,) = list_files(spark, f"{drafts}/empty").select("name").first()
             emptied = replacing.rows.where(name.isNull()).select(digest.alias("target"))
             copies = emptied.withColumn("name", F.lit(f"empty/{template}"))

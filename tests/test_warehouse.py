@@ -22,6 +22,7 @@ from lakeload.sources.csv_files import LOSSLESS, land_csv, read_csv
 from lakeload.sources.parquet_files import append_parquet
 from lakeload.sources.raw_zone import land_objects
 from lakeload.sources.tables import latest_folder, replace_table
+from lakeload.workspace import materialize
 from tests.awkward_data import HEADER
 from tests.support import (
     DAY,
@@ -194,6 +195,23 @@ def test_erasure_keeps_what_arrives_after_a_stop_and_touches_no_other_file(
     assert len(rows_of(read_csv(spark, str(zone), **LOSSLESS))) == 6
 
 
+def test_rewrite_opens_only_its_files_and_empties_none_by_accident(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rewrite, "FILES_PER_JOB", 1)
+    texts = {"100%41 [a]": csv_of(sale(1)), "b": csv_of(sale(2)), "c": csv_of(sale(3))}
+    zone = write_files(tmp_path / "in", **texts)
+    rows = rewrite.with_file(read_csv(spark, zone))
+    changing = materialize(rows.where("transaction_id != '3'")).rows
+    # Made up for the test: a header that fails any read of this file.
+    write_files(tmp_path / "in", c="other,header\n1,2")
+    rewriter = rewrite.FileRewriter(spark, zone, str(tmp_path / "work"), "csv")
+    with pytest.raises(ValueError, match="1 files would lose all their rows"):
+        rewriter.rewrite(rows, changing, lambda own: own.where("transaction_id = '1'"))
+    assert rewriter.rewrite(rows, changing, lambda own: own.replace("C1", "C2")) == 2
+    write_files(tmp_path / "in", c=texts["c"])
+    assert bag(read_csv(spark, zone)) == bag([sale(1, "C2"), sale(2, "C2"), sale(3)])
+    assert not list((tmp_path / "work").iterdir())
+
+
 def test_every_object_is_accounted_for_and_both_zones_are_listed(spark, tmp_path):
     zone, output, listing = (str(tmp_path / name) for name in ("zone", "out", "listing"))
     full = f"{HEADER}\n{','.join(sale(1))}\n{','.join(sale(1))}\n"
