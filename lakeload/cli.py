@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lakeload.operators.cleaning import clean
 from lakeload.plans.daily import LoadConfig, LoadFailed, run_pipeline
@@ -15,13 +16,14 @@ from lakeload.plans.publication import PublishedTable
 from lakeload.plans.transform import csv_to_parquet
 from lakeload.queries.context import job_output
 from lakeload.queries.index import all_jobs
-from lakeload.sources.crawler import catalog_csv, catalog_parquet
+from lakeload.sources.crawler import catalog_csv, catalog_parquet, file_inventory
 from lakeload.sources.csv_files import read_csv
 from lakeload.sources.listing import folder_usage, list_files
 from lakeload.sources.parquet_files import write_parquet
 from lakeload.sources.results import run_query
 from lakeload.sources.tables import latest_folder
 from lakeload.streaming.ingest import ingest_new_files
+from lakeload.workspace import materialize
 
 _SHOWN_ROWS = 20
 
@@ -110,6 +112,15 @@ def _usage(args: argparse.Namespace) -> None:
     usage.orderBy("total_bytes", "folder", ascending=[False, True]).show(_SHOWN_ROWS, False)
 
 
+def _inventory(args: argparse.Namespace) -> int:
+    spark, rows = _session(), F.col("row_count")
+    files = file_inventory(spark, latest_folder(spark, args.path), args.format, **dict(args.csv))
+    found = materialize(files, rows=F.zeroifnull(F.sum(rows)), damaged=F.count_if(rows.isNull()))
+    found.rows.orderBy(rows, "file_path").show(_SHOWN_ROWS, False)
+    print("{} files, {damaged} of them damaged, {rows} rows".format(found.count, **found.measures))
+    return int(found.measures["damaged"] > 0 or not found.measures["rows"])
+
+
 def _query(args: argparse.Namespace) -> None:
     spark = _session()
     for table, path in args.table:
@@ -190,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     usage = command("usage", _usage, "show the largest folders of a zone", "path")
     usage.add_argument("--small-bytes", type=int, default=2**20, help="files below this are small")
 
+    inventory = command("inventory", _inventory, "confirm that rows arrived in whole files", "path")
+    inventory.add_argument("--format", choices=["csv", "parquet"], default="parquet")
+
     query = command("query", _query, "run SQL on catalog tables", "sql")
     query.add_argument("--database", help="where plain table names are looked up")
     query.add_argument("--results", metavar="FOLDER", help="store the result here as CSV")
@@ -205,6 +219,6 @@ def _parser() -> argparse.ArgumentParser:
 
     for loader in (transform, daily, ingest, publish):
         loader.add_argument("--date", type=dt.date.fromisoformat, help="the stamp; default: today")
-    for reader in (transform, daily, ingest, crawl, publish):
+    for reader in (transform, daily, ingest, crawl, publish, inventory):
         pairs(reader, "--csv", "OPTION=VALUE", "an option for Spark's CSV reader")
     return parser

@@ -13,6 +13,7 @@ from lakeload.sources.catalog import register_table
 from lakeload.sources.csv_files import read_csv, reader_options
 from lakeload.sources.listing import list_files, plain_path
 from lakeload.sources.recrawl import crawl_changes
+from lakeload.sources.task_files import for_each_file, reachable_from_tasks
 from lakeload.workspace import literal_rows
 
 _GLIMPSE_VALUES = 50_000
@@ -116,22 +117,48 @@ def file_inventory(spark: SparkSession, path: str, format: str, **options: str)
     """List the files of a ``"csv"`` or ``"parquet"`` folder with size, time and row count.
 
     The executors list the folder, so a file that is empty or has only a header is there too, with
-    0 rows, as is one that the reader's ``options`` pass over.
+    0 rows, as is one that the reader's ``options`` pass over. Files need not have the same columns.
+
+    Parquet rows are counted from the footers, also on the executors, so no list of the files is
+    ever in one place. A file that was cut short or is not Parquet then has a null ``row_count``.
+    CSV is counted by the reader that would load it. So is Parquet if ``options`` other than
+    ``recursiveFileLookup`` are given, or if only the JVM can reach the file system.
     """
+    files = list_files(spark, path, str(options.get("recursiveFileLookup")).lower() == "true")
+    is_plain = format == "parquet" and options.keys() <= {"recursiveFileLookup"}
+    if is_plain and reachable_from_tasks(spark, path):
+        return _counted_by_footers(files, path).drop("name")
+
+    # No value is needed, so any schema will do, and none has to be inferred or agreed on.
     if format == "csv":
-        rows = read_csv(spark, path, **options)
-    else:
-        rows = spark.read.options(**options).format(format).load(path)
+        options = reader_options(**options) | {"enforceSchema": "true"}
+    rows = spark.read.options(**options).load(path, format, "_unread string")
     counts = rows.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))
-    recursive = str(options.get("recursiveFileLookup")).lower() == "true"
-    listing, counts = (
-        side.withColumn("name", plain_path(F.col("file_path")))
-        for side in (list_files(spark, path, recursive), counts)
+    files, counts = (
+        side.withColumn("name", plain_path(F.col("file_path"))) for side in (files, counts)
     )
-    counted = listing.join(counts.drop("file_path"), "name", "left")
+    counted = files.join(counts.drop("file_path"), "name", "left")
     return counted.drop("name").fillna(0, "row_count")
 
 
+def _counted_by_footers(files: DataFrame, path: str) -> DataFrame:
+    is_file = storage.is_file(files.sparkSession, path)
+
+    def count_rows(row, file_system, root):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        if not row["size_bytes"]:
+            return {"row_count": 0}
+        file = root if is_file else f"{root}/{row['name']}"
+        try:
+            return {"row_count": pq.read_metadata(file, filesystem=file_system).num_rows}
+        except pa.ArrowInvalid:
+            return {"row_count": None}
+
+    return for_each_file(files, [path], count_rows, "row_count bigint")
+
+
 def column_fill(table: DataFrame) -> DataFrame:
     """For each column: its type, the table's row count and how many rows are not null in it."""
     total, *filled = table.agg(F.count("*"), *map(F.count, map(quoted, table.columns))).collect()[0]

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import lakeload
+from lakeload.cli import main
 from lakeload.sources import catalog, listing, recrawl, task_files
 from lakeload.sources.catalog import drop_table
+from lakeload.sources.csv_files import LOSSLESS
 from lakeload.sources.listing import folder_usage, list_files
 from lakeload.sources.parquet_files import append_parquet
 from lakeload.sources.recrawl import crawl_changes
@@ -70,6 +72,73 @@ def test_inventory_times_empty_files_and_holds_no_names_in_its_plan(spark, tmp_p
     assert "LocalTableScan" not in plan_of(inventory) and "ExistingRDD" not in plan_of(inventory)
 
 
+def counts_by_name(inventory, root: Path) -> dict[str, int | None]:
+    counts = rows_of(inventory.select(listing.plain_path("file_path"), "row_count"))
+    return {str(Path(file).relative_to(root)): count for file, count in counts}
+
+
+@pytest.mark.parametrize("by_reader", [False, True])
+def test_parquet_inventory_counts_files_of_any_layout(spark, folder, monkeypatch, by_reader):
+    if by_reader:
+        monkeypatch.setattr(task_files, "ARROW_SCHEMES", set())
+    folder.put("d=1/é+ %41", id=[1, 1, None])
+    folder.put("d=1/no rows", id=pa.array([], pa.int64()))
+    folder.put("d=2/other", id=["text"], note=[True])
+    inventory = lakeload.file_inventory(spark, str(folder.path), "parquet")
+    assert inventory.columns == ["file_path", "size_bytes", "last_modified", "row_count"]
+    assert counts_by_name(inventory, folder.path) == {
+        "d=1/é+ %41.parquet": 3, "d=1/no rows.parquet": 0, "d=2/other.parquet": 1
+    }
+    assert bag(inventory.drop("row_count")) == bag(list_files(spark, str(folder.path)).drop("name"))
+    assert any("other.parquet" in file for file in inventory.inputFiles()) == by_reader
+    single = lakeload.file_inventory(spark, str(folder.path / "d=2/other.parquet"), "parquet")
+    assert counts_by_name(single, folder.path) == {"d=2/other.parquet": 1}
+
+
+def test_inventory_reports_damaged_parquet_files(spark, folder, capsys):
+    folder.put("whole", id=[1, 2])
+    (folder.path / "empty.parquet").touch()
+    assert main(["inventory", str(folder.path)]) == 0
+
+    # Made up for the test: an upload that broke off, and one of two bytes.
+    (folder.path / "cut.parquet").write_bytes((folder.path / "whole.parquet").read_bytes()[:-9])
+    (folder.path / "stub.parquet").write_bytes(b"PA")
+    inventory = lakeload.file_inventory(spark, str(folder.path), "parquet")
+    assert counts_by_name(inventory, folder.path) == {
+        "whole.parquet": 2, "empty.parquet": 0, "cut.parquet": None, "stub.parquet": None
+    }
+    assert main(["inventory", str(folder.path)]) == 1
+    assert "4 files, 2 of them damaged, 2 rows" in capsys.readouterr().out
+
+
+def test_inventory_follows_the_readers_options(spark, folder):
+    folder.put("top", id=[1])
+    folder.put("below/deep", id=[2, 3])
+
+    def counts(**options):
+        inventory = lakeload.file_inventory(spark, str(folder.path), "parquet", **options)
+        return counts_by_name(inventory, folder.path)
+
+    assert counts() == {"top.parquet": 1}
+    assert counts(recursiveFileLookup="true") == {"top.parquet": 1, "below/deep.parquet": 2}
+    assert counts(recursiveFileLookup="true", pathGlobFilter="d*") == {
+        "top.parquet": 0, "below/deep.parquet": 2
+    }
+
+
+def test_csv_inventory_needs_no_common_header(spark, tmp_path):
+    path = write_files(tmp_path, a="id\n1\n\n2", b='x,y,y\r\n1,"two\nlines",3,4\r\n', c="")
+    by_line, by_record = (lakeload.file_inventory(spark, path, "csv", **o) for o in ({}, LOSSLESS))
+    assert counts_by_name(by_line, tmp_path) == {"a.csv": 2, "b.csv": 2, "c.csv": 0}
+    assert counts_by_name(by_record, tmp_path) == {"a.csv": 2, "b.csv": 1, "c.csv": 0}
+
+
+@pytest.mark.parametrize("format", ["csv", "parquet"])
+def test_inventory_of_a_zone_where_nothing_arrived(spark, tmp_path, format):
+    assert rows_of(lakeload.file_inventory(spark, str(tmp_path), format)) == []
+    assert main(["inventory", write_files(tmp_path, empty=""), "--format", format]) == 1
+
+
 class Folder:
     """A Parquet folder with its table and the crawler's state."""
 
