@@ -1,13 +1,21 @@
 """Runs of one flow that were active at the same time.
 
-Nothing compares runs in pairs. Each flow's days are swept one by one, so a task holds the runs of
-one flow on one day, and a busy flow is spread over the calendar.
+Nothing compares runs in pairs. Each flow's days are swept one by one, so a busy flow is spread over
+the calendar. A day that is too crowded for one task is cut into slices with equally many starts and
+ends. A period is then swept in two slices at most, however long it is: the slices that it spans
+only count it, and it takes their figures whole.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.run_log import RUN
+from lakeload.operators.skew import join_lookup, shuffle_partitions
+from lakeload.workspace import Stored, materialize, temporary_steps
+
+PERIODS_PER_TASK = 200_000
+_DAY = ["flow", "day"]
+_FIGURES = ["since", "microseconds", "peak"]
 
 
 def active_periods(attempts: DataFrame, retry_seconds: int, timeout_seconds: int) -> DataFrame:
@@ -43,6 +51,107 @@ def overlaps_of_runs(
     attempt that never ended lasts ``timeout_seconds``, and one that never started, or ended no
     later than it started, is ignored. Periods that only touch do not overlap.
     """
+    with temporary_steps() as keep:
+        periods = materialize(_by_day(active_periods(attempts, retry_seconds, timeout_seconds)))
+        cuts = _cuts(periods)
+        found = _in_slices(periods.rows, cuts) if cuts else _swept(periods.rows)
+        runs = found.groupBy(*RUN).agg(
+            F.min("since").alias("first_overlap_at"),
+            (F.sum("microseconds") / 1e6).alias("overlap_seconds"),
+            F.max("peak").alias("peak_runs"),
+        )
+        return keep(materialize(runs)).rows
+
+
+def _by_day(periods: DataFrame) -> DataFrame:
+    """The periods cut at midnight. Each ``day`` is one ``slice``, and each row one of ``runs``."""
+    day = F.col("day")
+    return (
+        periods.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+        .withColumn("start", F.greatest("start", day.cast("timestamp_ntz")))
+        .withColumn("end", F.least("end", (day + 1).cast("timestamp_ntz")))
+        .where(F.col("end") > F.col("start"))
+        .withColumns({"slice": F.lit(0), "runs": F.lit(1), "is_slice": F.lit(False)})
+    )
+
+
+def _cuts(periods: Stored) -> Stored | None:
+    """The sorted ``cuts`` of each flow's day that is too crowded for a task, if there is one."""
+    if periods.count <= PERIODS_PER_TASK:
+        return None
+    sizes = periods.rows.groupBy(_DAY).count()
+    crowded = materialize(sizes.where(F.col("count") > PERIODS_PER_TASK))
+    if not crowded.count:
+        return None
+    slices = shuffle_partitions(sizes)
+    quantiles = F.percentile_approx("moment", [n / slices for n in range(slices + 1)], 10 * slices)
+    return materialize(
+        join_lookup(periods.rows, crowded, _DAY, "left_semi")
+        .withColumn("moment", F.explode(F.array("start", "end")))
+        .groupBy(_DAY)
+        .agg(F.array_distinct(quantiles).alias("cuts"))
+    )
+
+
+def _in_slices(periods: DataFrame, cuts: Stored) -> DataFrame:
+    """The figures of each period's loose ends, and those of the slices between them.
+
+    Slice ``n`` begins at cut ``n``. ``first`` and ``last`` are the outermost cuts within a period.
+    """
+    start, end, first, last = map(F.col, ("start", "end", "first", "last"))
+
+    def cuts_where(condition) -> Column:
+        return F.zeroifnull(F.array_size(F.filter("cuts", condition)))
+
+    def piece(number: Column, begins: Column, ends: Column) -> Column:
+        return F.struct(number.alias("slice"), begins.alias("start"), ends.alias("end"))
+
+    placed = join_lookup(periods, cuts, _DAY, "left").withColumns(
+        {"first": cuts_where(lambda c: c < start), "last": cuts_where(lambda c: c <= end) - 1}
+    )
+    head = piece(first - 1, start, F.least(end, F.get("cuts", first)))
+    tail = piece(last, F.when(first <= last, F.get("cuts", last)), end)
+    loose = placed.select(*RUN, "day", "runs", "is_slice", F.inline(F.array(head, tail)))
+    spanning = placed.where(first < last).select(*RUN, "day", first, last)
+    pieces = loose.where(end > start).unionByName(_slices(spanning, cuts), allowMissingColumns=True)
+    swept = materialize(_swept(pieces)).rows
+
+    # A day has about as many slices as a shuffle has tasks, which bounds this list.
+    listed = F.collect_list(F.struct("slice", *_FIGURES)).alias("slices")
+    days = materialize(swept.where("is_slice").groupBy(_DAY).agg(listed))
+    spanned = (
+        join_lookup(spanning, days, _DAY)
+        .withColumn("slices", F.filter("slices", lambda s: s["slice"].between(first, last - 1)))
+        .where(F.size("slices") > 0)
+        .select(
+            *RUN,
+            F.array_min("slices.since"),
+            F.aggregate("slices.microseconds", F.lit(0).cast("bigint"), lambda a, b: a + b),
+            F.array_max("slices.peak"),
+        )
+    )
+    return swept.where("NOT is_slice").select(*RUN, *_FIGURES).union(spanned)
+
+
+def _slices(spanning: DataFrame, cuts: Stored) -> DataFrame:
+    """Each slice as one period, which stands for all the ``runs`` that span it."""
+    steps = (
+        spanning.select(*_DAY, F.posexplode(F.array("first", "last")).alias("leaves", "slice"))
+        .groupBy(*_DAY, "slice")
+        .agg(F.sum(1 - 2 * F.col("leaves")).alias("step"))
+    )
+    in_order = Window.partitionBy(_DAY).orderBy("slice")
+    return (
+        cuts.rows.select(*_DAY, F.posexplode("cuts").alias("slice", "start"))
+        .join(steps, [*_DAY, "slice"], "left")
+        .withColumns({"end": F.lead("start").over(in_order), "runs": F.sum("step").over(in_order)})
+        .where(F.col("runs") > 0)
+        .select(*_DAY, "slice", "start", "end", "runs", F.lit(True).alias("is_slice"))
+    )
+
+
+def _swept(pieces: DataFrame) -> DataFrame:
+    """For each piece that had company: ``since`` when, how many ``microseconds``, the ``peak``."""
 
     # Self-contained, so that it is shipped whole and executors need no copy of this package.
     def sweep(periods):
@@ -51,39 +160,32 @@ def overlaps_of_runs(
 
         ends = np.concatenate([periods[name].to_numpy() for name in ("start", "end")])
         moments, places = np.unique(ends, return_inverse=True)
-        first, last = places.reshape(2, -1)
-        steps = np.bincount(first, minlength=len(moments)) - np.bincount(last)
-        active = np.cumsum(steps)
+        (first, last), runs = places.reshape(2, -1), periods["runs"].to_numpy()
+        steps = np.bincount(first, runs, len(moments)) - np.bincount(last, runs)
+        active = np.cumsum(steps.astype(np.int64))
         crowded = np.flatnonzero(active > 1)
         shared = np.append(0, np.cumsum(np.diff(moments).astype(np.int64) * (active[:-1] > 1)))
         hit = np.flatnonzero(shared[last] > shared[first])
         first, last = first[hit], last[hit]
-        peaks = np.maximum.reduceat(active, np.column_stack([first, last]).ravel())[::2]
+
+        # Two stretches of the largest power of two that fits a period cover it.
+        peaks, highest = np.zeros(len(hit), np.int64), active
+        for width in 2 ** np.arange(len(moments).bit_length()):
+            fits = (last - first) // width == 1
+            peaks[fits] = np.maximum(highest[first[fits]], highest[last[fits] - width])
+            highest = np.maximum(highest[:-width], highest[width:])
         return (
-            periods.select(["flow", "run_date", "run_id"])
+            periods.select(["flow", "run_date", "run_id", "day", "slice", "is_slice"])
             .take(hit)
             .append_column("since", pa.array(moments[crowded[np.searchsorted(crowded, first)]]))
             .append_column("microseconds", pa.array(shared[last] - shared[first]))
             .append_column("peak", pa.array(peaks, pa.int32()))
         )
 
-    day = F.col("day")
-    by_day = (
-        active_periods(attempts, retry_seconds, timeout_seconds)
-        .withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-        .withColumn("start", F.greatest("start", day.cast("timestamp_ntz")))
-        .withColumn("end", F.least("end", (day + 1).cast("timestamp_ntz")))
-        .where(F.col("end") > F.col("start"))
-        .withColumn("periods", F.count("*").over(Window.partitionBy("flow", day)))
-        .where(F.col("periods") > 1)
-    )
-    swept = by_day.groupBy("flow", "day").applyInArrow(
+    together = F.sum("runs").over(Window.partitionBy(*_DAY, "slice"))
+    in_company = pieces.withColumn("together", together).where(F.col("together") > 1)
+    return in_company.groupBy(*_DAY, "slice").applyInArrow(
         sweep,
-        "flow string, run_date date, run_id string, since timestamp_ntz, "
-        "microseconds bigint, peak int",
-    )
-    return swept.groupBy(*RUN).agg(
-        F.min("since").alias("first_overlap_at"),
-        (F.sum("microseconds") / 1e6).alias("overlap_seconds"),
-        F.max("peak").alias("peak_runs"),
+        "flow string, run_date date, run_id string, day date, slice int, is_slice boolean, "
+        "since timestamp_ntz, microseconds bigint, peak int",
     )
