@@ -11,13 +11,27 @@ from tests.support import bag, rows_of
 
 
 @pytest.mark.parametrize(
-    "name", ["similar_documents", "url_verdicts", "nearest_vectors", "exact_duplicates"]
+    "name",
+    [
+        "similar_documents",
+        "url_verdicts",
+        "nearest_vectors",
+        "exact_duplicates",
+        "benchmark_like_sample",
+        "embedding_clusters",
+    ],
 )
 def test_job_returns_what_its_sql_states(spark, larger_dir, name):
     expected = duckdb_rows(larger_dir, queries.sql_definition(name))
     assert bag(getattr(queries, name)(spark, larger_dir)) == bag(expected)
 
 
+def test_license_families_are_found_where_their_sql_states(spark, larger_dir):
+    expected = duckdb_rows(larger_dir, queries.sql_definition("named_license_families"))
+    assert any(places for _, _, places, *_ in expected)
+    assert bag(queries.license_findings(spark, larger_dir).drop("labels", "score")) == bag(expected)
+
+
 def test_repeated_passages_are_those_of_brute_force(spark, larger_dir):
     texts = dict(duckdb_rows(larger_dir, "SELECT doc_id, text FROM documents"))
     assert sorted(rows_of(queries.repeated_passages(spark, larger_dir))) == [
