@@ -12,7 +12,6 @@ from lakeload.llm import families, jaccard
 from lakeload.llm.arrays import scramble
 from lakeload.llm.jaccard import drop_similar, jaccard_join, similar_groups, tile_links
 from lakeload.sources import storage
-from lakeload.workspace import shared_folder
 from tests.llm.support import documents, edited, prose, with_clashing_columns
 from tests.support import bag, rows_of
 
@@ -107,10 +106,11 @@ def test_private_shingles_rule_out_no_link(spark, monkeypatch):
     assert bag(joined.links.select("a", "b")) == bag(all_links(texts, 4, 85))
 
 
-def test_only_the_result_stays_in_the_shared_folder(spark, texts):
-    before = set(storage.names_in(spark, shared_folder(spark)))
+def test_only_the_result_stays_in_the_shared_folder(spark, texts, tmp_path, monkeypatch):
+    # A folder of its own, since other applications may be writing to the configured one.
+    monkeypatch.setattr("lakeload.workspace.shared_folder", lambda _: str(tmp_path))
     similar_groups(documents(spark, texts))
-    assert len(set(storage.names_in(spark, shared_folder(spark))) - before) == 1
+    assert len(storage.names_in(spark, str(tmp_path))) == 1
 
 
 def test_threshold_is_met_by_equality(spark):
