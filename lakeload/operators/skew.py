@@ -1,16 +1,21 @@
-"""Joining and expanding rows when one key may hold a large share of them."""
+"""Joining, grouping and expanding rows when one key may hold a large share of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.functions.fields import quoted, row_hash
 from lakeload.workspace import Stored
 
 BROADCAST_BYTES = 64 * 1024**2
 # The smallest share of the rows by which Spark can look for frequent keys.
 _LEAST_HOT_SHARE = 1e-4
 COPIES_PER_TASK = 1_000_000
+# A task sorts or groups this many transactions in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+_KEY_BUCKETS = 4096
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -48,6 +53,30 @@ def join_lookup(
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def deal_rows(df: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
+    """Shuffle ``count`` rows by ``key`` to so many tasks that each gets about ``ROWS_PER_TASK``.
+
+    Rows that fit one wave of tasks are left to the session's partitions, which Spark may merge.
+    """
+    wave = min(shuffle_partitions(df), df.sparkSession.sparkContext.defaultParallelism)
+    waves, columns = math.ceil(count / ROWS_PER_TASK / wave), map(quoted, key)
+    return df.repartition(waves * wave, *columns) if waves > 1 else df.repartition(*columns)
+
+
+def split_hot_keys(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys after :func:`deal_rows`, and those of hot keys, not shuffled.
+
+    One pass counts the rows in a fixed number of hash buckets. A key is hot if its bucket stands
+    out from the others by more than a task's worth, so all rows of a key are on the same side.
+    """
+    bucket = F.pmod(row_hash(key), F.lit(_KEY_BUCKETS))
+    sizes = dict(df.groupBy(bucket).count().collect())
+    most = ROWS_PER_TASK + 2 * sum(sizes.values()) / _KEY_BUCKETS
+    is_hot = bucket.isin([number for number, size in sizes.items() if size > most])
+    count = sum(size for size in sizes.values() if size <= most)
+    return deal_rows(df.where(~is_hot), count, key), df.where(is_hot)
+
+
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive ``times`` column says, without that column.
 

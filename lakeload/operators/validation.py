@@ -1,4 +1,4 @@
-"""The figures and checks that say whether a load can be trusted. Each reads its table once."""
+"""The figures and checks that say whether a load can be trusted. Most read their table once."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.amounts import MONEY, amount_value, cast_amount, is_numeric, money_total
 from lakeload.functions.fields import STAMP, quoted
 from lakeload.operators.cleaning import complete_transactions, filter_not_null
+from lakeload.operators.skew import split_hot_keys
 
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -124,9 +125,17 @@ def stamp_summary(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def content_summary(table: DataFrame) -> DataFrame:
-    """One row with the figures that rewriting a table's files must not change."""
-    copies = table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
-    return copies.agg(
+    """One row with the figures that rewriting a table's files must not change.
+
+    Grouping rows where they are read would hold all the different rows of a large file in one
+    task. So a first pass finds the rows with very many copies, and only those are grouped there.
+    The others are grouped after they were dealt to tasks of a bounded size.
+    """
+    ordinary, hot = (
+        rows.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
+        for rows in split_hot_keys(table, table.columns)
+    )
+    return ordinary.union(hot).agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("total_records"),
         F.count("*").alias("distinct_rows"),
         F.count_distinct("customer_id").alias("unique_customers"),
