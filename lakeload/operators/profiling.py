@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from lakeload.functions.fields import FIELDS, is_complete, quoted, row_hash
 from lakeload.functions.text import value_shape
 from lakeload.operators.cleaning import filter_not_null
 from lakeload.operators.ordered import absent_ranges
-from lakeload.operators.skew import join_lookup
+from lakeload.operators.skew import deal_rows, join_lookup
 from lakeload.workspace import literal_rows, materialize
 
 SAMPLE_SLICES = 2**14
@@ -57,14 +58,39 @@ def profile_columns(df: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame
 
 def shapes_of_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The formats in which ``columns`` arrive: values, files and the least example of each."""
-    values = column_values(raw, columns, keep=["file_id"]).where(F.col("value") != "")
-    return values.groupBy("column_name", value_shape(F.col("value")).alias("shape")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("file_id").alias("file_count"),
-        F.min("value").alias("example"),
+    key, value = ["column_name", "shape", "file_id"], F.col("value")
+    values = column_values(raw, columns, keep=["file_id"]).where(value != "")
+    parts = materialize(_summarize_batches(values.withColumn("shape", value_shape(value)), key))
+    return (
+        deal_rows(parts.rows, parts.count, key)
+        .groupBy("column_name", "shape")
+        .agg(
+            F.sum("value_count").alias("row_count"),
+            F.count_distinct("file_id").alias("file_count"),
+            F.min("value_min").alias("example"),
+        )
     )
 
 
+def _summarize_batches(values: DataFrame, key: list[str]) -> DataFrame:
+    """``value_count`` and ``value_min``, the least by UTF-8 bytes, per ``key`` and Arrow batch.
+
+    To find a least text, Spark sorts all that a task reads. This holds one batch at a time. The
+    function is defined here so that it is shipped whole and executors need no copy of this package.
+    """
+    schema = values.select(
+        *key, F.lit(None).cast("bigint").alias("value_count"), F.col("value").alias("value_min")
+    ).schema.toNullable()
+
+    def summarize(batches):
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(key, use_threads=False)
+            found = groups.aggregate([("value", "count"), ("value", "min")])
+            yield from found.select(schema.names).to_batches()
+
+    return values.mapInArrow(summarize, schema)
+
+
 def amount_conversions(df: DataFrame) -> DataFrame:
     """Each different amount text with its row count and what it converts to, if anything."""
     texts = filter_not_null(df, "amount").groupBy("amount").agg(F.count("*").alias("row_count"))
