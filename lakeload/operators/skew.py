@@ -53,17 +53,20 @@ def join_lookup(
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def deal_rows(df: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
+def deal_rows(df: DataFrame, count: int, key: Sequence[str], by_range: bool = False) -> DataFrame:
     """Shuffle ``count`` rows by ``key`` to so many tasks that each gets about ``ROWS_PER_TASK``.
 
     Rows that fit one wave of tasks are left to the session's partitions, which Spark may merge.
     """
     wave = min(shuffle_partitions(df), df.sparkSession.sparkContext.defaultParallelism)
     waves, columns = math.ceil(count / ROWS_PER_TASK / wave), map(quoted, key)
-    return df.repartition(waves * wave, *columns) if waves > 1 else df.repartition(*columns)
+    repartition = df.repartitionByRange if by_range else df.repartition
+    return repartition(waves * wave, *columns) if waves > 1 else repartition(*columns)
 
 
-def split_hot_keys(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_hot_keys(
+    df: DataFrame, key: Sequence[str], by_range: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys after :func:`deal_rows`, and those of hot keys, not shuffled.
 
     One pass counts the rows in a fixed number of hash buckets. A key is hot if its bucket stands
@@ -74,7 +77,7 @@ def split_hot_keys(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFr
     most = ROWS_PER_TASK + 2 * sum(sizes.values()) / _KEY_BUCKETS
     is_hot = bucket.isin([number for number, size in sizes.items() if size > most])
     count = sum(size for size in sizes.values() if size <= most)
-    return deal_rows(df.where(~is_hot), count, key), df.where(is_hot)
+    return deal_rows(df.where(~is_hot), count, key, by_range), df.where(is_hot)
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.fields import FIELDS
 from lakeload.operators.cleaning import complete_transactions
 from lakeload.operators.reconciliation import DETAILS
-from lakeload.operators.skew import can_broadcast, join_lookup
+from lakeload.operators.skew import can_broadcast, join_lookup, split_hot_keys
 from lakeload.sources.catalog import read_table, register_table
 from lakeload.sources.parquet_files import write_parquet
 from lakeload.sources.rewrite import FILE, FileRewriter, with_file
@@ -44,7 +44,7 @@ def update_history(raw: DataFrame, table: str, destination: str) -> int:
         # A history that is registered in another place moves here whole.
         if spark.catalog.tableExists(table):
             sightings = sightings.union(read_table(spark, table).select(_SIGHTING))
-        write_parquet(versions_of(sightings).repartitionByRange(*_KEY), folder)
+        write_parquet(versions_of(sightings), folder)
     register_table(spark, table, folder, spark.read.parquet(folder).schema)
     return read_table(spark, table).count()
 
@@ -101,9 +101,40 @@ def versions_of(sightings: DataFrame) -> DataFrame:
     """Each id's numbered versions with ``valid_from`` and, but for the last, ``valid_to``.
 
     A row starts a version if its values differ from those that landed before it. Of rows that
-    landed together the greatest counts, by file and then by values. Changes are found within each
-    day and then across an id's days, so an id that is sent all the time is never in one window.
+    landed together the greatest counts, by file and then by values. Each partition of the result
+    covers a range of ids. An id that is sent all the time is never in one window.
     """
+    ordinary, hot = split_hot_keys(sightings, ["transaction_id"], by_range=True)
+    return _versions_at_once(ordinary).union(_versions_day_by_day(hot).repartitionByRange(*_KEY))
+
+
+def _versions_at_once(sightings: DataFrame) -> DataFrame:
+    """All steps share one window, so rows that are dealt by id need one sort and no shuffle."""
+    details, at = F.struct(*DETAILS), F.col("landed_at")
+    in_order = Window.partitionBy("transaction_id").orderBy(at, *map(F.desc, ["file_id", *DETAILS]))
+
+    def differs(value: Column) -> Column:
+        return ~value.eqNullSafe(F.lag(value).over(in_order))
+
+    return (
+        sightings.withColumn("counts", differs(F.struct(at)))
+        .where("counts")
+        .withColumn("starts", differs(details))
+        .where("starts")
+        .select(
+            "transaction_id",
+            F.row_number().over(in_order).alias("version"),
+            *DETAILS,
+            "file_id",
+            at.alias("valid_from"),
+            F.lead(at).over(in_order).alias("valid_to"),
+        )
+        .where(F.col("valid_from").isNotNull())
+    )
+
+
+def _versions_day_by_day(sightings: DataFrame) -> DataFrame:
+    """Changes are found within each day and then across an id's days, which spreads a hot id."""
     details, at, place = F.col("details"), F.col("landed_at"), F.col("place")
     within_day = Window.partitionBy("transaction_id", "day").orderBy(at)
     changes = (

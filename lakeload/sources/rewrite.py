@@ -22,7 +22,7 @@ from lakeload.sources.csv_files import csv_writer
 from lakeload.sources.listing import list_files, name_in
 from lakeload.sources.storage import OwnFolder
 from lakeload.sources.task_files import transfer_files
-from lakeload.workspace import materialize, temporary_steps
+from lakeload.workspace import literal_rows, materialize, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,7 @@ class FileRewriter:
                 storage.make_folder(spark, drafts)
                 for number, uris in enumerate(_batches(files)):
                     content = change(rows.where(F.col(FILE)["uri"].isin(uris)))
-                    self._draft(content, f"{drafts}/{number}", _ending(uris[0]))
+                    self._draft(content, f"{drafts}/{number}", uris)
                 if added is not None:
                     self._writer(added, "").save(f"{drafts}/added")
                 plan = self._plan(files, drafts, rows.drop(FILE).limit(0) if may_empty else None)
@@ -117,10 +117,21 @@ class FileRewriter:
             return csv_writer(df).option("compression", _CODECS.get(ending, "none"))
         return df.write.format("parquet")
 
-    def _draft(self, content: DataFrame, path: str, ending: str) -> None:
-        """One file for each of the content's files, in a folder that is named by its digest."""
-        by_file = content.withColumn(FILE, F.md5(F.col(FILE)["uri"])).repartition(FILE)
-        self._writer(by_file, ending).option("maxRecordsPerFile", 0).save(path, partitionBy=FILE)
+    def _draft(self, content: DataFrame, path: str, uris: list[str]) -> None:
+        """One file for each of the content's files, in a folder that is named by its digest.
+
+        Each has a task of its own. Dealt by hash, several would meet in one task's sort.
+        """
+        files = literal_rows(self._spark, enumerate(uris), "_file_task int, _file_uri string")
+        by_file = (
+            content.withColumn("_file_uri", F.col(FILE)["uri"])
+            .drop(FILE)
+            .join(F.broadcast(files.withColumn(FILE, F.md5("_file_uri"))), "_file_uri")
+            .repartitionById(len(uris), "_file_task")
+            .drop(*files.columns)
+        )
+        writer = self._writer(by_file, _ending(uris[0])).option("maxRecordsPerFile", 0)
+        writer.save(path, partitionBy=FILE)
 
     def _plan(self, files: DataFrame, drafts: str, no_rows: DataFrame | None) -> DataFrame:
         """Which draft takes which place. A file without a draft gets one of ``no_rows``."""

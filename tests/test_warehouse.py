@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import itertools
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from lakeload.functions.fields import FIELDS
 from lakeload.operators import skew
-from lakeload.plans.history import as_known_at, update_history
+from lakeload.plans.history import as_known_at, update_history, versions_of
 from lakeload.plans.recovery import recover_replaced_rows
 from lakeload.plans.retention import ERASED, erase_inactive, erasure_record
 from lakeload.plans.star import StarSchema
@@ -31,6 +32,7 @@ from tests.support import (
     bag,
     failing,
     parquet_files,
+    plan_of,
     raw_frame,
     rows_of,
     sale,
@@ -87,6 +89,26 @@ def test_history_has_each_change_once_however_it_is_built(spark, tmp_path, datab
     assert bag(known) == bag(row[:-1] for row in before if row[-1] is None)
 
 
+def test_versions_of_ordinary_ids_take_one_shuffle_and_one_sort(spark):
+    plan = plan_of(versions_of(raw_frame(spark, map(sale, range(20)))))
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+
+
+def test_hot_id_is_worked_out_day_by_day_to_the_same_versions(spark, monkeypatch):
+    dice = random.Random(2)
+    moments = [None, *[NOON + dt.timedelta(hours=7 * n) for n in range(30)]]
+    rows = [
+        (*sale(id, amount=dice.choice("1112")), dice.choice([None, 1, 2]), dice.choice(moments))
+        for id in [0] * 200 + [1, 2, 3] * 40
+    ]
+    at_once = bag(versions_of(raw_frame(spark, rows)))
+    for limit in (100, 10):
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", limit)
+        versions = versions_of(raw_frame(spark, rows))
+        assert re.search(r"hashpartitioning\(transaction_id#\d+, day#", plan_of(versions))
+        assert bag(versions) == at_once
+
+
 def test_small_history_update_replaces_only_the_files_of_its_ids(
     spark, tmp_path, database, monkeypatch
 ):
