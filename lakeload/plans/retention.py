@@ -4,7 +4,7 @@ import datetime as dt
 import string
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.dates import valid_day
@@ -61,13 +61,15 @@ def erase_inactive(
     partition_by = {"raw": partition_columns(spark, raw_path), "processed": processed.partition_by}
     try:
         with temporary_steps():
-            inactive = _inactive_customers(zones, cutoff)
+            mentions = _mentions(zones, cutoff)
+            inactive = _inactive_customers(mentions)
             for zone in zones:
                 rows = with_file(zones[zone]).drop(*partition_by[zone])
                 note = {"cutoff": cutoff.isoformat(), "zone": zone}
-                if inactive.measures[zone]:
+                if mentions.measures[zone]:
+                    files = _naming(mentions, zone)
                     changed[zone] += rewriters[zone].rewrite(
-                        rows, _naming(rows, inactive), lambda own: _erased(own, inactive), note=note
+                        rows, files, lambda own: _erased(own, inactive), note=note, counted=True
                     )
                 elif not changed[zone]:
                     record(uuid.uuid4().hex, note, 0)
@@ -88,26 +90,51 @@ def _customer() -> Column:
     return F.nullif(folded, F.lit(""))
 
 
-def _inactive_customers(zones: dict[str, DataFrame], cutoff: dt.date) -> Stored:
-    """Each inactive ``_customer``, measuring for each zone how many of its rows are to change."""
+def _mentions(zones: dict[str, DataFrame], cutoff: dt.date) -> Stored:
+    """Which files name which inactive customers, from one read of both zones.
+
+    There is a row for each inactive ``_customer`` and ``file_id``, with a column per zone that
+    counts the rows to change, and their totals are measured. A file's URI would take several times
+    the space of such a row, so it comes only once, in a row with ``FILE`` and no customer.
+    """
+    customer, file_id = F.col("_customer"), F.col("file_id")
     raw, processed = (
-        rows.select(F.lit(zone).alias("zone"), "customer_id", "date")
+        with_file(rows).select(F.lit(zone).alias("zone"), FILE, "customer_id", "date")
         for zone, rows in zones.items()
     )
+    # A recent row only proves its customer active, so it needs no file.
+    rows = raw.union(processed).withColumns(
+        {
+            "_customer": _customer(),
+            "file_id": F.when(valid_day("date") >= cutoff, None).otherwise(F.xxhash64(FILE)),
+        }
+    )
     to_change = F.col("customer_id") != ERASED
-    customers = raw.union(processed).groupBy(_customer().alias("_customer")).agg(
-        F.count_if(valid_day("date") >= cutoff).alias("recent"),
-        *[F.count_if(to_change & (F.col("zone") == zone)).alias(zone) for zone in zones],
+    counts = rows.groupingSets([[file_id, customer], [file_id, FILE]], file_id, customer, FILE).agg(
+        *[F.count_if(to_change & (F.col("zone") == zone)).alias(zone) for zone in zones]
+    )
+    is_active = F.bool_or(file_id.isNull()).over(Window.partitionBy(customer))
+    mentions = (
+        counts.withColumn("is_inactive", customer.isNotNull() & ~is_active)
+        .where(F.col("is_inactive") | F.col(FILE).isNotNull())
+        .withColumns({zone: F.when(F.col("is_inactive"), F.col(zone)) for zone in zones})
+        .drop("is_inactive")
     )
-    inactive = customers.where(F.col("_customer").isNotNull() & (F.col("recent") == 0))
-    changes = {zone: F.sum(zone) for zone in zones}
-    return materialize(inactive, **changes).select("_customer", F.lit(True).alias("_inactive"))
+    return materialize(mentions, **{zone: F.sum(zone) for zone in zones})
 
 
-def _naming(rows: DataFrame, inactive: Stored) -> DataFrame:
-    """The file of each row that still names an inactive customer."""
-    named = rows.where(F.col("customer_id") != ERASED).select(FILE, _customer().alias("_customer"))
-    return join_lookup(named, inactive, ["_customer"], "left_semi")
+def _inactive_customers(mentions: Stored) -> Stored:
+    """Each inactive ``_customer`` once."""
+    customers = mentions.rows.select("_customer").dropna().distinct()
+    return materialize(customers).select("_customer", F.lit(True).alias("_inactive"))
+
+
+def _naming(mentions: Stored, zone: str) -> DataFrame:
+    """Each file of the zone that still names an inactive customer, and in how many rows."""
+    files = mentions.rows.groupBy("file_id").agg(
+        F.max(FILE).alias(FILE), F.sum(zone).alias("changed_rows")
+    )
+    return files.where(F.col("changed_rows") > 0)
 
 
 def _erased(rows: DataFrame, inactive: Stored) -> DataFrame:

@@ -81,12 +81,14 @@ class FileRewriter:
         added: DataFrame | None = None,
         note: Any = None,
         may_empty: bool = False,
+        counted: bool = False,
     ) -> int:
         """Apply ``change`` to the files that hold the ``changing`` rows; return how many those are.
 
         ``rows`` are all of the folder, :func:`with_file`. ``change`` gets those of some files and
         returns their new content, still with ``FILE``. ``added`` rows go to new files. A file that
-        would lose all its rows is an error, unless the change ``may_empty`` it.
+        would lose all its rows is an error, unless the change ``may_empty`` it. If ``changing`` is
+        ``counted`` already, it has one row per ``FILE``, with the number of its ``changed_rows``.
 
         Call :meth:`finish` before reading the folder. A failure while drafting changes nothing.
         """
@@ -94,8 +96,9 @@ class FileRewriter:
         drafts = f"{work.path}/drafts"
         try:
             with temporary_steps():
-                counts = changing.groupBy(FILE).agg(F.count("*").alias("changed_rows"))
-                files = materialize(counts.select(f"{FILE}.*", "changed_rows")).rows
+                if not counted:
+                    changing = changing.groupBy(FILE).agg(F.count("*").alias("changed_rows"))
+                files = materialize(changing.select(f"{FILE}.*", "changed_rows")).rows
                 storage.make_folder(spark, drafts)
                 for number, uris in enumerate(_batches(files)):
                     content = change(rows.where(F.col(FILE)["uri"].isin(uris)))

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 
 from lakeload.functions.fields import FIELDS
 from lakeload.operators import skew
+from lakeload.plans import retention
 from lakeload.plans.history import as_known_at, update_history, versions_of
 from lakeload.plans.recovery import recover_replaced_rows
 from lakeload.plans.retention import ERASED, erase_inactive, erasure_record
@@ -217,6 +218,45 @@ def test_erasure_keeps_what_arrives_after_a_stop_and_touches_no_other_file(
     assert len(rows_of(read_csv(spark, str(zone), **LOSSLESS))) == 6
 
 
+def test_erasure_finds_its_customers_and_their_files_in_one_read(
+    spark, tmp_path, database, monkeypatch
+):
+    plans = []
+
+    def watched(df, **measures):
+        plans.append(plan_of(df))
+        return materialize(df, **measures)
+
+    for module in (retention, rewrite):
+        monkeypatch.setattr(module, "materialize", watched)
+    table, output = f"{database}.output", str(tmp_path / "out")
+    zone = write_files(tmp_path / "in", a=csv_of(sale(1)))
+    replace_table(stored_frame(spark, [(*sale(2), DAY)]), table, output)
+
+    changed = erase_inactive(spark, zone, table, output, str(tmp_path / "work"), DAY)
+    assert changed == {"raw": 1, "processed": 1}
+    for scan in ("FileScan csv", f"FileScan parquet spark_catalog.{table}"):
+        assert "".join(plans).count(scan) == 1
+
+
+def test_erasure_counts_repeats_and_spares_rows_that_name_nobody(spark, tmp_path, database):
+    table, output, recent = f"{database}.output", str(tmp_path / "out"), DAY.isoformat()
+    gone = [sale(1, "gone"), sale(1, "gone"), sale(2, " GONE", date="x"), sale(3, "Erased")]
+    spared = [sale(4, " "), sale(5, ERASED), sale(6, "here"), sale(7, "HERE ", date=recent)]
+    texts = {"a": csv_of(*gone[:3], spared[3]), "b": csv_of(gone[3]), "c": csv_of(*spared[:3])}
+    zone = write_files(tmp_path / "in", **texts)
+    stored = [(None,) * 6, (*sale(8, ""), DAY), (*sale(9, None, date=recent), DAY)]
+    replace_table(stored_frame(spark, [*stored, (*sale(1, "Gone", date=None), DAY)]), table, output)
+    untouched = Path(zone, "c.csv").stat().st_mtime_ns
+
+    changed = erase_inactive(spark, zone, table, output, str(tmp_path / "work"), DAY)
+    assert changed == {"raw": 4, "processed": 1}
+    erased = [(row[0], ERASED, *row[2:]) for row in gone]
+    assert bag(read_csv(spark, zone, **LOSSLESS)) == bag(erased + spared)
+    assert bag(spark.table(table)) == bag([*stored, (*sale(1, ERASED, date=None), DAY)])
+    assert Path(zone, "c.csv").stat().st_mtime_ns == untouched
+
+
 def test_rewrite_opens_only_its_files_and_empties_none_by_accident(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(rewrite, "FILES_PER_JOB", 1)
     texts = {"100%41 [a]": csv_of(sale(1)), "b": csv_of(sale(2)), "c": csv_of(sale(3))}
