summary_rollup: count customers without copying rows to four levels

Symptom: Tasks held several times the rows that they read, which is what spills once input splits are full.
Evidence: The cube copied every transaction to four levels before the distinct count, so 2,392,873 rows read became 5,984,621 grouped rows, with 252 MB in one task.
Fix: Group once by customer, month and product, mark each customer's first row per level, and cube only the totals per month and product.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 394 s, shuffle 1.17 -> 1.07 GB, spill 0.94 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 51 -> 13 s, peak JVM execution memory of a task 705 -> 573 MB; at 6 GB of input CPU 3337 -> 1378 s, shuffle 7.01 -> 6.43 GB, spill 5.60 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 117 -> 26 s, peak JVM execution memory of a task 1845 -> 705 MB; with hot keys, at 1 GB of input CPU 552 -> 378 s, shuffle 1.19 -> 0.90 GB, spill 0.48 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 872 -> 472 MB.

@@ -30,25 +30,53 @@ def totals_by(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def rollup_by_month_and_product(raw: DataFrame) -> DataFrame:
-    """Records, distinct customers and amount by month and product, by each alone, and overall."""
+    """Records, distinct customers and amount by month and product, by each alone, and overall.
+
+    A customer is counted at each level on the first of their rows in a group. These counts add up,
+    so only the totals per month and product are copied to the four levels, and no transaction is.
+    A customer's window holds one row per month and product at most.
+    """
     rows = complete_transactions(raw).select(
         month_label("date").alias("month"),
         "product",
         "customer_id",
         amount_value("amount").alias("value"),
     )
-    # A row without a customer counts for nothing, but keeps the grand total when there is no data.
-    nulls = [None] * len(rows.columns)
-    placeholder = literal_rows(raw.sparkSession, [nulls], rows.schema.toNullable())
-    levels = F.lit(["month_product", "month", "product", "all"])
+    purchases = rows.groupBy("customer_id", "month", "product").agg(
+        F.count("*").alias("records"), money_total("value").alias("amount")
+    )
+    # Both orders are total, so a task that is run again marks the same rows.
+    customer = Window.partitionBy("customer_id")
+    month_before = F.lag("month").over(customer.orderBy("month", "product"))
+    product_before = F.lag("product").over(customer.orderBy("product", "month"))
+    is_first = {
+        "month_product": F.lit(True),
+        "month": ~month_before.eqNullSafe(F.col("month")),
+        "product": ~product_before.eqNullSafe(F.col("product")),
+        "all": month_before.isNull(),
+    }
+    cells = (
+        purchases.withColumns({f"first_in_{level}": first for level, first in is_first.items()})
+        .groupBy("month", "product")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("amount").alias("amount"),
+            *[F.count_if(f"first_in_{level}").alias(f"new_in_{level}") for level in is_first],
+        )
+    )
+    # A cell without figures counts for nothing, but keeps the grand total when there is no data.
+    nulls = [None] * len(cells.columns)
+    placeholder = literal_rows(raw.sparkSession, [nulls], cells.schema.toNullable())
+    level_no = F.grouping_id().cast("int")
+    customers = F.array(*[F.sum(f"new_in_{level}") for level in is_first])
     return (
-        rows.union(placeholder)
+        cells.union(placeholder)
         .cube("month", "product")
         .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            F.count("customer_id").alias("total_records"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            money_total("value").alias("total_amount"),
+            F.get(F.lit(list(is_first)), level_no).alias("level"),
+            F.zeroifnull(F.sum("records")).alias("total_records"),
+            F.zeroifnull(F.get(customers, level_no)).alias("unique_customers"),
+            F.sum("amount").alias("total_amount"),
         )
         .where((F.col("total_records") > 0) | (F.col("level") == "all"))
         .select("level", "month", "product", "total_records", "unique_customers", "total_amount")
