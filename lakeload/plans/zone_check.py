@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.fields import FIELDS
 from lakeload.plans.transform import clean_to_parquet
+from lakeload.settings import session_settings
 from lakeload.sources import storage
 from lakeload.sources.listing import list_files
 from lakeload.sources.parquet_files import write_parquet
 from lakeload.sources.raw_zone import object_key, read_objects
 from lakeload.sources.uploads import directly_in, in_pieces, is_directly_in, rows_by_position
 
+# Spark counts every file as 4 MB more than it is, so a task would take only a few small deliveries
+# and write a tiny Parquet file for them. This fills tasks by bytes and still bounds their files.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def load_and_check_zones(
     spark: SparkSession,
@@ -32,7 +37,8 @@ def load_and_check_zones(
     storage.require_apart(spark, zone, destination, listing_path)
     files = in_pieces(directly_in(read_objects(spark, zone), folder))
     rows = rows_by_position(files, keep=["object_key"]).select(*FIELDS, "object_key")
-    output = clean_to_parquet(rows, destination, as_of).output(spark)
+    with session_settings(spark, _SMALL_FILES):
+        output = clean_to_parquet(rows, destination, as_of).output(spark)
 
     def listed(name: str, path: str) -> DataFrame:
         return list_files(spark, path, recursive=True).select(

@@ -289,6 +289,24 @@ def test_every_object_is_accounted_for_and_both_zones_are_listed(spark, tmp_path
     )
 
 
+def test_small_objects_are_loaded_together_into_one_file(spark, tmp_path):
+    zone, output, listing = (str(tmp_path / name) for name in ("zone", "out", "listing"))
+    bodies = {csv_of(sale(1), sale(1), sale(2, "")): (2, "ok"), "": (0, "empty")}
+    bodies[csv_of(sale(3, amount='""'))] = 0, "nothing_loaded"
+    files = {f"{n}.{k}": body for n in range(10) for k, body in enumerate(bodies)}
+    write_files(tmp_path / "zone" / "input", **files)
+    one_split = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": 1}
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+
+    with session_settings(spark, one_split):
+        checked = load_and_check_zones(spark, zone, "input", output, listing, DAY)
+    assert bag(checked) == bag(
+        (f"input/{name}.csv", len(body), *bodies[body]) for name, body in files.items()
+    )
+    assert len(parquet_files(output)) == 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_recovering_again_doubles_nothing(spark, tmp_path):
     bodies = [f"{HEADER}\n{','.join(sale(1))}\n{','.join(sale(2))}", f"{HEADER}\n2,C2,5,Rug,x"]
     uploads = upload_frame(spark, [("input/a.csv", body) for body in bodies])
